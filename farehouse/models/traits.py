@@ -1,0 +1,25 @@
+"""Describe a row by traits such as `cabin=coach`, each of which a linear model gives a weight."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The size of a model. Traits beyond the most common ones, like unseen ones, have no effect.
+MAX_TRAITS = 1024
+
+
+def traits(**values: Column) -> Column:
+    """An array of `name=value` texts. A null value is a trait of its own."""
+    return F.array([F.concat_ws("=", F.lit(name), value) for name, value in values.items()])
+
+
+def trait_encoder(rows: DataFrame) -> CountVectorizerModel | None:
+    """A stage that turns the `traits` of `rows` into one-hot `features`; None without rows."""
+    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    common = counts.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS)
+    vocabulary = [row.trait for row in common.collect()]
+    if not vocabulary:
+        return None
+    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from farehouse.analytics.routes import with_airports
 from farehouse.functions import times
-from farehouse.functions.lists import SEPARATOR, element, read_list
-from farehouse.functions.quotes import ROUTE, present
+from farehouse.functions.lists import SEPARATOR, element, non_empty, read_list
+from farehouse.functions.quotes import has_legid, present
 from farehouse.functions.values import read_as
 from farehouse.operators import quantiles
 from farehouse.plans.segments import unpack_segments
@@ -16,6 +16,11 @@ from farehouse.schema import ARRIVAL_ORDER
 
 FLIGHT = ["airline_code", "departure_airport", "arrival_airport", "departure_epoch"]
 _MILLIS_PER_MINUTE = 60_000
+_SCHEDULE_FIELDS = {
+    "departure_times": "segmentsdeparturetimeraw",
+    "stops": "segmentsarrivalairportcode",
+    "aircraft": "segmentsequipmentdescription",
+}
 
 
 def timetable(feed: DataFrame) -> DataFrame:
@@ -34,20 +39,54 @@ def timetable(feed: DataFrame) -> DataFrame:
     )
 
 
+def schedule_changes(silver: DataFrame) -> DataFrame:
+    """The search days on which an itinerary's times, stops or aircraft differ from before.
+
+    Each aspect is compared with the last day on which it was known. A day on which the quotes
+    of an itinerary leave it empty or contradict each other says nothing about it.
+    """
+    earlier = (
+        Window.partitionBy("legid").orderBy("search_date").rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def agreed(field: str) -> Column:
+        value = non_empty(F.col(field))
+        return F.when(F.min(value) == F.max(value), F.min(value))
+
+    changes = (
+        F.struct(
+            F.lit(aspect).alias("aspect"),
+            F.last(aspect, ignorenulls=True).over(earlier).alias("old_value"),
+            F.col(aspect).alias("new_value"),
+        )
+        for aspect in _SCHEDULE_FIELDS
+    )
+    return (
+        silver.where(has_legid() & present("search_date"))
+        .groupBy("legid", "search_date")
+        .agg(*(agreed(field).alias(aspect) for aspect, field in _SCHEDULE_FIELDS.items()))
+        .withColumn("changes", F.array(*changes))
+        .select("legid", "search_date", F.inline("changes"))
+        .where(F.col("old_value") != F.col("new_value"))
+    )
+
+
 def local_times(feed: DataFrame, airports: DataFrame) -> DataFrame:
     """When each record's trip starts and ends, on the clocks of its origin and its destination."""
 
-    def plausible_epoch(field: str, position: int) -> Column:
-        epoch = read_as(element(read_list(field), position), "bigint")
-        return F.when(epoch.between(0, times.START_OF_YEAR_2100 - 1), epoch)
+    def epoch(field: str, position: int) -> Column:
+        return read_as(element(read_list(field), position), "bigint")
+
+    def plausible(name: str) -> Column:
+        return F.when(F.col(name).between(0, times.START_OF_YEAR_2100 - 1), F.col(name))
 
     trips = feed.select(
         "record_id",
-        F.col("startingairport").alias(ROUTE[0]),
-        F.col("destinationairport").alias(ROUTE[1]),
-        plausible_epoch("segmentsdeparturetimeepochseconds", 1).alias("departure"),
-        plausible_epoch("segmentsarrivaltimeepochseconds", -1).alias("arrival"),
-    )
+        F.col("startingairport").alias("starting_airport"),
+        F.col("destinationairport").alias("destination_airport"),
+        epoch("segmentsdeparturetimeepochseconds", 1).alias("departure"),
+        epoch("segmentsarrivaltimeepochseconds", -1).alias("arrival"),
+    ).withColumns({name: plausible(name) for name in ("departure", "arrival")})
     zoned = airports.where(times.is_iana_zone(feed.sparkSession, F.col("time_zone")))
     departure, arrival = F.col("departure"), F.col("arrival")
     return with_airports(trips, zoned).select(
@@ -58,9 +97,14 @@ def local_times(feed: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def connections(silver: DataFrame) -> DataFrame:
-    """One row for each change of planes: its `airport`, its `minutes` and if it is `overnight`."""
-    stops = (
+def _stops(silver: DataFrame) -> DataFrame:
+    """Each `airport` that a segment lands at and the next leaves from, and the `minutes` between.
+
+    The minutes are null if either time is unreadable or the onward flight leaves too early.
+    """
+    inbound, onward = F.col("onward") - 1, F.col("onward")
+    lands, leaves, waiting = F.col("lands"), F.col("leaves"), F.col("waiting")
+    return (
         silver.where(F.col("segmentsdepartureairportcode").contains(SEPARATOR))
         .select(
             read_list("segmentsarrivalairportcode").alias("stops"),
@@ -69,30 +113,28 @@ def connections(silver: DataFrame) -> DataFrame:
             read_list("segmentsdeparturetimeraw").alias("departures"),
         )
         .withColumn("onward", F.explode(F.sequence(F.lit(2), F.size("origins"))))
-    )
-    inbound, onward = F.col("onward") - 1, F.col("onward")
-    lands, leaves = element("arrivals", inbound), element("departures", onward)
-    waiting = times.read_epoch_millis(leaves) - times.read_epoch_millis(lands)
-    return (
-        stops.where(element("stops", inbound) == element("origins", onward))
+        .where(element("stops", inbound) == element("origins", onward))
+        .withColumns({"lands": element("arrivals", inbound), "leaves": element("departures", onward)})
+        .withColumn("waiting", times.read_epoch_millis(leaves) - times.read_epoch_millis(lands))
         .select(
             element("stops", inbound).alias("airport"),
-            (waiting / _MILLIS_PER_MINUTE).alias("minutes"),
+            F.when(waiting >= 0, waiting / _MILLIS_PER_MINUTE).alias("minutes"),
             (F.substring(lands, 1, 10) != F.substring(leaves, 1, 10)).alias("overnight"),
         )
-        .where(F.col("minutes") >= 0)
     )
 
 
 def layovers(silver: DataFrame) -> DataFrame:
     """The number, mean length and exact median length of the connections at each airport."""
+    overnight = F.col("overnight") & present("value")
     return (
-        quantiles.ranked_values(connections(silver), ["airport"], "minutes", "overnight")
+        quantiles.ranked_values(_stops(silver), ["airport"], "minutes", "overnight")
         .groupBy("airport")
         .agg(
-            F.sum("count").alias("connection_count"),
+            quantiles.value_count().alias("connection_count"),
             quantiles.mean().alias("avg_minutes"),
             quantiles.nearest_rank(1, 2).alias("median_minutes"),
-            F.sum(F.when(F.col("overnight"), F.col("count")).otherwise(0)).alias("overnight_count"),
+            F.sum(F.when(overnight, F.col("count")).otherwise(0)).alias("overnight_count"),
         )
+        .where(F.col("connection_count") > 0)
     )

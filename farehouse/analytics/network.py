@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.analytics.routes import with_airports
 from farehouse.functions.quotes import ROUTE, present, priced
 from farehouse.functions.times import SECONDS_PER_DAY, START_OF_YEAR_2100
-from farehouse.operators.graphs import cheapest_paths, pagerank
+from farehouse.operators.graphs import cheapest_paths, lower_until_stable, pagerank
 from farehouse.plans.segments import SEGMENT_FIELDS, unpack_segments
 from farehouse.sources.scratch import materialize
 
@@ -69,40 +69,26 @@ def earliest_arrivals(
     flight meets at most one such airport per day, so no step is larger than the timetable.
     """
     flights = materialize(_flights_by_start_day(feed, origin, horizon_days))
-    place = ["start_day", "airport"]
-    leaves_on_start_day = F.floor(F.col("departure_epoch") / SECONDS_PER_DAY) == F.col("start_day")
-    reached = (
-        flights.where((F.col("departure_airport") == origin) & leaves_on_start_day)
-        .groupBy(*place)
-        .agg(F.min("arrival_epoch").alias("earliest"), F.lit(True).alias("improved"))
-    )
-    while True:
-        ready = reached.where("improved").select(
+    leaves = F.col("departure_epoch")
+
+    def onward_flights(arrivals: DataFrame) -> DataFrame:
+        ready = arrivals.select(
             "start_day",
             F.col("airport").alias("departure_airport"),
-            (F.col("earliest") + connection_seconds).alias("ready_at"),
-        )
-        caught = (
-            flights.join(ready, ["start_day", "departure_airport"])
-            .where(F.col("departure_epoch") >= F.col("ready_at"))
-            .select(*place, "arrival_epoch")
-        )
-        known, offered = F.min("earliest"), F.min("arrival_epoch")
-        reached = materialize(
-            reached.unionByName(caught, allowMissingColumns=True)
-            .groupBy(*place)
-            .agg(
-                F.least(known, offered).alias("earliest"),
-                F.coalesce(offered < known, known.isNull()).alias("improved"),
-            )
+            (F.col("arrival_epoch") + connection_seconds).alias("ready_at"),
         )
-        if reached.where("improved").isEmpty():
-            break
-    return reached.select(
+        reachable = flights.join(ready, ["start_day", "departure_airport"])
+        return reachable.where(leaves >= F.col("ready_at"))
+
+    on_start_day = F.floor(leaves / SECONDS_PER_DAY) == F.col("start_day")
+    first_flights = flights.where((F.col("departure_airport") == origin) & on_start_day)
+    return lower_until_stable(
+        first_flights, ["start_day", "airport"], "arrival_epoch", onward_flights
+    ).select(
         F.lit(origin).cast("string").alias("origin"),
         F.date_from_unix_date(F.col("start_day").cast("int")).alias("start_date"),
         "airport",
-        F.col("earliest").alias("arrival_epoch"),
+        "arrival_epoch",
     )
 
 

@@ -48,6 +48,11 @@ def fare_moves_by_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.moves_by_seats(read_history(spark, data_dir))
 
 
+def fare_waiting_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, by days before departure, how often and by how much waiting would have paid."""
+    return trends.waiting_outcomes(read_history(spark, data_dir))
+
+
 def matched_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the same itineraries from day to day in a price index per origin."""
     return trends.matched_index(read_history(spark, data_dir))
@@ -118,6 +123,11 @@ def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.timetable(read_feed(spark, data_dir))
 
 
+def itinerary_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when an itinerary on sale was retimed, rerouted or given another aircraft."""
+    return flights.schedule_changes(read_history(spark, data_dir))
+
+
 def local_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert epoch seconds to clock times at the origin and the destination."""
     return flights.local_times(read_feed(spark, data_dir), read_airports(spark, data_dir))

@@ -106,6 +106,36 @@ def moves_by_seats(silver: DataFrame) -> DataFrame:
     )
 
 
+def waiting_outcomes(silver: DataFrame) -> DataFrame:
+    """By days before departure: how a fare compared with the later ones of the same itinerary.
+
+    `cheaper_later_share` is how often any later fare was lower. `avg_best_ratio` is the lowest
+    later fare and `avg_last_ratio` the last one seen, each over the fare of the day.
+    """
+    # Looking back from the last day keeps the window linear in the number of days.
+    later = (
+        Window.partitionBy("legid", "flight_date")
+        .orderBy(F.desc("search_date"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    fare, best, last = F.col("fare"), F.col("best_later"), F.col("last_seen")
+    return (
+        priced(silver)
+        .where(has_legid() & (days_ahead() >= 0))
+        .groupBy("legid", "flight_date", "search_date")
+        .agg(F.min(fare).alias("fare"))
+        .withColumns({"best_later": F.min(fare).over(later), "last_seen": F.first(fare).over(later)})
+        .where(present("best_later"))
+        .groupBy(days_ahead().alias("days_ahead"))
+        .agg(
+            F.count("*").alias("quote_count"),
+            (F.count_if(best < fare) / F.count("*")).alias("cheaper_later_share"),
+            F.avg(best / fare).alias("avg_best_ratio"),
+            F.avg(last / fare).alias("avg_last_ratio"),
+        )
+    )
+
+
 def matched_index(silver: DataFrame) -> DataFrame:
     """A chained price index per origin, 100 on its first search day.
 

@@ -12,7 +12,7 @@ END_OF_YEAR_9999 = 253_402_300_799
 
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d\d:\d\d\z"
 _LOCAL_HOUR = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):"
-_DURATION = r"\AP(?=T?\d)(?:(\d{1,4})D)?(?:T(?:(\d{1,4})H)?(?:(\d{1,4})M)?)?\z"
+_DURATION = r"\AP(?=T?\d)(?:\d{1,4}D)?(?:T(?:\d{1,4}H)?(?:\d{1,4}M)?)?\z"
 
 
 def clock_text(epoch_seconds: Column, time_zone: Column | str | None = None) -> Column:
@@ -38,13 +38,22 @@ def read_local_hour(local_time: Column) -> Column:
     return F.when(local_time.rlike(_LOCAL_HOUR), F.substring(local_time, 12, 2).try_cast("int"))
 
 
+def is_duration(text: Column) -> Column:
+    """Whether the text is an ISO 8601 duration of days, hours and minutes, such as `P1DT2H`."""
+    return text.rlike(_DURATION)
+
+
 def read_minutes(duration: Column) -> Column:
-    """The minutes in an ISO 8601 duration of days, hours and minutes, such as `P1DT2H`."""
-    days, hours, minutes = (
-        F.concat(F.lit("0"), F.regexp_extract(duration, _DURATION, part)).cast("int")
-        for part in (1, 2, 3)
-    )
-    return F.when(duration.rlike(_DURATION), (days * 24 + hours) * 60 + minutes)
+    """The minutes in a text that `is_duration`."""
+
+    def number_of(unit: str, may_follow: str) -> Column:
+        digits = F.substring_index(duration, unit, 1)
+        for letter in may_follow:
+            digits = F.substring_index(digits, letter, -1)
+        return F.when(duration.contains(unit), digits.try_cast("int")).otherwise(0)
+
+    hours = number_of("D", "P") * 24 + number_of("H", "T")
+    return F.when(is_duration(duration), hours * 60 + number_of("M", "TH"))
 
 
 def is_iana_zone(spark: SparkSession, name: Column) -> Column:

@@ -7,17 +7,16 @@ on each route is kept in a table and joined when scoring, so the number of route
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.lists import first_element
 from farehouse.functions.quotes import ROUTE, days_ahead, first_carrier, for_reports, priced
-from farehouse.models.traits import trait_encoder, traits
-from farehouse.sources.scratch import cached
+from farehouse.operators.effects import Effects, Factors, fit_effects
+from farehouse.sources.storage import Storage
 
 # A route's own level and scatter outweigh the general ones once it has this many quotes.
 _QUOTES_FOR_OWN_LEVEL = 10
@@ -32,72 +31,75 @@ _NORMAL_SPREAD = 1.2533
 _MARKET = [*ROUTE, "has_distance"]
 
 
-def _described(quotes: DataFrame) -> DataFrame:
-    """Add what the model may know. Fares, fare code and itinerary id are deliberately left out."""
-    distance_band = F.floor(F.log2("totaltraveldistance") * _DISTANCE_BANDS_PER_DOUBLING)
+def _factors() -> Factors:
+    """What the model may know. Fares, fare code and itinerary id are deliberately left out."""
     ahead = days_ahead()
-    known = traits(
-        carrier=first_carrier(),
-        cabin=first_element("segmentscabincode"),
-        basic=F.col("isbasiceconomy"),
-        refundable=F.col("isrefundable"),
-        nonstop=F.col("isnonstop"),
-        distance=distance_band,
-        days_ahead=F.when(ahead >= 0, F.least(ahead, F.lit(_BOOKING_DAYS))),
-        month=F.month("flight_date"),
-        weekday=F.weekday("flight_date"),
-    )
-    return quotes.withColumns({"traits": known, "has_distance": distance_band.isNotNull()})
+    return {
+        "carrier": first_carrier(),
+        "cabin": first_element("segmentscabincode"),
+        "basic": F.col("isbasiceconomy"),
+        "refundable": F.col("isrefundable"),
+        "nonstop": F.col("isnonstop"),
+        "distance": F.floor(F.log2("totaltraveldistance") * _DISTANCE_BANDS_PER_DOUBLING),
+        "days_ahead": F.when(ahead >= 0, F.least(ahead, F.lit(_BOOKING_DAYS))),
+        "month": F.month("flight_date"),
+        "weekday": F.weekday("flight_date"),
+    }
+
+
+def _with_general_price(quotes: DataFrame, effects: Effects) -> DataFrame:
+    has_distance = F.zeroifnull("totaltraveldistance") > 0
+    return quotes.withColumns({"general": effects.predict(_factors()), "has_distance": has_distance})
 
 
 def train(silver: DataFrame, folder: str) -> None:
     """Fit the model on all quotes with a positive fare and save it in a new `folder`."""
-    examples = _described(priced(silver)).select(*_MARKET, "traits", F.log("fare").alias("label"))
-    encoder = trait_encoder(examples)
-    if encoder is None:
-        raise ValueError("There is no quote with a positive fare to learn from")
-    # The normal equations need a single pass over the quotes.
-    regression = LinearRegression(solver="normal", regParam=1e-3).fit(encoder.transform(examples))
-    pipeline = PipelineModel([encoder, regression])
-    pipeline.save(f"{folder}/pipeline")
-
-    error = F.col("label") - F.col("prediction")
-    errors = pipeline.transform(examples).groupBy(*_MARKET).agg(
-        F.count("*").alias("quotes"), F.sum(error).alias("error"), F.sum(F.abs(error)).alias("miss")
+    spark, quotes = silver.sparkSession, priced(silver)
+    effects = fit_effects(quotes, _factors(), F.log("fare"))
+    error = F.log("fare") - F.col("general")
+    (
+        _with_general_price(quotes, effects)
+        .groupBy(*_MARKET)
+        .agg(F.count("*"), F.sum(error), F.sum(F.abs(error)))
+        .toDF(*_MARKET, "quotes", "error_sum", "miss_sum")
+        .write.parquet(f"{folder}/markets")
     )
-    with cached(errors):
-        usual_miss = errors.agg(F.sum("miss") / F.sum("quotes")).first()[0]
-        errors.withColumn("usual_miss", F.lit(usual_miss)).write.parquet(f"{folder}/markets")
+    markets = spark.read.parquet(f"{folder}/markets")
+    usual_miss = markets.agg(F.sum("miss_sum") / F.sum("quotes")).first()[0]
+    # Written last, so a model that can be loaded is complete.
+    general = json.dumps({"effects": asdict(effects), "usual_miss": usual_miss}, indent=1)
+    Storage(spark, folder).publish(f"{folder}/model.json", general.encode())
 
 
 @dataclass(frozen=True)
 class FareModel:
     """A model that `train` has saved."""
 
-    pipeline: PipelineModel
+    effects: Effects
+    usual_miss: float
     markets: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FareModel:
-        return cls(PipelineModel.load(f"{folder}/pipeline"), spark.read.parquet(f"{folder}/markets"))
+        general = json.loads(Storage(spark, folder).read(f"{folder}/model.json"))
+        markets = spark.read.parquet(f"{folder}/markets")
+        return cls(Effects(**general["effects"]), general["usual_miss"], markets)
 
     def score(self, silver: DataFrame) -> DataFrame:
-        """Add `expected_fare`, always positive, and `scatter`, the usual spread of its logarithm."""
-        quotes = for_reports(silver)
-        usual_miss = self.markets.first().usual_miss
+        """Add `expected_fare`, always positive, and `scatter`, the usual spread of its log."""
 
         def shrunk(total: str, prior: float, weight: int) -> Column:
             return (F.zeroifnull(total) + prior * weight) / (F.zeroifnull("quotes") + weight)
 
-        level = shrunk("error", 0.0, _QUOTES_FOR_OWN_LEVEL)
-        scatter = _NORMAL_SPREAD * shrunk("miss", usual_miss, _QUOTES_FOR_OWN_SCATTER)
+        quotes = for_reports(silver)
+        level = shrunk("error_sum", 0.0, _QUOTES_FOR_OWN_LEVEL)
+        scatter = _NORMAL_SPREAD * shrunk("miss_sum", self.usual_miss, _QUOTES_FOR_OWN_SCATTER)
         return (
-            self.pipeline.transform(_described(quotes))
-            .drop("traits", "features")
+            _with_general_price(quotes, self.effects)
             .join(self.markets, _MARKET, "left")
             .select(
                 *quotes.columns,
-                F.exp(F.col("prediction") + level).alias("expected_fare"),
+                F.exp(F.col("general") + level).alias("expected_fare"),
                 F.greatest(scatter, F.lit(_LEAST_SCATTER)).alias("scatter"),
             )
         )

@@ -5,51 +5,60 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.analytics.trends import daily_quotes
 from farehouse.functions.quotes import days_ahead, present
-from farehouse.models.traits import trait_encoder, traits
 from farehouse.sources.scratch import materialize
 
+# What is known about an itinerary on a day, each with its highest level. Advance-purchase fares
+# lapse on particular days and the last few seats sell out, so every level gets its own weight.
+_TOP_LEVELS = {"days_ahead": 60, "seats": 10, "last_move": 2}
+
 
 def _situations(silver: DataFrame) -> DataFrame:
-    """Each itinerary and day, with whether the fare then `rose` and the traits known on the day."""
+    """Each itinerary and day, with whether the fare then `rose` and `traits` like `seats=3`."""
 
-    def up_to(value: Column, most: int) -> Column:
-        return F.when(value >= 0, F.least(value, F.lit(most)))
+    def trait(name: str, value: Column) -> Column:
+        level = F.when(value >= 0, F.least(value, F.lit(_TOP_LEVELS[name])))
+        return F.concat_ws("=", F.lit(name), level.cast("int"))
 
     fare = F.col("fare")
     last_fare = F.lag(fare).over(Window.partitionBy("legid").orderBy("search_date"))
-    known = traits(
-        # Advance-purchase fares lapse on particular days, so each day has a weight of its own.
-        days_ahead=up_to(days_ahead(), 60),
-        seats=up_to(F.col("seats_remaining"), 10),
-        last_move=F.signum(fare - last_fare),
+    traits = F.array(
+        trait("days_ahead", days_ahead()),
+        trait("seats", F.col("seats_remaining")),
+        trait("last_move", F.signum(fare - last_fare) + 1),
     )
     return daily_quotes(silver, "flight_date").select(
-        "legid", "search_date", (F.col("next_fare") > fare).alias("rose"), known.alias("traits")
+        "legid", "search_date", (F.col("next_fare") > fare).alias("rose"), traits.alias("traits")
     )
 
 
+def _one_hot(situations: DataFrame) -> DataFrame:
+    """Add `features`. A trait without a level, where the value is unknown, has a slot too."""
+    levels = [f"{name}={level}" for name, top in _TOP_LEVELS.items() for level in range(top + 1)]
+    encoder = CountVectorizerModel.from_vocabulary([*_TOP_LEVELS, *levels], "traits", "features")
+    return encoder.transform(situations)
+
+
 def predict_rises(silver: DataFrame, since: date) -> DataFrame:
     """Learn from the days before `since` and give a `rise_probability` for each day from then on.
 
     Days with equal traits and outcome are counted into one weighted example, so the logistic
-    regression iterates over a few thousand rows however long the history is.
+    regression iterates over a few thousand rows however long the history is. With nothing to
+    learn from, the chances are even.
     """
     situations = materialize(_situations(silver))
     past = situations.where((F.col("search_date") < since) & present("rose"))
-    examples = materialize(past.groupBy("traits", F.col("rose").cast("double").alias("label")).count())
+    examples = materialize(past.groupBy("traits", F.col("rose").cast("int").alias("label")).count())
     upcoming = situations.where(F.col("search_date") >= since)
-    encoder = trait_encoder(examples)
-    if encoder is None:
-        probability = F.lit(0.5)
-    else:
-        regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-5)
-        model = regression.fit(encoder.transform(examples))
-        upcoming = model.transform(encoder.transform(upcoming))
+    probability = F.lit(0.5)
+    if not examples.isEmpty():
+        learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
+        upcoming = learner.fit(_one_hot(examples)).transform(_one_hot(upcoming))
         probability = vector_to_array(F.col("probability"))[1]
     return upcoming.select("legid", "search_date", "rose", probability.alias("rise_probability"))

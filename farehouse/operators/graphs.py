@@ -9,6 +9,7 @@ storage so that the plan stays short and the loss of an executor costs one step.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -117,24 +118,38 @@ def cheapest_paths(
 
 
 def _cheapest_paths_by_joins(links: DataFrame, graph: str) -> DataFrame:
-    """Extend only the paths that the last step improved, until a step improves none."""
-    pair = [graph, "source", "target"]
     onward = links.toDF(graph, "target", "next", "extra")
-    paths = links.withColumn("improved", F.lit(True))
-    while not paths.where("improved").isEmpty():
-        extended = (
-            paths.where("improved")
-            .join(onward, [graph, "target"])
+
+    def one_link_longer(paths: DataFrame) -> DataFrame:
+        return (
+            paths.join(onward, [graph, "target"])
             .where(F.col("source") != F.col("next"))
-            .selectExpr(graph, "source", "next AS target", "weight + extra AS offered")
+            .selectExpr(graph, "source", "next AS target", "weight + extra AS weight")
         )
-        known, offered = F.min("weight"), F.min("offered")
-        paths = materialize(
-            paths.unionByName(extended, allowMissingColumns=True)
-            .groupBy(*pair)
+
+    return lower_until_stable(links, [graph, "source", "target"], "weight", one_link_longer)
+
+
+def lower_until_stable(
+    start: DataFrame, keys: Sequence[str], cost: str, extend: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The least `cost` of each key that can be reached from the rows of `start` (Bellman-Ford).
+
+    `extend` turns rows of keys and cost into those one step further. It is only given the rows
+    that the last step improved, until a step improves none.
+    """
+    best = materialize(start.groupBy(*keys).agg(F.min(cost).alias(cost)))
+    improved = best
+    known, offered = F.min(cost), F.min("offered")
+    while not improved.isEmpty():
+        offers = extend(improved).select(*keys, F.col(cost).alias("offered"))
+        merged = materialize(
+            best.unionByName(offers, allowMissingColumns=True)
+            .groupBy(*keys)
             .agg(
-                F.least(known, offered).alias("weight"),
+                F.least(known, offered).alias(cost),
                 F.coalesce(offered < known, known.isNull()).alias("improved"),
             )
         )
-    return paths.drop("improved")
+        best, improved = merged.drop("improved"), merged.where("improved").drop("improved")
+    return best

@@ -27,7 +27,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *flags: str)
 def rank_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rank rows that already hold a `value` and its `count`. Nulls are kept but hold no rank."""
     value = F.col("value")
-    band = F.signum(value) * F.floor(F.log2(F.abs(value.cast("double")) + 1) * _BANDS_PER_DOUBLING)
+    band = F.floor(F.signum(value) * F.log2(F.abs(value.cast("double")) + 1) * _BANDS_PER_DOUBLING)
     weight = F.when(value.isNotNull(), F.col("count")).otherwise(0)
     return with_running_total(counts, keys, "value", band, weight)
 

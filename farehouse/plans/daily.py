@@ -28,16 +28,45 @@ class LayerFailed(RuntimeError):
         self.layer = layer
 
 
+@dataclass(frozen=True)
+class Layers:
+    """The bronze, silver and gold tables below one output `folder`."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def bronze_folder(self) -> str:
+        return f"{self.folder}/bronze"
+
+    @property
+    def gold_folder(self) -> str:
+        return f"{self.folder}/gold"
+
+    def bronze(self) -> DataFrame:
+        return read_bronze(self.spark, self.bronze_folder)
+
+    def silver(self) -> Table:
+        return silver_table(self.spark, f"{self.folder}/silver")
+
+    def gold(self, summary: Summary) -> DataFrame:
+        return summary.table(self.spark, self.gold_folder).read()
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All five tables as they are stored now, by name."""
+        gold = {summary.name: self.gold(summary) for summary in DAILY_SUMMARIES}
+        return {BRONZE_NAME: self.bronze(), SILVER_NAME: self.silver().read(), **gold}
+
+
 @dataclass(frozen=True)
 class DailyJob:
-    """Builds the three layers below `output` from the exports in `source`.
+    """Builds the `layers` from the exports in `source`, a folder or one file.
 
     Every layer can be repeated safely, so the way to resume a stopped run is to run it again.
     """
 
-    spark: SparkSession
     source: str
-    output: str
+    layers: Layers
     refresh_silver: bool = False
     time_zone: str | None = None
     retries: int = 3
@@ -49,9 +78,10 @@ class DailyJob:
         Raises FileNotFoundError before anything is written if the source is missing,
         RunInProgress if another run holds the output, and LayerFailed if a layer keeps failing.
         """
-        find_exports(self.spark, self.source)
-        with exclusive_run(self.spark, self.output) as run_no:
-            log.info("Starting run %d on %s", run_no, self.output)
+        spark, output = self.layers.spark, self.layers.folder
+        find_exports(spark, self.source)
+        with exclusive_run(spark, output) as run_no:
+            log.info("Starting run %d on %s", run_no, output)
             return (
                 self._attempt("bronze", self.run_bronze)
                 | self._attempt("silver", self.run_silver)
@@ -59,14 +89,15 @@ class DailyJob:
             )
 
     def run_bronze(self) -> RowCounts:
-        return {BRONZE_NAME: build_bronze(self.spark, self.source, f"{self.output}/bronze")}
+        layers = self.layers
+        return {BRONZE_NAME: build_bronze(layers.spark, self.source, layers.bronze_folder)}
 
     def run_silver(self) -> RowCounts:
-        count = build_silver(self.bronze(), self.silver(), self.refresh_silver, self.time_zone)
-        return {SILVER_NAME: count}
+        bronze, table = self.layers.bronze(), self.layers.silver()
+        return {SILVER_NAME: build_silver(bronze, table, self.refresh_silver, self.time_zone)}
 
     def run_gold(self) -> RowCounts:
-        return build_gold(self.silver().read(), f"{self.output}/gold")
+        return build_gold(self.layers.silver().read(), self.layers.gold_folder)
 
     def _attempt(self, layer: str, build: Callable[[], RowCounts]) -> RowCounts:
         attempts = 0
@@ -77,19 +108,5 @@ class DailyJob:
             except Exception as error:
                 if attempts > self.retries:
                     raise LayerFailed(layer, attempts, error) from error
-                log.exception("The %s layer failed; next try in %gs", layer, self.retry_delay_seconds)
+                log.exception("The %s layer failed on attempt %d; trying again", layer, attempts)
                 time.sleep(self.retry_delay_seconds)
-
-    def bronze(self) -> DataFrame:
-        return read_bronze(self.spark, f"{self.output}/bronze")
-
-    def silver(self) -> Table:
-        return silver_table(self.spark, f"{self.output}/silver")
-
-    def gold(self, summary: Summary) -> DataFrame:
-        return summary.table(self.spark, f"{self.output}/gold").read()
-
-    def tables(self) -> dict[str, DataFrame]:
-        """All five tables as they are stored now, by name."""
-        gold = {summary.name: self.gold(summary) for summary in DAILY_SUMMARIES}
-        return {BRONZE_NAME: self.bronze(), SILVER_NAME: self.silver().read(), **gold}

@@ -5,10 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.sources.storage import Storage
+
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 10
@@ -37,6 +40,15 @@ def stack_by_name(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
+def footprint(rows: DataFrame) -> DataFrame:
+    """One row with the row count of a stored table and the number and size of its files."""
+    files = [unquote(uri) for uri in rows.inputFiles()]
+    size = sum(map(Storage(rows.sparkSession, files[0]).size, files)) if files else 0
+    return rows.selectExpr(
+        "count(*) AS row_count", f"{len(files)}L AS file_count", f"{size}L AS size_bytes"
+    )
+
+
 def describe(rows: DataFrame) -> DataFrame:
     """One row per column: its position, name and type, and how many of the rows fill it."""
     columns = (

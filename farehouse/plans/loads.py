@@ -13,7 +13,7 @@ from farehouse.functions.values import read_date
 from farehouse.operators.merge import upsert
 from farehouse.operators.ranking import first_per_group
 from farehouse.plans.bronze import find_exports, read_exports
-from farehouse.plans.silver import BY_SEARCH_DATE, raw_to_silver, to_silver
+from farehouse.plans.silver import BY_SEARCH_DATE, raw_to_silver, silver_table, to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, SILVER
 from farehouse.sources.scratch import cached, materialize
 from farehouse.sources.table import Table
@@ -35,12 +35,12 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
 
 def validated_table(spark: SparkSession, folder: str) -> Table:
     """Silver rows with the `record_id` they were delivered under."""
-    return Table(spark, folder, {"record_id": "bigint", **SILVER}, "orc")
+    return silver_table(spark, folder, schema={"record_id": "bigint", **SILVER})
 
 
 def incremental_table(spark: SparkSession, folder: str) -> Table:
     """Silver rows with the `source_file` they came from, in one folder per search day."""
-    return Table(spark, folder, {**SILVER, "source_file": "string"}, "orc", BY_SEARCH_DATE)
+    return silver_table(spark, folder, BY_SEARCH_DATE, {**SILVER, "source_file": "string"})
 
 
 def _first_broken(rules: dict[str, Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -11,23 +12,30 @@ from pyspark.sql import functions as F
 
 from farehouse.plans import bronze, fare_periods, gold, gold_updates, loads, segments, silver
 from farehouse.plans.compaction import compact
-from farehouse.plans.daily import DailyJob, LayerFailed, RowCounts
-from farehouse.plans.inspection import describe, sample_rows, stack_by_name
+from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
+from farehouse.plans.inspection import describe, footprint, sample_rows, stack_by_name
 from farehouse.sources.dataset import read_feed, read_history, read_lines
 from farehouse.sources.replay import ExportReplay
 from farehouse.sources.scratch import work_folder
 
+log = logging.getLogger(__name__)
 
-def _finished_daily_job(spark: SparkSession, data_dir: str) -> DailyJob:
+
+def _daily_job(spark: SparkSession, source: str) -> DailyJob:
+    """A job for someone who is waiting for the result, and so retries after a short pause."""
+    return DailyJob(source, Layers(spark, work_folder(spark, "daily")), retry_delay_seconds=5)
+
+
+def _daily_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     with ExportReplay(read_lines(spark, data_dir)) as exports:
-        job = DailyJob(spark, exports.deliver(), work_folder(spark, "daily"))
+        job = _daily_job(spark, exports.deliver())
         job.run()
-    return job
+    return job.layers.tables()
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV exports through bronze and silver to gold, and list what each table holds."""
-    job = _finished_daily_job(spark, data_dir)
+    tables = _daily_tables(spark, data_dir)
     contents = {
         bronze.BRONZE_NAME: ["count(*) AS row_count"],
         silver.SILVER_NAME: ["count(*) AS row_count"],
@@ -48,7 +56,7 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "avg_price",
         ],
     }
-    listed = {name: rows.selectExpr(*contents[name]) for name, rows in job.tables().items()}
+    listed = {name: rows.selectExpr(*contents[name]) for name, rows in tables.items()}
     return stack_by_name(listed).select("table_name", "key1", "key2", "row_count", "avg_price")
 
 
@@ -59,16 +67,17 @@ def daily_etl_rerun(
 
     def measured(run_no: int, job: DailyJob) -> dict[str, int]:
         row_counts = job.run()
+        airlines = job.layers.gold(gold.AIRLINE_PRICES)
         return {
             "run_no": run_no,
             "bronze_rows": row_counts[bronze.BRONZE_NAME],
             "silver_rows": row_counts[silver.SILVER_NAME],
             "airline_rows": row_counts[gold.AIRLINE_PRICES.name],
-            "gold_quotes": job.gold(gold.AIRLINE_PRICES).agg(F.sum("flight_count")).first()[0] or 0,
+            "gold_quotes": airlines.agg(F.sum("flight_count")).first()[0] or 0,
         }
 
     with ExportReplay(read_lines(spark, data_dir)) as exports:
-        job = DailyJob(spark, exports.deliver_before(first_run_at), work_folder(spark, "daily"))
+        job = _daily_job(spark, exports.deliver_before(first_run_at))
         runs = [measured(1, job)]
         exports.deliver()
         runs += [measured(2, job), measured(3, replace(job, refresh_silver=True))]
@@ -80,28 +89,34 @@ class _StoppedInSilver(DailyJob):
     """The first half of a restart drill: writes a part of silver and stops before the commit."""
 
     def run_silver(self) -> RowCounts:
-        first_file = list(bronze.find_exports(self.spark, f"{self.output}/bronze").values())[:1]
-        if first_file:
-            self.silver().stage(silver.to_silver(bronze.read_exports(self.spark, first_file)))
+        spark = self.layers.spark
+        landed = list(bronze.find_exports(spark, self.layers.bronze_folder).values())
+        if landed:
+            self.layers.silver().stage(silver.to_silver(bronze.read_exports(spark, landed[0])))
         raise InterruptedError("stopped for a restart drill")
 
 
 def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the daily job while silver is half written, start it again and show the monthly fares."""
+    """Stop the daily job while silver is half written, restart it and show the monthly fares."""
     with ExportReplay(read_lines(spark, data_dir)) as exports:
-        job = DailyJob(spark, exports.deliver(), work_folder(spark, "daily"))
+        job = _daily_job(spark, exports.deliver())
         try:
-            _StoppedInSilver(spark, job.source, job.output, retries=0).run()
+            _StoppedInSilver(job.source, job.layers, retries=0).run()
         except LayerFailed as failure:
-            if not isinstance(failure.__cause__, InterruptedError):
-                raise
+            log.warning("Restarting the daily job. %s", failure)
         job.run()
-    return job.gold(gold.MONTHLY_PRICES).drop("median_price")
+    return job.layers.gold(gold.MONTHLY_PRICES).drop("median_price")
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rows, files and bytes of each table of the daily job, from CSV down to Parquet."""
+    tables = _daily_tables(spark, data_dir)
+    return stack_by_name({name: footprint(rows) for name, rows in tables.items()})
 
 
 def layer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the five tables of the daily job, with row and value counts."""
-    tables = _finished_daily_job(spark, data_dir).tables()
+    tables = _daily_tables(spark, data_dir)
     return stack_by_name({name: describe(rows) for name, rows in tables.items()})
 
 

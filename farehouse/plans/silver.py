@@ -11,7 +11,7 @@ from farehouse.functions.times import clock_text
 from farehouse.functions.values import read_date
 from farehouse.plans.bronze import type_fields
 from farehouse.plans.inspection import log_table
-from farehouse.schema import DATE_FIELDS, EPOCH_FIELDS, SILVER
+from farehouse.schema import DATE_FIELDS, EPOCH_FIELDS, SILVER, Schema
 from farehouse.sources.catalog import register
 from farehouse.sources.table import Layout, Table
 
@@ -23,10 +23,23 @@ BY_SEARCH_DATE = Layout("search_date", "search_date")
 BY_SEARCH_WEEK = Layout("search_week", "search_date", "week")
 BY_FLIGHT_MONTH = Layout("flight_month", "flight_date", "month")
 
+# Long texts with many different values. Without dictionaries for them, ORC is written about a
+# third faster, for files that are about a quarter larger.
+_WITHOUT_DICTIONARY = [
+    "legid",
+    "departure_time",
+    "segmentsdeparturetimeraw",
+    "arrival_time",
+    "segmentsarrivaltimeraw",
+]
 
-def silver_table(spark: SparkSession, folder: str, layout: Layout | None = None) -> Table:
+
+def silver_table(
+    spark: SparkSession, folder: str, layout: Layout | None = None, schema: Schema = SILVER
+) -> Table:
     """The ORC table of silver rows at `folder`, which need not exist yet."""
-    return Table(spark, folder, SILVER, "orc", layout)
+    options = {"orc.column.encoding.direct": ",".join(_WITHOUT_DICTIONARY)}
+    return Table(spark, folder, schema, "orc", layout, options)
 
 
 def to_silver(bronze: DataFrame, time_zone: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.running import with_running_total
 from farehouse.plans.bronze import PREVIEW_BYTES
 from farehouse.schema import RAW
-from farehouse.sources.delimited import HEADER, is_header
+from farehouse.sources.delimited import HEADER, field_count, is_header
 from farehouse.sources.scratch import materialize
 
 SAMPLE_LINES = 1000
@@ -39,11 +39,10 @@ def preview_files(lines: DataFrame, size: int = PREVIEW_BYTES) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its headers, its malformed lines, and the earliest file that it is a copy of."""
     text = F.col("line_text")
-    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     first_header = F.min(F.when(is_header(text), F.col("line_no")))
     has_header = first_header.eqNullSafe(F.min("line_no"))
     files = materialize(
-        lines.withColumn("fields", commas + 1)
+        lines.withColumn("fields", field_count(text))
         .groupBy("file_id")
         .agg(
             F.count("*").alias("line_count"),

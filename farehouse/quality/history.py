@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,3 +106,24 @@ def search_day_gaps(silver: DataFrame) -> DataFrame:
         )
         .where(F.col("gap_days") > 0)
     )
+
+
+def unlisted_airports(silver: DataFrame, airports: DataFrame) -> DataFrame:
+    """The airport codes of quotes that the lookup lacks, with the listed code they resemble.
+
+    Such codes form routes of their own in the gold tables and drop out of reports by city.
+    `likely_code` is the listed code that trimming and ASCII upper case would give, if any.
+    """
+    routes = for_reports(silver).groupBy(*ROUTE).count()
+    uses = (
+        routes.selectExpr("stack(2, starting_airport, count, 0L, destination_airport, 0L, count)")
+        .toDF("airport_code", "as_start", "as_destination")
+        .where(present("airport_code"))
+        .groupBy("airport_code")
+        .agg(F.sum("as_start").alias("start_count"), F.sum("as_destination").alias("end_count"))
+    )
+    tidied = F.translate(F.trim("airport_code"), ascii_lowercase, ascii_uppercase)
+    listed = airports.select(F.col("airport_code").alias("likely_code"))
+    return uses.join(airports, "airport_code", "left_anti").join(
+        listed, tidied == F.col("likely_code"), "left"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.quality import exports, feed, history
-from farehouse.sources.dataset import read_feed, read_history, read_lines
+from farehouse.sources.dataset import read_airports, read_feed, read_history, read_lines
 from farehouse.sources.scratch import materialize, work_folder
 
 
@@ -59,3 +59,8 @@ def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of days on which no quote was collected for a route."""
     return history.search_day_gaps(read_history(spark, data_dir))
+
+
+def unlisted_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the airport codes in quotes that the lookup lacks, and what they probably mean."""
+    return history.unlisted_airports(read_history(spark, data_dir), read_airports(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from farehouse.schema import RAW
+from farehouse.schema import BRONZE, RAW
 
 HEADER = ",".join(RAW)
 NULL_MARKER = r"\N"
@@ -68,26 +68,37 @@ def _mark_changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         last = values[-1]
 
 
+def field_count(line: Column) -> Column:
+    """The number of fields that a line has when it is cut at every comma."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+
+
+def _as_columns(lines: DataFrame, fields: Column) -> DataFrame:
+    """Replace `line_text` by one column for each of the first elements of `fields`."""
+    others = [name for name in lines.columns if name != "line_text"]
+    columns = (f"get(fields, {index}) AS {name}" for index, name in enumerate(RAW))
+    return lines.withColumn("fields", fields).selectExpr(*others, *columns)
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Replace `line_text` by the raw fields, cutting at every comma, in quotes or not.
+    """Replace `line_text` by the text fields, cutting at every comma, in quotes or not.
 
-    Missing fields and the null marker are null, extra fields are dropped, empty ones stay empty.
+    Missing fields are null, extra fields are dropped and empty ones stay empty. The null marker
+    is cleared in the fields that stay text; in the others it is unreadable and typing clears it.
     """
-    fields = (F.nullif(F.get("fields", index), F.lit(NULL_MARKER)) for index in range(len(RAW)))
-    return (
-        lines.withColumn("fields", F.split("line_text", ",", len(RAW) + 1))
-        .withColumns(dict(zip(RAW, fields)))
-        .drop("line_text", "fields")
-    )
+    marker = F.lit(NULL_MARKER)
+    texts = {name: F.nullif(F.col(name), marker) for name in RAW if BRONZE[name] == "string"}
+    return _as_columns(lines, F.split("line_text", ",", len(RAW) + 1)).withColumns(texts)
 
 
 def is_quoted_csv(line: Column) -> Column:
     """Whether a line is well-formed quoted CSV with exactly the expected number of fields."""
-    return line.rlike(_QUOTED_LINE)
+    has_all_fields = field_count(line) == len(RAW)
+    return F.when(line.contains('"'), line.rlike(_QUOTED_LINE)).otherwise(has_all_fields)
 
 
 def split_quoted_fields(lines: DataFrame) -> DataFrame:
-    """Replace a `line_text` that `is_quoted_csv` by the raw fields, honouring double quotes.
+    """Replace a `line_text` that `is_quoted_csv` by the text fields, honouring double quotes.
 
     A value that is empty or the null marker is null, whether it is quoted or not.
     """
@@ -96,14 +107,10 @@ def split_quoted_fields(lines: DataFrame) -> DataFrame:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
+    def or_null(value: Column) -> Column:
+        return F.when((value != "") & (value != NULL_MARKER), value)
+
     line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}),"))
-    fields = F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
-    values = (F.get("fields", index) for index in range(len(RAW)))
-    return (
-        lines.withColumn("fields", fields)
-        .withColumns(
-            {name: F.when(~value.isin("", NULL_MARKER), value) for name, value in zip(RAW, values)}
-        )
-        .drop("line_text", "fields")
-    )
+    values = F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
+    return _as_columns(lines, F.transform(values, or_null))

@@ -45,8 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared storage now and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the planner
-    the true size, so a join broadcasts the rows if they are below Spark's broadcast threshold and
-    shuffles them if they are not.
+    the true size, so a join broadcasts the rows if they are below Spark's broadcast threshold. If
+    they are not, adaptive execution can split the hot keys of the join, which it does not do when
+    one side comes straight out of an aggregation.
     """
     folder = work_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.analytics.routes import with_airports
 from farehouse.functions import times
-from farehouse.functions.lists import SEPARATOR, element, non_empty, read_list
+from farehouse.functions.lists import SEPARATOR, element, first_element, non_empty, read_list
 from farehouse.functions.quotes import has_legid, present
 from farehouse.functions.values import read_as
 from farehouse.operators import quantiles
@@ -45,9 +45,8 @@ def schedule_changes(silver: DataFrame) -> DataFrame:
     Each aspect is compared with the last day on which it was known. A day on which the quotes
     of an itinerary leave it empty or contradict each other says nothing about it.
     """
-    earlier = (
-        Window.partitionBy("legid").orderBy("search_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy("legid").orderBy("search_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def agreed(field: str) -> Column:
         value = non_empty(F.col(field))
@@ -74,19 +73,21 @@ def schedule_changes(silver: DataFrame) -> DataFrame:
 def local_times(feed: DataFrame, airports: DataFrame) -> DataFrame:
     """When each record's trip starts and ends, on the clocks of its origin and its destination."""
 
-    def epoch(field: str, position: int) -> Column:
-        return read_as(element(read_list(field), position), "bigint")
-
     def plausible(name: str) -> Column:
         return F.when(F.col(name).between(0, times.START_OF_YEAR_2100 - 1), F.col(name))
 
-    trips = feed.select(
-        "record_id",
-        F.col("startingairport").alias("starting_airport"),
-        F.col("destinationairport").alias("destination_airport"),
-        epoch("segmentsdeparturetimeepochseconds", 1).alias("departure"),
-        epoch("segmentsarrivaltimeepochseconds", -1).alias("arrival"),
-    ).withColumns({name: plausible(name) for name in ("departure", "arrival")})
+    ends = ("departure", "arrival")
+    trips = (
+        feed.select(
+            "record_id",
+            F.col("startingairport").alias("starting_airport"),
+            F.col("destinationairport").alias("destination_airport"),
+            first_element("segmentsdeparturetimeepochseconds").alias("departure"),
+            element(read_list("segmentsarrivaltimeepochseconds"), -1).alias("arrival"),
+        )
+        .withColumns({name: read_as(F.col(name), "bigint") for name in ends})
+        .withColumns({name: plausible(name) for name in ends})
+    )
     zoned = airports.where(times.is_iana_zone(feed.sparkSession, F.col("time_zone")))
     departure, arrival = F.col("departure"), F.col("arrival")
     return with_airports(trips, zoned).select(
@@ -114,7 +115,8 @@ def _stops(silver: DataFrame) -> DataFrame:
         )
         .withColumn("onward", F.explode(F.sequence(F.lit(2), F.size("origins"))))
         .where(element("stops", inbound) == element("origins", onward))
-        .withColumns({"lands": element("arrivals", inbound), "leaves": element("departures", onward)})
+        .withColumn("lands", element("arrivals", inbound))
+        .withColumn("leaves", element("departures", onward))
         .withColumn("waiting", times.read_epoch_millis(leaves) - times.read_epoch_millis(lands))
         .select(
             element("stops", inbound).alias("airport"),

@@ -26,11 +26,12 @@ def hub_rank(silver: DataFrame) -> DataFrame:
         .toDF("source", "target", "weight")
     )
     traffic = (
-        links.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, landing)")
-        .groupBy("node")
-        .sum("leaving", "landing")
+        links.selectExpr("stack(2, source, weight, 0L, target, 0L, weight)")
+        .toDF("airport", "leaving", "landing")
+        .groupBy("airport")
+        .agg(F.sum("leaving").alias("departures"), F.sum("landing").alias("arrivals"))
     )
-    return traffic.join(pagerank(links), "node").toDF("airport", "departures", "arrivals", "hub_score")
+    return traffic.join(pagerank(links).toDF("airport", "hub_score"), "airport")
 
 
 def ticket_chains(silver: DataFrame, airports: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def earliest_arrivals(
 
 
 def _flights_by_start_day(feed: DataFrame, origin: str | None, horizon_days: int) -> DataFrame:
-    """Each distinct flight to an `airport`, once for each day on which a journey on it may begin."""
+    """Each distinct flight to an `airport`, once per day on which a journey on it may begin."""
     leaves, lands = F.col("departure_epoch"), F.col("arrival_epoch")
     first_day = F.ceil(lands / SECONDS_PER_DAY) - horizon_days
     last_day = F.floor(leaves / SECONDS_PER_DAY)

@@ -38,14 +38,8 @@ def distinct_itineraries(silver: DataFrame, precision_bits: int = 14) -> DataFra
 def route_fare_quantiles(silver: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Cheap, typical and dear fares per route; a rank is off by at most one in `accuracy` fares."""
     levels = F.percentile_approx("fare", [percent / 100 for percent in PERCENTILES], accuracy)
-    return (
-        priced(silver, *ROUTE)
-        .groupBy(*ROUTE)
-        .agg(
-            F.count("*").alias("flight_count"),
-            *(levels[index].alias(f"p{percent}_price") for index, percent in enumerate(PERCENTILES)),
-        )
-    )
+    prices = (levels[at].alias(f"p{percent}_price") for at, percent in enumerate(PERCENTILES))
+    return priced(silver, *ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("flight_count"), *prices)
 
 
 def frequent_fare_codes(silver: DataFrame, share: float = 0.002) -> DataFrame:

@@ -11,9 +11,10 @@ from farehouse.functions.quotes import ROUTE, days_ahead, first_carrier, has_leg
 def seasonal_swings(silver: DataFrame) -> DataFrame:
     """Each route's mean fare per flight month, against the month before and a year before."""
     month_no = F.year("flight_month") * 12 + F.month("flight_month")
+    by_month = Window.partitionBy(*ROUTE).orderBy(month_no)
 
     def ratio_to(months_back: int) -> Column:
-        that_month = Window.partitionBy(*ROUTE).orderBy(month_no).rangeBetween(-months_back, -months_back)
+        that_month = by_month.rangeBetween(-months_back, -months_back)
         return F.col("avg_price") / F.max("avg_price").over(that_month)
 
     return (
@@ -124,7 +125,8 @@ def waiting_outcomes(silver: DataFrame) -> DataFrame:
         .where(has_legid() & (days_ahead() >= 0))
         .groupBy("legid", "flight_date", "search_date")
         .agg(F.min(fare).alias("fare"))
-        .withColumns({"best_later": F.min(fare).over(later), "last_seen": F.first(fare).over(later)})
+        .withColumn("best_later", F.min(fare).over(later))
+        .withColumn("last_seen", F.first(fare).over(later))
         .where(present("best_later"))
         .groupBy(days_ahead().alias("days_ahead"))
         .agg(

@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.plans import gold, loads, silver
@@ -17,8 +17,8 @@ from farehouse.plans.daily import DailyJob, LayerFailed, Layers
 from farehouse.plans.lease import RunInProgress
 from farehouse.registry import named_queries
 from farehouse.schema import FEED, ddl
-from farehouse.session import build_session
-from farehouse.sources.table import Table
+from farehouse.session import build_session, local_session
+from farehouse.sources.table import RowCountMismatch, Table
 from farehouse.streaming import alerts, batches, ingest, summaries
 
 LAYOUTS = {
@@ -41,7 +41,7 @@ def _daily(args: Namespace) -> None:
     """Take CSV exports through bronze and silver to the gold tables."""
     job = DailyJob(
         args.source,
-        Layers(build_session(), args.output),
+        Layers(_session(args), args.output),
         refresh_silver=args.refresh_silver,
         time_zone=args.time_zone,
         retries=args.retries,
@@ -53,7 +53,7 @@ def _daily(args: Namespace) -> None:
 
 def _sql(args: Namespace) -> None:
     """Run SQL on the five tables that the daily job has built."""
-    spark = build_session()
+    spark = _session(args)
     for name, rows in Layers(spark, args.output).tables().items():
         rows.createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
@@ -61,36 +61,43 @@ def _sql(args: Namespace) -> None:
 
 def _load(args: Namespace) -> None:
     """Append the exports that are new to a silver table divided by search date."""
-    table = loads.incremental_table(build_session(), args.table)
+    table = loads.incremental_table(_session(args), args.table)
     print(*loads.load_new_files(table, args.source), sep="\n")
 
 
+def _validate(args: Namespace) -> None:
+    """Split a delivery into a table of valid, unrepeated quotes and a quarantine."""
+    spark = _session(args)
+    accepted = loads.validated_table(spark, args.table)
+    loads.load_validated(_feed(args), accepted, loads.quarantine_table(spark, args.quarantine))
+
+
 def _merge(args: Namespace) -> None:
     """Merge new and corrected quotes into a silver table."""
-    spark = build_session()
+    spark = _session(args)
     table = silver.silver_table(spark, args.table, silver.BY_SEARCH_DATE)
     loads.merge_quotes(table, _feed(args), loads.quarantine_table(spark, args.quarantine))
 
 
 def _restate(args: Namespace) -> None:
     """Replace whole search days of a silver table by a new delivery."""
-    table = Table.open(build_session(), args.table)
-    loads.restate_days(table, loads.restatement(_feed(args), args.since))
+    table = Table.open(_session(args), args.table)
+    print(*sorted(loads.restate_days(table, loads.restatement(_feed(args), args.since))), sep="\n")
 
 
 def _compact(args: Namespace) -> None:
     """Rewrite a table of quotes into few files."""
-    compact(Table.open(build_session(), args.table), LAYOUTS[args.by], args.file_bytes)
+    compact(Table.open(_session(args), args.table), LAYOUTS[args.by], args.file_bytes)
 
 
 def _show(args: Namespace) -> None:
     """Show or export the current rows of a table."""
-    _deliver(Table.open(build_session(), args.table).read(), args)
+    _deliver(Table.open(_session(args), args.table).read(), args)
 
 
 def _unused(args: Namespace) -> None:
     """List the folders of a table that its current version no longer reads."""
-    print(*Table.open(build_session(), args.table).unused_folders(), sep="\n")
+    print(*Table.open(_session(args), args.table).unused_folders(), sep="\n")
 
 
 def _stream(args: Namespace) -> None:
@@ -103,7 +110,7 @@ def _stream(args: Namespace) -> None:
 
 
 def _stream_writer(args: Namespace) -> DataStreamWriter:
-    spark, folder = build_session(), args.output
+    spark, folder = _session(args), args.output
     if args.job == "silver":
         lines = batches.watch_exports(spark, args.input, args.files_per_batch)
         return ingest.ingest_silver(lines, folder)
@@ -130,7 +137,7 @@ def _stream_writer(args: Namespace) -> DataStreamWriter:
 
 def _query(args: Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(named_queries()[args.name](build_session(), args.data), args)
+    _deliver(named_queries()[args.name](_session(args), args.data), args)
 
 
 def _list(args: Namespace) -> None:
@@ -139,8 +146,14 @@ def _list(args: Namespace) -> None:
         print(f"{name:34}{query.__doc__}")
 
 
+def _session(args: Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or (
+        local_session(args.local) if args.local else build_session()
+    )
+
+
 def _feed(args: Namespace) -> DataFrame:
-    return build_session().read.schema(ddl(FEED)).parquet(args.feed)
+    return _session(args).read.schema(ddl(FEED)).parquet(args.feed)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -152,6 +165,9 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farehouse", description=__doc__)
+    parser.add_argument(
+        "--local", type=int, metavar="CORES", help="run on this machine, without spark-submit"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Namespace], None], **folders: str) -> ArgumentParser:
@@ -178,7 +194,8 @@ def _parser() -> ArgumentParser:
     )
     with_result(command(_sql, output=layers)).add_argument("statement")
     command(_load, source=source, table=table)
-    command(_merge, feed=feed, table=table, quarantine="the table of rejected records")
+    for run in (_validate, _merge):
+        command(run, feed=feed, table=table, quarantine="the table of rejected records")
     restate = command(_restate, feed=feed, table=table)
     restate.add_argument("--since", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     compaction = command(_compact, table=table)
@@ -207,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("farehouse").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, RunInProgress, LayerFailed, loads.RowCountMismatch) as error:
+    except (FileNotFoundError, RunInProgress, LayerFailed, RowCountMismatch) as error:
         print(f"farehouse: {error}", file=sys.stderr)
         return 1
     return 0

@@ -21,6 +21,13 @@ def read_list(field: str) -> Column:
     return F.when(text != "", F.split(text, re.escape(SEPARATOR))).otherwise(F.array())
 
 
+def list_length(field: str) -> Column:
+    """The number of elements of a field, counted without splitting it."""
+    text = F.col(field)
+    separator_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(SEPARATOR)))
+    return F.when(text != "", (separator_bytes / len(SEPARATOR)).cast("int") + 1).otherwise(0)
+
+
 def element(elements: Column | str, position: Column | int) -> Column:
     """The element at `position`, counted from 1 or from -1 backwards; null if empty or absent."""
     return non_empty(F.try_element_at(elements, F.lit(position)))

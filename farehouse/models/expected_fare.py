@@ -49,7 +49,8 @@ def _factors() -> Factors:
 
 def _with_general_price(quotes: DataFrame, effects: Effects) -> DataFrame:
     has_distance = F.zeroifnull("totaltraveldistance") > 0
-    return quotes.withColumns({"general": effects.predict(_factors()), "has_distance": has_distance})
+    general = effects.predict(_factors())
+    return quotes.withColumns({"general": general, "has_distance": has_distance})
 
 
 def train(silver: DataFrame, folder: str) -> None:

@@ -39,7 +39,7 @@ def forecast_routes(
     log_price = F.col("log_price")
     states = (
         daily.where(F.col("search_date") < start)
-        .select(*ROUTE, F.unix_date("search_date").alias("day"), F.log("actual_price").alias("log_price"))
+        .selectExpr(*ROUTE, "unix_date(search_date) AS day", "ln(actual_price) AS log_price")
         .withColumns(
             {
                 "level": F.avg(log_price).over(so_far),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.analytics.routes import measured_routes
-from farehouse.functions.quotes import ROUTE, days_ahead, first_carrier, present, priced
+from farehouse.functions.quotes import days_ahead, first_carrier, present, priced
 from farehouse.operators.regression import fit_per_group
 from farehouse.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def cluster_routes(silver: DataFrame, kinds: int = 5, seed: int = 0) -> DataFram
     axes = [F.log("avg_price"), F.log("avg_miles"), F.col("nonstop_share")]
     points = routes.withColumn("features", array_to_vector(F.array(_standardised(routes, axes))))
     model = KMeans(k=kinds, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).select(*ROUTE, "avg_price", "avg_miles", "nonstop_share", "cluster_id")
+    return model.transform(points).select(*routes.columns, "cluster_id")
 
 
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:

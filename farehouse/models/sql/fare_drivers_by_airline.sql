@@ -16,9 +16,12 @@ WITH points AS (
     SELECT *,
         mm * (dd * ss - ds * ds) - md * (md * ss - ds * ms) + ms * (md * ds - dd * ms) AS volume,
         CASE WHEN volume > 1e-11 * mm * dd * ss AND yy > 0 THEN volume END AS det,
-        (my * (dd * ss - ds * ds) - md * (dy * ss - ds * sy) + ms * (dy * ds - dd * sy)) / det AS bm,
-        (mm * (dy * ss - ds * sy) - my * (md * ss - ds * ms) + ms * (md * sy - dy * ms)) / det AS bd,
-        (mm * (dd * sy - dy * ds) - md * (md * sy - dy * ms) + my * (md * ds - dd * ms)) / det AS bs
+        (my * (dd * ss - ds * ds) - md * (dy * ss - ds * sy) + ms * (dy * ds - dd * sy))
+            / det AS bm,
+        (mm * (dy * ss - ds * sy) - my * (md * ss - ds * ms) + ms * (md * sy - dy * ms))
+            / det AS bd,
+        (mm * (dd * sy - dy * ds) - md * (md * sy - dy * ms) + my * (md * ds - dd * ms))
+            / det AS bs
     FROM moments
 )
 SELECT airline_code, flight_count, mean_y - bm * mean_m - bd * mean_d - bs * mean_s AS intercept,

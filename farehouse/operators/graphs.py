@@ -1,9 +1,7 @@
 """PageRank and cheapest paths over a table of links: `source`, `target` and a positive `weight`.
 
-Links are what is left after aggregating the big tables, and are usually few. Each algorithm
-measures its graph first. A small one is solved with NumPy inside a task, which saves dozens of
-Spark jobs; a larger one gets the same answer from repeated joins, each step written to shared
-storage so that the plan stays short and the loss of an executor costs one step.
+Both repeat a join and an aggregation until the answer stands still. Intermediate results are
+written to shared storage, so the plan stays short and the loss of an executor costs little.
 """
 
 from __future__ import annotations
@@ -18,76 +16,58 @@ from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import materialize
 
-# The largest graphs solved inside one task: a few seconds and at most a few hundred MB each.
-MAX_LINKS_IN_TASK = 1_000_000
+# The largest of many separate graphs that is solved inside a task: a few seconds and 100 MB.
 MAX_NODES_IN_TASK = 1_000
+_STEPS_PER_WRITE = 6
 
 
 def _link_ends(links: DataFrame, *keep: str) -> DataFrame:
     return links.select(*keep, F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def _numbered(links: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes, and the position among them of each link's source and target."""
-    positions, nodes = pd.factorize(pd.concat([links["source"], links["target"]]), sort=True)
-    return nodes.to_numpy(), positions[: len(links)], positions[len(links) :]
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The weighted PageRank `score` of each `node`. `links` is read several times.
 
+    A node without outgoing links shares its score among all nodes. The iteration ends when a step
+    moves the scores by less than `tolerance` in all.
+    """
+    moves = materialize(_random_walk(links, damping))
+    is_relay = F.col("node").isNull()
+    # The walk has taken its first step from the relay. `previous` stays one step behind `score`.
+    scores = moves.where(F.col("source").isNull()).selectExpr(
+        "target AS node", "chance AS score", "double(target IS NULL) AS previous"
+    )
+    leads_on = F.col("source").eqNullSafe(F.col("node"))
+    received = [F.expr(f"sum({name} * chance) AS {name}") for name in ("score", "previous")]
+    moved, on_nodes = F.expr("sum(abs(score - previous))"), F.sum(F.when(~is_relay, F.col("score")))
+    # Each step shrinks the movement, at first at most 2, by the damping factor or more.
+    for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_WRITE)):
+        for _ in range(_STEPS_PER_WRITE):
+            passed_on = scores.join(moves, leads_on)
+            scores = passed_on.groupBy(F.col("target").alias("node")).agg(*received)
+        scores = materialize(scores)
+        movement, total = scores.agg(F.zeroifnull(moved), on_nodes).first()
+        if movement < tolerance:
+            break
+    return scores.where(~is_relay).select("node", (F.col("score") / total).alias("score"))
 
-def pagerank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_links_in_task: int = MAX_LINKS_IN_TASK,
-) -> DataFrame:
-    """The weighted PageRank `score` of each `node`; the errors add up to at most `tolerance`.
 
-    A node without outgoing links shares its score among all nodes. `links` is read several times.
+def _random_walk(links: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of each move from `source` to `target`.
+
+    Jumps to a random node pass through one extra node, the relay, whose name is null. That leaves
+    the ratios between the real nodes as they are, and a step needs no total over all nodes.
     """
-    # Each step shrinks the distance to the fixed point, at first at most 2, by the damping factor.
-    max_steps = math.ceil(math.log(tolerance / 2, damping))
-    settled = tolerance * (1 - damping) / damping
-    if links.count() > max_links_in_task:
-        return _pagerank_by_joins(links, damping, max_steps, settled)
-
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, source, target = _numbered(graph)
-        weight = graph["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight)[source]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(max_steps):
-            received = damping * np.bincount(target, share * score[source], len(nodes))
-            score, previous = received + (1 - received.sum()) / len(nodes), score
-            if np.abs(score - previous).sum() <= settled:
-                break
-        return pd.DataFrame({"node": nodes, "score": score})
-
-    scores = links.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
-    return links.groupBy().applyInPandas(solve, scores.schema)
-
-
-def _pagerank_by_joins(links: DataFrame, damping: float, max_steps: int, settled: float) -> DataFrame:
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
     nodes = materialize(_link_ends(links).join(outgoing, "node", "left"))
-    node_count, linked_count = nodes.agg(F.count("*"), F.count("outgoing")).first()
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    passed_on = linked_count / node_count
-    for _ in range(max_steps):
-        received = (
-            links.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("outgoing")).alias("received"))
-        )
-        score = damping * F.zeroifnull("received") + (1 - damping * passed_on) / node_count
-        scores = materialize(
-            scores.join(received, "node", "left").select(
-                "node", "outgoing", score.alias("score"), F.abs(score - F.col("score")).alias("moved")
-            )
-        )
-        has_links = F.col("outgoing").isNotNull()
-        moved, passed_on = scores.agg(F.sum("moved"), F.sum(F.when(has_links, F.col("score")))).first()
-        if moved <= settled:
-            break
-    return scores.select("node", "score")
+    relay, node = F.lit(None), F.col("node")
+    follow = links.join(nodes, F.col("source") == node).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    )
+    leave = nodes.select(node, relay, F.nvl2("outgoing", F.lit(1 - damping), F.lit(1.0)))
+    linger = links.sparkSession.range(1).select(relay, relay, F.lit(1 - damping))
+    arrive = nodes.select(relay, node, F.lit(damping / max(nodes.count(), 1)))
+    return follow.union(leave).union(linger).union(arrive)
 
 
 def cheapest_paths(
@@ -95,8 +75,10 @@ def cheapest_paths(
 ) -> DataFrame:
     """The least total `weight` from each node to each other one that it can reach.
 
-    The column `graph` divides the links into separate graphs. Each ordered pair of different nodes
-    has at most one link in a graph. `links` is read several times.
+    The column `graph` divides the links into separate graphs, in each of which an ordered pair of
+    different nodes has at most one link. The graphs are measured first. If all are small, they are
+    spread over the tasks and solved there; if not, repeated joins give the same answer. `links` is
+    read several times.
     """
     links = links.select(graph, "source", "target", F.col("weight").cast("double"))
     sizes = _link_ends(links, graph).groupBy(graph).count()
@@ -104,7 +86,8 @@ def cheapest_paths(
         return _cheapest_paths_by_joins(links, graph)
 
     def floyd_warshall(one_graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, source, target = _numbered(one_graph)
+        positions, nodes = pd.factorize(pd.concat([one_graph["source"], one_graph["target"]]))
+        source, target = np.split(positions, 2)
         cost = np.full((len(nodes), len(nodes)), np.inf)
         cost[source, target] = one_graph["weight"]
         for via in range(len(nodes)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from farehouse.sources.scratch import cached
+from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Table
 
 
@@ -14,7 +14,7 @@ def upsert(table: Table, rows: DataFrame, keys: list[str]) -> None:
     Only the periods of the table's layout that lose or gain a row are rewritten. Stored rows with
     a null in their key match nothing and stay. Merging the same rows again changes nothing.
     """
-    with cached(rows.select(*table.schema)) as incoming:
+    with materialized(rows.select(*table.schema)) as incoming:
         incoming_keys = incoming.select(*keys)
 
         def merged_with(stored: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def fit_per_group(
         for j in positions[step + 1 :]:
             scaled = cell(step, j) / pivot
             for i in positions:
-                eliminated[f"cell_{i}_{j}"] = scaled if i == step else cell(i, j) - cell(i, step) * scaled
+                reduced = cell(i, j) - cell(i, step) * scaled
+                eliminated[f"cell_{i}_{j}"] = scaled if i == step else reduced
         matrix = matrix.withColumns(eliminated)
     at_means = sum(cell(i, last) * F.col(f"mean_{i}") for i in range(last))
     return matrix.select(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.sources.scratch import materialize
+
 
 def with_running_total(
     rows: DataFrame,
@@ -22,8 +24,8 @@ def with_running_total(
     stretches of `order`, with which it must never fall. Rows are only summed within their block,
     and one row per block carries the sum across blocks. Null keys form a group like any other.
 
-    With `until`, only rows with less than that weight before them are returned, and later blocks
-    are never sorted.
+    With `until`, only rows with less than that weight before them are returned. The few blocks
+    that hold them are found first, so the rows of all other blocks need not be shuffled.
     """
     rows = rows.withColumns(
         {"_slot": F.struct(*keys, block.alias("block")), "_weight": weight.cast("bigint")}
@@ -43,10 +45,13 @@ def with_running_total(
             F.sum("_weight").over(group).alias("total"),
         )
     )
-    wanted = F.lit(True) if until is None else F.col("before") < until
+    wanted = F.lit(True)
+    if until is not None:
+        wanted = F.col("before") < until
+        blocks = materialize(blocks.where(wanted))
     within_block = earlier_weight(Window.partitionBy("_slot").orderBy(order))
     return (
-        rows.join(blocks.where(wanted), "_slot")
+        rows.join(blocks, "_slot")
         .withColumn("before", F.col("before") + within_block)
         .where(wanted)
         .drop("_slot", "_weight")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-import posixpath
+from collections.abc import Iterator
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.values import read_as
@@ -15,7 +16,7 @@ from farehouse.sources import delimited
 from farehouse.sources.catalog import register_folder
 from farehouse.sources.storage import Storage
 from farehouse.sources.table import Table
-from farehouse.sources.transfer import copy_files
+from farehouse.sources.transfer import Copy, File, copy_lines, list_files
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +25,19 @@ LINES_NAME = "bronze_itinerary_lines"
 PREVIEW_BYTES = 1024
 REJECTED_LINES = {"source_file": "string", "line_text": "string"}
 
+# The most that one task copies of an export, unless it is compressed and so cannot be cut.
+PIECE_BYTES = 1024 * 1024 * 1024
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
+
+@cache
+def _typed_fields() -> dict[str, Column]:
+    return {name: read_as(F.col(name), kind) for name, kind in BRONZE.items() if kind != "string"}
+
 
 def type_fields(raw: DataFrame) -> DataFrame:
     """Read the text fields of quotes as their declared types. No value fails or drops a row."""
-    typed = {name: read_as(F.col(name), kind) for name, kind in BRONZE.items() if kind != "string"}
-    return raw.withColumns(typed)
+    return raw.withColumns(_typed_fields())
 
 
 def read_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -41,27 +50,43 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_exports(spark, folder).drop("source_file")
 
 
-def find_exports(spark: SparkSession, source: str) -> dict[str, str]:
-    """The full URI of each export in `source`, a folder or one file, by its relative name."""
+def require_source(spark: SparkSession, source: str) -> str:
+    """The full URI of `source`; raises FileNotFoundError if nothing is there."""
     storage = Storage(spark, source)
     if not storage.exists(source):
         raise FileNotFoundError(f"The source of the exports is missing: {source}")
-    uri = storage.resolve(source)
-    if storage.is_file(uri):
-        return {posixpath.basename(uri): uri}
-    return {name: f"{uri}/{name}" for name in storage.files(uri)}
+    return storage.resolve(source)
+
 
+def find_exports(spark: SparkSession, source: str) -> dict[str, File]:
+    """The exports in `source`, a folder or one file, by their relative names."""
+    return list_files(require_source(spark, source))
 
-def land_exports(spark: SparkSession, source: str, folder: str) -> list[str]:
-    """Copy the exports that the bronze `folder` lacks into it, unchanged; return their names."""
+
+def land_exports(
+    spark: SparkSession, source: str, folder: str, piece_bytes: int = PIECE_BYTES
+) -> list[str]:
+    """Copy the exports that the bronze `folder` lacks into it, unchanged; return their names.
+
+    An export larger than `piece_bytes` lands in pieces, so that many tasks share the copying.
+    """
     exports = find_exports(spark, source)
     storage = Storage(spark, folder)
     storage.make_folder(folder)
     folder = storage.resolve(folder)
-    new = sorted(exports.keys() - storage.files(folder))
-    for subfolder in {posixpath.dirname(name) for name in new}:
-        storage.make_folder(f"{folder}/{subfolder}")
-    copy_files(spark, {f"{folder}/{name}": [exports[name]] for name in new})
+    new = sorted(exports.keys() - list_files(folder).keys())
+
+    def pieces(name: str) -> Iterator[Copy]:
+        uri, size = exports[name]
+        step = max(size, 1) if name.endswith(_COMPRESSED) else piece_bytes
+        yield Copy(uri, f"{folder}/{name}", 0, step)
+        for start in range(step, size, step):
+            yield Copy(uri, f"{folder}/{name}{delimited.PIECE_MARK}{start}", start, start + step)
+
+    copies = [copy for name in new for copy in pieces(name)]
+    # The first piece marks an export as landed, so it comes last.
+    copy_lines(spark, [copy for copy in copies if copy.start > 0])
+    copy_lines(spark, [copy for copy in copies if copy.start == 0])
     log.info("Landed %d files in %s; %d were there", len(new), folder, len(exports) - len(new))
     return new
 
@@ -74,9 +99,9 @@ def build_bronze(spark: SparkSession, source: str, folder: str) -> int:
     """
     landed = land_exports(spark, source, folder)
     storage = Storage(spark, folder)
-    for name in (landed or storage.files(folder))[:1]:
-        head = storage.read(f"{folder}/{name}", PREVIEW_BYTES).decode(errors="ignore")
-        log.info("%s begins with:\n%s", name, head)
+    if shown := next(iter(landed or find_exports(spark, folder)), None):
+        head = storage.read(f"{folder}/{shown}", PREVIEW_BYTES).decode(errors="ignore")
+        log.info("%s begins with:\n%s", shown, head)
     register_folder(spark, LINES_NAME, {"value": "string"}, "text", storage.resolve(folder))
     bronze = read_bronze(spark, folder)
     bronze.createOrReplaceTempView(BRONZE_NAME)
@@ -90,7 +115,8 @@ def ingest_quoted_csv(spark: SparkSession, source: str, folder: str) -> tuple[Ta
     fields or, if its quotes or its number of fields are wrong, a row of the quarantine.
     """
     line = F.col("line_text")
-    lines = delimited.read_all_lines(spark, source).where(~delimited.is_header(line))
+    lines = delimited.read_all_lines(spark, require_source(spark, source))
+    lines = lines.where(~delimited.is_header(line))
     well_formed = delimited.is_quoted_csv(line)
     accepted = Table(spark, f"{folder}/accepted", RAW)
     rejected = Table(spark, f"{folder}/quarantine", REJECTED_LINES)

@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.plans.loads import RowCountMismatch
-from farehouse.sources.table import Layout, Table
+from farehouse.sources.table import Layout, RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans.bronze import BRONZE_NAME, build_bronze, find_exports, read_bronze
+from farehouse.plans.bronze import BRONZE_NAME, build_bronze, read_bronze, require_source
 from farehouse.plans.gold import DAILY_SUMMARIES, Summary, build_gold
 from farehouse.plans.lease import exclusive_run
 from farehouse.plans.silver import SILVER_NAME, build_silver, silver_table
@@ -79,7 +79,7 @@ class DailyJob:
         RunInProgress if another run holds the output, and LayerFailed if a layer keeps failing.
         """
         spark, output = self.layers.spark, self.layers.folder
-        find_exports(spark, self.source)
+        require_source(spark, self.source)
         with exclusive_run(spark, output) as run_no:
             log.info("Starting run %d on %s", run_no, output)
             return (
@@ -109,4 +109,4 @@ class DailyJob:
                 if attempts > self.retries:
                     raise LayerFailed(layer, attempts, error) from error
                 log.exception("The %s layer failed on attempt %d; trying again", layer, attempts)
-                time.sleep(self.retry_delay_seconds)
+                sleep(self.retry_delay_seconds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.quotes import has_legid, priced
 from farehouse.operators.merge import upsert
-from farehouse.sources.scratch import cached
+from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Layout, Table
 
 PERIOD_COLUMNS = {
@@ -67,7 +67,7 @@ def merge_fares(table: Table, silver: DataFrame) -> None:
     if not table.exists:
         table.replace(to_periods(daily_fares(silver)))
         return
-    with cached(daily_fares(silver)) as delivered:
+    with materialized(daily_fares(silver)) as delivered:
         affected = table.read().join(delivered, "legid", "left_semi")
         known = affected.select("legid", F.explode("days").alias("search_date"), "fare")
         upsert(table, to_periods(_lowest_per_day(known.unionByName(delivered))), ["legid"])

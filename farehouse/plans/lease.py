@@ -37,7 +37,8 @@ def exclusive_run(
     def marker(run_no: int, event: str) -> str:
         return f"{output}/_runs/{run_no:010d}.{event}"
 
-    last = max((int(name.partition(".")[0]) for name in storage.names(f"{output}/_runs")), default=0)
+    markers = storage.names(f"{output}/_runs")
+    last = max((int(name.partition(".")[0]) for name in markers), default=0)
     last_is_active = (
         last > 0
         and not storage.exists(marker(last, "ended"))
@@ -52,7 +53,7 @@ def exclusive_run(
     def renew() -> None:
         while not ended.wait(lease_seconds / 8):
             try:
-                storage.set_modified_at(marker(run_no, "started"), time.time())
+                storage.renew(marker(run_no, "started"))
             except Py4JError:
                 log.warning("Could not renew the lease on %s", output, exc_info=True)
 

@@ -8,26 +8,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.quotes import has_legid, present, row_digest
+from farehouse.functions.quotes import QUOTE_KEY, has_legid, present, row_digest
 from farehouse.functions.values import read_date
 from farehouse.operators.merge import upsert
 from farehouse.operators.ranking import first_per_group
 from farehouse.plans.bronze import find_exports, read_exports
 from farehouse.plans.silver import BY_SEARCH_DATE, raw_to_silver, silver_table, to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, SILVER
-from farehouse.sources.scratch import cached, materialize
-from farehouse.sources.table import Table
+from farehouse.sources.scratch import materialized
+from farehouse.sources.table import RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
 
-QUOTE_KEY = ["legid", "search_date"]
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
 
 
-class RowCountMismatch(RuntimeError):
-    """The rows written do not add up to the rows read, so nothing was committed."""
-
-
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
     """Feed records that were turned away, as they were delivered, each with the `reason`."""
     return Table(spark, folder, {**FEED, "reason": "string"})
@@ -67,26 +62,24 @@ def load_validated(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
     """Fill `accepted` with the first copy of each valid quote and `quarantine` with the rest.
 
     Copies are found by aggregating digests, so a quote sent a million times costs no more than a
-    million different ones. Neither table changes unless the two add up to the feed.
+    million different ones. Whole records are joined only on their unique id, and not shuffled at
+    all while the rejected ids are few. Neither table changes unless the two add up to the feed.
     """
-    checked = raw_to_silver(feed.withColumn("delivered", F.struct(*FEED))).withColumns(
-        {"reason": invalid_because(), "digest": row_digest(SILVER)}
-    )
-    repeated = materialize(
-        checked.groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
-        .where(F.col("copies") > 1)
-        .select("digest", F.col("first.record_id").alias("first_id"))
-    )
-    reason = F.coalesce("reason", F.when(F.col("record_id") != F.col("first_id"), "duplicate"))
-    judged = checked.join(repeated, "digest", "left").select(
-        *accepted.schema,
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("delivered")).alias("delivered"),
+    first_copies = (
+        raw_to_silver(feed)
+        .where(invalid_because().isNull())
+        .groupBy(row_digest(SILVER))
+        .agg(F.min(F.struct(*ARRIVAL_ORDER))["record_id"].alias("record_id"))
     )
-    with cached(judged):
-        good = accepted.stage(judged.where(~present("reason")))
-        bad = quarantine.stage(judged.where(present("reason")).select("delivered.*", "reason"))
+    others = feed.select("record_id").join(first_copies, "record_id", "left_anti")
+    with materialized(others) as rejected_ids:
+        good = accepted.stage(raw_to_silver(feed.join(rejected_ids, "record_id", "left_anti")))
+        rejected = feed.join(rejected_ids, "record_id", "left_semi")
+        bad = quarantine.stage(
+            raw_to_silver(rejected.withColumn("delivered", F.struct(*FEED))).select(
+                "delivered.*", F.coalesce(invalid_because(), F.lit("duplicate")).alias("reason")
+            )
+        )
     read, written = feed.count(), accepted.scan(good).count() + quarantine.scan(bad).count()
     if read != written:
         raise RowCountMismatch(f"Read {read} records but wrote {written}")
@@ -103,7 +96,7 @@ def load_new_files(table: Table, source: str) -> list[str]:
     exports = find_exports(table.spark, source)
     new = [name for name in exports if not table.has_applied(name)]
     if new:
-        rows = to_silver(read_exports(table.spark, [exports[name] for name in new]))
+        rows = to_silver(read_exports(table.spark, [exports[name].uri for name in new]))
         table.append(rows, batches=dict.fromkeys(new, 0))
     log.info("Loaded %d of %d files into %s", len(new), len(exports), table.path)
     return new
@@ -114,11 +107,11 @@ def restatement(feed: DataFrame, since: date) -> DataFrame:
     return raw_to_silver(feed).where(F.col("search_date") >= since).select(*SILVER)
 
 
-def restate_days(table: Table, rows: DataFrame) -> None:
-    """Replace each search day that occurs in `rows` as a whole; other days keep their files."""
+def restate_days(table: Table, rows: DataFrame) -> set[date | None]:
+    """Replace the search days that occur in `rows` and return them; others keep their files."""
     if table.layout != BY_SEARCH_DATE:
         raise ValueError(f"{table.path} is not divided by search date")
-    table.replace_partitions(rows)
+    return table.replace_partitions(rows)
 
 
 def merge_quotes(table: Table, feed: DataFrame, quarantine: Table) -> None:
@@ -127,7 +120,8 @@ def merge_quotes(table: Table, feed: DataFrame, quarantine: Table) -> None:
     Records without an itinerary or a readable search day go to the quarantine, once each.
     """
     has_date = read_date(F.col("searchdate")).isNotNull()
-    feed = feed.withColumn("reason", _first_broken({"missing_id": has_legid(), "bad_date": has_date}))
+    reason = _first_broken({"missing_id": has_legid(), "bad_date": has_date})
+    feed = feed.withColumn("reason", reason)
     rejected = feed.where(present("reason"))
     quarantine.append(rejected.join(quarantine.read(), "record_id", "left_anti"))
     newest_first = [F.desc(name) for name in ARRIVAL_ORDER]

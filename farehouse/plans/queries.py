@@ -76,8 +76,8 @@ def daily_etl_rerun(
             "gold_quotes": airlines.agg(F.sum("flight_count")).first()[0] or 0,
         }
 
-    with ExportReplay(read_lines(spark, data_dir)) as exports:
-        job = _daily_job(spark, exports.deliver_before(first_run_at))
+    with ExportReplay(read_lines(spark, data_dir), [first_run_at]) as exports:
+        job = _daily_job(spark, exports.deliver())
         runs = [measured(1, job)]
         exports.deliver()
         runs += [measured(2, job), measured(3, replace(job, refresh_silver=True))]
@@ -92,7 +92,7 @@ class _StoppedInSilver(DailyJob):
         spark = self.layers.spark
         landed = list(bronze.find_exports(spark, self.layers.bronze_folder).values())
         if landed:
-            self.layers.silver().stage(silver.to_silver(bronze.read_exports(spark, landed[0])))
+            self.layers.silver().stage(silver.to_silver(bronze.read_exports(spark, landed[0].uri)))
         raise InterruptedError("stopped for a restart drill")
 
 
@@ -168,15 +168,18 @@ def silver_incremental_load(
 ) -> DataFrame:
     """Load the exports as they land, repeat the last load, and summarise each search day."""
     table = loads.incremental_table(spark, work_folder(spark, "silver"))
-    with ExportReplay(read_lines(spark, data_dir)) as exports:
-        for moment in early_runs_at:
-            loads.load_new_files(table, exports.deliver_before(moment))
-        loads.load_new_files(table, exports.deliver())
+    with ExportReplay(read_lines(spark, data_dir), early_runs_at) as exports:
+        for inbox in exports:
+            loads.load_new_files(table, inbox)
         loads.load_new_files(table, exports.inbox)
-    return table.read().groupBy("search_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.avg("totalfare").alias("avg_price"),
+    return (
+        table.read()
+        .groupBy("search_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.avg("totalfare").alias("avg_price"),
+        )
     )
 
 
@@ -186,14 +189,15 @@ def silver_restate_days(
     """Backfill whole search days of silver from the feed, and summarise each search day."""
     table = silver.silver_table(spark, work_folder(spark, "silver"), silver.BY_SEARCH_DATE)
     table.replace(read_history(spark, data_dir))
-    delivery = loads.restatement(read_feed(spark, data_dir), since)
-    loads.restate_days(table, delivery)
-    days = table.read().groupBy("search_date").agg(
-        F.count("*").alias("row_count"), F.avg("totalfare").alias("avg_price")
-    )
-    delivered = delivery.select("search_date", F.lit(True).alias("delivered")).distinct()
-    return days.join(delivered, "search_date", "left").select(
-        "search_date", F.col("delivered").isNotNull().alias("restated"), "row_count", "avg_price"
+    days = loads.restate_days(table, loads.restatement(read_feed(spark, data_dir), since))
+    return (
+        table.read()
+        .groupBy("search_date")
+        .agg(
+            F.col("search_date").isin(days).eqNullSafe(True).alias("restated"),
+            F.count("*").alias("row_count"),
+            F.avg("totalfare").alias("avg_price"),
+        )
     )
 
 

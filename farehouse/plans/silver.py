@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import clock_text
@@ -42,14 +43,19 @@ def silver_table(
     return Table(spark, folder, schema, "orc", layout, options)
 
 
+@cache
+def _converted_fields(time_zone: str | None) -> dict[str, Column]:
+    dates = {name: read_date(F.col(name)) for name in DATE_FIELDS}
+    return dates | {name: clock_text(F.col(name), time_zone) for name in EPOCH_FIELDS}
+
+
 def to_silver(bronze: DataFrame, time_zone: str | None = None) -> DataFrame:
     """Convert the dates and epoch times of bronze rows, one row out for each row in.
 
     Times are written in `time_zone`, by default UTC. Columns beyond the quote's own are kept.
     """
-    dates = {name: read_date(F.col(name)) for name in DATE_FIELDS}
-    times = {name: clock_text(F.col(name), time_zone) for name in EPOCH_FIELDS}
-    return bronze.withColumns(dates | times).withColumnsRenamed(DATE_FIELDS | EPOCH_FIELDS)
+    converted = bronze.withColumns(_converted_fields(time_zone))
+    return converted.withColumnsRenamed(DATE_FIELDS | EPOCH_FIELDS)
 
 
 def raw_to_silver(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 -- The per-segment fields of the feed as lists.
 SELECT record_id, legid, startingairport, destinationairport, isnonstop,
-    coalesce(string_split(nullif(segmentsdeparturetimeepochseconds, ''), '||'), []) AS departure_epoch,
-    coalesce(string_split(nullif(segmentsarrivaltimeepochseconds, ''), '||'), []) AS arrival_epoch,
+    coalesce(string_split(nullif(segmentsdeparturetimeepochseconds, ''), '||'), [])
+        AS departure_epoch,
+    coalesce(string_split(nullif(segmentsarrivaltimeepochseconds, ''), '||'), [])
+        AS arrival_epoch,
     coalesce(string_split(nullif(segmentsdeparturetimeraw, ''), '||'), []) AS departure_raw,
     coalesce(string_split(nullif(segmentsarrivaltimeraw, ''), '||'), []) AS arrival_raw,
     coalesce(string_split(nullif(segmentsdepartureairportcode, ''), '||'), []) AS departure_airport,

@@ -10,6 +10,8 @@ from farehouse.plans.bronze import PREVIEW_BYTES
 from farehouse.schema import RAW
 from farehouse.sources.delimited import HEADER, field_count, is_header
 from farehouse.sources.scratch import materialize
+from farehouse.sources.storage import Storage
+from farehouse.sources.transfer import write_lines
 
 SAMPLE_LINES = 1000
 _LINES_PER_BLOCK = 4096
@@ -22,13 +24,12 @@ def _with_offsets(lines: DataFrame, weight: Column, until: int | None = None) ->
 
 
 def preview_files(lines: DataFrame, size: int = PREVIEW_BYTES) -> DataFrame:
-    """The size of each file and the text of its first `size` bytes, less a character cut through."""
-    content = F.concat("line_text", F.lit("\n")).cast("binary")
+    """The size of each file and the whole characters among its first `size` bytes."""
+    content = F.substring(F.concat("line_text", F.lit("\n")).cast("binary"), 1, size)
     opening = _with_offsets(lines, F.octet_length("line_text") + 1, until=size)
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", F.substring(content, 1, size))))
-    heads = opening.groupBy("file_id", F.col("total").alias("size_bytes")).agg(
-        F.aggregate(pieces, F.lit(b""), lambda head, piece: F.concat(head, piece.col2)).alias("head")
-    )
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", content.alias("bytes"))))
+    head = F.aggregate(pieces, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece.bytes))
+    heads = opening.groupBy("file_id", F.col("total").alias("size_bytes")).agg(head.alias("head"))
     longest_first = (
         F.try_validate_utf8(F.substring("head", 1, size - cut).cast("string"))
         for cut in range(_LONGEST_UTF8_CHARACTER)
@@ -104,13 +105,16 @@ def sample_lines(lines: DataFrame, size: int = SAMPLE_LINES, seed: int = 0) -> D
     )
 
 
-def write_sample(sample: DataFrame, folder: str) -> None:
-    """Write sampled lines to a new folder as one CSV file with a header, as the daily job expects."""
+def write_sample(sample: DataFrame, folder: str, name: str = "sample.csv") -> None:
+    """Write sampled lines as one new CSV file with a header, as the daily job expects it."""
+    storage = Storage(sample.sparkSession, folder)
+    if storage.exists(f"{folder}/{name}"):
+        raise FileExistsError(f"{folder}/{name} already exists")
+    storage.make_folder(folder)
     header = sample.sparkSession.range(1).select(F.lit(HEADER).alias("line_text"))
-    (
+    lines = (
         header.unionByName(sample, allowMissingColumns=True)
         .repartition(1)
         .sortWithinPartitions(F.asc_nulls_first("file_id"), "line_no")
-        .select("line_text")
-        .write.text(folder)
     )
+    write_lines(lines.withColumn("name", F.lit(name)), storage.resolve(folder))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.lists import SEPARATOR, element, non_empty, read_list
-from farehouse.functions.quotes import present
+from farehouse.functions.lists import SEPARATOR, element, list_length, non_empty, read_list
+from farehouse.functions.quotes import QUOTE_KEY, present
 from farehouse.functions.times import utc_date
 from farehouse.functions.values import read_as, read_boolean, read_date
-from farehouse.plans.loads import QUOTE_KEY
 from farehouse.plans.segments import SEGMENT_FIELDS
 from farehouse.plans.silver import raw_to_silver
 from farehouse.schema import BRONZE, DATE_FIELDS
@@ -39,7 +39,7 @@ def coercion_losses(raw: DataFrame) -> DataFrame:
         )
 
     types = {**BRONZE, **dict.fromkeys(DATE_FIELDS, "date")}
-    fields = [counts(field, data_type) for field, data_type in types.items() if data_type != "string"]
+    fields = [counts(field, kind) for field, kind in types.items() if kind != "string"]
     return raw.agg(F.array(fields).alias("fields")).select(F.inline("fields"))
 
 
@@ -96,37 +96,41 @@ def reconcile(feed: DataFrame, silver: DataFrame) -> DataFrame:
 def segment_problems(feed: DataFrame) -> DataFrame:
     """One row for each record and each way in which its segment lists contradict it."""
 
-    def at_some_position(left: Column, test: Callable, right: Column) -> Column:
+    def anywhere(left: Column, test: Callable[[Column, Column], Column], right: Column) -> Column:
         return F.array_contains(F.zip_with(left, right, test), True)
 
+    def differ(code: Column, other: Column) -> Column:
+        return non_empty(code) != non_empty(other)
+
     def of_next_segment(values: Column) -> Column:
         return F.slice(values, 2, F.size(values))
 
     def epochs(column: str) -> Column:
         return F.transform(read_list(SEGMENT_FIELDS[column]), lambda text: read_as(text, "bigint"))
 
+    lists = {
+        "origins": read_list(SEGMENT_FIELDS["departure_airport"]),
+        "stops": read_list(SEGMENT_FIELDS["arrival_airport"]),
+        "departures": epochs("departure_epoch"),
+        "arrivals": epochs("arrival_epoch"),
+    }
     # Exports leave the aircraft out when it is unknown, so that list may be shorter.
-    lengths = [F.size(read_list(field)) for name, field in SEGMENT_FIELDS.items() if name != "equipment"]
-    records = feed.withColumns(
-        {
-            "origins": read_list(SEGMENT_FIELDS["departure_airport"]),
-            "stops": read_list(SEGMENT_FIELDS["arrival_airport"]),
-            "departures": epochs("departure_epoch"),
-            "arrivals": epochs("arrival_epoch"),
-        }
-    )
-    origins, stops, departures, arrivals = map(F.col, ("origins", "stops", "departures", "arrivals"))
+    lengths = [list_length(field) for name, field in SEGMENT_FIELDS.items() if name != "equipment"]
+    origins, stops, departures, arrivals = map(F.col, lists)
     nonstop = read_boolean(F.col("isnonstop"))
     problems = {
         "uneven_lists": F.size(F.array_distinct(F.array(lengths))) > 1,
         "wrong_endpoints": (element(origins, 1) != F.col("startingairport"))
         | (element(stops, -1) != F.col("destinationairport")),
-        "broken_chain": at_some_position(
-            stops, lambda stop, origin: non_empty(stop) != non_empty(origin), of_next_segment(origins)
-        ),
-        "time_order": at_some_position(arrivals, lambda lands, left: lands <= left, departures)
-        | at_some_position(arrivals, lambda lands, leaves: lands > leaves, of_next_segment(departures)),
+        "broken_chain": anywhere(stops, differ, of_next_segment(origins)),
+        "time_order": anywhere(arrivals, operator.le, departures)
+        | anywhere(arrivals, operator.gt, of_next_segment(departures)),
         "nonstop_flag": (nonstop & (F.size(origins) > 1)) | (~nonstop & (F.size(origins) == 1)),
     }
     found = F.array([F.when(condition, name) for name, condition in problems.items()])
-    return records.select("record_id", F.explode(found).alias("problem")).where(present("problem"))
+    return (
+        feed.withColumns(lists)
+        .withColumn("found", found)
+        .select("record_id", F.explode_outer("found").alias("problem"))
+        .where(present("problem"))
+    )

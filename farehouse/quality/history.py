@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.quotes import ROUTE, for_reports, present, row_digest
-from farehouse.plans.loads import QUOTE_KEY
+from farehouse.functions.quotes import QUOTE_KEY, ROUTE, for_reports, present, row_digest
 from farehouse.schema import SILVER
 
 _NUMBER_TYPES = ("int", "float", "double")
@@ -60,7 +59,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def conflicting_quotes(silver: DataFrame) -> DataFrame:
-    """Itineraries with several rows on one search day; a `version_count` of 1 means plain copies."""
+    """Itineraries with several rows on one search day; `version_count` 1 means plain copies."""
     versions = (
         for_reports(silver)
         .where(present(*QUOTE_KEY))
@@ -89,7 +88,8 @@ def search_day_gaps(silver: DataFrame) -> DataFrame:
         for_reports(silver).select(*ROUTE, "search_date").where(present(*ROUTE, "search_date"))
     ).distinct()
     collected_days = route_days.select("search_date").distinct()
-    numbered = collected_days.withColumn("day_no", F.row_number().over(Window.orderBy("search_date")))
+    calendar = Window.orderBy("search_date")
+    numbered = collected_days.withColumn("day_no", F.row_number().over(calendar))
 
     def previous(column: str) -> Column:
         return F.lag(column).over(Window.partitionBy(*ROUTE).orderBy("search_date"))

@@ -23,9 +23,11 @@ cells AS (
         {field_name: 'totaltraveldistance',
          written: r.totaltraveldistance, ok: t.totaltraveldistance IS NOT NULL},
         {field_name: 'segmentsdeparturetimeepochseconds',
-         written: r.segmentsdeparturetimeepochseconds, ok: t.segmentsdeparturetimeepochseconds IS NOT NULL},
+         written: r.segmentsdeparturetimeepochseconds,
+         ok: t.segmentsdeparturetimeepochseconds IS NOT NULL},
         {field_name: 'segmentsarrivaltimeepochseconds',
-         written: r.segmentsarrivaltimeepochseconds, ok: t.segmentsarrivaltimeepochseconds IS NOT NULL},
+         written: r.segmentsarrivaltimeepochseconds,
+         ok: t.segmentsarrivaltimeepochseconds IS NOT NULL},
         {field_name: 'segmentsdurationinseconds',
          written: r.segmentsdurationinseconds, ok: t.segmentsdurationinseconds IS NOT NULL},
         {field_name: 'segmentsdistance',

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""Spark sessions for the command line and the tests. The jobs themselves run on any session."""
 
 from __future__ import annotations
 
@@ -6,18 +6,42 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No job needs these to be right; they only save time, space or an open port.
-DEFAULTS = {
+Settings = Mapping[str, str | int]
+
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+# No job needs these to be right; they only save time, memory or an open port.
+DEFAULTS: Settings = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let later batches and restarted streams reuse the code generated earlier.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # Keeps the state of a stream, which may hold every itinerary, on disk and off the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
 }
 
+# Batch work cares for throughput, not for short pauses.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+
+
+def build_session(settings: Settings | None = None) -> SparkSession:
+    """Start or join a session wherever spark-submit has placed this process."""
+    builder = SparkSession.builder.appName("farehouse")
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or join a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("farehouse").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int, settings: Settings | None = None) -> SparkSession:
+    """Start or join a session on this machine, sized for the given number of cores."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{max(cores, 2)}g",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.streaming.stateStore.providerClass": (
+            f"{_STATE_STORES}.HDFSBackedStateStoreProvider"
+        ),
+    }
+    return build_session({**local, **(settings or {})})

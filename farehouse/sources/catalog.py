@@ -19,7 +19,7 @@ def register_folder(
     else:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) "
-            f"USING {file_format} LOCATION {location}"
+            f"USING {file_format} OPTIONS (recursiveFileLookup true) LOCATION {location}"
         )
 
 

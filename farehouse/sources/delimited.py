@@ -3,10 +3,15 @@
 Spark's CSV reader drops empty lines and cannot tell an empty field from a missing one. The bronze
 layer has to account for every line, so files are read as text, which Spark still splits by byte
 range, and the lines are cut into fields here.
+
+A file can be read by many tasks but written by only one. A very large export is therefore kept
+in pieces of whole lines: the first under the export's name, the others under that name followed
+by `PIECE_MARK` and their position. The readers here take the pieces for one file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import Iterator
 
 import numpy as np
@@ -19,6 +24,7 @@ from farehouse.schema import BRONZE, RAW
 
 HEADER = ",".join(RAW)
 NULL_MARKER = r"\N"
+PIECE_MARK = ".continued-at-"
 
 # One field of quoted CSV: text in double quotes, or text that does not start with one.
 _QUOTED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -31,16 +37,18 @@ def is_header(line: Column) -> Column:
 
 
 def _read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    path, block_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return spark.read.text(paths, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        F.substring_index(path, PIECE_MARK, 1).alias("source_file"),
         F.col("value").alias("line_text"),
+        F.xxhash64(path, block_start).alias("block"),
+        ((block_start > 0) | F.col("_metadata.file_name").contains(PIECE_MARK)).alias("further_in"),
     )
 
 
 def read_all_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line of the files, as `source_file` and `line_text`."""
-    return _read_text(spark, paths).drop("block_start")
+    return _read_text(spark, paths).select("source_file", "line_text")
 
 
 def read_data_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -53,8 +61,8 @@ def read_data_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     changes = F.arrow_udf(_mark_changes, BooleanType()).asNondeterministic()
     return (
         _read_text(spark, paths)
-        .withColumn("opens_block", changes(F.xxhash64("source_file", "block_start")))
-        .where(~F.col("opens_block") | (F.col("block_start") > 0))
+        .withColumn("opens_block", changes("block"))
+        .where(~F.col("opens_block") | F.col("further_in"))
         .select("source_file", "line_text")
     )
 
@@ -73,10 +81,15 @@ def field_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def _as_columns(lines: DataFrame, fields: Column) -> DataFrame:
-    """Replace `line_text` by one column for each of the first elements of `fields`."""
+def _as_columns(lines: DataFrame, fields: Column, marked: Collection[str] = ()) -> DataFrame:
+    """Replace `line_text` by the `fields`, clearing the null marker in the `marked` ones."""
+
+    def column(index: int, name: str) -> str:
+        value = f"get(fields, {index})"
+        return f"nullif({value}, r'{NULL_MARKER}')" if name in marked else value
+
     others = [name for name in lines.columns if name != "line_text"]
-    columns = (f"get(fields, {index}) AS {name}" for index, name in enumerate(RAW))
+    columns = (f"{column(index, name)} AS {name}" for index, name in enumerate(RAW))
     return lines.withColumn("fields", fields).selectExpr(*others, *columns)
 
 
@@ -86,9 +99,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
     Missing fields are null, extra fields are dropped and empty ones stay empty. The null marker
     is cleared in the fields that stay text; in the others it is unreadable and typing clears it.
     """
-    marker = F.lit(NULL_MARKER)
-    texts = {name: F.nullif(F.col(name), marker) for name in RAW if BRONZE[name] == "string"}
-    return _as_columns(lines, F.split("line_text", ",", len(RAW) + 1)).withColumns(texts)
+    texts = [name for name, data_type in BRONZE.items() if data_type == "string"]
+    return _as_columns(lines, F.split("line_text", ",", len(RAW) + 1), marked=texts)
 
 
 def is_quoted_csv(line: Column) -> Column:

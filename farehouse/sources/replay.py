@@ -2,103 +2,112 @@
 
 from __future__ import annotations
 
-import re
-import time
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.schema import ARRIVAL_ORDER
-from farehouse.sources.scratch import work_folder
+from farehouse.sources.delimited import PIECE_MARK
+from farehouse.sources.scratch import materialize, work_folder
 from farehouse.sources.storage import Storage
-from farehouse.sources.transfer import copy_files
+from farehouse.sources.transfer import write_lines
+
+# About as many bytes of lines as one task should have to sort.
+PIECE_BYTES = 128 * 1024 * 1024
+_LEAST_RECORDS_PER_FILE = 5000
 
 
 class Replay:
-    """Files that wait out of sight until they are delivered to the `inbox` folder.
+    """Files that wait out of sight and appear in the `inbox` one delivery at a time.
 
-    Use it in a `with` block, at whose end the files are removed.
+    The first delivery holds what landed before the first of the ascending `cutoffs`, and so on;
+    the last holds the rest. Use it in a `with` block, at whose end the files are removed.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, cutoffs: Sequence[datetime]):
         self._folder = work_folder(spark, "replay")
         self._storage = Storage(spark, self._folder)
+        self._cutoffs = cutoffs
         self._depot = f"{self._folder}/waiting"
-        self._clock = time.time()
-        self.waiting: list[str] = []
+        self._waiting = [f"delivery={number}" for number in range(len(cutoffs) + 1)]
         self.inbox = f"{self._folder}/inbox"
         self._storage.make_folder(self.inbox)
 
-    def __enter__(self):
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
         self._storage.remove_if_own(self._folder)
 
-    def deliver(self, names: Iterable[str] | None = None) -> str:
-        """Move the named files, by default all that still wait, to the inbox, and return it."""
-        chosen = set(self.waiting if names is None else names)
-        for name in filter(chosen.__contains__, self.waiting):
-            # A stream takes files in the order of their modification times.
-            self._clock += 1
-            self._storage.set_modified_at(f"{self._depot}/{name}", self._clock)
+    def __iter__(self) -> Iterator[str]:
+        """The inbox after each of the remaining deliveries."""
+        while self._waiting:
+            yield self.deliver()
+
+    def deliver(self) -> str:
+        """Move the next delivery to the inbox, with one rename however many files it has."""
+        name = self._waiting.pop(0)
+        if self._storage.exists(f"{self._depot}/{name}"):
             self._storage.move(f"{self._depot}/{name}", f"{self.inbox}/{name}")
-        self.waiting = [name for name in self.waiting if name not in chosen]
         return self.inbox
 
-    def _parts(self, folder: str) -> list[str]:
-        """The files that Spark wrote to a folder, by task and then in the order of writing."""
-
-        def position(name: str) -> list[int]:
-            return [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()]
-
-        return sorted(self._storage.names(folder), key=position)
+    def _delivery(self, landed_at: Column) -> Column:
+        return sum(((landed_at >= cutoff).cast("int") for cutoff in self._cutoffs), F.lit(0))
 
 
 class ExportReplay(Replay):
     """One UTF-8 CSV file for each `file_id` of archived lines, in `line_no` order.
 
-    Lines are divided by range, so many tasks sort and write the pieces of a large file. The
-    pieces are then joined as plain bytes.
+    A file lands with its earliest line. One that is larger than `piece_bytes` is cut by line
+    number into pieces, each of which is sorted and written by a task of its own.
     """
 
-    def __init__(self, lines: DataFrame):
-        super().__init__(lines.sparkSession)
-        self._lines = lines
-        pieces = self._storage.new_folder(self._folder, "pieces-")
-        (
-            lines.select("file_id", "line_no", "line_text")
-            .orderBy("file_id", "line_no")
-            .drop("line_no")
-            .write.partitionBy("file_id")
-            .text(pieces)
+    def __init__(
+        self, lines: DataFrame, cutoffs: Sequence[datetime] = (), piece_bytes: int = PIECE_BYTES
+    ):
+        super().__init__(lines.sparkSession, cutoffs)
+        position = F.col("line_no").cast("double")
+        files = materialize(
+            lines.groupBy("file_id").agg(
+                self._delivery(F.min("landed_at")).alias("delivery"),
+                F.ceil(F.sum(F.octet_length("line_text") + 1) / piece_bytes).alias("pieces"),
+                F.min(position).alias("first"),
+                F.max(position).alias("last"),
+            )
+        )
+        band = F.width_bucket(position, "first", "last", "pieces")
+        piece = F.col("piece")
+        suffix = F.when(piece > 1, F.concat(F.lit(f"{PIECE_MARK}part-"), piece)).otherwise("")
+        name = F.concat(F.lit("delivery="), "delivery", F.lit("/"), "file_id", F.lit(".csv"))
+        pieces = (
+            lines.join(files, "file_id")
+            .withColumn("piece", F.least(F.coalesce(band, F.lit(1)), "pieces"))
+            .repartition("file_id", "piece")
+            .sortWithinPartitions("file_id", "line_no")
+            .withColumn("name", F.concat(name, suffix))
         )
         self._storage.make_folder(self._depot)
-        written, depot = self._storage.resolve(pieces), self._storage.resolve(self._depot)
-        copies = {}
-        for file_id in sorted(int(name.partition("=")[2]) for name in self._storage.names(pieces)):
-            folder, name = f"{written}/file_id={file_id}", self._name(file_id)
-            copies[f"{depot}/{name}"] = [f"{folder}/{part}" for part in self._parts(folder)]
-            self.waiting.append(name)
-        copy_files(lines.sparkSession, copies)
-        self._storage.remove_if_own(pieces)
+        write_lines(pieces, self._storage.resolve(self._depot))
 
-    def deliver_before(self, moment: datetime) -> str:
-        """Deliver the files that had begun to land before `moment`, and return the inbox."""
-        early = self._lines.where(F.col("landed_at") < moment).select("file_id").distinct()
-        return self.deliver(self._name(row.file_id) for row in early.collect())
 
-    @staticmethod
-    def _name(file_id: int) -> str:
-        return f"export-{file_id}.csv"
+class FeedReplay(Replay):
+    """Feed records as Parquet files, in deliveries that follow each other in arrival order."""
 
+    def __init__(self, feed: DataFrame, cutoffs: Sequence[datetime] = ()):
+        super().__init__(feed.sparkSession, cutoffs)
+        delivery = self._delivery(F.col("landed_at"))
+        # A file for each core in each delivery, unless that makes them tiny.
+        files = (len(cutoffs) + 1) * feed.sparkSession.sparkContext.defaultParallelism
+        (
+            feed.withColumn("delivery", delivery)
+            .write.option("maxRecordsPerFile", max(feed.count() // files, _LEAST_RECORDS_PER_FILE))
+            .parquet(self._depot, partitionBy="delivery")
+        )
 
-class FeedReplay(Replay):
-    """Feed records as Parquet files that follow each other in arrival order."""
 
-    def __init__(self, feed: DataFrame, file_count: int):
-        super().__init__(feed.sparkSession)
-        feed.repartitionByRange(file_count, *ARRIVAL_ORDER).write.parquet(self._depot)
-        self.waiting = self._parts(self._depot)
+def even_cutoffs(rows: DataFrame, deliveries: int) -> list[datetime]:
+    """The landing times that divide `rows` into deliveries of about the same size."""
+    shares = [number / deliveries for number in range(1, deliveries)]
+    return rows.agg(F.percentile_approx("landed_at", shares, accuracy=100)).first()[0] or []

@@ -27,11 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared one. It lasts until this process ends, as results are lazy."""
+def _new_folder(spark: SparkSession, purpose: str) -> tuple[Storage, str]:
     parent = shared_folder(spark).rstrip("/")
     storage = Storage(spark, parent)
-    folder = storage.new_folder(parent, f"farehouse-{purpose}-")
+    return storage, storage.new_folder(parent, f"farehouse-{purpose}-")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one. It lasts until this process ends, as results are lazy."""
+    storage, folder = _new_folder(spark, purpose)
     atexit.register(_tidy_up, storage, folder)
     return folder
 
@@ -47,18 +51,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also gives the planner
     the true size, so a join broadcasts the rows if they are below Spark's broadcast threshold. If
     they are not, adaptive execution can split the hot keys of the join, which it does not do when
-    one side comes straight out of an aggregation.
+    one side comes straight out of an aggregation or a cache.
     """
-    folder = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written_to(work_folder(rows.sparkSession, "rows"), rows)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for several actions; lost blocks are computed again."""
-    rows.persist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are no longer needed once the block ends."""
+    storage, folder = _new_folder(rows.sparkSession, "rows")
     try:
-        yield rows
+        yield _written_to(folder, rows)
     finally:
-        rows.unpersist()
+        storage.remove_if_own(folder)
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

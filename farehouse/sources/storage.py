@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 _own_folders: set[str] = set()
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class Storage:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
@@ -21,29 +26,16 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        return self._fs.isFile(self._path(path))
-
     def resolve(self, path: str) -> str:
         """The full URI of an existing path, which means the same on every machine."""
         return self._fs.resolvePath(self._fs.makeQualified(self._path(path))).toString()
 
     def names(self, folder: str) -> list[str]:
-        """The entries of a folder that Spark does not treat as hidden; none if it is missing."""
+        """The entries of a folder that are not hidden; none if it is missing."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def files(self, folder: str) -> list[str]:
-        """The visible files anywhere below a folder, as paths relative to it."""
-        found = []
-        for name in self.names(folder):
-            if self.is_file(f"{folder}/{name}"):
-                found.append(name)
-            else:
-                found.extend(f"{name}/{inner}" for inner in self.files(f"{folder}/{name}"))
-        return found
+        return sorted(name for name in names if not is_hidden(name))
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -52,9 +44,6 @@ class Storage:
     def modified_at(self, path: str) -> float:
         return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
 
-    def set_modified_at(self, path: str, epoch_seconds: float) -> None:
-        self._fs.setTimes(self._path(path), int(epoch_seconds * 1000), -1)
-
     def read(self, path: str, limit: int | None = None) -> bytes:
         """The content of a small file, or the first `limit` bytes of any file."""
         stream = self._fs.open(self._path(path))
@@ -67,6 +56,10 @@ class Storage:
         """Create an empty marker file; false if it is already there."""
         return self._fs.createNewFile(self._path(path))
 
+    def renew(self, path: str) -> None:
+        """Write a claimed marker anew, since object stores cannot set the time of a file."""
+        self._fs.create(self._path(path), True).close()
+
     def publish(self, path: str, content: bytes) -> None:
         """Write a small new file so that it appears whole or not at all."""
         draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
@@ -78,7 +71,7 @@ class Storage:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file, never over another one."""
+        """Rename a file or folder, never over another one."""
         if self.exists(target):
             raise FileExistsError(f"{target} already exists")
         if not self._fs.rename(self._path(source), self._path(target)):

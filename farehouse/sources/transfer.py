@@ -1,50 +1,136 @@
-"""Copy files byte for byte, on the executors."""
+"""List, copy and write export files under their own names. All paths are full URIs.
+
+Spark's writers choose the names of their files and encode the content anew, whereas an export has
+to keep both its name and its bytes. So these tasks write through Arrow's file systems. A file is
+written under a hidden name and then renamed: it is either missing or whole, and a task that is
+retried or run twice does no harm.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.sources.storage import is_hidden
+
+_BUFFER_BYTES = 1024 * 1024
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class File(NamedTuple):
+    uri: str
+    size: int
+
+
+class Copy(NamedTuple):
+    """The lines of `source` that begin at byte `start` or later and before `end`."""
+
+    source: str
+    target: str
+    start: int
+    end: int
+
+
+def list_files(uri: str) -> dict[str, File]:
+    """The visible files anywhere below a folder, or the one file at `uri`, by relative name."""
+    file_system, path = _locate(uri)
+    root = file_system.get_file_info(path)
+    if root.is_file:
+        return {root.base_name: File(uri, root.size)}
+    entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
+    sizes = {posixpath.relpath(entry.path, path): entry.size for entry in entries if entry.is_file}
+    return {
+        name: File(f"{uri}/{name}", size)
+        for name, size in sorted(sizes.items())
+        if not any(map(is_hidden, name.split("/")))
+    }
+
+
+def copy_lines(spark: SparkSession, copies: Sequence[Copy]) -> None:
+    """Carry out the copies on the executors, byte for byte."""
 
-_BUFFER_BYTES = 8 * 1024 * 1024
+    def copy_each(batches: Batches) -> None:
+        for batch in batches:
+            for copy in batch.to_pylist():
+                _copy(**copy)
 
+    if copies:
+        _run(spark.createDataFrame(pa.table(list(zip(*copies)), names=Copy._fields)), copy_each)
 
-def copy_files(spark: SparkSession, sources_by_target: Mapping[str, Sequence[str]]) -> None:
-    """Write each target as the concatenation of its sources. All paths are full URIs.
 
-    A target is streamed under a hidden name and then renamed, so it is either missing or whole,
-    and a task that is retried or run twice does no harm.
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write each `line_text` to the file `name` in `folder`.
+
+    The lines of a file must follow each other in one partition. They are streamed, not gathered.
     """
-    if not sources_by_target:
-        return
-    copies = pa.table(
-        {"target": list(sources_by_target), "sources": list(sources_by_target.values())}
-    )
-    done = spark.createDataFrame(copies).mapInArrow(_copy_batches, "target string")
-    done.write.format("noop").mode("append").save()
+
+    def write_each(batches: Batches) -> None:
+        for name, stretches in groupby(_stretches(batches), itemgetter(0)):
+            with _new_file(f"{folder}/{name}") as sink:
+                for _, text in stretches:
+                    sink.write(text.as_buffer())
+                    sink.write(b"\n")
+
+    _run(lines.select("name", "line_text"), write_each)
+
+
+def _run(rows: DataFrame, task: Callable[[Batches], None]) -> None:
+    def without_result(batches: Batches) -> Batches:
+        task(batches)
+        return iter(())
+
+    rows.mapInArrow(without_result, "done boolean").write.format("noop").mode("append").save()
 
 
-def _copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Batches) -> Iterator[tuple[str, pa.StringScalar]]:
+    """The name and the joined text of each stretch of lines that go to the same file."""
     for batch in batches:
-        for copy in batch.to_pylist():
-            _copy(copy["sources"], copy["target"])
-        yield batch.select(["target"])
-
-
-def _copy(sources: Sequence[str], target: str) -> None:
-    target_fs, target_path = _locate(target)
-    draft = posixpath.join(posixpath.dirname(target_path), f".copying-{uuid.uuid4().hex}")
-    with target_fs.open_output_stream(draft, compression=None) as sink:
-        for source_fs, source_path in map(_locate, sources):
-            with source_fs.open_input_stream(source_path, compression=None) as stream:
-                shutil.copyfileobj(stream, sink, _BUFFER_BYTES)
-    target_fs.move(draft, target_path)
+        names, texts = pc.run_end_encode(batch["name"]), batch["line_text"]
+        stretches = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], texts)
+        joined = pc.binary_join(stretches, pa.scalar("\n", texts.type))
+        yield from zip(names.values.to_pylist(), joined)
+
+
+def _copy(source: str, target: str, start: int, end: int) -> None:
+    file_system, path = _locate(source)
+    with file_system.open_input_file(path) as file, _new_file(target) as sink:
+        start, end = _next_line_start(file, start), _next_line_start(file, end)
+        shutil.copyfileobj(file.get_stream(start, end - start), sink, _BUFFER_BYTES)
+
+
+def _next_line_start(file: pa.NativeFile, offset: int) -> int:
+    """The first position from `offset` on at which a line begins, or else the end of the file."""
+    if offset == 0:
+        return 0
+    for position in range(offset - 1, file.size(), _BUFFER_BYTES):
+        line_end = file.read_at(_BUFFER_BYTES, position).find(b"\n")
+        if line_end >= 0:
+            return position + line_end + 1
+    return file.size()
+
+
+@contextmanager
+def _new_file(uri: str) -> Iterator[pa.NativeFile]:
+    file_system, path = _locate(uri)
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None) as sink:
+        yield sink
+    file_system.move(draft, path)
 
 
 def _locate(hadoop_uri: str) -> tuple[fs.FileSystem, str]:

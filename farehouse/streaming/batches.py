@@ -15,7 +15,7 @@ STREAM = "stream"
 
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -24,9 +24,11 @@ def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return _watch(spark, files_per_batch).schema(ddl(FEED)).parquet(folder)
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Every `line_text` of the CSV files that appear in `folder`."""
-    return _watch(spark, files_per_batch).text(folder, recursiveFileLookup=True).toDF("line_text")
+    return _watch(spark, files_per_batch).text(folder).toDF("line_text")
 
 
 def append_files(rows: DataFrame, folder: str, file_format: str) -> DataStreamWriter:

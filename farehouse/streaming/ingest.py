@@ -51,11 +51,12 @@ def deduplicate(feed: DataFrame, table: Table) -> DataStreamWriter:
         if table.has_applied(STREAM, batch_no):
             return
         seen = table.read(table.layout.partitions_of(batch))
-        first_copies = first_per_group(batch, ["digest"], ARRIVAL_ORDER)
+        digested = batch.withColumn("digest", row_digest(RAW))
+        first_copies = first_per_group(digested, ["digest"], ARRIVAL_ORDER)
         table.append(first_copies.join(seen, "digest", "left_anti"), {STREAM: batch_no})
 
-    keyed = feed.withColumns({"search_date": read_date(F.col("searchdate")), "digest": row_digest(RAW)})
-    return update_table(keyed, table, append_unseen)
+    dated = feed.withColumn("search_date", read_date(F.col("searchdate")))
+    return update_table(dated, table, append_unseen)
 
 
 def current_fares_table(spark: SparkSession, folder: str) -> Table:

@@ -1,78 +1,86 @@
 """The streaming jobs run on a data folder.
 
-Each replays its table as files in several batches, is stopped before the last batch, resumes
-from its checkpoint, and returns what it has stored.
+Each replays its table as files in several deliveries. The job takes one delivery as a batch, is
+stopped, resumes from its checkpoint for the next, and in the end returns what it has stored.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.plans.gold import AIRLINE_PRICES
-from farehouse.schema import SILVER, ddl
+from farehouse.schema import ARRIVAL_ORDER, RAW, SILVER, ddl
 from farehouse.sources.dataset import read_feed, read_history, read_lines
-from farehouse.sources.replay import ExportReplay, FeedReplay, Replay
+from farehouse.sources.replay import ExportReplay, FeedReplay, even_cutoffs
 from farehouse.sources.scratch import work_folder
 from farehouse.streaming import alerts, ingest, summaries
 from farehouse.streaming.batches import catch_up, watch_exports, watch_feed
 
-BATCHES = 3
+DELIVERIES = 3
+_AIRPORTS = ["startingairport", "destinationairport"]
 
-Job = Callable[[DataFrame], DataStreamWriter]
 
-
-def _replay(spark: SparkSession, files: Replay, watch: Callable[..., DataFrame], job: Job) -> None:
-    with files:
-        per_batch = max(1, math.ceil(len(files.waiting) / BATCHES))
-        writer = job(watch(spark, files.inbox, per_batch))
-        files.deliver(files.waiting[:-per_batch])
-        catch_up(writer)
-        files.deliver()
-        catch_up(writer)
-
-
-def _replay_feed(spark: SparkSession, data_dir: str, job: Job) -> None:
-    files = FeedReplay(read_feed(spark, data_dir), BATCHES * spark.sparkContext.defaultParallelism)
-    _replay(spark, files, watch_feed, job)
+def _replay_feed(
+    feed: DataFrame, fields: Iterable[str], job: Callable[[DataFrame], DataStreamWriter]
+) -> None:
+    """Stream the feed through `job`. Only the `fields` that the job reads are copied to files."""
+    cutoffs = even_cutoffs(feed, DELIVERIES)
+    with FeedReplay(feed.select(*ARRIVAL_ORDER, *fields), cutoffs) as deliveries:
+        writer = job(watch_feed(feed.sparkSession, deliveries.inbox))
+        for _ in deliveries:
+            catch_up(writer)
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder and append each newly landed CSV file to the silver table exactly once."""
-    folder = work_folder(spark, "silver")
-    exports = ExportReplay(read_lines(spark, data_dir))
-    _replay(spark, exports, watch_exports, lambda lines: ingest.ingest_silver(lines, folder))
+    lines, folder = read_lines(spark, data_dir), work_folder(spark, "silver")
+    with ExportReplay(lines, even_cutoffs(lines, DELIVERIES)) as deliveries:
+        writer = ingest.ingest_silver(watch_exports(spark, deliveries.inbox), folder)
+        for _ in deliveries:
+            catch_up(writer)
     return spark.read.schema(ddl(SILVER)).orc(folder)
 
 
 def stream_deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each quote on once, although deliveries repeat records, sometimes weeks later."""
     table = ingest.unique_quotes_table(spark, work_folder(spark, "quotes"))
-    _replay_feed(spark, data_dir, lambda feed: ingest.deduplicate(feed, table))
+    _replay_feed(read_feed(spark, data_dir), RAW, lambda feed: ingest.deduplicate(feed, table))
     return table.read().select("record_id", "legid", "searchdate", "totalfare")
 
 
 def stream_current_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current quote per itinerary while older searches may arrive after newer ones."""
     table = ingest.current_fares_table(spark, work_folder(spark, "fares"))
-    _replay_feed(spark, data_dir, lambda feed: ingest.keep_current_fares(feed, table))
+    _replay_feed(
+        read_feed(spark, data_dir),
+        ["legid", "searchdate", "flightdate", "totalfare", "seatsremaining"],
+        lambda feed: ingest.keep_current_fares(feed, table),
+    )
     return table.read()
 
 
 def stream_avg_price_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the airline gold table current while quotes stream in."""
     table = AIRLINE_PRICES.table(spark, work_folder(spark, "gold"))
-    _replay_feed(spark, data_dir, lambda feed: summaries.keep_airline_prices(feed, table))
+    _replay_feed(
+        read_feed(spark, data_dir),
+        ["segmentsairlinecode", "segmentsairlinename", "totalfare"],
+        lambda feed: summaries.keep_airline_prices(feed, table),
+    )
     return table.read()
 
 
 def stream_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of the 100 most quoted routes current while quotes stream in."""
     table = summaries.ranked_routes_table(spark, work_folder(spark, "gold"))
-    _replay_feed(spark, data_dir, lambda feed: summaries.keep_frequent_routes(feed, table))
+    _replay_feed(
+        read_feed(spark, data_dir),
+        _AIRPORTS,
+        lambda feed: summaries.keep_frequent_routes(feed, table),
+    )
     return table.read()
 
 
@@ -81,19 +89,29 @@ def stream_route_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "weeks")
     weeks = summaries.route_weeks_table(spark, f"{folder}/weeks")
     late = summaries.late_records_table(spark, f"{folder}/late")
-    _replay_feed(spark, data_dir, lambda feed: summaries.keep_route_weeks(feed, weeks, late))
+    _replay_feed(
+        read_feed(spark, data_dir), RAW, lambda feed: summaries.keep_route_weeks(feed, weeks, late)
+    )
     return weeks.read().select(*summaries.ROUTE_WEEKS)
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever an itinerary is quoted below every fare seen for it so far."""
     lows = alerts.lows_table(spark, work_folder(spark, "alerts"))
-    _replay_feed(spark, data_dir, lambda feed: alerts.alert_on_price_drops(feed, lows))
+    _replay_feed(
+        read_feed(spark, data_dir),
+        ["legid", "totalfare"],
+        lambda feed: alerts.alert_on_price_drops(feed, lows),
+    )
     return alerts.price_drops(lows)
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag incoming quotes that are among the cheapest their route has had in the history."""
     history, folder = read_history(spark, data_dir), work_folder(spark, "alerts")
-    _replay_feed(spark, data_dir, lambda feed: alerts.alert_on_bargains(feed, history, folder))
+    _replay_feed(
+        read_feed(spark, data_dir),
+        [*_AIRPORTS, "totalfare"],
+        lambda feed: alerts.alert_on_bargains(feed, history, folder),
+    )
     return spark.read.schema(ddl(alerts.BARGAINS)).parquet(folder)

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.quotes import ROUTE, for_reports, present
 from farehouse.functions.times import utc_date
+from farehouse.functions.values import read_date
 from farehouse.plans import gold
 from farehouse.plans.silver import raw_to_silver
 from farehouse.schema import FEED
+from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Layout, Table
 from farehouse.streaming.batches import STREAM, update_table
 
@@ -23,6 +25,7 @@ ROUTE_WEEKS = {
     "min_price": "double",
     "avg_price": "double",
 }
+_WEEK_SUMS = ("flight_count", "late_count", "fare_count", "fare_sum")
 
 
 def keep_airline_prices(feed: DataFrame, table: Table) -> DataStreamWriter:
@@ -63,36 +66,40 @@ def keep_route_weeks(
     A record that lands later is counted and set aside but moves no price. Lateness follows from
     the record's own landing time rather than from a watermark, so it does not depend on batching.
     """
-    is_late, fare_on_time = F.col("is_late"), F.when(~F.col("is_late"), F.col("fare"))
     days_into_week = F.datediff(utc_date(F.unix_seconds("landed_at")), "week_start")
     records = (
-        for_reports(raw_to_silver(feed.withColumn("delivered", F.struct(*FEED))))
-        .where(present(*ROUTE, "search_date"))
-        .withColumn("week_start", F.trunc("search_date", "week"))
+        feed.withColumn("week_start", F.trunc(read_date(F.col("searchdate")), "week"))
+        .where(present("startingairport", "destinationairport", "week_start"))
         .withColumn("is_late", days_into_week >= 7 + grace_days)
-        .select(*ROUTE, "week_start", "fare", is_late, F.when(is_late, F.col("delivered")).alias("late"))
     )
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         if not late_records.has_applied(STREAM, batch_no):
-            late_records.append(batch.where(is_late).select("late.*", "week_start"), {STREAM: batch_no})
-        if weeks.has_applied(STREAM, batch_no):
-            return
-        added = batch.select(
-            *ROUTE,
-            "week_start",
-            (~is_late).cast("bigint").alias("flight_count"),
-            is_late.cast("bigint").alias("late_count"),
-            fare_on_time.alias("min_price"),
-            fare_on_time.isNotNull().cast("bigint").alias("fare_count"),
-            fare_on_time.alias("fare_sum"),
-        )
-        sums = ("flight_count", "late_count", "fare_count", "fare_sum")
-        totals = (
-            added.unionByName(weeks.read(weeks.layout.partitions_of(batch)).drop("avg_price"))
-            .groupBy(*ROUTE, "week_start")
-            .agg(F.min("min_price").alias("min_price"), *(F.sum(name).alias(name) for name in sums))
-        )
-        weeks.replace_partitions(gold.with_avg_price(totals), batches={STREAM: batch_no})
+            late_records.append(batch.where("is_late"), {STREAM: batch_no})
+        if not weeks.has_applied(STREAM, batch_no):
+            with materialized(_week_totals(batch)) as added:
+                stored = weeks.read(weeks.layout.partitions_of(added)).select(added.columns)
+                weeks.replace_partitions(_combined(added.union(stored)), batches={STREAM: batch_no})
 
     return update_table(records, weeks, add_batch)
+
+
+def _week_totals(records: DataFrame) -> DataFrame:
+    fare_on_time = F.when(~F.col("is_late"), F.col("fare"))
+    return (
+        for_reports(raw_to_silver(records))
+        .groupBy(*ROUTE, "week_start")
+        .agg(
+            F.count_if(~F.col("is_late")).alias("flight_count"),
+            F.count_if("is_late").alias("late_count"),
+            F.min(fare_on_time).alias("min_price"),
+            F.count(fare_on_time).alias("fare_count"),
+            F.sum(fare_on_time).alias("fare_sum"),
+        )
+    )
+
+
+def _combined(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _WEEK_SUMS)
+    lowest = F.min("min_price").alias("min_price")
+    return gold.with_avg_price(totals.groupBy(*ROUTE, "week_start").agg(lowest, *sums))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -143,7 +143,7 @@ def _plausible_quote(rng: random.Random) -> dict[str, str]:
     stops = rng.sample(_CODES[: rng.choice([4, 6])], rng.choice([2, 2, 3, 4]))
     searched = rng.choice(_SEARCH_DAYS)
     flight_day = searched + timedelta(rng.choice([-1, 0, 1, 2, 3, 9, 14, 15, 16]))
-    clock = datetime(flight_day.year, flight_day.month, flight_day.day, rng.choice([0, 21]), 0, 0, 0, UTC)
+    clock = datetime.combine(flight_day, time(rng.choice([0, 21])), UTC)
     times = [clock := clock + timedelta(minutes=rng.choice([44, 45, 120])) for _ in stops[1:] * 2]
     carriers = rng.choices(["E1", "E2", "E3"], [5, 2, 1], k=len(stops) - 1)
     lists = {
@@ -239,8 +239,9 @@ def awkward_data_folder(folder: Path, seed: int = 0) -> str:
     """Small tables in which one value in eight is null, malformed or at the edge of its range."""
     rng = random.Random(seed)
     landings = [datetime(2024, 3, day, tzinfo=UTC) for day in (1, 5, 6, 31)]
+    shifts = [timedelta(seconds=seconds) for seconds in (-0.5, 0, 86400)]
     deliveries = [
-        quote | {"landed_at": rng.choice(landings) + timedelta(seconds=rng.choice([-0.5, 0, 86400]))}
+        quote | {"landed_at": rng.choice(landings) + rng.choice(shifts)}
         for quote in _awkward_quotes(rng, 800)
     ]
     airports = [

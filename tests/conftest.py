@@ -2,21 +2,20 @@ from __future__ import annotations
 
 import pytest
 
-from farehouse.session import build_session
+from farehouse.session import local_session
 from tests import builders
 from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
+    session = local_session(
+        8,
         {
-            "spark.sql.shuffle.partitions": "8",
             # A zone with summer time, so that any result that depends on the session shows up.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

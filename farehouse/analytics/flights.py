@@ -1,4 +1,4 @@
-"""The flights behind the itineraries: timetable, clock times and connections."""
+"""The flights behind the itineraries: timetable, fleets, clock times and connections."""
 
 from __future__ import annotations
 
@@ -39,6 +39,51 @@ def timetable(feed: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_usage(flights: DataFrame) -> DataFrame:
+    """How much each carrier flies each aircraft, from the rows of a `timetable`.
+
+    The hours and minutes cover the flights whose times are between a second and a day apart.
+    """
+    apart = F.try_subtract("arrival_epoch", "departure_epoch")
+    seconds = F.when(apart.between(1, times.SECONDS_PER_DAY), apart)
+    carrier_flights = F.sum("flight_count").over(Window.partitionBy("airline_code"))
+    return (
+        flights.groupBy("airline_code", "equipment")
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.count_distinct("departure_airport", "arrival_airport").alias("airport_pair_count"),
+            (F.sum(seconds) / times.SECONDS_PER_HOUR).alias("block_hours"),
+            (F.avg(seconds) / 60).alias("avg_minutes"),
+        )
+        .withColumn("fleet_share", F.col("flight_count") / carrier_flights)
+    )
+
+
+def peak_hours(flights: DataFrame) -> DataFrame:
+    """Per airport and UTC day of a `timetable`: the most departures in any 60 minutes.
+
+    `peak_epoch` is the departure with which the first such hour begins. An hour may run past
+    midnight, so each day also gets the first hour of the next, and its window needs no other day.
+    """
+    leaves, rest_of_hour = F.col("departure_epoch"), times.SECONDS_PER_HOUR - 1
+    days = F.array_distinct(F.array(times.utc_date(leaves), times.utc_date(leaves - rest_of_hour)))
+    hour = Window.partitionBy("airport", "utc_date").orderBy(leaves).rangeBetween(0, rest_of_hour)
+    return (
+        flights.where((leaves > 0) & (leaves < times.START_OF_YEAR_2100))
+        .groupBy(F.col("departure_airport").alias("airport"), leaves)
+        .count()
+        .withColumn("utc_date", F.explode(days))
+        .withColumn("in_hour", F.sum("count").over(hour))
+        .where(F.col("utc_date") == times.utc_date(leaves))
+        .groupBy("airport", "utc_date")
+        .agg(
+            F.sum("count").alias("departure_count"),
+            F.max("in_hour").alias("peak_count"),
+            F.min_by(leaves, F.struct(-F.col("in_hour"), leaves)).alias("peak_epoch"),
+        )
+    )
+
+
 def schedule_changes(silver: DataFrame) -> DataFrame:
     """The search days on which an itinerary's times, stops or aircraft differ from before.
 

@@ -53,6 +53,11 @@ def fare_waiting_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.waiting_outcomes(read_history(spark, data_dir))
 
 
+def fare_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long a quoted fare stays valid, and so how often a search should be repeated."""
+    return trends.lifetimes(read_history(spark, data_dir))
+
+
 def matched_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the same itineraries from day to day in a price index per origin."""
     return trends.matched_index(read_history(spark, data_dir))
@@ -123,6 +128,16 @@ def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.timetable(read_feed(spark, data_dir))
 
 
+def aircraft_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each carrier's flights and block hours per aircraft, counting every flight once."""
+    return flights.aircraft_usage(flight_timetable(spark, data_dir))
+
+
+def airport_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 60 minutes with the most departures for each airport and day."""
+    return flights.peak_hours(flight_timetable(spark, data_dir))
+
+
 def itinerary_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List when an itinerary on sale was retimed, rerouted or given another aircraft."""
     return flights.schedule_changes(read_history(spark, data_dir))

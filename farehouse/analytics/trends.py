@@ -107,6 +107,16 @@ def moves_by_seats(silver: DataFrame) -> DataFrame:
     )
 
 
+def _fares_before_departure(silver: DataFrame) -> DataFrame:
+    """The lowest `fare` of each itinerary and flight day on each search day up to the flight."""
+    return (
+        priced(silver)
+        .where(has_legid() & (days_ahead() >= 0))
+        .groupBy("legid", "flight_date", "search_date")
+        .agg(F.min("fare").alias("fare"))
+    )
+
+
 def waiting_outcomes(silver: DataFrame) -> DataFrame:
     """By days before departure: how a fare compared with the later ones of the same itinerary.
 
@@ -121,10 +131,7 @@ def waiting_outcomes(silver: DataFrame) -> DataFrame:
     )
     fare, best, last = F.col("fare"), F.col("best_later"), F.col("last_seen")
     return (
-        priced(silver)
-        .where(has_legid() & (days_ahead() >= 0))
-        .groupBy("legid", "flight_date", "search_date")
-        .agg(F.min(fare).alias("fare"))
+        _fares_before_departure(silver)
         .withColumn("best_later", F.min(fare).over(later))
         .withColumn("last_seen", F.first(fare).over(later))
         .where(present("best_later"))
@@ -138,6 +145,36 @@ def waiting_outcomes(silver: DataFrame) -> DataFrame:
     )
 
 
+def lifetimes(silver: DataFrame) -> DataFrame:
+    """How long a new fare stands, by the whole weeks before departure at which it appeared.
+
+    This tells how often a search has to be repeated to stay current. `unchanged_share` is the
+    Kaplan-Meier estimate of the fares that outlast `age_days`, in which a fare that was still
+    standing when its itinerary was last seen counts for as long as it was watched.
+    """
+    itinerary = Window.partitionBy("legid", "flight_date")
+    by_day = itinerary.orderBy("search_date")
+    ages = (
+        _fares_before_departure(silver)
+        .withColumn("is_new", ~F.col("fare").eqNullSafe(F.lag("fare").over(by_day)))
+        .withColumn("last_seen", F.max("search_date").over(itinerary))
+        .where("is_new")
+        .withColumn("replaced_on", F.lead("search_date").over(by_day))
+        .groupBy(
+            F.floor(days_ahead() / 7).cast("int").alias("weeks_ahead"),
+            F.datediff(F.coalesce("replaced_on", "last_seen"), "search_date").alias("age_days"),
+        )
+        .agg(F.count("*").alias("fares"), F.count("replaced_on").alias("changed_count"))
+        .where(F.col("age_days") > 0)
+    )
+    lead_time = Window.partitionBy("weeks_ahead")
+    watched = F.sum("fares").over(lead_time.orderBy(F.desc("age_days")))
+    unchanged = F.product(1 - F.col("changed_count") / F.col("watched_count"))
+    return ages.select(
+        "weeks_ahead", "age_days", watched.alias("watched_count"), "changed_count"
+    ).withColumn("unchanged_share", unchanged.over(lead_time.orderBy("age_days")))
+
+
 def matched_index(silver: DataFrame) -> DataFrame:
     """A chained price index per origin, 100 on its first search day.
 

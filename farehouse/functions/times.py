@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 START_OF_YEAR_1 = -62_135_596_800
 START_OF_YEAR_2100 = 4_102_444_800

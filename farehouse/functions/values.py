@@ -7,6 +7,8 @@ where each would cost a JVM exception.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def read_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), F.substring(F.ltrim(text), 1, 10).try_cast("date"))
 
 
+def tidy_code(text: Column) -> Column:
+    """A code without the spaces around it and with its ASCII letters in upper case."""
+    return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)
+
+
 def read_as(text: Column, data_type: str) -> Column:
     """Read `text` as the named type. Strings stay exactly as they are."""
     match data_type:

@@ -1,4 +1,4 @@
-"""Rewrite a table that many small loads have fragmented."""
+"""Rewrite a table that many small loads or micro-batches have fragmented."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import math
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.sources.table import Layout, RowCountMismatch, Table
@@ -17,20 +17,23 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def compact(table: Table, layout: Layout, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite all rows in `layout`, in files of about `target_file_bytes`.
+def compact(
+    table: Table, layout: Layout | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Rewrite all rows in files of about `target_file_bytes`, in a new `layout` if one is given.
 
     Readers keep the old files until the new ones have been counted and committed.
     """
-    rows = table.read()
-    rows_by_period = dict(rows.groupBy(layout.partition()).count().collect())
+    rows, layout = table.read(), layout or table.layout
+    period = layout.partition() if layout else F.lit(None).cast("date")
+    rows_by_period = dict(rows.groupBy(period).count().collect())
     row_count = sum(rows_by_period.values())
     bytes_per_row = sum(map(table.storage.size, table.locations)) / max(row_count, 1)
     files_by_period = {
-        period: math.ceil(count * bytes_per_row / target_file_bytes)
-        for period, count in rows_by_period.items()
+        start: math.ceil(count * bytes_per_row / target_file_bytes)
+        for start, count in rows_by_period.items()
     }
-    staged = table.stage_as_divided(_one_task_per_file(rows, layout, files_by_period), layout)
+    staged = table.stage_as_divided(_one_task_per_file(rows, period, files_by_period), layout)
     rewritten = table.scan(staged).count()
     if rewritten != row_count:
         raise RowCountMismatch(f"{table.path} has {row_count} rows but its rewrite {rewritten}")
@@ -39,14 +42,14 @@ def compact(table: Table, layout: Layout, target_file_bytes: int = TARGET_FILE_B
 
 
 def _one_task_per_file(
-    rows: DataFrame, layout: Layout, files_by_period: dict[date | None, int]
+    rows: DataFrame, period: Column, files_by_period: dict[date | None, int]
 ) -> DataFrame:
     """Deal the rows of each period out to its own tasks, by position so that copies spread too."""
-    if not files_by_period:
-        return rows
+    if len(files_by_period) <= 1:
+        return rows.repartition(max(files_by_period.values(), default=1))
     plan, task_count = [], 0
-    for period, files in files_by_period.items():
-        plan.append({"_period": period, "_first_task": task_count, "_tasks": files})
+    for start, files in files_by_period.items():
+        plan.append({"_period": start, "_first_task": task_count, "_tasks": files})
         task_count += files
     tasks = rows.sparkSession.createDataFrame(
         pa.Table.from_pylist(plan), "_period date, _first_task int, _tasks int"
@@ -55,6 +58,6 @@ def _one_task_per_file(
     return (
         # Numbered straight after the scan, so a retried task gives each row the same position.
         rows.withColumn("_position", F.monotonically_increasing_id() + F.spark_partition_id())
-        .join(tasks, layout.partition().eqNullSafe(F.col("_period")))
+        .join(tasks, period.eqNullSafe(F.col("_period")))
         .repartitionById(task_count, task.cast("int"))
     )

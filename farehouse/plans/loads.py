@@ -20,6 +20,7 @@ from farehouse.sources.table import RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
 
+DUPLICATE = "duplicate"
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
 
 
@@ -65,11 +66,12 @@ def load_validated(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
     million different ones. Whole records are joined only on their unique id, and not shuffled at
     all while the rejected ids are few. Neither table changes unless the two add up to the feed.
     """
+    # As a filter, this would be pushed below the typing and read the fields a second time.
+    valid_arrival = F.when(invalid_because().isNull(), F.struct(*ARRIVAL_ORDER))
     first_copies = (
         raw_to_silver(feed)
-        .where(invalid_because().isNull())
         .groupBy(row_digest(SILVER))
-        .agg(F.min(F.struct(*ARRIVAL_ORDER))["record_id"].alias("record_id"))
+        .agg(F.min(valid_arrival)["record_id"].alias("record_id"))
     )
     others = feed.select("record_id").join(first_copies, "record_id", "left_anti")
     with materialized(others) as rejected_ids:
@@ -77,7 +79,7 @@ def load_validated(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
         rejected = feed.join(rejected_ids, "record_id", "left_semi")
         bad = quarantine.stage(
             raw_to_silver(rejected.withColumn("delivered", F.struct(*FEED))).select(
-                "delivered.*", F.coalesce(invalid_because(), F.lit("duplicate")).alias("reason")
+                "delivered.*", F.coalesce(invalid_because(), F.lit(DUPLICATE)).alias("reason")
             )
         )
     read, written = feed.count(), accepted.scan(good).count() + quarantine.scan(bad).count()

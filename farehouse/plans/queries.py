@@ -14,9 +14,11 @@ from farehouse.plans import bronze, fare_periods, gold, gold_updates, loads, seg
 from farehouse.plans.compaction import compact
 from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
 from farehouse.plans.inspection import describe, footprint, sample_rows, stack_by_name
+from farehouse.plans.recovery import recover
 from farehouse.sources.dataset import read_feed, read_history, read_lines
 from farehouse.sources.replay import ExportReplay
 from farehouse.sources.scratch import work_folder
+from farehouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -148,16 +150,32 @@ def silver_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_rows(silver.SILVER_NAME, read_history(spark, data_dir))
 
 
-def silver_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load valid, unrepeated quotes, quarantine the rest and give the outcome of each record."""
+def _validated_feed(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
     folder = work_folder(spark, "validated")
     accepted = loads.validated_table(spark, f"{folder}/silver")
     quarantine = loads.quarantine_table(spark, f"{folder}/quarantine")
     loads.load_validated(read_feed(spark, data_dir), accepted, quarantine)
+    return accepted, quarantine
+
+
+def silver_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load valid, unrepeated quotes, quarantine the rest and give the outcome of each record."""
+    accepted, quarantine = _validated_feed(spark, data_dir)
     outcomes = accepted.read().select("record_id", F.lit("accepted").alias("outcome"))
     return outcomes.union(quarantine.read().select("record_id", "reason"))
 
 
+def silver_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend what a validated load has quarantined, and show which records then reach silver."""
+    accepted, quarantine = _validated_feed(spark, data_dir)
+    turned_away = quarantine.read().select("record_id", "reason")
+    recover(quarantine, accepted)
+    mended = ["search_date", "flight_date", "startingairport", "destinationairport", "totalfare"]
+    return turned_away.join(accepted.read(), "record_id", "left").select(
+        "record_id", "reason", F.col("totalfare").isNotNull().alias("recovered"), *mended
+    )
+
+
 def silver_incremental_load(
     spark: SparkSession,
     data_dir: str,

@@ -33,14 +33,17 @@ _WITHOUT_DICTIONARY = [
     "arrival_time",
     "segmentsarrivaltimeraw",
 ]
+ORC_OPTIONS = {
+    "orc.column.encoding.direct": ",".join(_WITHOUT_DICTIONARY),
+    "orc.dictionary.implementation": "hash",
+}
 
 
 def silver_table(
     spark: SparkSession, folder: str, layout: Layout | None = None, schema: Schema = SILVER
 ) -> Table:
     """The ORC table of silver rows at `folder`, which need not exist yet."""
-    options = {"orc.column.encoding.direct": ",".join(_WITHOUT_DICTIONARY)}
-    return Table(spark, folder, schema, "orc", layout, options)
+    return Table(spark, folder, schema, "orc", layout, ORC_OPTIONS)
 
 
 @cache

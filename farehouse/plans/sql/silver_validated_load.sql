@@ -1,19 +1,13 @@
--- The first rule that each record breaks.
+-- The first rule that each record breaks, or whether it is the first of its copies.
+WITH raw AS (FROM itinerary_feed), judged AS ({{broken_rules}}), first_copies AS (
+    SELECT * EXCLUDE (record_id, landed_at),
+        first(record_id ORDER BY landed_at, record_id) AS first_id
+    FROM judged GROUP BY ALL
+)
 SELECT record_id,
     CASE
-        WHEN coalesce(legid, '') = '' THEN 'missing_id'
-        WHEN search_date IS NULL OR flight_date IS NULL OR flight_date < search_date THEN 'bad_date'
-        WHEN NOT regexp_full_match(coalesce(startingairport, ''), '[A-Z]{3}')
-          OR NOT regexp_full_match(coalesce(destinationairport, ''), '[A-Z]{3}')
-          OR startingairport = destinationairport THEN 'bad_route'
-        WHEN totalfare IS NULL OR totalfare <= 0 OR totalfare < basefare THEN 'bad_fare'
-        WHEN record_id NOT IN (
-            SELECT first_id FROM (
-                SELECT * EXCLUDE (record_id, landed_at),
-                    first(record_id ORDER BY landed_at, record_id) AS first_id
-                FROM ({{silver_feed}}) GROUP BY ALL
-            )
-        ) THEN 'duplicate'
+        WHEN broken_rule IS NOT NULL THEN broken_rule
+        WHEN record_id NOT IN (SELECT first_id FROM first_copies) THEN 'duplicate'
         ELSE 'accepted'
     END AS outcome
-FROM ({{silver_feed}})
+FROM judged

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.quotes import QUOTE_KEY, ROUTE, for_reports, present, row_digest
+from farehouse.functions.values import tidy_code
 from farehouse.schema import SILVER
 
 _NUMBER_TYPES = ("int", "float", "double")
@@ -122,8 +121,7 @@ def unlisted_airports(silver: DataFrame, airports: DataFrame) -> DataFrame:
         .groupBy("airport_code")
         .agg(F.sum("as_start").alias("start_count"), F.sum("as_destination").alias("end_count"))
     )
-    tidied = F.translate(F.trim("airport_code"), ascii_lowercase, ascii_uppercase)
     listed = airports.select(F.col("airport_code").alias("likely_code"))
     return uses.join(airports, "airport_code", "left_anti").join(
-        listed, tidied == F.col("likely_code"), "left"
+        listed, tidy_code(F.col("airport_code")) == F.col("likely_code"), "left"
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.quality import exports, feed, history
+from farehouse.plans.silver import raw_to_silver
+from farehouse.quality import drift, exports, feed, history
 from farehouse.sources.dataset import read_airports, read_feed, read_history, read_lines
 from farehouse.sources.scratch import materialize, work_folder
 
@@ -41,6 +42,12 @@ def feed_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reconcile(read_feed(spark, data_dir), read_history(spark, data_dir))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the feed's mix of airports, carriers and fares has moved from silver's."""
+    delivered = raw_to_silver(read_feed(spark, data_dir))
+    return drift.measure_drift(read_history(spark, data_dir), delivered)
+
+
 def segment_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records whose segment lists contradict each other or their itinerary."""
     return feed.segment_problems(read_feed(spark, data_dir))

@@ -11,7 +11,8 @@ by `PIECE_MARK` and their position. The readers here take the pieces for one fil
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
+from itertools import starmap
 from typing import Iterator
 
 import numpy as np
@@ -81,16 +82,17 @@ def field_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def _as_columns(lines: DataFrame, fields: Column, marked: Collection[str] = ()) -> DataFrame:
-    """Replace `line_text` by the `fields`, clearing the null marker in the `marked` ones."""
+def _as_columns(lines: DataFrame, fields: Column, nulls: Mapping[str, list[str]]) -> DataFrame:
+    """Replace `line_text` by the `fields`. `nulls` gives the texts that stand for null in each."""
 
     def column(index: int, name: str) -> str:
         value = f"get(fields, {index})"
-        return f"nullif({value}, r'{NULL_MARKER}')" if name in marked else value
+        for text in nulls.get(name, ()):
+            value = f"nullif({value}, r'{text}')"
+        return f"{value} AS {name}"
 
     others = [name for name in lines.columns if name != "line_text"]
-    columns = (f"{column(index, name)} AS {name}" for index, name in enumerate(RAW))
-    return lines.withColumn("fields", fields).selectExpr(*others, *columns)
+    return lines.withColumn("fields", fields).selectExpr(*others, *starmap(column, enumerate(RAW)))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -99,8 +101,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
     Missing fields are null, extra fields are dropped and empty ones stay empty. The null marker
     is cleared in the fields that stay text; in the others it is unreadable and typing clears it.
     """
-    texts = [name for name, data_type in BRONZE.items() if data_type == "string"]
-    return _as_columns(lines, F.split("line_text", ",", len(RAW) + 1), marked=texts)
+    nulls = {name: [NULL_MARKER] for name, data_type in BRONZE.items() if data_type == "string"}
+    return _as_columns(lines, F.split("line_text", ",", len(RAW) + 1), nulls)
 
 
 def is_quoted_csv(line: Column) -> Column:
@@ -119,10 +121,7 @@ def split_quoted_fields(lines: DataFrame) -> DataFrame:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    def or_null(value: Column) -> Column:
-        return F.when((value != "") & (value != NULL_MARKER), value)
-
     line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}),"))
     values = F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
-    return _as_columns(lines, F.transform(values, or_null))
+    return _as_columns(lines, values, dict.fromkeys(RAW, ["", NULL_MARKER]))

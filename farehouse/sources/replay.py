@@ -15,7 +15,7 @@ from farehouse.sources.storage import Storage
 from farehouse.sources.transfer import write_lines
 
 # About as many bytes of lines as one task should have to sort.
-PIECE_BYTES = 128 * 1024 * 1024
+PIECE_BYTES = 32 * 1024 * 1024
 _LEAST_RECORDS_PER_FILE = 5000
 
 

@@ -10,7 +10,7 @@ from farehouse.functions.quotes import for_reports, has_legid, present, row_dige
 from farehouse.functions.values import read_date
 from farehouse.operators.merge import upsert
 from farehouse.operators.ranking import first_per_group
-from farehouse.plans.silver import BY_SEARCH_WEEK, raw_to_silver
+from farehouse.plans.silver import BY_SEARCH_WEEK, ORC_OPTIONS, raw_to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, RAW
 from farehouse.sources.delimited import is_header, split_fields
 from farehouse.sources.table import Table
@@ -30,7 +30,7 @@ CURRENT_FARES = {
 def ingest_silver(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Append a silver row to the ORC table in `folder` for every line that is not a header."""
     quotes = split_fields(lines.where(~is_header(F.col("line_text"))))
-    return append_files(raw_to_silver(quotes), folder, "orc")
+    return append_files(raw_to_silver(quotes), folder, "orc").options(**ORC_OPTIONS)
 
 
 def unique_quotes_table(spark: SparkSession, folder: str) -> Table:

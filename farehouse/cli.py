@@ -11,14 +11,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from farehouse.models import expected_fare
 from farehouse.plans import gold, loads, silver
 from farehouse.plans.compaction import TARGET_FILE_BYTES, compact
-from farehouse.plans.daily import DailyJob, LayerFailed, Layers
+from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
 from farehouse.plans.lease import RunInProgress
+from farehouse.plans.recovery import recover
 from farehouse.registry import named_queries
 from farehouse.schema import FEED, ddl
 from farehouse.session import build_session, local_session
-from farehouse.sources.table import RowCountMismatch, Table
+from farehouse.sources.table import RowCountMismatch, Table, WrongKindOfTable
 from farehouse.streaming import alerts, batches, ingest, summaries
 
 LAYOUTS = {
@@ -35,6 +37,15 @@ STREAMS = (
     "price-drops",
     "bargains",
 )
+# Failures whose message says all that the caller needs, so that no traceback is shown.
+_REFUSALS = (
+    FileExistsError,
+    FileNotFoundError,
+    LayerFailed,
+    RowCountMismatch,
+    RunInProgress,
+    WrongKindOfTable,
+)
 
 
 def _daily(args: Namespace) -> None:
@@ -47,8 +58,12 @@ def _daily(args: Namespace) -> None:
         retries=args.retries,
         retry_delay_seconds=args.retry_delay,
     )
-    for name, row_count in job.run().items():
-        print(f"{name}\t{row_count}")
+    _print_counts(job.run())
+
+
+def _gold(args: Namespace) -> None:
+    """Rebuild the gold tables from any silver table, such as one kept by `load` or `merge`."""
+    _print_counts(gold.build_gold(_table(args).read(), args.output))
 
 
 def _sql(args: Namespace) -> None:
@@ -72,32 +87,48 @@ def _validate(args: Namespace) -> None:
     loads.load_validated(_feed(args), accepted, loads.quarantine_table(spark, args.quarantine))
 
 
+def _recover(args: Namespace) -> None:
+    """Mend what `validate` has quarantined, and accept the records that are then valid."""
+    recover(Table.open(_session(args), args.quarantine), _table(args))
+
+
 def _merge(args: Namespace) -> None:
     """Merge new and corrected quotes into a silver table."""
-    spark = _session(args)
-    table = silver.silver_table(spark, args.table, silver.BY_SEARCH_DATE)
-    loads.merge_quotes(table, _feed(args), loads.quarantine_table(spark, args.quarantine))
+    quarantine = loads.quarantine_table(_session(args), args.quarantine)
+    loads.merge_quotes(_table(args), _feed(args), quarantine)
 
 
 def _restate(args: Namespace) -> None:
     """Replace whole search days of a silver table by a new delivery."""
-    table = Table.open(_session(args), args.table)
-    print(*sorted(loads.restate_days(table, loads.restatement(_feed(args), args.since))), sep="\n")
+    days = loads.restate_days(_table(args), loads.restatement(_feed(args), args.since))
+    print(*sorted(days), sep="\n")
 
 
 def _compact(args: Namespace) -> None:
-    """Rewrite a table of quotes into few files."""
-    compact(Table.open(_session(args), args.table), LAYOUTS[args.by], args.file_bytes)
+    """Rewrite a table into few files."""
+    compact(_table(args), LAYOUTS.get(args.by), args.file_bytes)
+
+
+def _train(args: Namespace) -> None:
+    """Learn expected fares from a silver table and save the model."""
+    expected_fare.train(_table(args).read(), args.model)
+
+
+def _score(args: Namespace) -> None:
+    """Give each delivered quote its expected fare and flag likely pricing mistakes."""
+    model = expected_fare.FareModel.load(_session(args), args.model)
+    scored = expected_fare.score_mistakes(model, silver.raw_to_silver(_feed(args)))
+    _deliver(scored.select(*expected_fare.MISTAKE_REPORT), args)
 
 
 def _show(args: Namespace) -> None:
     """Show or export the current rows of a table."""
-    _deliver(Table.open(_session(args), args.table).read(), args)
+    _deliver(_table(args).read(), args)
 
 
 def _unused(args: Namespace) -> None:
     """List the folders of a table that its current version no longer reads."""
-    print(*Table.open(_session(args), args.table).unused_folders(), sep="\n")
+    print(*_table(args).unused_folders(), sep="\n")
 
 
 def _stream(args: Namespace) -> None:
@@ -152,8 +183,19 @@ def _session(args: Namespace) -> SparkSession:
     )
 
 
+def _table(args: Namespace) -> Table:
+    return Table.open(_session(args), args.table)
+
+
 def _feed(args: Namespace) -> DataFrame:
-    return _session(args).read.schema(ddl(FEED)).parquet(args.feed)
+    """The delivered records, with a `source_file` for the tables that keep one."""
+    records = _session(args).read.schema(ddl(FEED)).parquet(args.feed)
+    return records.selectExpr("*", "_metadata.file_path AS source_file")
+
+
+def _print_counts(row_counts: RowCounts) -> None:
+    for name, row_count in row_counts.items():
+        print(f"{name}\t{row_count}")
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -184,6 +226,7 @@ def _parser() -> ArgumentParser:
 
     source, layers = "a CSV file or a folder of them", "the folder of the three layers"
     table, feed = "the folder of the table", "Parquet files of delivered records"
+    quarantine, model = "the table of rejected records", "the folder of the fare model"
 
     daily = command(_daily, source=source, output=layers)
     daily.add_argument("--refresh-silver", action="store_true", help="rebuild an existing silver")
@@ -194,13 +237,17 @@ def _parser() -> ArgumentParser:
     )
     with_result(command(_sql, output=layers)).add_argument("statement")
     command(_load, source=source, table=table)
-    for run in (_validate, _merge):
-        command(run, feed=feed, table=table, quarantine="the table of rejected records")
+    command(_gold, table=table, output="the folder of the gold tables")
+    command(_validate, feed=feed, table=table, quarantine=quarantine)
+    command(_recover, table=table, quarantine=quarantine)
+    command(_merge, feed=feed, table=table, quarantine=quarantine)
     restate = command(_restate, feed=feed, table=table)
     restate.add_argument("--since", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     compaction = command(_compact, table=table)
-    compaction.add_argument("--by", required=True, choices=LAYOUTS)
+    compaction.add_argument("--by", choices=LAYOUTS, help="a new layout for a table of quotes")
     compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command(_train, table=table, model=model)
+    with_result(command(_score, feed=feed, model=model))
     with_result(command(_show, table=table))
     command(_unused, table=table)
     stream = command(_stream, input="the folder to watch", output="the folder of the result")
@@ -224,7 +271,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("farehouse").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, RunInProgress, LayerFailed, RowCountMismatch) as error:
+    except _REFUSALS as error:
         print(f"farehouse: {error}", file=sys.stderr)
         return 1
     return 0

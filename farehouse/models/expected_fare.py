@@ -30,6 +30,8 @@ _NORMAL_SPREAD = 1.2533
 # Quotes without a distance get no help from it, so their route has a level of its own for them.
 _MARKET = [*ROUTE, "has_distance"]
 
+MISTAKE_REPORT = ["record_id", "legid", *ROUTE, "fare", "expected_fare", "mistake_score", "verdict"]
+
 
 def _factors() -> Factors:
     """What the model may know. Fares, fare code and itinerary id are deliberately left out."""

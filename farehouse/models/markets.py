@@ -42,8 +42,9 @@ def cluster_routes(silver: DataFrame, kinds: int = 5, seed: int = 0) -> DataFram
         return routes.withColumn("cluster_id", F.lit(0))
     axes = [F.log("avg_price"), F.log("avg_miles"), F.col("nonstop_share")]
     points = routes.withColumn("features", array_to_vector(F.array(_standardised(routes, axes))))
-    model = KMeans(k=kinds, seed=seed, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).select(*routes.columns, "cluster_id")
+    # The default solver fails when there are fewer points than clusters.
+    learner = KMeans(k=kinds, seed=seed, tol=0.01, solver="row", predictionCol="cluster_id")
+    return learner.fit(points).transform(points).select(*routes.columns, "cluster_id")
 
 
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.functions.quotes import ROUTE
 from farehouse.models import expected_fare, fare_rise, forecast, markets
 from farehouse.plans.silver import raw_to_silver
 from farehouse.sources.dataset import read_feed, read_history
@@ -28,9 +27,8 @@ def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def mistake_fare_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new quotes as likely pricing mistakes for their route, carrier, cabin and timing."""
     quotes = raw_to_silver(read_feed(spark, data_dir))
-    return expected_fare.score_mistakes(_saved_fare_model(spark, data_dir), quotes).select(
-        "record_id", "legid", *ROUTE, "fare", "expected_fare", "mistake_score", "verdict"
-    )
+    scored = expected_fare.score_mistakes(_saved_fare_model(spark, data_dir), quotes)
+    return scored.select(*expected_fare.MISTAKE_REPORT)
 
 
 def fare_rise_prediction(

@@ -16,7 +16,7 @@ from farehouse.plans.bronze import find_exports, read_exports
 from farehouse.plans.silver import BY_SEARCH_DATE, raw_to_silver, silver_table, to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, SILVER
 from farehouse.sources.scratch import materialized
-from farehouse.sources.table import RowCountMismatch, Table
+from farehouse.sources.table import RowCountMismatch, Table, WrongKindOfTable
 
 log = logging.getLogger(__name__)
 
@@ -106,13 +106,13 @@ def load_new_files(table: Table, source: str) -> list[str]:
 
 def restatement(feed: DataFrame, since: date) -> DataFrame:
     """The silver rows of a delivery that were searched on or after `since`."""
-    return raw_to_silver(feed).where(F.col("search_date") >= since).select(*SILVER)
+    return raw_to_silver(feed).where(F.col("search_date") >= since)
 
 
 def restate_days(table: Table, rows: DataFrame) -> set[date | None]:
     """Replace the search days that occur in `rows` and return them; others keep their files."""
     if table.layout != BY_SEARCH_DATE:
-        raise ValueError(f"{table.path} is not divided by search date")
+        raise WrongKindOfTable(f"{table.path} is not divided by search date")
     return table.replace_partitions(rows)
 
 

@@ -239,7 +239,7 @@ def silver_compaction(spark: SparkSession, data_dir: str, files_per_core: int =
     table.prune()
     return (
         table.read()
-        .withColumn("file", F.col("_metadata.file_name"))
+        .withColumn("file", F.input_file_name())
         .groupBy(silver.BY_FLIGHT_MONTH.partition().alias("flight_month"))
         .agg(
             F.count("*").alias("row_count"),

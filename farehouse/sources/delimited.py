@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from farehouse.schema import BRONZE, RAW
+from farehouse.sources.storage import literal
 
 HEADER = ",".join(RAW)
 NULL_MARKER = r"\N"
@@ -39,7 +40,8 @@ def is_header(line: Column) -> Column:
 
 def _read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     path, block_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return spark.read.text(paths, recursiveFileLookup=True).select(
+    exact_paths = literal(paths) if isinstance(paths, str) else list(map(literal, paths))
+    return spark.read.text(exact_paths, recursiveFileLookup=True).select(
         F.substring_index(path, PIECE_MARK, 1).alias("source_file"),
         F.col("value").alias("line_text"),
         F.xxhash64(path, block_start).alias("block"),

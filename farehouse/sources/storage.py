@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
+def literal(path: str) -> str:
+    """A path in the form in which Spark's readers do not take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Storage:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 

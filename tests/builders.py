@@ -83,6 +83,10 @@ def arrow(schema: Schema, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema(fields))
 
 
+def frame(spark: SparkSession, schema: Schema, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow(schema, (dict(zip(schema, row)) for row in rows)))
+
+
 def line(**changes: str) -> str:
     """A sound export line, but for the given fields."""
     return ",".join((RAW_QUOTE | changes).values())

@@ -14,7 +14,7 @@ from farehouse.plans import bronze
 from farehouse.schema import BRONZE, LINES
 from farehouse.sources.delimited import PIECE_MARK, read_data_lines
 from farehouse.sources.replay import ExportReplay
-from tests.builders import HEADER, NOON, arrow, line, write_export
+from tests.builders import HEADER, NOON, frame, line, write_export
 from tests.support import files_in, rows, settings
 
 
@@ -155,13 +155,9 @@ def test_quoted_csv_keeps_commas_and_sets_broken_lines_aside(spark, source, fold
     assert rows(rejected.read()) == [(f"file:{export}", text) for text in sorted(broken)]
 
 
-def archive(spark, *lines: tuple):
-    return spark.createDataFrame(arrow(LINES, (dict(zip(LINES, row)) for row in lines)))
-
-
 def test_archived_lines_are_delivered_as_files_in_line_order(spark):
     later = NOON + timedelta(days=1)
-    lines = archive(spark, (1, 9, later, "é"), (1, -4, NOON, ""), (2, 1, later, "b"))
+    lines = frame(spark, LINES, [(1, 9, later, "é"), (1, -4, NOON, ""), (2, 1, later, "b")])
     with ExportReplay(lines, [NOON, later]) as exports:
         seen = [files_in(Path(inbox)) for inbox in exports]
     first = {"delivery=1/1.csv": "\né\n".encode()}
@@ -171,7 +167,7 @@ def test_archived_lines_are_delivered_as_files_in_line_order(spark):
 
 def test_a_large_archived_file_is_written_in_pieces(spark):
     positions = [-(2**63), *range(-(2**62), 2**62, 2**54), 2**63 - 1]
-    lines = archive(spark, *((1, position, NOON, str(position)) for position in positions[::-1]))
+    lines = frame(spark, LINES, [(1, number, NOON, str(number)) for number in positions[::-1]])
     with ExportReplay(lines, piece_bytes=1000) as exports:
         inbox = exports.deliver()
         assert len(files_in(Path(inbox))) > 5

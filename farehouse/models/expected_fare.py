@@ -8,6 +8,8 @@ on each route is kept in a table and joined when scoring, so the number of route
 from __future__ import annotations
 
 import json
+import logging
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,8 @@ from farehouse.functions.quotes import ROUTE, days_ahead, first_carrier, for_rep
 from farehouse.operators.effects import Effects, Factors, fit_effects
 from farehouse.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 # A route's own level and scatter outweigh the general ones once it has this many quotes.
 _QUOTES_FOR_OWN_LEVEL = 10
 _QUOTES_FOR_OWN_SCATTER = 100
@@ -39,9 +43,7 @@ def _factors() -> Factors:
     return {
         "carrier": first_carrier(),
         "cabin": first_element("segmentscabincode"),
-        "basic": F.col("isbasiceconomy"),
-        "refundable": F.col("isrefundable"),
-        "nonstop": F.col("isnonstop"),
+        "conditions": F.struct("isbasiceconomy", "isrefundable", "isnonstop"),
         "distance": F.floor(F.log2("totaltraveldistance") * _DISTANCE_BANDS_PER_DOUBLING),
         "days_ahead": F.when(ahead >= 0, F.least(ahead, F.lit(_BOOKING_DAYS))),
         "month": F.month("flight_date"),
@@ -56,7 +58,10 @@ def _with_general_price(quotes: DataFrame, effects: Effects) -> DataFrame:
 
 
 def train(silver: DataFrame, folder: str) -> None:
-    """Fit the model on all quotes with a positive fare and save it in a new `folder`."""
+    """Fit the model on all quotes with a positive fare and save it in a new `folder`.
+
+    Without any such quote, the model expects one dollar and no fare surprises it.
+    """
     spark, quotes = silver.sparkSession, priced(silver)
     effects = fit_effects(quotes, _factors(), F.log("fare"))
     error = F.log("fare") - F.col("general")
@@ -69,6 +74,9 @@ def train(silver: DataFrame, folder: str) -> None:
     )
     markets = spark.read.parquet(f"{folder}/markets")
     usual_miss = markets.agg(F.sum("miss_sum") / F.sum("quotes")).first()[0]
+    if usual_miss is None:
+        log.warning("The model in %s had no fares to learn from", folder)
+        usual_miss = math.inf
     # Written last, so a model that can be loaded is complete.
     general = json.dumps({"effects": asdict(effects), "usual_miss": usual_miss}, indent=1)
     Storage(spark, folder).publish(f"{folder}/model.json", general.encode())

@@ -7,9 +7,10 @@ and both fitting and scoring stay in generated JVM code.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,8 @@ def _level(factor: Column) -> Column:
     return F.coalesce(factor.cast("string"), F.lit(""))
 
 
-def _look_up(factor: Column, by_level: Mapping[str, float]) -> Column:
-    if not by_level:
-        return F.lit(None)
-    table = F.map_from_arrays(F.lit(list(by_level)), F.lit(list(by_level.values())))
+def _look_up(factor: Column, by_level: Mapping[str, float], data_type: str = "double") -> Column:
+    table = F.from_json(F.lit(json.dumps(by_level)), f"map<string, {data_type}>")
     return F.try_element_at(table, _level(factor))
 
 
@@ -52,15 +51,17 @@ def fit_effects(rows: DataFrame, factors: Factors, label: Column, penalty: float
     counts = rows.unpivot([], list(factors), "factor", "level").groupBy("factor", "level").count()
     levels = counts.orderBy(F.desc("count"), "factor", "level").limit(MAX_LEVELS).collect()
     if not levels:
-        raise ValueError("There are no rows to learn from")
+        return Effects(0.0, {})
 
     # Position 0 is the constant term, which every row has.
     size = len(levels) + 1
     positions: dict[str, dict[str, int]] = {name: {} for name in factors}
     for position, (factor, level, _) in enumerate(levels, start=1):
         positions[factor][level] = position
-    numbered = rows.withColumns({name: _look_up(F.col(name), positions[name]) for name in factors})
-    cells = (f"{a} * {size} + {b}" for a, b in combinations_with_replacement([0, *factors], 2))
+    numbered = rows.withColumns(
+        {name: _look_up(F.col(name), positions[name], "int") for name in factors}
+    )
+    cells = (f"{a} * {size} + {b}" for a, b in [(0, 0), *combinations([0, *factors], 2)])
     sums = (
         numbered.selectExpr(f"explode(array({', '.join(cells)})) AS cell", "label")
         .groupBy("cell")
@@ -71,6 +72,7 @@ def fit_effects(rows: DataFrame, factors: Factors, label: Column, penalty: float
     left, right = np.divmod(sums["cell"].to_numpy(), size)
     together, label_sums = np.zeros((size, size)), np.zeros((size, size))
     together[left, right] = together[right, left] = sums["rows"].to_numpy()
+    np.fill_diagonal(together, together[0])
     label_sums[left, right] = sums["label"].to_numpy()
     ridge = np.diag([0.0] + [penalty] * len(levels))
     weights = np.linalg.solve(together + ridge, label_sums[0]).tolist()

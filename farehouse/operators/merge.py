@@ -24,7 +24,8 @@ def upsert(table: Table, rows: DataFrame, keys: list[str]) -> None:
         if layout is None:
             table.replace(merged_with(table.read()))
             return
-        touched = layout.partitions_of(incoming)
+        changing = incoming
         if layout.column not in keys:
-            touched |= layout.partitions_of(table.read().join(incoming_keys, keys, "left_semi"))
+            changing = incoming.unionByName(table.read().join(incoming_keys, keys, "left_semi"))
+        touched = layout.partitions_of(changing)
         table.replace_partitions(merged_with(table.read(touched)), touched)

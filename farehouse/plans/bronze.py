@@ -105,7 +105,7 @@ def build_bronze(spark: SparkSession, source: str, folder: str) -> int:
     register_folder(spark, LINES_NAME, {"value": "string"}, "text", storage.resolve(folder))
     bronze = read_bronze(spark, folder)
     bronze.createOrReplaceTempView(BRONZE_NAME)
-    return log_table(BRONZE_NAME, bronze)
+    return log_table(BRONZE_NAME, bronze, delimited.count_data_lines(spark, folder))
 
 
 def ingest_quoted_csv(spark: SparkSession, source: str, folder: str) -> tuple[Table, Table]:

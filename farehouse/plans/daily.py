@@ -49,13 +49,22 @@ class Layers:
     def silver(self) -> Table:
         return silver_table(self.spark, f"{self.folder}/silver")
 
-    def gold(self, summary: Summary) -> DataFrame:
-        return summary.table(self.spark, self.gold_folder).read()
+    def gold(self, summary: Summary) -> Table:
+        return summary.table(self.spark, self.gold_folder)
 
     def tables(self) -> dict[str, DataFrame]:
         """All five tables as they are stored now, by name."""
+        built = {name: table.read() for name, table in self._built().items()}
+        return {BRONZE_NAME: self.bronze(), **built}
+
+    def locations(self) -> dict[str, list[str]]:
+        """The folders that hold each of the five tables."""
+        built = {name: table.locations for name, table in self._built().items()}
+        return {BRONZE_NAME: [self.bronze_folder], **built}
+
+    def _built(self) -> dict[str, Table]:
         gold = {summary.name: self.gold(summary) for summary in DAILY_SUMMARIES}
-        return {BRONZE_NAME: self.bronze(), SILVER_NAME: self.silver().read(), **gold}
+        return {SILVER_NAME: self.silver(), **gold}
 
 
 @dataclass(frozen=True)

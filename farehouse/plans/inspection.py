@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +23,9 @@ def sample_rows(name: str, rows: DataFrame, limit: int = SAMPLE_ROWS) -> DataFra
     return rows.limit(limit)
 
 
-def log_table(name: str, rows: DataFrame) -> int:
+def log_table(name: str, rows: DataFrame, row_count: int | None = None) -> int:
     """Log the columns, ten rows and the row count of a table, and return the count."""
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     sample = "".join(f"\n  {tuple(row)}" for row in rows.take(SAMPLE_ROWS))
     log.info("%s has %d rows of (%s)%s", name, row_count, ", ".join(rows.columns), sample)
     if row_count == 0:
@@ -40,12 +39,13 @@ def stack_by_name(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
-def footprint(rows: DataFrame) -> DataFrame:
-    """One row with the row count of a stored table and the number and size of its files."""
-    files = [unquote(uri) for uri in rows.inputFiles()]
-    size = sum(map(Storage(rows.sparkSession, files[0]).size, files)) if files else 0
-    return rows.selectExpr(
-        "count(*) AS row_count", f"{len(files)}L AS file_count", f"{size}L AS size_bytes"
+def footprint(rows: DataFrame, folders: Iterable[str]) -> DataFrame:
+    """One row with the row count of a table in `folders` and the number and size of its files."""
+    size = sum(Storage(rows.sparkSession, folder).size(folder) for folder in folders)
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(rows.inputFiles())).cast("bigint").alias("file_count"),
+        F.lit(size).cast("bigint").alias("size_bytes"),
     )
 
 

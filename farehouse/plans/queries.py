@@ -28,16 +28,16 @@ def _daily_job(spark: SparkSession, source: str) -> DailyJob:
     return DailyJob(source, Layers(spark, work_folder(spark, "daily")), retry_delay_seconds=5)
 
 
-def _daily_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _built_layers(spark: SparkSession, data_dir: str) -> Layers:
     with ExportReplay(read_lines(spark, data_dir)) as exports:
         job = _daily_job(spark, exports.deliver())
         job.run()
-    return job.layers.tables()
+    return job.layers
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV exports through bronze and silver to gold, and list what each table holds."""
-    tables = _daily_tables(spark, data_dir)
+    tables = _built_layers(spark, data_dir).tables()
     contents = {
         bronze.BRONZE_NAME: ["count(*) AS row_count"],
         silver.SILVER_NAME: ["count(*) AS row_count"],
@@ -69,7 +69,7 @@ def daily_etl_rerun(
 
     def measured(run_no: int, job: DailyJob) -> dict[str, int]:
         row_counts = job.run()
-        airlines = job.layers.gold(gold.AIRLINE_PRICES)
+        airlines = job.layers.gold(gold.AIRLINE_PRICES).read()
         return {
             "run_no": run_no,
             "bronze_rows": row_counts[bronze.BRONZE_NAME],
@@ -107,18 +107,19 @@ def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         except LayerFailed as failure:
             log.warning("Restarting the daily job. %s", failure)
         job.run()
-    return job.layers.gold(gold.MONTHLY_PRICES).drop("median_price")
+    return job.layers.gold(gold.MONTHLY_PRICES).read().drop("median_price")
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows, files and bytes of each table of the daily job, from CSV down to Parquet."""
-    tables = _daily_tables(spark, data_dir)
-    return stack_by_name({name: footprint(rows) for name, rows in tables.items()})
+    layers = _built_layers(spark, data_dir)
+    tables, folders = layers.tables(), layers.locations()
+    return stack_by_name({name: footprint(rows, folders[name]) for name, rows in tables.items()})
 
 
 def layer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the five tables of the daily job, with row and value counts."""
-    tables = _daily_tables(spark, data_dir)
+    tables = _built_layers(spark, data_dir).tables()
     return stack_by_name({name: describe(rows) for name, rows in tables.items()})
 
 

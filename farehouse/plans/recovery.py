@@ -11,6 +11,7 @@ from farehouse.operators.ranking import first_per_group
 from farehouse.plans.loads import DUPLICATE, invalid_because
 from farehouse.plans.silver import raw_to_silver
 from farehouse.schema import ARRIVAL_ORDER, DATE_FIELDS, SILVER
+from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Table
 
 _MONTH_FIRST_DATE = r"\A *(\d\d)/(\d\d)/(\d{4}) *\z"
@@ -45,7 +46,8 @@ def recover(quarantine: Table, accepted: Table) -> None:
     """
     digest = row_digest(SILVER).alias("digest")
     faulty = quarantine.read().where(F.col("reason") != DUPLICATE)
-    valid = raw_to_silver(mend(faulty)).where(invalid_because().isNull())
-    first_copies = first_per_group(valid.select("*", digest), ["digest"], ARRIVAL_ORDER)
-    accepted.append(first_copies.join(accepted.read().select(digest), "digest", "left_anti"))
+    with materialized(raw_to_silver(mend(faulty))) as mended:
+        valid = mended.where(invalid_because().isNull()).select("*", digest)
+        first_copies = first_per_group(valid, ["digest"], ARRIVAL_ORDER)
+        accepted.append(first_copies.join(accepted.read().select(digest), "digest", "left_anti"))
     quarantine.replace(quarantine.read().join(accepted.read(), "record_id", "left_anti"))

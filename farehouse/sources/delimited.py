@@ -15,8 +15,8 @@ from collections.abc import Mapping
 from itertools import starmap
 from typing import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -61,22 +61,27 @@ def read_data_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     block with offset zero begins. That takes one scan and no shuffle, and only one number per
     line goes to Python.
     """
-    changes = F.arrow_udf(_mark_changes, BooleanType()).asNondeterministic()
+    repeats = F.arrow_udf(_equals_previous, BooleanType()).asNondeterministic()
     return (
         _read_text(spark, paths)
-        .withColumn("opens_block", changes("block"))
-        .where(~F.col("opens_block") | F.col("further_in"))
+        .withColumn("continues_block", repeats("block"))
+        .where(F.col("continues_block") | F.col("further_in"))
         .select("source_file", "line_text")
     )
 
 
-def _mark_changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """True for a task's first value and for each value that differs from the one before it."""
-    last = None
+def _equals_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each number equals the one before it; null for the first of a task."""
+    last = pa.nulls(1, pa.int64())
     for batch in batches:
-        values = batch.to_numpy()
-        yield pa.array(np.concatenate(([values[0] != last], values[1:] != values[:-1])))
-        last = values[-1]
+        yield pc.equal(batch, pa.concat_arrays([last, batch[:-1]]))
+        last = batch[-1:]
+
+
+def count_data_lines(spark: SparkSession, paths: str | list[str]) -> int:
+    """The number of rows of `read_data_lines`, found without looking for the first lines."""
+    blocks = _read_text(spark, paths).groupBy("block", "further_in").count()
+    return blocks.selectExpr("sum(count - int(NOT further_in))").first()[0] or 0
 
 
 def field_count(line: Column) -> Column:

@@ -13,7 +13,7 @@ import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
@@ -80,11 +80,9 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     def write_each(batches: Batches) -> None:
         for name, stretches in groupby(_stretches(batches), itemgetter(0)):
             with _new_file(f"{folder}/{name}") as sink:
-                for _, text in stretches:
-                    sink.write(text.as_buffer())
-                    sink.write(b"\n")
+                sink.writelines(content for _, content in stretches)
 
-    _run(lines.select("name", "line_text"), write_each)
+    _run(lines.selectExpr("name", "cast(line_text AS binary)"), write_each)
 
 
 def _run(rows: DataFrame, task: Callable[[Batches], None]) -> None:
@@ -95,13 +93,13 @@ def _run(rows: DataFrame, task: Callable[[Batches], None]) -> None:
     rows.mapInArrow(without_result, "done boolean").write.format("noop").mode("append").save()
 
 
-def _stretches(batches: Batches) -> Iterator[tuple[str, pa.StringScalar]]:
-    """The name and the joined text of each stretch of lines that go to the same file."""
+def _stretches(batches: Batches) -> Iterator[tuple[str, bytes]]:
+    """The name and the content of each stretch of lines that go to the same file."""
     for batch in batches:
-        names, texts = pc.run_end_encode(batch["name"]), batch["line_text"]
-        stretches = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], texts)
-        joined = pc.binary_join(stretches, pa.scalar("\n", texts.type))
-        yield from zip(names.values.to_pylist(), joined)
+        names, lines = pc.run_end_encode(batch["name"]), batch["line_text"].to_pylist()
+        bounds = pairwise([0, *names.run_ends.to_pylist()])
+        for name, (start, end) in zip(names.values.to_pylist(), bounds):
+            yield name, b"\n".join([*lines[start:end], b""])
 
 
 def _copy(source: str, target: str, start: int, end: int) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.plans import bronze
 from farehouse.schema import BRONZE, LINES
-from farehouse.sources.delimited import PIECE_MARK, read_data_lines
+from farehouse.sources.delimited import PIECE_MARK, count_data_lines, read_data_lines
 from farehouse.sources.replay import ExportReplay
 from tests.builders import HEADER, NOON, frame, line, write_export
 from tests.support import files_in, rows, settings
@@ -110,6 +110,7 @@ def test_only_the_first_line_of_each_file_is_skipped(spark, folder, task_bytes):
     }
     with settings(spark, division):
         found = rows(read_data_lines(spark, str(folder)), "line_text")
+        assert count_data_lines(spark, str(folder)) == len(found)
     assert found == sorted((text,) for texts in files for text in texts[1:])
 
 

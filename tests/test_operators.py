@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators import quantiles
-from farehouse.operators.effects import fit_effects
+from farehouse.operators.effects import Effects, fit_effects
 from farehouse.operators.graphs import cheapest_paths, pagerank
 from farehouse.operators.ranking import top_per_group
 from farehouse.operators.regression import fit_per_group, ridge_prediction
@@ -97,8 +97,7 @@ def test_effects_add_up_and_unseen_levels_have_none(spark):
     asked = frame(spark, schema, [*known, ("green", 2, 31.0), ("green", 9, 21.0)])
     for price, predicted in asked.select("price", effects.predict(factors)).collect():
         assert predicted == pytest.approx(price, abs=1e-4)
-    with pytest.raises(ValueError, match="no rows to learn from"):
-        fit_effects(asked.limit(0), factors, F.col("price"))
+    assert fit_effects(asked.limit(0), factors, F.col("price")) == Effects(0.0, {})
 
 
 def test_pagerank_with_a_dead_end_and_a_separate_part(spark):

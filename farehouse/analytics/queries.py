@@ -9,176 +9,281 @@ from farehouse.sources.dataset import read_airports, read_feed, read_history
 
 
 def price_distribution_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the fares of each calendar month, with the years kept apart and exact quartiles."""
+    """Give the range, mean and exact quartiles of the fares of each month of each year.
+
+    Unlike the monthly gold table, it lets one year be compared with the next.
+    """
     return fares.distribution_by_year_month(read_history(spark, data_dir))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quotes priced far outside their route's usual range, which distort the means."""
+    """List the quotes that lie more than three interquartile ranges beyond their route's quartiles.
+
+    A few such fares are enough to move a mean in the gold tables.
+    """
     return fares.outliers(read_history(spark, data_dir))
 
 
 def fare_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare total and base fares by airline, cabin and ticket conditions."""
+    """Compare total and base fares by airline, cabin and ticket conditions.
+
+    It shows what a better cabin or a refund costs, and how much of a fare is taxes and fees.
+    """
     return fares.product_prices(read_history(spark, data_dir))
 
 
 def departure_hour_weekday_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show a grid of mean fares by local departure hour and weekday for each origin."""
+    """Show the mean fare from each origin for every local hour of departure and weekday.
+
+    It answers at what time of the week it is cheapest to leave.
+    """
     return fares.hour_weekday_grid(read_history(spark, data_dir))
 
 
 def route_seasonal_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each route's monthly fare with the month before and with a year earlier."""
+    """Relate each route's monthly fare to that of one month and of twelve months before.
+
+    The first ratio shows the season, and the second the trend without it.
+    """
     return trends.seasonal_swings(read_history(spark, data_dir))
 
 
 def route_rolling_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show daily and trailing seven-day fare levels for each route."""
+    """Show each route's fares per search day and over the week that ends on it.
+
+    The weekly figures are steady enough to chart even for a route with few quotes.
+    """
     return trends.rolling_fares(read_history(spark, data_dir))
 
 
 def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each airline's fares move as departure nears."""
+    """Show what each airline charges by the number of days left until the flight.
+
+    Each fare is also set against its own itinerary's mean, which isolates the effect of timing.
+    """
     return trends.booking_curve(read_history(spark, data_dir))
 
 
 def fare_moves_by_seats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often a fare rises or falls by the next day, by the number of seats left."""
+    """Count overnight rises and falls of fares by the seats that were left.
+
+    It tells whether a warning of few remaining seats should be believed.
+    """
     return trends.moves_by_seats(read_history(spark, data_dir))
 
 
 def fare_waiting_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, by days before departure, how often and by how much waiting would have paid."""
+    """Show, by days before departure, how often and by how much waiting would have paid.
+
+    The evidence for advising a traveller to buy now or later.
+    """
     return trends.waiting_outcomes(read_history(spark, data_dir))
 
 
 def fare_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long a quoted fare stays valid, and so how often a search should be repeated."""
+    """Show how long a newly quoted fare stays valid, by the weeks left until the flight.
+
+    It tells how often a search has to be repeated for its fares to stay current.
+    """
     return trends.lifetimes(read_history(spark, data_dir))
 
 
 def matched_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the same itineraries from day to day in a price index per origin."""
+    """Chain the day-to-day changes of the same itineraries into a price index per origin.
+
+    A plain mean also moves when dearer or cheaper flights come on sale; this index does not.
+    """
     return trends.matched_index(read_history(spark, data_dir))
 
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the trip length of each route from the duration texts."""
+    """Give the shortest, mean and 90th-percentile trip length of each route.
+
+    The export writes durations as text, so silver cannot be sorted or averaged by them.
+    """
     return routes.travel_times(read_history(spark, data_dir))
 
 
 def route_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the price per mile of each route and its detour against the direct distance."""
+    """Show the price per mile of each route and its detour against the direct distance.
+
+    It makes routes of different lengths comparable.
+    """
     return routes.fare_per_mile(read_history(spark, data_dir), read_airports(spark, data_dir))
 
 
 def city_pair_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine routes into markets between two cities."""
+    """Add up the routes between each two cities, whatever the airport or the direction.
+
+    Travellers choose between cities, so that is where airlines compete.
+    """
     return routes.city_pair_markets(read_history(spark, data_dir), read_airports(spark, data_dir))
 
 
 def avg_price_by_single_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the mean fare per actual carrier, splitting multi-segment airline texts."""
+    """Show the quotes and the mean fare of each carrier that flies any segment.
+
+    The airline gold table spreads one carrier over many texts, such as `Q0` and `Q0||Q0`.
+    """
     return carriers.single_carrier_prices(read_history(spark, data_dir))
 
 
 def interline_carrier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which carriers hand passengers to which others, and at what fares."""
+    """Count and price the itineraries in which one carrier's flight is followed by another's.
+
+    It reveals partnerships, and how much each side depends on them.
+    """
     return carriers.interline_pairs(read_history(spark, data_dir))
 
 
 def route_airline_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the airlines of each route by share and price, and measure its concentration."""
+    """Rank the airlines of each route by their share of its quotes, next to their mean fares.
+
+    `concentration` nears 1 where one airline has the route to itself.
+    """
     return carriers.route_shares(read_history(spark, data_dir))
 
 
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the three cheapest itineraries of every search."""
+    """Rank the itineraries of each search by fare and keep the first three.
+
+    These are what a traveller would have seen at the top of the page.
+    """
     return offers.cheapest_offers(read_history(spark, data_dir))
 
 
 def nonstop_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what flying nonstop costs over connecting, within the same search."""
+    """Relate the cheapest nonstop fare of a search to its cheapest connecting one, per route.
+
+    Comparing within a search keeps the season and the booking time out of the ratio.
+    """
     return offers.nonstop_premium(read_history(spark, data_dir))
 
 
 def low_fare_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the latest, week-earlier and best low fare for each route and flight day."""
+    """Show the latest, week-earlier and best low fare for each route and flight day.
+
+    It is what a fare calendar needs to show a price, its direction and the best that there was.
+    """
     return offers.low_fare_calendar(read_history(spark, data_dir))
 
 
 def round_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair one-way quotes into the cheapest round trip for a stay of 2 to 14 days."""
+    """Give each outbound search its cheapest way back, 2 to 14 days later.
+
+    The exports hold only one-way fares, while most travellers return.
+    """
     return offers.round_trips(read_history(spark, data_dir))
 
 
 def price_duration_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the offers of each search that no other beats on both price and travel time."""
+    """List the offers of each search that can be undercut only by a slower one.
+
+    Whatever a traveller's time is worth, the best choice is among them.
+    """
     return offers.price_duration_frontier(read_history(spark, data_dir))
 
 
 def hidden_city_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find connecting itineraries that cost less than their first flight sold alone."""
+    """Find tickets with a connection that are cheaper than a ticket for their first flight alone.
+
+    A traveller could buy one and leave at the stop, which airlines and agents want to know.
+    """
     return offers.hidden_city_fares(read_history(spark, data_dir))
 
 
 def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the timetable of distinct flights from the itineraries that share them."""
+    """List each flight once, with its latest known arrival time and aircraft.
+
+    One flight occurs in many itineraries and searches, so counting quotes overstates the traffic.
+    """
     return flights.timetable(read_feed(spark, data_dir))
 
 
 def aircraft_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each carrier's flights and block hours per aircraft, counting every flight once."""
+    """Show each carrier's flights and block hours per aircraft, counting every flight once.
+
+    It describes the fleets behind the fares, and which aircraft fly the long stages.
+    """
     return flights.aircraft_usage(flight_timetable(spark, data_dir))
 
 
 def airport_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 60 minutes with the most departures for each airport and day."""
+    """Find the 60 minutes with the most departures for each airport and day.
+
+    A sharp peak marks a hub that times its flights for connections.
+    """
     return flights.peak_hours(flight_timetable(spark, data_dir))
 
 
 def itinerary_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List when an itinerary on sale was retimed, rerouted or given another aircraft."""
+    """List when an itinerary on sale was retimed, rerouted or given another aircraft.
+
+    Travellers who watch an itinerary need to hear of this as much as of a new fare.
+    """
     return flights.schedule_changes(read_history(spark, data_dir))
 
 
 def local_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert epoch seconds to clock times at the origin and the destination."""
+    """Show when each delivered trip leaves and arrives on the clocks of its two airports.
+
+    Silver's times are in UTC, which is not what a ticket says.
+    """
     return flights.local_times(read_feed(spark, data_dir), read_airports(spark, data_dir))
 
 
 def layovers_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the number and length of the connections at each airport."""
+    """Count the connections at each airport, with their mean and median wait.
+
+    It shows where changing planes is quick and where it tends to take the night.
+    """
     return flights.layovers(read_history(spark, data_dir))
 
 
 def approx_distinct_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different itineraries of each origin, per search month and overall."""
+    """Estimate the different itineraries of each origin, per search month and overall.
+
+    Itineraries are quoted again every day, so quotes say little about the breadth of the offer.
+    """
     return sketches.distinct_itineraries(read_history(spark, data_dir))
 
 
 def approx_route_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate cheap, typical and expensive fare levels for every route."""
+    """Estimate the 10th, 50th, 90th and 99th percentile of the fares of every route.
+
+    Enough to label a fare as low or high, from one pass over the quotes.
+    """
     return sketches.route_fare_quantiles(read_history(spark, data_dir))
 
 
 def approx_frequent_fare_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most used fare basis codes among very many rare ones."""
+    """Find the fare basis codes that make up at least 0.2 percent of the quotes.
+
+    Most codes are rare, and counting each of them exactly would be most of the work.
+    """
     return sketches.frequent_fare_codes(read_history(spark, data_dir))
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank airports by their importance in the network of quoted flights."""
+    """Give each airport its quoted departures and arrivals and its PageRank.
+
+    An airport scores high if it is fed by other important ones, and not only by many flights.
+    """
     return network.hub_rank(read_history(spark, data_dir))
 
 
 def cheapest_ticket_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lowest price between two airports in a month when tickets may be chained."""
+    """Find the lowest price between two airports in a month when tickets may be chained.
+
+    Next to `direct_fare`, it shows where separate tickets undercut a through fare.
+    """
     return network.ticket_chains(read_history(spark, data_dir), read_airports(spark, data_dir))
 
 
 def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each day, how early every airport can be reached from the busiest origin."""
+    """Find, for each day, how early every airport can be reached from the busiest origin.
+
+    Flights of any itineraries may be combined, so it finds connections that nobody sells.
+    """
     feed = read_feed(spark, data_dir)
     return network.earliest_arrivals(feed, network.busiest_origin(feed))

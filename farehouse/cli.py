@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import sys
+import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -172,9 +173,10 @@ def _query(args: Namespace) -> None:
 
 
 def _list(args: Namespace) -> None:
-    """List the named queries."""
+    """List the named queries, with what each does and why."""
     for name, query in named_queries().items():
-        print(f"{name:34}{query.__doc__}")
+        purpose = textwrap.fill(" ".join(query.__doc__.split()))
+        print(name, textwrap.indent(purpose, "    "), sep="\n")
 
 
 def _session(args: Namespace) -> SparkSession:

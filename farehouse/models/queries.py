@@ -19,13 +19,19 @@ def _saved_fare_model(spark: SparkSession, data_dir: str) -> expected_fare.FareM
 
 
 def fare_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the expected fare of a quote from the history and score every new quote with it."""
+    """Train and save a fare model on the history, and predict the fare of each delivered record.
+
+    The gap between the two fares says whether a quote is good value for what it offers.
+    """
     scored = _saved_fare_model(spark, data_dir).score(raw_to_silver(read_feed(spark, data_dir)))
     return scored.selectExpr("record_id", "fare AS actual_fare", "expected_fare AS predicted_fare")
 
 
 def mistake_fare_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score new quotes as likely pricing mistakes for their route, carrier, cabin and timing."""
+    """Give each delivered record a score and a verdict on whether its fare is a mistake.
+
+    A slipped decimal point should be caught before the fare is shown or averaged.
+    """
     quotes = raw_to_silver(read_feed(spark, data_dir))
     scored = expected_fare.score_mistakes(_saved_fare_model(spark, data_dir), quotes)
     return scored.select(*expected_fare.MISTAKE_REPORT)
@@ -34,22 +40,34 @@ def mistake_fare_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_rise_prediction(
     spark: SparkSession, data_dir: str, since: date = date(2023, 12, 1)
 ) -> DataFrame:
-    """Estimate the chance that an itinerary will cost more tomorrow, next to whether it did."""
+    """Give each itinerary and day the probability of a higher fare tomorrow, and the outcome.
+
+    The model learns only from days before `since`, so the outcomes are a fair test of it.
+    """
     return fare_rise.predict_rises(read_history(spark, data_dir), since)
 
 
 def route_fare_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2024, 2, 1)
 ) -> DataFrame:
-    """Forecast each route's daily mean fare four weeks ahead, next to what then happened."""
+    """Forecast each route's daily mean fare for the 28 days from `start`.
+
+    The actual prices stand beside the forecasts, so that the method can be judged.
+    """
     return forecast.forecast_routes(read_history(spark, data_dir), start)
 
 
 def fare_drivers_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per airline what a mile, a day of advance booking and a nonstop flight cost."""
+    """Regress each airline's fares on distance, days until the flight and flying nonstop.
+
+    The slopes are in dollars, and sum up how the airline prices.
+    """
     return markets.airline_fare_factors(read_history(spark, data_dir))
 
 
 def route_price_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group routes into five kinds of market by fare level, distance and nonstop service."""
+    """Sort the routes into five clusters of similar fare, length and nonstop share.
+
+    Routes of one cluster are fair benchmarks for each other.
+    """
     return markets.cluster_routes(read_history(spark, data_dir))

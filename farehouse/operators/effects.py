@@ -20,16 +20,15 @@ from pyspark.sql import functions as F
 MAX_LEVELS = 1024
 
 Factors = Mapping[str, Column]
+# Pairs of a level and its number. A level is the hash of a value, so a factor may have any type
+# and null is a level too.
+ByLevel = list[tuple[int, float]]
 
 
-def _level(factor: Column) -> Column:
-    """The value as text. Null and empty values share a level of their own."""
-    return F.coalesce(factor.cast("string"), F.lit(""))
-
-
-def _look_up(factor: Column, by_level: Mapping[str, float], data_type: str = "double") -> Column:
-    table = F.from_json(F.lit(json.dumps(by_level)), f"map<string, {data_type}>")
-    return F.try_element_at(table, _level(factor))
+def _look_up(level: Column, by_level: ByLevel) -> Column:
+    entries = json.dumps([{"level": key, "number": number} for key, number in by_level])
+    table = F.from_json(F.lit(entries), "array<struct<level: bigint, number: double>>")
+    return F.try_element_at(F.map_from_entries(table), level)
 
 
 @dataclass(frozen=True)
@@ -37,33 +36,45 @@ class Effects:
     """A baseline, and what each level of each factor adds to it."""
 
     baseline: float
-    by_factor: dict[str, dict[str, float]]
+    by_factor: dict[str, ByLevel]
 
     def predict(self, factors: Factors) -> Column:
-        effects = (_look_up(factors[name], levels) for name, levels in self.by_factor.items())
+        effects = (
+            _look_up(F.xxhash64(factors[name]), levels) for name, levels in self.by_factor.items()
+        )
         return sum(map(F.zeroifnull, effects), F.lit(self.baseline))
 
 
 def fit_effects(rows: DataFrame, factors: Factors, label: Column, penalty: float = 1.0) -> Effects:
     """Ridge regression of `label` on the levels of the factors, in two passes over the rows."""
-    rows = rows.select(*(_level(value).alias(name) for name, value in factors.items()), label)
-    rows = rows.toDF(*factors, "label")
+    rows = rows.select(*map(F.xxhash64, factors.values()), label).toDF(*factors, "label")
     counts = rows.unpivot([], list(factors), "factor", "level").groupBy("factor", "level").count()
     levels = counts.orderBy(F.desc("count"), "factor", "level").limit(MAX_LEVELS).collect()
     if not levels:
         return Effects(0.0, {})
 
     # Position 0 is the constant term, which every row has.
-    size = len(levels) + 1
-    positions: dict[str, dict[str, int]] = {name: {} for name in factors}
+    positions: dict[str, ByLevel] = {name: [] for name in factors}
     for position, (factor, level, _) in enumerate(levels, start=1):
-        positions[factor][level] = position
-    numbered = rows.withColumns(
-        {name: _look_up(F.col(name), positions[name], "int") for name in factors}
-    )
-    cells = (f"{a} * {size} + {b}" for a, b in [(0, 0), *combinations([0, *factors], 2)])
+        positions[factor].append((level, position))
+    numbered = rows.withColumns({name: _look_up(F.col(name), positions[name]) for name in factors})
+    together, label_sums = _normal_equations(numbered, list(factors), size=len(levels) + 1)
+    ridge = np.diag([0.0] + [penalty] * len(levels))
+    weights = np.linalg.solve(together + ridge, label_sums).tolist()
+    by_factor = {
+        name: [(level, weights[position]) for level, position in positions[name]]
+        for name in factors
+    }
+    return Effects(weights[0], by_factor)
+
+
+def _normal_equations(
+    rows: DataFrame, factors: list[str], size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How often each two positions occur in one row, and the sum of `label` at each position."""
+    cells = (f"int({a} * {size} + {b})" for a, b in [(0, 0), *combinations([0, *factors], 2)])
     sums = (
-        numbered.selectExpr(f"explode(array({', '.join(cells)})) AS cell", "label")
+        rows.selectExpr(f"explode(array({', '.join(cells)})) AS cell", "label")
         .groupBy("cell")
         .agg(F.count("*").alias("rows"), F.sum("label").alias("label"))
         .where(F.col("cell").isNotNull())
@@ -74,10 +85,4 @@ def fit_effects(rows: DataFrame, factors: Factors, label: Column, penalty: float
     together[left, right] = together[right, left] = sums["rows"].to_numpy()
     np.fill_diagonal(together, together[0])
     label_sums[left, right] = sums["label"].to_numpy()
-    ridge = np.diag([0.0] + [penalty] * len(levels))
-    weights = np.linalg.solve(together + ridge, label_sums[0]).tolist()
-    by_factor = {
-        name: {level: weights[position] for level, position in positions[name].items()}
-        for name in factors
-    }
-    return Effects(weights[0], by_factor)
+    return together, label_sums[0]

@@ -36,7 +36,11 @@ def _built_layers(spark: SparkSession, data_dir: str) -> Layers:
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the CSV exports through bronze and silver to gold, and list what each table holds."""
+    """Run the whole daily job on the archived exports and list what each table then holds.
+
+    Bronze and silver give one row each. Every gold row follows, with its group in `key1` and
+    `key2`.
+    """
     tables = _built_layers(spark, data_dir).tables()
     contents = {
         bronze.BRONZE_NAME: ["count(*) AS row_count"],
@@ -65,7 +69,11 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_etl_rerun(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Measure the layers after a first run, a rerun with more files and a refresh of silver."""
+    """Measure the layers after a first run, a rerun with more files and a refresh of silver.
+
+    It shows what a rerun does: new files reach bronze at once, but silver and gold only on a
+    refresh.
+    """
 
     def measured(run_no: int, job: DailyJob) -> dict[str, int]:
         row_counts = job.run()
@@ -99,7 +107,10 @@ class _StoppedInSilver(DailyJob):
 
 
 def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the daily job while silver is half written, restart it and show the monthly fares."""
+    """Stop the daily job while silver is half written, restart it and show the monthly fares.
+
+    A drill for outages: the figures must be those of a run that was never stopped.
+    """
     with ExportReplay(read_lines(spark, data_dir)) as exports:
         job = _daily_job(spark, exports.deliver())
         try:
@@ -111,20 +122,29 @@ def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rows, files and bytes of each table of the daily job, from CSV down to Parquet."""
+    """Show the rows, files and bytes of each table of the daily job, from CSV down to Parquet.
+
+    Bronze and silver must have the same number of rows, and the bytes tell what each layer costs.
+    """
     layers = _built_layers(spark, data_dir)
     tables, folders = layers.tables(), layers.locations()
     return stack_by_name({name: footprint(rows, folders[name]) for name, rows in tables.items()})
 
 
 def layer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every column of the five tables of the daily job, with row and value counts."""
+    """Describe every column of the five tables of the daily job, with row and value counts.
+
+    A column that is filled in bronze but not in silver points to a conversion that fails.
+    """
     tables = _built_layers(spark, data_dir).tables()
     return stack_by_name({name: describe(rows) for name, rows in tables.items()})
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the CSV exports unchanged and read them as the typed bronze table."""
+    """Copy the exports into a bronze folder and read them back with their declared types.
+
+    The files stay as they came, so every later layer can be built again from them.
+    """
     folder = work_folder(spark, "bronze")
     with ExportReplay(read_lines(spark, data_dir)) as exports:
         bronze.build_bronze(spark, exports.deliver(), folder)
@@ -132,7 +152,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_quoted_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the exports as quoted CSV, quarantine malformed lines and return the others."""
+    """Read the exports as quoted CSV, quarantine malformed lines and return the others.
+
+    For sources that put commas inside values, which the plain reader would take for field ends.
+    """
     with ExportReplay(read_lines(spark, data_dir)) as exports:
         folder = work_folder(spark, "bronze")
         accepted, _ = bronze.ingest_quoted_csv(spark, exports.deliver(), folder)
@@ -140,14 +163,20 @@ def bronze_quoted_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the delivered records and store them as the ORC silver table."""
+    """Type the delivered records and store them as the ORC silver table.
+
+    Text is parsed once here, so that reports can read single columns of real dates and numbers.
+    """
     table = silver.silver_table(spark, work_folder(spark, "silver"))
     silver.build_silver(bronze.type_fields(read_feed(spark, data_dir)), table)
     return table.read()
 
 
 def silver_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look at ten rows of the silver table."""
+    """Return any ten silver rows, unchanged.
+
+    The quickest way to see that a load has put sensible values in the right columns.
+    """
     return sample_rows(silver.SILVER_NAME, read_history(spark, data_dir))
 
 
@@ -160,14 +189,20 @@ def _validated_feed(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
 
 
 def silver_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load valid, unrepeated quotes, quarantine the rest and give the outcome of each record."""
+    """Load valid, unrepeated quotes, quarantine the rest and give the outcome of each record.
+
+    The outcome is `accepted`, `duplicate`, or the first rule that the record breaks.
+    """
     accepted, quarantine = _validated_feed(spark, data_dir)
     outcomes = accepted.read().select("record_id", F.lit("accepted").alias("outcome"))
     return outcomes.union(quarantine.read().select("record_id", "reason"))
 
 
 def silver_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend what a validated load has quarantined, and show which records then reach silver."""
+    """Mend what a validated load has quarantined, and show which records then reach silver.
+
+    Many quotes are turned away only for how a date, an airport or a fare was written.
+    """
     accepted, quarantine = _validated_feed(spark, data_dir)
     turned_away = quarantine.read().select("record_id", "reason")
     recover(quarantine, accepted)
@@ -185,7 +220,10 @@ def silver_incremental_load(
         datetime(2024, 2, 1, tzinfo=UTC),
     ),
 ) -> DataFrame:
-    """Load the exports as they land, repeat the last load, and summarise each search day."""
+    """Load the exports as they land, repeat the last load, and summarise each search day.
+
+    Each load reads only the new files, so its cost does not grow with the table.
+    """
     table = loads.incremental_table(spark, work_folder(spark, "silver"))
     with ExportReplay(read_lines(spark, data_dir), early_runs_at) as exports:
         for inbox in exports:
@@ -205,7 +243,10 @@ def silver_incremental_load(
 def silver_restate_days(
     spark: SparkSession, data_dir: str, since: date = date(2024, 2, 23)
 ) -> DataFrame:
-    """Backfill whole search days of silver from the feed, and summarise each search day."""
+    """Backfill whole search days of silver from the feed, and summarise each search day.
+
+    For days that the source has sent again in full: what was stored for them is dropped.
+    """
     table = silver.silver_table(spark, work_folder(spark, "silver"), silver.BY_SEARCH_DATE)
     table.replace(read_history(spark, data_dir))
     days = loads.restate_days(table, loads.restatement(read_feed(spark, data_dir), since))
@@ -221,7 +262,10 @@ def silver_restate_days(
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new and corrected quotes into silver by itinerary and search day."""
+    """Apply the feed to silver, the last record of an itinerary and search day winning.
+
+    For corrections of single quotes. The result is the whole table afterwards.
+    """
     folder = work_folder(spark, "upsert")
     table = silver.silver_table(spark, f"{folder}/silver", silver.BY_SEARCH_WEEK)
     table.replace(read_history(spark, data_dir))
@@ -231,7 +275,10 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, files_per_core: int = 8) -> DataFrame:
-    """Store silver in many small files, compact it by flight month and summarise each month."""
+    """Store silver in many small files, compact it by flight month and summarise each month.
+
+    Frequent loads leave files so small that opening them costs more than reading them.
+    """
     history = read_history(spark, data_dir)
     table = silver.silver_table(spark, work_folder(spark, "silver"))
     rows_per_file = history.count() // (files_per_core * spark.sparkContext.defaultParallelism) + 1
@@ -252,14 +299,20 @@ def silver_compaction(spark: SparkSession, data_dir: str, files_per_core: int =
 
 
 def itinerary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the per-segment lists of the feed into a silver table with one row per flight."""
+    """Store one typed row for each flight of each delivered itinerary.
+
+    In silver, the times, durations and distances of every trip with a stop are null.
+    """
     table = segments.segment_table(spark, work_folder(spark, "segments"))
     table.replace(segments.unpack_segments(read_feed(spark, data_dir), keep=["record_id", "legid"]))
     return table.read()
 
 
 def fare_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each itinerary's periods of unchanged fare, then merge the feed into them."""
+    """Store each itinerary's periods of unchanged fare, then merge the feed into them.
+
+    The periods tell what an itinerary cost on any day, in far fewer rows than its quotes.
+    """
     table = fare_periods.period_table(spark, work_folder(spark, "periods"))
     fare_periods.merge_fares(table, read_history(spark, data_dir))
     fare_periods.merge_fares(table, silver.raw_to_silver(read_feed(spark, data_dir)))
@@ -267,7 +320,10 @@ def fare_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the three gold tables, rebuild them in place and report their columns and sizes."""
+    """Build the three gold tables, rebuild them in place and report their columns and sizes.
+
+    `quote_total` adds up the quotes behind each table, and shows that a rebuild doubles nothing.
+    """
     history, folder = read_history(spark, data_dir), work_folder(spark, "gold")
     gold.build_gold(history, folder)
     gold.build_gold(history, folder)
@@ -285,29 +341,44 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_avg_price_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mean fare and the number of quotes per airline."""
+    """Store the mean fare and the number of quotes per airline.
+
+    The dashboard's comparison of airlines. The carriers of a trip with stops count as one text.
+    """
     return gold.AIRLINE_PRICES.refresh(read_history(spark, data_dir), work_folder(spark, "gold"))
 
 
 def gold_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the 100 most quoted routes."""
+    """Store the 100 most quoted routes.
+
+    The dashboard's view of where most is on offer. The two directions are separate routes.
+    """
     return gold.FREQUENT_ROUTES.refresh(read_history(spark, data_dir), work_folder(spark, "gold"))
 
 
 def gold_price_distribution_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lowest, highest, mean and approximate median fare per flight month."""
+    """Store the range, mean and approximate median of the fares of each flight month.
+
+    The dashboard's view of the seasons, so the same month of different years is one row.
+    """
     return gold.MONTHLY_PRICES.refresh(read_history(spark, data_dir), work_folder(spark, "gold"))
 
 
 def fare_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one dashboard table of fares by airline, route and month, with all subtotals."""
+    """Store fare figures for every combination of carrier, route and month, and for all totals.
+
+    A dashboard can then filter on any of the three without going back to silver.
+    """
     return gold.FARE_CUBE.refresh(read_history(spark, data_dir), work_folder(spark, "gold"))
 
 
 def gold_incremental_merge(
     spark: SparkSession, data_dir: str, first_merge_at: datetime = datetime(2024, 4, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Build the airline table from history, merge the feed in two batches and replay the last."""
+    """Build the airline table from history, merge the feed in two batches and replay the last.
+
+    A merge adds to stored sums instead of reading silver, and a repeated batch is passed over.
+    """
     table = gold_updates.airline_totals_table(spark, work_folder(spark, "gold"))
     delivered = silver.raw_to_silver(read_feed(spark, data_dir))
     is_early = F.col("landed_at") < first_merge_at
@@ -319,6 +390,9 @@ def gold_incremental_merge(
 
 
 def frequent_routes_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which routes the feed moves into, out of or within the 100 most quoted."""
+    """Show which routes the feed moves into, out of or within the 100 most quoted.
+
+    It tells ahead of a load what the readers of the routes table will see change.
+    """
     delivered = silver.raw_to_silver(read_feed(spark, data_dir))
     return gold_updates.route_rank_changes(read_history(spark, data_dir), delivered)

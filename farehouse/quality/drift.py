@@ -36,8 +36,12 @@ def _traits() -> dict[str, Column]:
 
 
 def _levels(silver: DataFrame, is_stored: bool) -> DataFrame:
-    traits = silver.select([value.cast("string").alias(name) for name, value in _traits().items()])
-    return traits.unpivot([], None, "trait", "level").withColumn("is_stored", F.lit(is_stored))
+    """One row per quote and `trait`. Hashing gives the `level` of every trait the same type."""
+    levels = {
+        trait: F.when(value.isNotNull(), F.xxhash64(value)) for trait, value in _traits().items()
+    }
+    cells = silver.withColumns(levels).unpivot([], list(levels), "trait", "level")
+    return cells.withColumn("is_stored", F.lit(is_stored))
 
 
 def measure_drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:

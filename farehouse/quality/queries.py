@@ -11,63 +11,99 @@ from farehouse.sources.scratch import materialize, work_folder
 
 
 def raw_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the size and the first 1,024 bytes of every landed file."""
+    """Show how large each export is and how it begins.
+
+    A wrong separator, encoding or header shows in the first kilobyte.
+    """
     return exports.preview_files(read_lines(spark, data_dir))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each landed file for its header, malformed lines and being a copy of another."""
+    """Count the headers and malformed lines of each export, and name the file that it repeats.
+
+    Bronze takes every file on trust, so a lost header or a file sent twice would go unseen.
+    """
     return exports.audit_files(read_lines(spark, data_dir))
 
 
 def sample_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of 1,000 export lines and write it as one CSV file."""
+    """Draw a repeatable sample of 1,000 export lines and write it as one CSV file.
+
+    The daily job can then be tried on a laptop, on lines with the same faults as the real ones.
+    """
     sample = materialize(exports.sample_lines(read_lines(spark, data_dir)))
     exports.write_sample(sample, work_folder(spark, "sample"))
     return sample
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per field of the feed, the values that typing silently turns into null."""
+    """Sort the values of each typed field into missing, readable, lists and malformed.
+
+    The last two kinds become null in silver without any error.
+    """
     return feed.coercion_losses(read_feed(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late records land and how many search days each day's deliveries touch."""
+    """Show, for each day of deliveries, how old its records were and how many days they span.
+
+    It tells how long a grace period has to be, and how many days of silver a load rewrites.
+    """
     return feed.late_arrivals(read_feed(spark, data_dir))
 
 
 def feed_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the feed with silver for each search day, ahead of a merge."""
+    """Count, per search day, the itineraries that the feed would add, repeat or correct.
+
+    A dry run for a merge: many changed fares on an old day deserve a look first.
+    """
     return feed.reconcile(read_feed(spark, data_dir), read_history(spark, data_dir))
 
 
 def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the feed's mix of airports, carriers and fares has moved from silver's."""
+    """Measure how far the feed's mix of airports, carriers and fares has moved from silver's.
+
+    It catches changes at the source that leave every single record looking valid.
+    """
     delivered = raw_to_silver(read_feed(spark, data_dir))
     return drift.measure_drift(read_history(spark, data_dir), delivered)
 
 
 def segment_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records whose segment lists contradict each other or their itinerary."""
+    """Name each way in which the segment lists of a delivered record do not fit together.
+
+    Reports on flights align the lists by position, and are wrong for these records.
+    """
     return feed.segment_problems(read_feed(spark, data_dir))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each silver column: its type, nulls, distinct values and range."""
+    """Give the type, nulls, distinct values and range of each silver column.
+
+    The first thing to read before writing a report or a rule on the table.
+    """
     return history.profile_columns(read_history(spark, data_dir))
 
 
 def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find itineraries quoted more than once on a day, and tell copies from contradictions."""
+    """List the itineraries with several rows on a search day, and how many of them differ.
+
+    Copies can simply be dropped, whereas different versions need a rule for which one counts.
+    """
     return history.conflicting_quotes(read_history(spark, data_dir))
 
 
 def search_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of days on which no quote was collected for a route."""
+    """List the runs of days that are missing between the search days of each route.
+
+    `outage_days` tells a stop of the whole collection from a route that was merely skipped.
+    """
     return history.search_day_gaps(read_history(spark, data_dir))
 
 
 def unlisted_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the airport codes in quotes that the lookup lacks, and what they probably mean."""
+    """List the airport codes in quotes that the lookup lacks, and what they probably mean.
+
+    Each is either an airport to add to the lookup or a misspelling to mend.
+    """
     return history.unlisted_airports(read_history(spark, data_dir), read_airports(spark, data_dir))

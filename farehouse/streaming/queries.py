@@ -35,7 +35,10 @@ def _replay_feed(
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder and append each newly landed CSV file to the silver table exactly once."""
+    """Turn the exports into silver rows as they land in a watched folder.
+
+    Quotes can be queried minutes after they arrive instead of after the next daily run.
+    """
     lines, folder = read_lines(spark, data_dir), work_folder(spark, "silver")
     with ExportReplay(lines, even_cutoffs(lines, DELIVERIES)) as deliveries:
         writer = ingest.ingest_silver(watch_exports(spark, deliveries.inbox), folder)
@@ -45,14 +48,20 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each quote on once, although deliveries repeat records, sometimes weeks later."""
+    """Store only the first of each set of identical records in the feed.
+
+    The source sends records again under new ids, which would inflate every count.
+    """
     table = ingest.unique_quotes_table(spark, work_folder(spark, "quotes"))
     _replay_feed(read_feed(spark, data_dir), RAW, lambda feed: ingest.deduplicate(feed, table))
     return table.read().select("record_id", "legid", "searchdate", "totalfare")
 
 
 def stream_current_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current quote per itinerary while older searches may arrive after newer ones."""
+    """Maintain each itinerary's most recently searched quote.
+
+    It is the price to show a traveller now; a late record of an older search does not replace it.
+    """
     table = ingest.current_fares_table(spark, work_folder(spark, "fares"))
     _replay_feed(
         read_feed(spark, data_dir),
@@ -63,7 +72,10 @@ def stream_current_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_avg_price_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the airline gold table current while quotes stream in."""
+    """Update the mean fare and the number of quotes per airline after each delivery.
+
+    The live counterpart of the airline gold table.
+    """
     table = AIRLINE_PRICES.table(spark, work_folder(spark, "gold"))
     _replay_feed(
         read_feed(spark, data_dir),
@@ -74,7 +86,10 @@ def stream_avg_price_by_airline(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the list of the 100 most quoted routes current while quotes stream in."""
+    """Rank the 100 most quoted routes anew after each delivery.
+
+    The live counterpart of the routes gold table.
+    """
     table = summaries.ranked_routes_table(spark, work_folder(spark, "gold"))
     _replay_feed(
         read_feed(spark, data_dir),
@@ -85,7 +100,10 @@ def stream_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep weekly fare figures per route, and set aside records that land after their week."""
+    """Maintain weekly fare figures per route, and set aside records that land after their week.
+
+    Two days after a week has ended its prices are final, and can be published.
+    """
     folder = work_folder(spark, "weeks")
     weeks = summaries.route_weeks_table(spark, f"{folder}/weeks")
     late = summaries.late_records_table(spark, f"{folder}/late")
@@ -96,7 +114,10 @@ def stream_route_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert whenever an itinerary is quoted below every fare seen for it so far."""
+    """Store an alert for each record that sets a new low for its itinerary.
+
+    For travellers who watch one itinerary and want to hear only of real improvements.
+    """
     lows = alerts.lows_table(spark, work_folder(spark, "alerts"))
     _replay_feed(
         read_feed(spark, data_dir),
@@ -107,7 +128,10 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag incoming quotes that are among the cheapest their route has had in the history."""
+    """Store an alert for each record below the tenth percentile of its route's past fares.
+
+    For travellers who would fly a route on any day if the price is right.
+    """
     history, folder = read_history(spark, data_dir), work_folder(spark, "alerts")
     _replay_feed(
         read_feed(spark, data_dir),

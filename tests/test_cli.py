@@ -82,5 +82,5 @@ def test_a_refusal_is_one_line_and_status_1(run):
 
 
 def test_every_query_is_listed_with_its_purpose(run):
-    listed = dict(text.split(maxsplit=1) for text in run("list").splitlines())
-    assert listed == {name: query.__doc__ for name, query in named_queries().items()}
+    expected = " ".join(f"{name} {query.__doc__}" for name, query in named_queries().items())
+    assert run("list").split() == expected.split()

@@ -12,8 +12,9 @@ from farehouse.operators.merge import upsert
 from farehouse.sources import scratch, storage
 from farehouse.sources.catalog import register
 from farehouse.sources.table import Layout, Table
-from tests.builders import arrow, march
-from tests.support import files_in, rows
+from tests import builders
+from tests.builders import march
+from tests.support import files_in, rows, stored
 
 SCHEMA = {"id": "int", "day": "date"}
 BY_DAY = Layout("day", "day")
@@ -21,10 +22,7 @@ BY_DAY = Layout("day", "day")
 
 @pytest.fixture
 def frame(spark):
-    def build(*values: tuple):
-        return spark.createDataFrame(arrow(SCHEMA, (dict(zip(SCHEMA, row)) for row in values)))
-
-    return build
+    return lambda *values: builders.frame(spark, SCHEMA, values)
 
 
 @pytest.fixture
@@ -32,11 +30,6 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path), SCHEMA, layout=BY_DAY)
 
 
-def stored(table: Table) -> list[tuple]:
-    """The rows that another process would find."""
-    return rows(Table.open(table.spark, table.path).read())
-
-
 def test_a_new_table_is_empty_and_does_not_exist(table):
     assert not table.exists
     assert table.read().dtypes == list(SCHEMA.items()) and table.read().isEmpty()
@@ -46,15 +39,15 @@ def test_a_new_table_is_empty_and_does_not_exist(table):
 
 def test_a_table_without_rows_exists_once_written(table, frame):
     table.replace(frame())
-    assert table.exists and stored(table) == []
+    assert table.exists and rows(stored(table)) == []
 
 
 def test_staged_rows_are_invisible_until_committed(table, frame):
     table.replace(frame((1, march(1))))
     staged = table.stage(frame((2, None)))
-    assert stored(table) == [(1, march(1))]
+    assert rows(stored(table)) == [(1, march(1))]
     table.commit(staged)
-    assert stored(table) == [(2, None)]
+    assert rows(stored(table)) == [(2, None)]
 
 
 def test_a_failed_write_leaves_no_trace(table, frame, tmp_path):
@@ -62,7 +55,7 @@ def test_a_failed_write_leaves_no_trace(table, frame, tmp_path):
     before = files_in(tmp_path)
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(frame((2, None)).withColumn("id", F.raise_error(F.lit("made-up failure"))))
-    assert files_in(tmp_path) == before and stored(table) == [(1, march(1))]
+    assert files_in(tmp_path) == before and rows(stored(table)) == [(1, march(1))]
 
 
 def test_replacing_periods_keeps_the_files_of_the_others(table, frame, tmp_path):
@@ -70,7 +63,7 @@ def test_replacing_periods_keeps_the_files_of_the_others(table, frame, tmp_path)
     untouched = table.read([march(1)]).inputFiles()
     replaced = table.replace_partitions(frame((5, march(2)), (6, None)), [march(3)])
     assert replaced == {march(2), march(3), None}
-    assert stored(table) == [(1, march(1)), (5, march(2)), (6, None)]
+    assert rows(stored(table)) == [(1, march(1)), (5, march(2)), (6, None)]
     assert table.read([march(1)]).inputFiles() == untouched
     assert len(table.unused_folders()) == 3
     table.prune()
@@ -81,7 +74,7 @@ def test_batches_are_recorded_with_their_rows(table, frame):
     table.append(frame((1, None)), {"stream": 0})
     table.append(frame((2, None)), {"stream": 1, "a.csv": 0})
     reopened = Table.open(table.spark, table.path)
-    assert stored(table) == [(1, None), (2, None)]
+    assert rows(stored(table)) == [(1, None), (2, None)]
     assert [reopened.has_applied("stream", number) for number in range(3)] == [True, True, False]
     assert reopened.has_applied("a.csv") and not reopened.has_applied("b.csv")
 
@@ -91,7 +84,7 @@ def test_the_second_of_two_writers_is_refused(spark, table, frame):
     table.replace(frame((1, None)))
     with pytest.raises(FileExistsError):
         rival.replace(frame((2, None)))
-    assert stored(table) == [(1, None)]
+    assert rows(stored(table)) == [(1, None)]
 
 
 def test_a_table_cannot_be_opened_with_other_columns(spark, table, frame):
@@ -116,7 +109,7 @@ def test_upsert_moves_rows_between_periods_and_can_be_repeated(spark, tmp_path,
     table.replace(frame((1, march(1)), (1, march(1)), (2, march(2)), (None, march(3))))
     for _ in range(2):
         upsert(table, frame((1, march(3)), (3, None)), ["id"])
-        assert stored(table) == [(1, march(3)), (2, march(2)), (3, None), (None, march(3))]
+        assert rows(stored(table)) == [(1, march(3)), (2, march(2)), (3, None), (None, march(3))]
 
 
 @pytest.mark.parametrize("layout", [BY_DAY, None], ids=["by day", "one folder"])

@@ -176,6 +176,23 @@ def round_trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.round_trips(read_history(spark, data_dir))
 
 
+def flexible_date_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the searches for which flying up to three days earlier or later was cheaper.
+
+    It is the suggestion to show a traveller whose dates are not fixed.
+    """
+    return offers.flexible_date_savings(read_history(spark, data_dir))
+
+
+def nearby_airport_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the searches for which other airports of the same two cities were cheaper.
+
+    It is the suggestion to show a traveller who has searched for one airport of several.
+    """
+    history, airports = read_history(spark, data_dir), read_airports(spark, data_dir)
+    return offers.nearby_airport_savings(history, airports)
+
+
 def price_duration_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offers of each search that can be undercut only by a slower one.
 

@@ -18,6 +18,7 @@ from farehouse.plans.compaction import TARGET_FILE_BYTES, compact
 from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
 from farehouse.plans.lease import RunInProgress
 from farehouse.plans.recovery import recover
+from farehouse.plans.retention import archive_table, retire_days
 from farehouse.registry import named_queries
 from farehouse.schema import FEED, ddl
 from farehouse.session import build_session, local_session
@@ -110,6 +111,11 @@ def _compact(args: Namespace) -> None:
     compact(_table(args), LAYOUTS.get(args.by), args.file_bytes)
 
 
+def _retire(args: Namespace) -> None:
+    """Move old search days from a silver table to an archive of daily totals."""
+    retire_days(_table(args), archive_table(_session(args), args.archive), args.before)
+
+
 def _train(args: Namespace) -> None:
     """Learn expected fares from a silver table and save the model."""
     expected_fare.train(_table(args).read(), args.model)
@@ -248,6 +254,8 @@ def _parser() -> ArgumentParser:
     compaction = command(_compact, table=table)
     compaction.add_argument("--by", choices=LAYOUTS, help="a new layout for a table of quotes")
     compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    retire = command(_retire, table=table, archive="the table of daily totals")
+    retire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     command(_train, table=table, model=model)
     with_result(command(_score, feed=feed, model=model))
     with_result(command(_show, table=table))

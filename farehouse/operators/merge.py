@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import materialized
-from farehouse.sources.table import Table
+from farehouse.sources.table import Partitions, Table
 
 
-def upsert(table: Table, rows: DataFrame, keys: list[str]) -> None:
+def upsert(table: Table, rows: DataFrame, keys: list[str], earliest: str | None = None) -> None:
     """Let `rows` take the place of all stored rows with the same keys, in one commit.
 
-    Only the periods of the table's layout that lose or gain a row are rewritten. Stored rows with
-    a null in their key match nothing and stay. Merging the same rows again changes nothing.
+    Only the periods of the table's layout that lose or gain a row are rewritten. If the keys
+    do not tell the period, the whole table is searched for them, unless `earliest` names a column
+    of `rows` with the first date under which each key can be stored.
+
+    Stored rows with a null in their key match nothing and stay. Merging the same rows again
+    changes nothing.
     """
-    with materialized(rows.select(*table.schema)) as incoming:
-        incoming_keys = incoming.select(*keys)
+    with materialized(rows) as incoming:
 
         def merged_with(stored: DataFrame) -> DataFrame:
-            return stored.join(incoming_keys, keys, "left_anti").unionByName(incoming)
+            kept = stored.join(incoming, keys, "left_anti")
+            return kept.unionByName(incoming.select(*table.schema))
 
-        layout = table.layout
-        if layout is None:
+        if table.layout is None:
             table.replace(merged_with(table.read()))
-            return
-        changing = incoming
-        if layout.column not in keys:
-            changing = incoming.unionByName(table.read().join(incoming_keys, keys, "left_semi"))
-        touched = layout.partitions_of(changing)
-        table.replace_partitions(merged_with(table.read(touched)), touched)
+        else:
+            touched = _touched_periods(table, incoming, keys, earliest)
+            table.replace_partitions(merged_with(table.read(touched)), touched)
+
+
+def _touched_periods(
+    table: Table, rows: DataFrame, keys: list[str], earliest: str | None
+) -> Partitions:
+    layout, searched = table.layout, table.version.partitions
+    if not searched:
+        return ()
+    if layout.column in keys:
+        return layout.partitions_of(rows)
+    if earliest:
+        first = rows.agg(F.min(replace(layout, column=earliest).partition())).first()[0]
+        searched = {period for period in searched if not period or (first and period >= first)}
+    replaced = table.read(searched).join(rows, keys, "left_semi")
+    return layout.partitions_of(rows.select(layout.column).union(replaced.select(layout.column)))

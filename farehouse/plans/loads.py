@@ -16,7 +16,7 @@ from farehouse.plans.bronze import find_exports, read_exports
 from farehouse.plans.silver import BY_SEARCH_DATE, raw_to_silver, silver_table, to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, SILVER
 from farehouse.sources.scratch import materialized
-from farehouse.sources.table import RowCountMismatch, Table, WrongKindOfTable
+from farehouse.sources.table import RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
 
@@ -111,8 +111,7 @@ def restatement(feed: DataFrame, since: date) -> DataFrame:
 
 def restate_days(table: Table, rows: DataFrame) -> set[date | None]:
     """Replace the search days that occur in `rows` and return them; others keep their files."""
-    if table.layout != BY_SEARCH_DATE:
-        raise WrongKindOfTable(f"{table.path} is not divided by search date")
+    table.require_layout(BY_SEARCH_DATE)
     return table.replace_partitions(rows)
 
 

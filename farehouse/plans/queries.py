@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.plans import bronze, fare_periods, gold, gold_updates, loads, segments, silver
@@ -15,6 +15,7 @@ from farehouse.plans.compaction import compact
 from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
 from farehouse.plans.inspection import describe, footprint, sample_rows, stack_by_name
 from farehouse.plans.recovery import recover
+from farehouse.plans.retention import archive_table, daily_totals, retire_days
 from farehouse.sources.dataset import read_feed, read_history, read_lines
 from farehouse.sources.replay import ExportReplay
 from farehouse.sources.scratch import work_folder
@@ -298,6 +299,36 @@ def silver_compaction(spark: SparkSession, data_dir: str, files_per_core: int =
     )
 
 
+def silver_retention(
+    spark: SparkSession, data_dir: str, keep_from: date = date(2023, 12, 1)
+) -> DataFrame:
+    """Retire old search days from silver to an archive of totals, and summarise both by month.
+
+    Silver then stops growing, while the figures for the retired months stay what they were.
+    """
+    folder = work_folder(spark, "retention")
+    table = silver.silver_table(spark, f"{folder}/silver", silver.BY_SEARCH_DATE)
+    table.replace(read_history(spark, data_dir))
+    archive = archive_table(spark, f"{folder}/archive")
+    retire_days(table, archive, before=keep_from)
+
+    def quotes(place: str) -> Column:
+        counts = F.when(F.col("table_name") == place, F.col("flight_count")).otherwise(0)
+        return F.sum(counts).alias(f"{place}_count")
+
+    return (
+        stack_by_name({"kept": daily_totals(table.read()), "retired": archive.read()})
+        .groupBy(F.trunc("search_date", "month").alias("search_month"))
+        .agg(
+            quotes("kept"),
+            quotes("retired"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            F.try_divide(F.sum("fare_sum"), F.sum("fare_count")).alias("avg_price"),
+        )
+    )
+
+
 def itinerary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one typed row for each flight of each delivered itinerary.
 

@@ -68,7 +68,8 @@ def keep_current_fares(feed: DataFrame, table: Table) -> DataStreamWriter:
     """Keep each itinerary's most recently searched quote; an older search never replaces it.
 
     The stream's state holds the whole answer per itinerary, so a replayed batch upserts the same
-    rows again and changes nothing.
+    rows again and changes nothing. It also knows each itinerary's first search, so the weeks
+    before those of a batch's itineraries are neither read nor rewritten.
     """
     seats = F.col("seatsremaining").alias("seats_remaining")
     newest = F.max(F.struct("search_date", *ARRIVAL_ORDER, "flight_date", "fare", seats))
@@ -76,7 +77,15 @@ def keep_current_fares(feed: DataFrame, table: Table) -> DataStreamWriter:
         for_reports(raw_to_silver(feed))
         .where(has_legid() & present("search_date"))
         .groupBy("legid")
-        .agg(newest.alias("newest"), F.count("*").alias("quote_count"))
-        .select("legid", "newest.*", "quote_count")
+        .agg(
+            newest.alias("newest"),
+            F.count("*").alias("quote_count"),
+            F.min("search_date").alias("first_search"),
+        )
+        .select("legid", "newest.*", "quote_count", "first_search")
     )
-    return update_table(changed, table, lambda rows, _: upsert(table, rows, ["legid"]), "update")
+
+    def store(rows: DataFrame, _: int) -> None:
+        upsert(table, rows, ["legid"], earliest="first_search")
+
+    return update_table(changed, table, store, "update")

@@ -12,6 +12,7 @@ from farehouse.plans.bronze import type_fields
 from farehouse.plans.compaction import compact
 from farehouse.plans.queries import silver_compaction, silver_sample_rows
 from farehouse.plans.recovery import recover
+from farehouse.plans.retention import archive_table, retire_days
 from farehouse.plans.silver import BY_FLIGHT_MONTH, BY_SEARCH_DATE, build_silver, silver_table
 from farehouse.sources.dataset import read_history
 from farehouse.sources.table import RowCountMismatch, Table, WrongKindOfTable
@@ -153,6 +154,18 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, by_day,
     assert rows(stored(quarantine), "record_id", "reason") == [(4, "missing_id"), (5, "bad_date")]
 
 
+def test_retired_quotes_are_archived_once_and_late_ones_are_added(spark, by_day, tmp_path):
+    archive = archive_table(spark, str(tmp_path / "archive"))
+    with stop_before_commit(by_day):
+        retire_days(by_day, archive, before=march(2))
+    by_day.append(silver(spark, quote("late", 1, 5)))
+    for _ in range(2):
+        retire_days(by_day, archive, before=march(2))
+        assert fares(by_day) == [("a", 2, 20), (None, None, 30)]
+        assert rows(stored(archive), "flight_count", "fare_sum") == [(1, 5), (2, 21)]
+    assert len(by_day.unused_folders()) == 2
+
+
 def test_late_quotes_split_and_join_fare_periods(spark, tmp_path):
     table = fare_periods.period_table(spark, str(tmp_path))
     steady = [quote("split", day, 50) for day in (1, 2, 5)]

@@ -112,6 +112,15 @@ def test_upsert_moves_rows_between_periods_and_can_be_repeated(spark, tmp_path,
         assert rows(stored(table)) == [(1, march(3)), (2, march(2)), (3, None), (None, march(3))]
 
 
+def test_upsert_does_not_look_before_the_earliest_date_of_its_rows(table, frame, tmp_path):
+    table.replace(frame((1, march(1)), (2, march(2)), (3, march(3))))
+    # Corrupted for the test, so that any read of the first day would fail.
+    next(tmp_path.rglob("day=2024-03-01/*.parquet")).write_text("unreadable")
+    upsert(table, frame((2, march(4))).withColumn("since", F.lit(march(2))), ["id"], "since")
+    assert rows(table.read([march(2), march(3), march(4)])) == [(2, march(4)), (3, march(3))]
+    assert table.version.partitions == {march(1), march(3), march(4)}
+
+
 @pytest.mark.parametrize("layout", [BY_DAY, None], ids=["by day", "one folder"])
 def test_a_registered_name_follows_the_table(spark, tmp_path, frame, layout):
     table = Table(spark, str(tmp_path / "it's here"), SCHEMA, layout=layout)

@@ -8,9 +8,9 @@ import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.models import expected_fare
 from farehouse.plans import gold, loads, silver
@@ -29,16 +29,16 @@ LAYOUTS = {
     layout.name: layout
     for layout in (silver.BY_SEARCH_DATE, silver.BY_SEARCH_WEEK, silver.BY_FLIGHT_MONTH)
 }
-STREAMS = (
-    "silver",
-    "unique-quotes",
-    "current-fares",
-    "airline-prices",
-    "frequent-routes",
-    "route-weeks",
-    "price-drops",
-    "bargains",
-)
+STREAMS = {
+    "silver": ingest.ingest_silver,
+    "unique-quotes": ingest.deduplicate,
+    "current-fares": ingest.keep_current_fares,
+    "airline-prices": summaries.keep_airline_prices,
+    "frequent-routes": summaries.keep_frequent_routes,
+    "route-weeks": summaries.keep_route_weeks,
+    "price-drops": alerts.alert_on_price_drops,
+    "bargains": alerts.alert_on_bargains,
+}
 # Failures whose message says all that the caller needs, so that no traceback is shown.
 _REFUSALS = (
     FileExistsError,
@@ -140,37 +140,15 @@ def _unused(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    writer = _stream_writer(args)
+    spark, job = _session(args), STREAMS[args.job]
+    if args.job == "bargains":
+        job = partial(job, silver=Table.open(spark, args.silver).read())
+    watch = batches.watch_exports if args.job == "silver" else batches.watch_feed
+    stream = job(watch(spark, args.input, args.files_per_batch), args.output)
     if args.every:
-        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+        stream.start(processingTime=f"{args.every} seconds").awaitTermination()
     else:
-        batches.catch_up(writer)
-
-
-def _stream_writer(args: Namespace) -> DataStreamWriter:
-    spark, folder = _session(args), args.output
-    if args.job == "silver":
-        lines = batches.watch_exports(spark, args.input, args.files_per_batch)
-        return ingest.ingest_silver(lines, folder)
-    feed = batches.watch_feed(spark, args.input, args.files_per_batch)
-    match args.job:
-        case "unique-quotes":
-            return ingest.deduplicate(feed, ingest.unique_quotes_table(spark, folder))
-        case "current-fares":
-            return ingest.keep_current_fares(feed, ingest.current_fares_table(spark, folder))
-        case "airline-prices":
-            table = Table(spark, folder, gold.AIRLINE_PRICES.schema)
-            return summaries.keep_airline_prices(feed, table)
-        case "frequent-routes":
-            table = summaries.ranked_routes_table(spark, folder)
-            return summaries.keep_frequent_routes(feed, table)
-        case "route-weeks":
-            weeks = summaries.route_weeks_table(spark, f"{folder}/weeks")
-            late = summaries.late_records_table(spark, f"{folder}/late")
-            return summaries.keep_route_weeks(feed, weeks, late)
-        case "price-drops":
-            return alerts.alert_on_price_drops(feed, alerts.lows_table(spark, folder))
-    return alerts.alert_on_bargains(feed, Table.open(spark, args.silver).read(), folder)
+        stream.catch_up()
 
 
 def _query(args: Namespace) -> None:

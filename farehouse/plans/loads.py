@@ -16,12 +16,14 @@ from farehouse.plans.bronze import find_exports, read_exports
 from farehouse.plans.silver import BY_SEARCH_DATE, raw_to_silver, silver_table, to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, SILVER
 from farehouse.sources.scratch import materialized
-from farehouse.sources.table import RowCountMismatch, Table
+from farehouse.sources.table import RowCountMismatch, Table, Version
+from farehouse.sources.transfer import File
 
 log = logging.getLogger(__name__)
 
 DUPLICATE = "duplicate"
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
+_SMALL_LOAD_BYTES = 32 * 1024 * 1024
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
@@ -98,12 +100,21 @@ def load_new_files(table: Table, source: str) -> list[str]:
     exports = find_exports(table.spark, source)
     new = [name for name in exports if not table.has_applied(name)]
     if new:
-        rows = to_silver(read_exports(table.spark, [exports[name].uri for name in new]))
-        table.append(rows, batches=dict.fromkeys(new, 0))
+        staged = _stage_exports(table, [exports[name] for name in new])
+        table.commit(table.version.plus(staged), batches=dict.fromkeys(new, 0))
     log.info("Loaded %d of %d files into %s", len(new), len(exports), table.path)
     return new
 
 
+def _stage_exports(table: Table, files: list[File]) -> Version:
+    rows = to_silver(read_exports(table.spark, [file.uri for file in files]))
+    if table.layout is None or sum(file.size for file in files) > _SMALL_LOAD_BYTES:
+        return table.stage(rows)
+    # Opening a file per day is then most of the work, and Spark would leave it to one or two tasks.
+    cores = table.spark.sparkContext.defaultParallelism
+    return table.stage_as_divided(rows.repartition(cores, table.layout.partition()), table.layout)
+
+
 def restatement(feed: DataFrame, since: date) -> DataFrame:
     """The silver rows of a delivery that were searched on or after `since`."""
     return raw_to_silver(feed).where(F.col("search_date") >= since)

@@ -37,7 +37,7 @@ SEGMENT_TYPES = {column: BRONZE[field] for column, field in SEGMENT_FIELDS.items
 def segment_table(spark: SparkSession, folder: str) -> Table:
     """The silver table of segments, each with the record and the itinerary it belongs to."""
     schema = {"record_id": "bigint", "segment_no": "int", "legid": "string", **SEGMENT_TYPES}
-    options = {"orc.dictionary.implementation": "hash"}
+    options = {"orc.column.encoding.direct": "legid,departure_raw,arrival_raw"}
     return Table(spark, folder, schema, "orc", write_options=options)
 
 

@@ -33,10 +33,7 @@ _WITHOUT_DICTIONARY = [
     "arrival_time",
     "segmentsarrivaltimeraw",
 ]
-ORC_OPTIONS = {
-    "orc.column.encoding.direct": ",".join(_WITHOUT_DICTIONARY),
-    "orc.dictionary.implementation": "hash",
-}
+ORC_OPTIONS = {"orc.column.encoding.direct": ",".join(_WITHOUT_DICTIONARY)}
 
 
 def silver_table(

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while quotes arrive.
 
-Each job returns a `DataStreamWriter`, so the caller picks the trigger and starts it. Checkpoints
-lie inside the folder of the job's output, and a job that is stopped and started again neither
+Each job takes a stream and the folder of its output, and returns a `Stream` for the caller to
+start. Its checkpoint lies inside that folder, and a job that is stopped and started again neither
 loses nor doubles a record.
 """

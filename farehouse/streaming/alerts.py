@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.quotes import ROUTE, has_legid, priced
 from farehouse.operators import quantiles
 from farehouse.plans.silver import raw_to_silver
 from farehouse.schema import ARRIVAL_ORDER
 from farehouse.sources.table import Table
-from farehouse.streaming.batches import STREAM, append_files, update_table
+from farehouse.streaming.batches import STREAM, Stream, append_files, update_table
 
-_ROUTE_COLUMNS = dict.fromkeys(ROUTE, "string")
-BARGAINS = {"record_id": "bigint", **_ROUTE_COLUMNS, "fare": "double", "threshold": "double"}
+THRESHOLDS = {"starting_airport": "string", "destination_airport": "string", "threshold": "double"}
 LOWS = {
     "record_id": "bigint",
     "legid": "string",
@@ -24,16 +22,6 @@ LOWS = {
 }
 
 
-def lows_table(spark: SparkSession, folder: str) -> Table:
-    """Every record that set a new low for its itinerary. The opening quote has `alert_no` 0."""
-    return Table(spark, folder, LOWS)
-
-
-def price_drops(lows: Table) -> DataFrame:
-    """The alerts raised so far."""
-    return lows.read().where(F.col("alert_no") > 0)
-
-
 def new_lows(quotes: DataFrame, known_lows: DataFrame) -> DataFrame:
     """The quotes that undercut all earlier ones of their itinerary, continuing `known_lows`.
 
@@ -62,18 +50,21 @@ def new_lows(quotes: DataFrame, known_lows: DataFrame) -> DataFrame:
     )
 
 
-def alert_on_price_drops(feed: DataFrame, lows: Table) -> DataStreamWriter:
-    """Append each record that is cheaper than all earlier ones of its itinerary to `lows`.
+def alert_on_price_drops(feed: DataFrame, folder: str) -> Stream:
+    """Append each record that is cheaper than all earlier ones of its itinerary.
 
     The table is both the output and the memory, so one commit per batch keeps the two in step.
+    For that it also holds each itinerary's opening quote, under `alert_no` 0.
     """
+    lows = Table(feed.sparkSession, folder, LOWS)
 
     def append_new_lows(batch: DataFrame, batch_no: int) -> None:
         if not lows.has_applied(STREAM, batch_no):
             lows.append(new_lows(batch, lows.read()), {STREAM: batch_no})
 
     quotes = priced(raw_to_silver(feed)).where(has_legid()).select("legid", "fare", *ARRIVAL_ORDER)
-    return update_table(quotes, lows, append_new_lows)
+    is_alert = F.col("alert_no") > 0
+    return update_table(quotes, lows, append_new_lows, read=lambda: lows.read().where(is_alert))
 
 
 def bargain_thresholds(silver: DataFrame, min_quotes: int = 20) -> DataFrame:
@@ -86,18 +77,18 @@ def bargain_thresholds(silver: DataFrame, min_quotes: int = 20) -> DataFrame:
     )
 
 
-def alert_on_bargains(feed: DataFrame, silver: DataFrame, folder: str) -> DataStreamWriter:
+def alert_on_bargains(feed: DataFrame, folder: str, silver: DataFrame) -> Stream:
     """Append each record that is below its route's threshold to the Parquet table in `folder`.
 
     The thresholds are taken from `silver` at the first start and stored, so a restart keeps them.
     """
-    schema = {**_ROUTE_COLUMNS, "threshold": "double"}
-    thresholds = Table(silver.sparkSession, f"{folder}/_checkpoint/thresholds", schema)
+    thresholds = Table(silver.sparkSession, f"{folder}/_checkpoint/thresholds", THRESHOLDS)
     if not thresholds.exists:
         thresholds.replace(bargain_thresholds(silver))
     bargains = (
         priced(raw_to_silver(feed))
         .join(thresholds.read(), ROUTE)
         .where(F.col("fare") < F.col("threshold"))
+        .select("record_id", *ROUTE, "fare", "threshold")
     )
-    return append_files(bargains.select(*BARGAINS), folder, "parquet")
+    return append_files(bargains, folder, "parquet")

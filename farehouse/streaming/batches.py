@@ -3,15 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from farehouse.schema import FEED, ddl
 from farehouse.sources.table import Table
 
 # The name under which a table records the last micro-batch that it has taken.
 STREAM = "stream"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job that is ready to start. `read` returns what it has stored so far.
+
+    Spark gives a stream one state store for each shuffle partition of the session, and commits
+    them all with every batch. A job whose state is small asks for fewer `state_stores`.
+    """
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
+    state_stores: int | None = None
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job with one of Spark's triggers, such as `processingTime`."""
+        conf = self.spark.conf
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        # The stream takes its own copy of the settings as it starts.
+        conf.set(_SHUFFLE_PARTITIONS, self.state_stores or usual)
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived since the last run, then stop."""
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+# Sets a job up on arriving rows, with its output in a folder.
+Job = Callable[[DataFrame, str], Stream]
 
 
 def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -31,16 +70,23 @@ def watch_exports(
     return _watch(spark, files_per_batch).text(folder).toDF("line_text")
 
 
-def append_files(rows: DataFrame, folder: str, file_format: str) -> DataStreamWriter:
+def append_files(rows: DataFrame, folder: str, file_format: str, **options: str) -> Stream:
     """Append to a plain folder through Spark's file sink, whose log lists each batch once."""
-    return rows.writeStream.format(file_format).options(
-        path=folder, checkpointLocation=f"{folder}/_checkpoint"
+    spark = rows.sparkSession
+    writer = rows.writeStream.format(file_format).options(
+        path=folder, checkpointLocation=f"{folder}/_checkpoint", **options
     )
+    return Stream(spark, writer, lambda: spark.read.load(folder, file_format, rows.schema))
 
 
 def update_table(
-    rows: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], mode: str = "append"
-) -> DataStreamWriter:
+    rows: DataFrame,
+    table: Table,
+    apply: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    read: Callable[[], DataFrame] | None = None,
+    state_stores: int | None = None,
+) -> Stream:
     """Call `apply` with each micro-batch and its number. After a stop the last may come again."""
 
     def each_batch(batch: DataFrame, batch_no: int) -> None:
@@ -48,17 +94,9 @@ def update_table(
         table.prune()
         apply(batch, batch_no)
 
-    return (
+    writer = (
         rows.writeStream.outputMode(mode)
         .foreachBatch(each_batch)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
     )
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return Stream(rows.sparkSession, writer, read or table.read, state_stores)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.quotes import for_reports, has_legid, present, row_digest
 from farehouse.functions.values import read_date
@@ -14,8 +13,9 @@ from farehouse.plans.silver import BY_SEARCH_WEEK, ORC_OPTIONS, raw_to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, RAW
 from farehouse.sources.delimited import is_header, split_fields
 from farehouse.sources.table import Table
-from farehouse.streaming.batches import STREAM, append_files, update_table
+from farehouse.streaming.batches import STREAM, Stream, append_files, update_table
 
+UNIQUE_QUOTES = {**FEED, "search_date": "date", "digest": "binary"}
 CURRENT_FARES = {
     "legid": "string",
     "record_id": "bigint",
@@ -27,25 +27,20 @@ CURRENT_FARES = {
 }
 
 
-def ingest_silver(lines: DataFrame, folder: str) -> DataStreamWriter:
+def ingest_silver(lines: DataFrame, folder: str) -> Stream:
     """Append a silver row to the ORC table in `folder` for every line that is not a header."""
     quotes = split_fields(lines.where(~is_header(F.col("line_text"))))
-    return append_files(raw_to_silver(quotes), folder, "orc").options(**ORC_OPTIONS)
+    return append_files(raw_to_silver(quotes), folder, "orc", **ORC_OPTIONS)
 
 
-def unique_quotes_table(spark: SparkSession, folder: str) -> Table:
-    """Feed records with the `digest` of their fields, in folders by the week of their search."""
-    schema = {**FEED, "search_date": "date", "digest": "binary"}
-    return Table(spark, folder, schema, layout=BY_SEARCH_WEEK)
-
-
-def deduplicate(feed: DataFrame, table: Table) -> DataStreamWriter:
+def deduplicate(feed: DataFrame, folder: str) -> Stream:
     """Append the first of each set of identical records, however far apart the copies land.
 
     Copies may come weeks later, so there is no watermark after which state could be dropped.
     Instead the output is the memory. Copies share their search date, so a batch is checked only
     against the digests of the weeks that it touches.
     """
+    table = Table(feed.sparkSession, folder, UNIQUE_QUOTES, layout=BY_SEARCH_WEEK)
 
     def append_unseen(batch: DataFrame, batch_no: int) -> None:
         if table.has_applied(STREAM, batch_no):
@@ -59,18 +54,14 @@ def deduplicate(feed: DataFrame, table: Table) -> DataStreamWriter:
     return update_table(dated, table, append_unseen)
 
 
-def current_fares_table(spark: SparkSession, folder: str) -> Table:
-    """One row per itinerary, in folders by the week of its latest search."""
-    return Table(spark, folder, CURRENT_FARES, layout=BY_SEARCH_WEEK)
-
-
-def keep_current_fares(feed: DataFrame, table: Table) -> DataStreamWriter:
+def keep_current_fares(feed: DataFrame, folder: str) -> Stream:
     """Keep each itinerary's most recently searched quote; an older search never replaces it.
 
     The stream's state holds the whole answer per itinerary, so a replayed batch upserts the same
     rows again and changes nothing. It also knows each itinerary's first search, so the weeks
     before those of a batch's itineraries are neither read nor rewritten.
     """
+    table = Table(feed.sparkSession, folder, CURRENT_FARES, layout=BY_SEARCH_WEEK)
     seats = F.col("seatsremaining").alias("seats_remaining")
     newest = F.max(F.struct("search_date", *ARRIVAL_ORDER, "flight_date", "fare", seats))
     changed = (

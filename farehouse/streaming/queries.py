@@ -6,32 +6,34 @@ stopped, resumes from its checkpoint for the next, and in the end returns what i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.plans.gold import AIRLINE_PRICES
-from farehouse.schema import ARRIVAL_ORDER, RAW, SILVER, ddl
+from farehouse.schema import ARRIVAL_ORDER, RAW
 from farehouse.sources.dataset import read_feed, read_history, read_lines
-from farehouse.sources.replay import ExportReplay, FeedReplay, even_cutoffs
+from farehouse.sources.replay import ExportReplay, FeedReplay, Replay, even_cutoffs
 from farehouse.sources.scratch import work_folder
 from farehouse.streaming import alerts, ingest, summaries
-from farehouse.streaming.batches import catch_up, watch_exports, watch_feed
+from farehouse.streaming.batches import Job, watch_exports, watch_feed
 
 DELIVERIES = 3
 _AIRPORTS = ["startingairport", "destinationairport"]
 
 
-def _replay_feed(
-    feed: DataFrame, fields: Iterable[str], job: Callable[[DataFrame], DataStreamWriter]
-) -> None:
+def _follow(deliveries: Replay, arriving: DataFrame, job: Job) -> DataFrame:
+    stream = job(arriving, work_folder(arriving.sparkSession, "stream"))
+    for _ in deliveries:
+        stream.catch_up()
+    return stream.read()
+
+
+def _replay_feed(feed: DataFrame, job: Job, fields: Iterable[str] = RAW) -> DataFrame:
     """Stream the feed through `job`. Only the `fields` that the job reads are copied to files."""
     cutoffs = even_cutoffs(feed, DELIVERIES)
     with FeedReplay(feed.select(*ARRIVAL_ORDER, *fields), cutoffs) as deliveries:
-        writer = job(watch_feed(feed.sparkSession, deliveries.inbox))
-        for _ in deliveries:
-            catch_up(writer)
+        return _follow(deliveries, watch_feed(feed.sparkSession, deliveries.inbox), job)
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +41,9 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Quotes can be queried minutes after they arrive instead of after the next daily run.
     """
-    lines, folder = read_lines(spark, data_dir), work_folder(spark, "silver")
+    lines = read_lines(spark, data_dir)
     with ExportReplay(lines, even_cutoffs(lines, DELIVERIES)) as deliveries:
-        writer = ingest.ingest_silver(watch_exports(spark, deliveries.inbox), folder)
-        for _ in deliveries:
-            catch_up(writer)
-    return spark.read.schema(ddl(SILVER)).orc(folder)
+        return _follow(deliveries, watch_exports(spark, deliveries.inbox), ingest.ingest_silver)
 
 
 def stream_deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +51,8 @@ def stream_deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The source sends records again under new ids, which would inflate every count.
     """
-    table = ingest.unique_quotes_table(spark, work_folder(spark, "quotes"))
-    _replay_feed(read_feed(spark, data_dir), RAW, lambda feed: ingest.deduplicate(feed, table))
-    return table.read().select("record_id", "legid", "searchdate", "totalfare")
+    passed = _replay_feed(read_feed(spark, data_dir), ingest.deduplicate)
+    return passed.select("record_id", "legid", "searchdate", "totalfare")
 
 
 def stream_current_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +60,8 @@ def stream_current_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the price to show a traveller now; a late record of an older search does not replace it.
     """
-    table = ingest.current_fares_table(spark, work_folder(spark, "fares"))
-    _replay_feed(
-        read_feed(spark, data_dir),
-        ["legid", "searchdate", "flightdate", "totalfare", "seatsremaining"],
-        lambda feed: ingest.keep_current_fares(feed, table),
-    )
-    return table.read()
+    fields = ["legid", "searchdate", "flightdate", "totalfare", "seatsremaining"]
+    return _replay_feed(read_feed(spark, data_dir), ingest.keep_current_fares, fields)
 
 
 def stream_avg_price_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +69,8 @@ def stream_avg_price_by_airline(spark: SparkSession, data_dir: str) -> DataFrame
 
     The live counterpart of the airline gold table.
     """
-    table = AIRLINE_PRICES.table(spark, work_folder(spark, "gold"))
-    _replay_feed(
-        read_feed(spark, data_dir),
-        ["segmentsairlinecode", "segmentsairlinename", "totalfare"],
-        lambda feed: summaries.keep_airline_prices(feed, table),
-    )
-    return table.read()
+    fields = ["segmentsairlinecode", "segmentsairlinename", "totalfare"]
+    return _replay_feed(read_feed(spark, data_dir), summaries.keep_airline_prices, fields)
 
 
 def stream_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +78,7 @@ def stream_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The live counterpart of the routes gold table.
     """
-    table = summaries.ranked_routes_table(spark, work_folder(spark, "gold"))
-    _replay_feed(
-        read_feed(spark, data_dir),
-        _AIRPORTS,
-        lambda feed: summaries.keep_frequent_routes(feed, table),
-    )
-    return table.read()
+    return _replay_feed(read_feed(spark, data_dir), summaries.keep_frequent_routes, _AIRPORTS)
 
 
 def stream_route_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +86,7 @@ def stream_route_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two days after a week has ended its prices are final, and can be published.
     """
-    folder = work_folder(spark, "weeks")
-    weeks = summaries.route_weeks_table(spark, f"{folder}/weeks")
-    late = summaries.late_records_table(spark, f"{folder}/late")
-    _replay_feed(
-        read_feed(spark, data_dir), RAW, lambda feed: summaries.keep_route_weeks(feed, weeks, late)
-    )
-    return weeks.read().select(*summaries.ROUTE_WEEKS)
+    return _replay_feed(read_feed(spark, data_dir), summaries.keep_route_weeks)
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +94,8 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For travellers who watch one itinerary and want to hear only of real improvements.
     """
-    lows = alerts.lows_table(spark, work_folder(spark, "alerts"))
-    _replay_feed(
-        read_feed(spark, data_dir),
-        ["legid", "totalfare"],
-        lambda feed: alerts.alert_on_price_drops(feed, lows),
-    )
-    return alerts.price_drops(lows)
+    fields = ["legid", "totalfare"]
+    return _replay_feed(read_feed(spark, data_dir), alerts.alert_on_price_drops, fields)
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +103,5 @@ def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For travellers who would fly a route on any day if the price is right.
     """
-    history, folder = read_history(spark, data_dir), work_folder(spark, "alerts")
-    _replay_feed(
-        read_feed(spark, data_dir),
-        [*_AIRPORTS, "totalfare"],
-        lambda feed: alerts.alert_on_bargains(feed, history, folder),
-    )
-    return spark.read.schema(ddl(alerts.BARGAINS)).parquet(folder)
+    job = partial(alerts.alert_on_bargains, silver=read_history(spark, data_dir))
+    return _replay_feed(read_feed(spark, data_dir), job, [*_AIRPORTS, "totalfare"])

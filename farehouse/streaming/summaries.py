@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.quotes import ROUTE, for_reports, present
 from farehouse.functions.times import utc_date
@@ -14,7 +13,7 @@ from farehouse.plans.silver import raw_to_silver
 from farehouse.schema import FEED
 from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Layout, Table
-from farehouse.streaming.batches import STREAM, update_table
+from farehouse.streaming.batches import STREAM, Stream, update_table
 
 ROUTE_WEEKS = {
     "starting_airport": "string",
@@ -26,46 +25,41 @@ ROUTE_WEEKS = {
     "avg_price": "double",
 }
 _WEEK_SUMS = ("flight_count", "late_count", "fare_count", "fare_sum")
+# Airlines and routes are few, and each task sends only its sums, so this is enough at any scale.
+_STATE_STORES = 2
 
 
-def keep_airline_prices(feed: DataFrame, table: Table) -> DataStreamWriter:
+def keep_airline_prices(feed: DataFrame, folder: str) -> Stream:
     """Replace the airline summary after each batch, from running sums in the stream's state."""
-    prices = gold.avg_price_by_airline(raw_to_silver(feed))
-    return update_table(prices, table, lambda rows, _: table.replace(rows), "complete")
+    table = Table(feed.sparkSession, folder, gold.AIRLINE_PRICES.schema)
 
+    def store(prices: DataFrame, _: int) -> None:
+        table.replace(prices)
 
-def ranked_routes_table(spark: SparkSession, folder: str) -> Table:
-    """The most quoted routes with their ranks."""
-    return Table(spark, folder, {**gold.FREQUENT_ROUTES.schema, "route_rank": "int"})
+    running = gold.avg_price_by_airline(raw_to_silver(feed))
+    return update_table(running, table, store, "complete", state_stores=_STATE_STORES)
 
 
-def keep_frequent_routes(feed: DataFrame, table: Table) -> DataStreamWriter:
+def keep_frequent_routes(feed: DataFrame, folder: str) -> Stream:
     """Replace the top routes after each batch. The state counts all routes, listed or not."""
-    counts = gold.route_frequencies(raw_to_silver(feed))
-    return update_table(
-        counts, table, lambda rows, _: table.replace(gold.rank_routes(rows)), "complete"
-    )
-
-
-def route_weeks_table(spark: SparkSession, folder: str) -> Table:
-    """Weekly figures per route with the sums behind their means, in one folder per week."""
-    schema = {**ROUTE_WEEKS, "fare_count": "bigint", "fare_sum": "double"}
-    return Table(spark, folder, schema, layout=Layout("week_start", "week_start"))
+    table = Table(feed.sparkSession, folder, {**gold.FREQUENT_ROUTES.schema, "route_rank": "int"})
 
+    def store(counts: DataFrame, _: int) -> None:
+        table.replace(gold.rank_routes(counts))
 
-def late_records_table(spark: SparkSession, folder: str) -> Table:
-    """Records that landed after their week had closed, as they were delivered."""
-    return Table(spark, folder, {**FEED, "week_start": "date"})
+    running = gold.route_frequencies(raw_to_silver(feed))
+    return update_table(running, table, store, "complete", state_stores=_STATE_STORES)
 
 
-def keep_route_weeks(
-    feed: DataFrame, weeks: Table, late_records: Table, grace_days: int = 2
-) -> DataStreamWriter:
-    """Keep fare figures per route and search week, closing each week after a grace period.
+def keep_route_weeks(feed: DataFrame, folder: str, grace_days: int = 2) -> Stream:
+    """Keep fare figures per route and search week in `weeks`, closing each after a grace period.
 
-    A record that lands later is counted and set aside but moves no price. Lateness follows from
-    the record's own landing time rather than from a watermark, so it does not depend on batching.
+    A record that lands later is counted and set aside in `late`, but moves no price. Lateness
+    follows from the record's own landing time and not from a watermark, so batching has no say.
     """
+    spark, schema = feed.sparkSession, {**ROUTE_WEEKS, "fare_count": "bigint", "fare_sum": "double"}
+    weeks = Table(spark, f"{folder}/weeks", schema, layout=Layout("week_start", "week_start"))
+    late_records = Table(spark, f"{folder}/late", {**FEED, "week_start": "date"})
     days_into_week = F.datediff(utc_date(F.unix_seconds("landed_at")), "week_start")
     records = (
         feed.withColumn("week_start", F.trunc(read_date(F.col("searchdate")), "week"))
@@ -81,7 +75,7 @@ def keep_route_weeks(
                 stored = weeks.read(weeks.layout.partitions_of(added)).select(added.columns)
                 weeks.replace_partitions(_combined(added.union(stored)), batches={STREAM: batch_no})
 
-    return update_table(records, weeks, add_batch)
+    return update_table(records, weeks, add_batch, read=lambda: weeks.read().select(*ROUTE_WEEKS))
 
 
 def _week_totals(records: DataFrame) -> DataFrame:

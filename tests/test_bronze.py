@@ -34,7 +34,8 @@ def test_files_land_byte_for_byte(spark, source, folder):
         "march/day 1 100%.csv": b"\xef\xbb\xbfheader\r\nnot utf-8: \xff\r\nno line end",
         "packed.csv.gz": gzip.compress(b"header\nrow\n"),
     }
-    for name, content in (contents | {".hidden": b"x", "_SUCCESS": b"", "b._COPYING_": b""}).items():
+    hidden = {".hidden": b"x", "_SUCCESS": b"", "b._COPYING_": b""}
+    for name, content in (contents | hidden).items():
         write_export(source / name).write_bytes(content)
     assert bronze.land_exports(spark, str(source), str(folder)) == sorted(contents)
     assert files_in(folder, "*") == contents

@@ -93,7 +93,7 @@ def test_a_recovery_that_stops_half_way_is_finished_by_the_next(spark, accepted,
     mendable = {"searchdate": "03/02/2024", "startingairport": " ccc", "totalfare": "$95"}
     records = feed(spark, {}, {"totalfare": "$100"}, mendable, mendable, {"searchdate": "soon"})
     loads.load_validated(records, accepted, quarantine)
-    with stop_before_commit(quarantine):
+    with stop_before_commit(quarantine.path):
         recover(quarantine, accepted)
     recover(quarantine, accepted)
     assert rows(stored(accepted), "record_id", "search_date", "startingairport", "totalfare") == [
@@ -112,7 +112,7 @@ def test_a_load_that_is_stopped_and_repeated_takes_each_file_once(spark, tmp_pat
     assert loads.load_new_files(table(), str(source)) == ["a.csv"]
     write_export(first, HEADER, line(legid="never read"))
     write_export(source / "late.csv", HEADER, line(legid="late"))
-    with stop_before_commit(table()):
+    with stop_before_commit(table().path):
         loads.load_new_files(table(), str(source))
     assert [loads.load_new_files(table(), str(source)) for _ in range(2)] == [["late.csv"], []]
     assert fares(table()) == [("", None, None), ("a", 1, 100.0), ("late", 1, 100.0)]
@@ -145,7 +145,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, by_day,
     before = fares(by_day)
     latest = {"legid": "a", "totalfare": None, "landed_at": NOON + timedelta(seconds=1)}
     delivery = feed(spark, latest, {"legid": "a"}, {}, {"legid": ""}, {"searchdate": "2024-02-30"})
-    with stop_before_commit(by_day):
+    with stop_before_commit(by_day.path):
         loads.merge_quotes(by_day, delivery, quarantine)
     assert fares(by_day) == before
     for _ in range(2):
@@ -156,7 +156,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, by_day,
 
 def test_retired_quotes_are_archived_once_and_late_ones_are_added(spark, by_day, tmp_path):
     archive = archive_table(spark, str(tmp_path / "archive"))
-    with stop_before_commit(by_day):
+    with stop_before_commit(by_day.path):
         retire_days(by_day, archive, before=march(2))
     by_day.append(silver(spark, quote("late", 1, 5)))
     for _ in range(2):

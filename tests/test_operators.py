@@ -32,7 +32,8 @@ def test_quantiles_equal_those_of_the_sorted_values(spark):
         "no values": [None, None],
     }
     pairs = [(key, value) for key, values in groups.items() for value in values]
-    ranked = quantiles.ranked_values(frame(spark, {"k": "string", "v": "double"}, pairs), ["k"], "v")
+    items = frame(spark, {"k": "string", "v": "double"}, pairs)
+    ranked = quantiles.ranked_values(items, ["k"], "v")
     figures = ranked.groupBy("k").agg(
         quantiles.nearest_rank(9, 10), quantiles.interpolated(0.25), quantiles.value_count()
     )

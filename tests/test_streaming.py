@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,47 +12,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from farehouse.plans.gold import AIRLINE_PRICES
 from farehouse.registry import plain_sql
 from farehouse.schema import ARRIVAL_ORDER, FEED
 from farehouse.sources.dataset import read_history
+from farehouse.sources.table import Table
 from farehouse.streaming import alerts, ingest, summaries
-from farehouse.streaming.batches import catch_up, watch_exports, watch_feed
-from tests.builders import HEADER, arrow, line, records, write_export
-from tests.support import assert_same_rows, rows, run_sql, stop_before_commit, stored
-
-# A job's writer, and a way to read what the job has stored.
-Started = tuple[DataStreamWriter, Callable[[], DataFrame]]
-
-
-def start(name: str, feed: DataFrame, history: DataFrame, folder: str) -> Started:
-    """Set a job up from nothing but its folder, as a new process would."""
-    spark = feed.sparkSession
-    match name:
-        case "deduplicate_quotes":
-            table = ingest.unique_quotes_table(spark, folder)
-            shown = ["record_id", "legid", "searchdate", "totalfare"]
-            return ingest.deduplicate(feed, table), lambda: table.read().select(shown)
-        case "current_fares":
-            table = ingest.current_fares_table(spark, folder)
-            return ingest.keep_current_fares(feed, table), table.read
-        case "avg_price_by_airline":
-            table = AIRLINE_PRICES.table(spark, folder)
-            return summaries.keep_airline_prices(feed, table), table.read
-        case "frequent_routes":
-            table = summaries.ranked_routes_table(spark, folder)
-            return summaries.keep_frequent_routes(feed, table), table.read
-        case "route_week_prices":
-            weeks = summaries.route_weeks_table(spark, f"{folder}/weeks")
-            late = summaries.late_records_table(spark, f"{folder}/late")
-            writer = summaries.keep_route_weeks(feed, weeks, late)
-            return writer, lambda: weeks.read().select(*summaries.ROUTE_WEEKS)
-        case "price_drop_alerts":
-            lows = alerts.lows_table(spark, folder)
-            return alerts.alert_on_price_drops(feed, lows), lambda: alerts.price_drops(lows)
-    return alerts.alert_on_bargains(feed, history, folder), lambda: spark.read.parquet(folder)
+from farehouse.streaming.batches import watch_exports, watch_feed
+from tests.builders import HEADER, arrow, line, records, silver, write_export
+from tests.support import assert_same_rows, rows, run_sql, settings, stop_before_commit
+
+JOBS = {
+    "stream_deduplicate_quotes": ingest.deduplicate,
+    "stream_current_fares": ingest.keep_current_fares,
+    "stream_avg_price_by_airline": summaries.keep_airline_prices,
+    "stream_frequent_routes": summaries.keep_frequent_routes,
+    "stream_route_week_prices": summaries.keep_route_weeks,
+    "stream_price_drop_alerts": alerts.alert_on_price_drops,
+    "stream_bargain_alerts": alerts.alert_on_bargains,
+}
 
 
 def deliver(inbox: Path, delivery: pa.Table) -> None:
@@ -70,42 +48,57 @@ def forget_last_batch(folder: Path) -> None:
     commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "deduplicate_quotes",
-        "current_fares",
-        "avg_price_by_airline",
-        "frequent_routes",
-        "route_week_prices",
-        "price_drop_alerts",
-        "bargain_alerts",
-    ],
-)
+@pytest.mark.parametrize("name", JOBS)
 def test_a_replayed_batch_and_other_cuts_change_nothing(spark, data_folders, tmp_path, name):
     data_dir, inbox, output = data_folders["awkward"], tmp_path / "inbox", tmp_path / "output"
     arrivals = pq.read_table(f"{data_dir}/itinerary_feed.parquet")
     arrivals = arrivals.sort_by([(column, "ascending") for column in ARRIVAL_ORDER])
+    job = JOBS[name]
+    if job is alerts.alert_on_bargains:
+        job = partial(job, silver=read_history(spark, data_dir))
 
     def run(*cuts: int) -> DataFrame:
         for first, end in pairwise(cuts):
             deliver(inbox, arrivals[first:end])
-        feed = watch_feed(spark, str(inbox), files_per_batch=1)
-        writer, read = start(name, feed, read_history(spark, data_dir), str(output))
-        catch_up(writer)
-        return read()
+        stream = job(watch_feed(spark, str(inbox), files_per_batch=1), str(output))
+        stream.catch_up()
+        return stream.read()
 
     run(0, 7, 555)
     forget_last_batch(output)
-    result = run(555, len(arrivals))
-    assert_same_rows(result.toArrow(), run_sql(data_dir, plain_sql(f"stream_{name}")))
+    expected = run_sql(data_dir, plain_sql(name))
+    assert_same_rows(run(555, len(arrivals)).select(expected.column_names).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_an_empty_batch_changes_nothing(spark, tmp_path, name):
+    job, inbox = JOBS[name], tmp_path / "inbox"
+    if job is alerts.alert_on_bargains:
+        job = partial(job, silver=silver(spark, *[{}] * 20))
+    deliver(inbox, arrow(FEED, records({}, {"totalfare": "90"})))
+    stream = job(watch_feed(spark, str(inbox)), str(tmp_path / "output"))
+    stream.catch_up()
+    before = rows(stream.read())
+    for _ in range(2):
+        deliver(inbox, arrow(FEED, []))
+        stream.catch_up()
+    assert before and rows(stream.read()) == before
+
+
+def test_a_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark, tmp_path):
+    deliver(tmp_path / "inbox", arrow(FEED, records({})))
+    feed = watch_feed(spark, str(tmp_path / "inbox"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 5000}):
+        summaries.keep_airline_prices(feed, str(tmp_path / "gold")).catch_up()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(tmp_path.glob("gold/_checkpoint/state/0/[0-9]*"))) == 2
 
 
 def test_each_landed_file_reaches_silver_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "silver"
 
     def run() -> list[tuple]:
-        catch_up(ingest.ingest_silver(watch_exports(spark, str(inbox)), str(output)))
+        ingest.ingest_silver(watch_exports(spark, str(inbox)), str(output)).catch_up()
         return rows(spark.read.orc(str(output)), "legid")
 
     write_export(inbox / "a.csv", line(legid="a"), HEADER, "")
@@ -120,20 +113,19 @@ def test_a_stop_between_the_two_outputs_of_a_batch_doubles_nothing(spark, tmp_pa
     on_time = {"landed_at": datetime(2024, 3, 5, 23, 59, 59, 999_999, UTC)}
     too_late = {"landed_at": datetime(2024, 3, 6, tzinfo=UTC), "totalfare": "1"}
     deliver(tmp_path / "inbox", arrow(FEED, records(on_time, too_late)))
-    weeks = summaries.route_weeks_table(spark, str(tmp_path / "weeks"))
-    late = summaries.late_records_table(spark, str(tmp_path / "late"))
-    writer = summaries.keep_route_weeks(watch_feed(spark, str(tmp_path / "inbox")), weeks, late)
-    with stop_before_commit(weeks):
-        catch_up(writer)
-    catch_up(writer)
-    assert rows(stored(weeks), "flight_count", "late_count", "min_price") == [(1, 1, 100.0)]
-    assert rows(stored(late), "record_id", "totalfare") == [(2, "1")]
+    stream = summaries.keep_route_weeks(watch_feed(spark, str(tmp_path / "inbox")), str(tmp_path))
+    with stop_before_commit(f"{tmp_path}/weeks"):
+        stream.catch_up()
+    stream.catch_up()
+    late_records = Table.open(spark, f"{tmp_path}/late").read()
+    assert rows(stream.read(), "flight_count", "late_count", "min_price") == [(1, 1, 100.0)]
+    assert rows(late_records, "record_id", "totalfare") == [(2, "1")]
 
 
 def test_bargain_thresholds_outlast_a_change_of_the_history(spark, data_folders, tmp_path):
     history = read_history(spark, data_folders["awkward"])
     inbox, output = tmp_path / "inbox", str(tmp_path / "alerts")
-    for record_id, silver in enumerate([history, history.limit(0)]):
+    for record_id, known in enumerate([history, history.limit(0)]):
         deliver(inbox, arrow(FEED, records({"totalfare": "0.01"}, first_id=record_id)))
-        catch_up(alerts.alert_on_bargains(watch_feed(spark, str(inbox)), silver, output))
+        alerts.alert_on_bargains(watch_feed(spark, str(inbox)), output, known).catch_up()
     assert rows(spark.read.parquet(output), "record_id") == [(0,), (1,)]

@@ -83,7 +83,7 @@ def _load(args: Namespace) -> None:
 
 
 def _validate(args: Namespace) -> None:
-    """Split a delivery into a table of valid, unrepeated quotes and a quarantine."""
+    """Add the valid, unrepeated quotes of a delivery to a table, and the rest to a quarantine."""
     spark = _session(args)
     accepted = loads.validated_table(spark, args.table)
     loads.load_validated(_feed(args), accepted, loads.quarantine_table(spark, args.quarantine))
@@ -242,7 +242,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this pace")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--silver", metavar="PATH", help="the history that bargains are judged by")
+    stream.add_argument("--silver", metavar="PATH", help="the history that defines a bargain")
     query = with_result(command(_query, data="the data folder"))
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     command(_list)

@@ -52,7 +52,7 @@ def route_fare_forecast(
 ) -> DataFrame:
     """Forecast each route's daily mean fare for the 28 days from `start`.
 
-    The actual prices stand beside the forecasts, so that the method can be judged.
+    The actual prices stand beside the forecasts, to show how far they can be trusted.
     """
     return forecast.forecast_routes(read_history(spark, data_dir), start)
 

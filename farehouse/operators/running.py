@@ -49,6 +49,8 @@ def with_running_total(
     if until is not None:
         wanted = F.col("before") < until
         blocks = materialize(blocks.where(wanted))
+        last_block = blocks.agg(F.max("_slot.block")).first()[0]
+        rows = rows.where(block.isNull() | (block <= last_block))
     within_block = earlier_weight(Window.partitionBy("_slot").orderBy(order))
     return (
         rows.join(blocks, "_slot")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,33 +63,50 @@ def invalid_because() -> Column:
 
 
 def load_validated(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
-    """Fill `accepted` with the first copy of each valid quote and `quarantine` with the rest.
+    """Add the first copy of each valid quote to `accepted` and the rest to `quarantine`.
+
+    Records that either table already holds are passed over, so a load can be repeated. Whole
+    records are joined only on their unique id, and not shuffled at all while few are turned away.
+    Neither table changes unless the two account for the whole feed.
+    """
+    loaded = _ids(accepted.read(), quarantine.read()).withColumn("is_loaded", F.lit(True))
+    others = _ids(feed).join(_new_quotes(feed, accepted.read()), "record_id", "left_anti")
+    with materialized(others.join(loaded, "record_id", "left")) as others:
+        good = accepted.stage(raw_to_silver(feed.join(others, "record_id", "left_anti")))
+        rejected = feed.join(others.where(~present("is_loaded")), "record_id", "left_semi")
+        bad = quarantine.stage(_with_reason(rejected))
+        placed = _ids(accepted.scan(good), quarantine.scan(bad), others.where("is_loaded")).count()
+    if placed != (delivered := feed.count()):
+        raise RowCountMismatch(f"Read {delivered} records but placed {placed}")
+    quarantine.commit(quarantine.version.plus(bad))
+    accepted.commit(accepted.version.plus(good))
+
+
+def _ids(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select("record_id") for rows in tables))
+
+
+def _new_quotes(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `record_id` of the first copy of each valid quote that is not `stored`.
 
     Copies are found by aggregating digests, so a quote sent a million times costs no more than a
-    million different ones. Whole records are joined only on their unique id, and not shuffled at
-    all while the rejected ids are few. Neither table changes unless the two add up to the feed.
+    million different ones.
     """
+    digest = row_digest(SILVER).alias("digest")
     # As a filter, this would be pushed below the typing and read the fields a second time.
     valid_arrival = F.when(invalid_because().isNull(), F.struct(*ARRIVAL_ORDER))
-    first_copies = (
+    return (
         raw_to_silver(feed)
-        .groupBy(row_digest(SILVER))
+        .groupBy(digest)
         .agg(F.min(valid_arrival)["record_id"].alias("record_id"))
+        .join(stored.select(digest), "digest", "left_anti")
     )
-    others = feed.select("record_id").join(first_copies, "record_id", "left_anti")
-    with materialized(others) as rejected_ids:
-        good = accepted.stage(raw_to_silver(feed.join(rejected_ids, "record_id", "left_anti")))
-        rejected = feed.join(rejected_ids, "record_id", "left_semi")
-        bad = quarantine.stage(
-            raw_to_silver(rejected.withColumn("delivered", F.struct(*FEED))).select(
-                "delivered.*", F.coalesce(invalid_because(), F.lit(DUPLICATE)).alias("reason")
-            )
-        )
-    read, written = feed.count(), accepted.scan(good).count() + quarantine.scan(bad).count()
-    if read != written:
-        raise RowCountMismatch(f"Read {read} records but wrote {written}")
-    quarantine.commit(bad)
-    accepted.commit(good)
+
+
+def _with_reason(rejected: DataFrame) -> DataFrame:
+    reason = F.coalesce(invalid_because(), F.lit(DUPLICATE)).alias("reason")
+    typed = raw_to_silver(rejected.withColumn("delivered", F.struct(*FEED)))
+    return typed.select("delivered.*", reason)
 
 
 def load_new_files(table: Table, source: str) -> list[str]:

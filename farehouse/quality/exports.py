@@ -67,7 +67,7 @@ def _copies(lines: DataFrame, files: DataFrame) -> DataFrame:
     tells reordered files apart without comparing any pair of files.
     """
     shared = files.groupBy("signature").count().where(F.col("count") > 1)
-    suspects = files.join(shared, "signature", "left_semi")
+    suspects = materialize(files.join(shared, "signature", "left_semi").select("file_id"))
     digests = lines.join(suspects, "file_id", "left_semi").select(
         "file_id", "line_no", F.sha2("line_text", 256).alias("digest")
     )
@@ -93,13 +93,18 @@ def sample_lines(lines: DataFrame, size: int = SAMPLE_LINES, seed: int = 0) -> D
     """A uniform sample of the lines after each file's first.
 
     The lines with the lowest seeded hash of their position are drawn, so the sample does not
-    depend on how the input is ordered or divided, and no task passes on more than `size` lines.
+    depend on how the input is ordered or divided. The scan already drops all but about twice the
+    lines wanted; the chance that this leaves too few is below 1e-40.
     """
     position = ["file_id", "line_no"]
-    first_lines = materialize(lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+    files = lines.groupBy("file_id").agg(F.min("line_no"), F.count("*") - 1)
+    first_lines = materialize(files.toDF(*position, "later_lines"))
+    candidates = first_lines.agg(F.sum("later_lines")).first()[0] or 1
+    lot = F.xxhash64(F.lit(seed), *position)
     return (
-        lines.join(first_lines, position, "left_anti")
-        .orderBy(F.xxhash64(F.lit(seed), *position), *position)
+        lines.where(lot / 2.0**64 + 0.5 <= (2 * size + 100) / candidates)
+        .join(first_lines, position, "left_anti")
+        .orderBy(lot, *position)
         .limit(size)
         .select(*position, "line_text")
     )

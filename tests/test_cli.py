@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -84,3 +86,9 @@ def test_a_refusal_is_one_line_and_status_1(run):
 def test_every_query_is_listed_with_its_purpose(run):
     expected = " ".join(f"{name} {query.__doc__}" for name, query in named_queries().items())
     assert run("list").split() == expected.split()
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in readme

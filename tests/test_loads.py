@@ -82,6 +82,19 @@ def test_the_quarantine_keeps_the_delivered_text(spark, accepted, quarantine):
     ]
 
 
+def test_a_later_delivery_is_added_once_and_checked_against_the_first(spark, accepted, quarantine):
+    first = [{}, {"legid": ""}]
+    loads.load_validated(feed(spark, *first), accepted, quarantine)
+    overlapping = feed(spark, *first, {}, {"legid": "new"}, {"legid": "new"}).where("record_id > 1")
+    with stop_before_commit(accepted.path):
+        loads.load_validated(overlapping, accepted, quarantine)
+    for _ in range(2):
+        loads.load_validated(overlapping, accepted, quarantine)
+    assert rows(stored(accepted), "record_id") == [(1,), (4,)]
+    reasons = rows(stored(quarantine), "record_id", "reason")
+    assert reasons == [(2, "missing_id"), (3, "duplicate"), (5, "duplicate")]
+
+
 def test_outputs_that_do_not_add_up_are_not_committed(spark, accepted, quarantine, lossy_writes):
     lossy_writes()
     with pytest.raises(RowCountMismatch):

@@ -1,7 +1,8 @@
--- Each typed field's text next to whether it could be read.
+-- Each typed field's text next to whether it could be read. The outer joins keep all fields in the
+-- result even if the feed is empty.
 WITH raw AS (FROM itinerary_feed),
 cells AS (
-    SELECT unnest([
+    SELECT record_id, unnest([
         {field_name: 'searchdate',
          written: r.searchdate, ok: s.search_date IS NOT NULL},
         {field_name: 'flightdate',
@@ -33,12 +34,12 @@ cells AS (
         {field_name: 'segmentsdistance',
          written: r.segmentsdistance, ok: t.segmentsdistance IS NOT NULL}
     ], recursive := true)
-    FROM raw r
-    JOIN ({{typed_fields}}) t USING (record_id)
-    JOIN ({{silver_fields}}) s USING (record_id)
+    FROM (VALUES (0)) LEFT JOIN raw r ON true
+    LEFT JOIN ({{typed_fields}}) t USING (record_id)
+    LEFT JOIN ({{silver_fields}}) s USING (record_id)
 )
 SELECT field_name,
-    count(*) FILTER (coalesce(written, '') = '') AS missing_count,
+    count(record_id) FILTER (coalesce(written, '') = '') AS missing_count,
     count(*) FILTER (ok) AS readable_count,
     count(*) FILTER (NOT ok AND contains(written, '||')) AS multi_segment_count,
     count(*) FILTER (NOT ok AND written <> '' AND NOT contains(written, '||')) AS malformed_count

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import logging
-import math
-from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.balancing import count_by_period, deal_out
 from farehouse.sources.table import Layout, RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
@@ -26,38 +23,12 @@ def compact(
     """
     rows, layout = table.read(), layout or table.layout
     period = layout.partition() if layout else F.lit(None).cast("date")
-    rows_by_period = dict(rows.groupBy(period).count().collect())
-    row_count = sum(rows_by_period.values())
-    bytes_per_row = sum(map(table.storage.size, table.locations)) / max(row_count, 1)
-    files_by_period = {
-        start: math.ceil(count * bytes_per_row / target_file_bytes)
-        for start, count in rows_by_period.items()
-    }
-    staged = table.stage_as_divided(_one_task_per_file(rows, period, files_by_period), layout)
+    counts = count_by_period(rows, period)
+    row_count = sum(counts.values())
+    rows_per_file = row_count * target_file_bytes / table.size() if row_count else 1
+    staged = table.stage_as_divided(deal_out(rows, period, counts, rows_per_file), layout)
     rewritten = table.scan(staged).count()
     if rewritten != row_count:
         raise RowCountMismatch(f"{table.path} has {row_count} rows but its rewrite {rewritten}")
     table.commit(staged)
-    log.info("Compacted %s into %d files", table.path, sum(files_by_period.values()))
-
-
-def _one_task_per_file(
-    rows: DataFrame, period: Column, files_by_period: dict[date | None, int]
-) -> DataFrame:
-    """Deal the rows of each period out to its own tasks, by position so that copies spread too."""
-    if len(files_by_period) <= 1:
-        return rows.repartition(max(files_by_period.values(), default=1))
-    plan, task_count = [], 0
-    for start, files in files_by_period.items():
-        plan.append({"_period": start, "_first_task": task_count, "_tasks": files})
-        task_count += files
-    tasks = rows.sparkSession.createDataFrame(
-        pa.Table.from_pylist(plan), "_period date, _first_task int, _tasks int"
-    )
-    task = F.col("_first_task") + F.col("_position") % F.col("_tasks")
-    return (
-        # Numbered straight after the scan, so a retried task gives each row the same position.
-        rows.withColumn("_position", F.monotonically_increasing_id() + F.spark_partition_id())
-        .join(tasks, period.eqNullSafe(F.col("_period")))
-        .repartitionById(task_count, task.cast("int"))
-    )
+    log.info("Compacted the %d rows of %s", row_count, table.path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.quotes import QUOTE_KEY, has_legid, present, row_digest
 from farehouse.functions.values import read_date
+from farehouse.operators.balancing import count_by_period, deal_out
 from farehouse.operators.merge import upsert
 from farehouse.operators.ranking import first_per_group
 from farehouse.plans.bronze import find_exports, read_exports
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 DUPLICATE = "duplicate"
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
 _SMALL_LOAD_BYTES = 32 * 1024 * 1024
+_ROWS_WORTH_A_FILE, _MOST_ROWS_PER_FILE = 10_000, 2_000_000
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
@@ -42,6 +44,19 @@ def incremental_table(spark: SparkSession, folder: str) -> Table:
     return silver_table(spark, folder, BY_SEARCH_DATE, {**SILVER, "source_file": "string"})
 
 
+def load_in_bulk(table: Table, silver: DataFrame) -> None:
+    """Fill a table that has a layout with silver rows read straight from columnar files.
+
+    Counting them first costs the scan of one column, and lets a crowded period be split exactly.
+    """
+    period = table.layout.partition()
+    counts = count_by_period(silver, period)
+    share_of_a_core = sum(counts.values()) / table.spark.sparkContext.defaultParallelism
+    rows_per_file = min(max(share_of_a_core, _ROWS_WORTH_A_FILE), _MOST_ROWS_PER_FILE)
+    divided = deal_out(silver, period, counts, rows_per_file)
+    table.commit(table.stage_as_divided(divided, table.layout))
+
+
 def _first_broken(rules: dict[str, Column]) -> Column:
     """The name of the first rule that is false or unknown; null if the row keeps them all."""
     return F.coalesce(*(F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.plans import bronze, fare_periods, gold, gold_updates, loads, segments, silver
-from farehouse.plans.compaction import compact
+from farehouse.plans.compaction import TARGET_FILE_BYTES, compact
 from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
 from farehouse.plans.inspection import describe, footprint, sample_rows, stack_by_name
 from farehouse.plans.recovery import recover
@@ -249,7 +249,7 @@ def silver_restate_days(
     For days that the source has sent again in full: what was stored for them is dropped.
     """
     table = silver.silver_table(spark, work_folder(spark, "silver"), silver.BY_SEARCH_DATE)
-    table.replace(read_history(spark, data_dir))
+    loads.load_in_bulk(table, read_history(spark, data_dir))
     days = loads.restate_days(table, loads.restatement(read_feed(spark, data_dir), since))
     return (
         table.read()
@@ -269,7 +269,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "upsert")
     table = silver.silver_table(spark, f"{folder}/silver", silver.BY_SEARCH_WEEK)
-    table.replace(read_history(spark, data_dir))
+    loads.load_in_bulk(table, read_history(spark, data_dir))
     quarantine = loads.quarantine_table(spark, f"{folder}/quarantine")
     loads.merge_quotes(table, read_feed(spark, data_dir), quarantine)
     return table.read()
@@ -282,9 +282,11 @@ def silver_compaction(spark: SparkSession, data_dir: str, files_per_core: int =
     """
     history = read_history(spark, data_dir)
     table = silver.silver_table(spark, work_folder(spark, "silver"))
-    rows_per_file = history.count() // (files_per_core * spark.sparkContext.defaultParallelism) + 1
+    cores = spark.sparkContext.defaultParallelism
+    rows_per_file = history.count() // (files_per_core * cores) + 1
     table.commit(table.stage_as_divided(history, None, maxRecordsPerFile=rows_per_file))
-    compact(table, silver.BY_FLIGHT_MONTH)
+    # A table too small to give every core a full file gets smaller ones, of a megabyte or more.
+    compact(table, silver.BY_FLIGHT_MONTH, min(table.size() // cores + 2**20, TARGET_FILE_BYTES))
     table.prune()
     return (
         table.read()
@@ -308,7 +310,7 @@ def silver_retention(
     """
     folder = work_folder(spark, "retention")
     table = silver.silver_table(spark, f"{folder}/silver", silver.BY_SEARCH_DATE)
-    table.replace(read_history(spark, data_dir))
+    loads.load_in_bulk(table, read_history(spark, data_dir))
     archive = archive_table(spark, f"{folder}/archive")
     retire_days(table, archive, before=keep_from)
 

@@ -89,6 +89,11 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)
 
 
+def null_unless(kept: np.ndarray, values: Strings) -> Strings:
+    """Arrow's `if_else` would do, but with a null on one side it garbles sliced strings."""
+    return values.take(pa.array(np.arange(len(kept)), mask=~kept))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold at most `SLICE_BYTES` of `column` and one more row."""
     for batch in batches:

@@ -22,7 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import Strings, bounds_of, lists, owners, ranges, row_sums, slices
+from farehouse.llm.arrays import (
+    Strings,
+    bounds_of,
+    lists,
+    null_unless,
+    owners,
+    ranges,
+    row_sums,
+    slices,
+)
 from farehouse.llm.census import Counts, with_census
 from farehouse.llm.corpus import attach, block_count, numbered, stored, texts
 from farehouse.llm.words import GOLDEN, Words, chain, scramble
@@ -106,7 +115,7 @@ def _neighbourhoods(lines: Strings, max_edits: int, min_words: int) -> Iterator[
 
 def _split(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     """All lines of a batch and their number per text."""
-    filled = pc.if_else(pc.equal(batch["text"], ""), None, batch["text"])
+    filled = null_unless(pc.binary_length(batch["text"]).to_numpy() > 0, batch["text"])
     lines = pc.split_pattern(filled, "\n")
     return lines.flatten(), pc.list_value_length(lines).fill_null(0).to_numpy().astype(np.int64)
 
@@ -157,7 +166,7 @@ def _distinct_lines(docs: DataFrame, max_edits: int, min_words: int) -> DataFram
         variants = pa.StructArray.from_arrays(fields, ["key", "deleted", "plain"]).take(order)
         return (
             lines.select(_ORDER)
-            .append_column("line", pc.if_else(counts > 0, lines["line"], None))
+            .append_column("line", null_unless(counts > 0, lines["line"]))
             .append_column("variants", lists(variants, counts))
         )
 

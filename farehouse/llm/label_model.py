@@ -14,6 +14,9 @@ import numpy as np
 # How many documents' worth of belief pulls a voter's rates together, so that a voter that was
 # hardly seen to fire says nothing.
 _PRIOR_WEIGHT = 1.0
+# Weaker correlations are not modelled: with a link between any two voters, their agreement could
+# be explained without a label at all.
+_ECHO_FROM = 0.4
 _TOLERANCE = 1e-6
 
 
@@ -23,7 +26,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`rates[label, parent's vote, voter]` is the chance that a voter fires; the root's is -1."""
+    """`rates[label, parent's vote, voter]` is the chance that a voter fires; parent -1 is none."""
 
     prior: float
     parents: np.ndarray
@@ -75,7 +78,11 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
             (totals - first - second + both, totals - first, totals - second),
         )
     )
-    parents = _heaviest_tree(information.sum(axis=0))
+    covariance = (both - first * second / np.maximum(totals, 1e-12)).sum(axis=0)
+    deviation = np.sqrt(np.maximum(np.diagonal(covariance), 1e-12))
+    correlations = covariance / np.outer(deviation, deviation)
+    parents = _heaviest_tree(information.sum(axis=0) * (correlations >= _ECHO_FROM))
+    parents[correlations[parents, np.arange(len(parents))] < _ECHO_FROM] = -1
 
     overall = (fired.sum(axis=0) + 0.5) / (totals.sum() + 1)
     by_label = (fired + _PRIOR_WEIGHT * overall) / (totals[:, 0] + _PRIOR_WEIGHT)
@@ -83,9 +90,6 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     parent_fired = fired[:, parents] * (parents >= 0)
     hits = np.stack((fired - with_parent, with_parent), axis=1)
     trials = np.stack((totals[:, 0] - parent_fired, parent_fired), axis=1)
-
-    covariance = (both - first * second / np.maximum(totals, 1e-12)).sum(axis=0)
-    deviation = np.sqrt(np.maximum(np.diagonal(covariance), 1e-12))
     return LabelModel(
         prior=float((totals[1].item() + 0.1) / (totals.sum() + 1)),
         parents=parents,
@@ -93,7 +97,7 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
             (hits + _PRIOR_WEIGHT * by_label[:, None]) / (trials + _PRIOR_WEIGHT), 1e-12, 1 - 1e-12
         ),
         accuracies=fired[1] / np.maximum(fired.sum(axis=0), 1e-12),
-        correlations=covariance / np.outer(deviation, deviation),
+        correlations=correlations,
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.corpus import stored
@@ -26,17 +26,13 @@ def components(links: DataFrame) -> DataFrame:
     """
     while True:
         links = stored(links.select("node", "parent").mapInArrow(_contract, LINKS))
-        seen = Observation()
-        least = stored(
-            links.groupBy("node")
-            .agg(F.min("parent").alias("least"), F.max("parent").alias("most"))
-            .observe(seen, F.count_if(F.col("least") != F.col("most")).alias("forks"))
-            .drop("most")
-        )
-        jumps = least.join(least.toDF("least", "further"), "least", "left")
-        if not seen.get.get("forks") and not jumps.where("further IS NOT NULL").count():
-            return least.toDF("node", "parent")
-        hooks = links.join(least, "node").where("parent != least").select("parent", "least")
+        forks = F.min("parent") != F.max("parent")
+        nodes = stored(links.groupBy("node").agg(F.min("parent").alias("least"), forks.alias("forks")))
+        jumps = nodes.join(nodes.selectExpr("node AS least", "least AS further"), "least", "left")
+        if not jumps.where("forks OR further IS NOT NULL").count():
+            return nodes.selectExpr("node", "least AS parent")
+        forked = links.join(nodes.where("forks"), "node")
+        hooks = forked.where("parent != least").select("parent", "least")
         links = jumps.select("node", F.coalesce("further", "least").alias("parent")).union(hooks)
 
 

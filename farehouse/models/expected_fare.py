@@ -1,8 +1,9 @@
 """The fare that a quote should have, and how surprising the fare that it has is.
 
 Fares are products of factors: so much more in business class, so much less a month ahead. The
-model is therefore a linear regression on the logarithm of the fare. What that leaves unexplained
-on each route is kept in a table and joined when scoring, so the number of routes has no limit.
+model is therefore additive in the logarithm of the fare. The effects of cabins and carriers, and
+what is left unexplained on each route, are kept in tables and joined when scoring, so their numbers
+have no limit.
 """
 
 from __future__ import annotations
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.lists import first_element
 from farehouse.functions.quotes import ROUTE, days_ahead, first_carrier, for_reports, priced
-from farehouse.operators.effects import Effects, Factors, fit_effects
+from farehouse.operators.effects import (
+    Effects,
+    Factors,
+    add_table_effects,
+    fit_effect_table,
+    fit_effects,
+)
+from farehouse.sources.scratch import materialized
 from farehouse.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -28,8 +36,9 @@ _QUOTES_FOR_OWN_SCATTER = 100
 _LEAST_SCATTER = 0.05
 _BOOKING_DAYS = 60
 _DISTANCE_BANDS_PER_DOUBLING = 4
-# The standard deviation of a normal distribution over its mean absolute deviation.
-_NORMAL_SPREAD = 1.2533
+# The standard deviation of a normal distribution over its median absolute deviation.
+_NORMAL_SPREAD = 1.4826
+_MEDIAN_ACCURACY = 200
 
 # Quotes without a distance get no help from it, so their route has a level of its own for them.
 _MARKET = [*ROUTE, "has_distance"]
@@ -37,12 +46,14 @@ _MARKET = [*ROUTE, "has_distance"]
 MISTAKE_REPORT = ["record_id", "legid", *ROUTE, "fare", "expected_fare", "mistake_score", "verdict"]
 
 
-def _factors() -> Factors:
-    """What the model may know. Fares, fare code and itinerary id are deliberately left out."""
+def _code_factors() -> Factors:
+    return {"cabin": first_element("segmentscabincode"), "carrier": first_carrier()}
+
+
+def _fixed_factors() -> Factors:
+    """Under 250 levels in all. Fares, fare code and itinerary id are deliberately left out."""
     ahead = days_ahead()
     return {
-        "carrier": first_carrier(),
-        "cabin": first_element("segmentscabincode"),
         "conditions": F.struct("isbasiceconomy", "isrefundable", "isnonstop"),
         "distance": F.floor(F.log2("totaltraveldistance") * _DISTANCE_BANDS_PER_DOUBLING),
         "days_ahead": F.when(ahead >= 0, F.least(ahead, F.lit(_BOOKING_DAYS))),
@@ -51,10 +62,20 @@ def _factors() -> Factors:
     }
 
 
-def _with_general_price(quotes: DataFrame, effects: Effects) -> DataFrame:
+def _with_general_price(quotes: DataFrame, effects: Effects, codes: DataFrame) -> DataFrame:
     has_distance = F.zeroifnull("totaltraveldistance") > 0
-    general = effects.predict(_factors())
-    return quotes.withColumns({"general": general, "has_distance": has_distance})
+    general = effects.predict(_fixed_factors())
+    quotes = quotes.withColumns({"general": general, "has_distance": has_distance})
+    return add_table_effects(quotes, codes, _code_factors(), to="general")
+
+
+def _write_markets(errors: DataFrame, folder: str) -> None:
+    """Each market's own `level`, and in a second pass the median `miss` around that level."""
+    level = F.sum("error") / (F.count("*") + _QUOTES_FOR_OWN_LEVEL)
+    miss = F.percentile_approx(F.abs(F.col("error") - F.col("level")), 0.5, _MEDIAN_ACCURACY)
+    with materialized(errors.groupBy(*_MARKET).agg(level.alias("level"))) as levels:
+        markets = errors.join(levels, _MARKET).groupBy(*_MARKET, "level")
+        markets.agg(F.count("*").alias("quotes"), miss.alias("miss")).write.parquet(folder)
 
 
 def train(silver: DataFrame, folder: str) -> None:
@@ -63,17 +84,15 @@ def train(silver: DataFrame, folder: str) -> None:
     Without any such quote, the model expects one dollar and no fare surprises it.
     """
     spark, quotes = silver.sparkSession, priced(silver)
-    effects = fit_effects(quotes, _factors(), F.log("fare"))
-    error = F.log("fare") - F.col("general")
-    (
-        _with_general_price(quotes, effects)
-        .groupBy(*_MARKET)
-        .agg(F.count("*"), F.sum(error), F.sum(F.abs(error)))
-        .toDF(*_MARKET, "quotes", "error_sum", "miss_sum")
-        .write.parquet(f"{folder}/markets")
-    )
+    effects = fit_effects(quotes, _fixed_factors(), F.log("fare"))
+    unexplained = F.log("fare") - effects.predict(_fixed_factors())
+    fit_effect_table(quotes, _code_factors(), unexplained).write.parquet(f"{folder}/codes")
+    general = _with_general_price(quotes, effects, spark.read.parquet(f"{folder}/codes"))
+    error = (F.log("fare") - F.col("general")).alias("error")
+    with materialized(general.select(*_MARKET, error)) as errors:
+        _write_markets(errors, f"{folder}/markets")
     markets = spark.read.parquet(f"{folder}/markets")
-    usual_miss = markets.agg(F.sum("miss_sum") / F.sum("quotes")).first()[0]
+    usual_miss = markets.selectExpr("sum(miss * quotes) / sum(quotes)").first()[0]
     if usual_miss is None:
         log.warning("The model in %s had no fares to learn from", folder)
         usual_miss = math.inf
@@ -88,29 +107,26 @@ class FareModel:
 
     effects: Effects
     usual_miss: float
+    codes: DataFrame
     markets: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FareModel:
         general = json.loads(Storage(spark, folder).read(f"{folder}/model.json"))
-        markets = spark.read.parquet(f"{folder}/markets")
-        return cls(Effects(**general["effects"]), general["usual_miss"], markets)
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("codes", "markets"))
+        return cls(Effects(**general["effects"]), general["usual_miss"], *tables)
 
     def score(self, silver: DataFrame) -> DataFrame:
         """Add `expected_fare`, always positive, and `scatter`, the usual spread of its log."""
-
-        def shrunk(total: str, prior: float, weight: int) -> Column:
-            return (F.zeroifnull(total) + prior * weight) / (F.zeroifnull("quotes") + weight)
-
-        quotes = for_reports(silver)
-        level = shrunk("error_sum", 0.0, _QUOTES_FOR_OWN_LEVEL)
-        scatter = _NORMAL_SPREAD * shrunk("miss_sum", self.usual_miss, _QUOTES_FOR_OWN_SCATTER)
+        quotes, seen = for_reports(silver), F.zeroifnull("quotes")
+        misses = seen * F.zeroifnull("miss") + _QUOTES_FOR_OWN_SCATTER * self.usual_miss
+        scatter = _NORMAL_SPREAD * misses / (seen + _QUOTES_FOR_OWN_SCATTER)
         return (
-            _with_general_price(quotes, self.effects)
+            _with_general_price(quotes, self.effects, self.codes)
             .join(self.markets, _MARKET, "left")
             .select(
                 *quotes.columns,
-                F.exp(F.col("general") + level).alias("expected_fare"),
+                F.exp(F.col("general") + F.zeroifnull("level")).alias("expected_fare"),
                 F.greatest(scatter, F.lit(_LEAST_SCATTER)).alias("scatter"),
             )
         )

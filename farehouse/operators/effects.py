@@ -1,8 +1,9 @@
 """An additive model of categories: a prediction is the sum of one effect for each factor.
 
-Least squares on one-hot columns needs only how often each two levels occur together and the sum
-of the label at each level. One aggregation gives both, so the rows are never turned into vectors,
-and both fitting and scoring stay in generated JVM code.
+Some factors have a fixed, small set of levels, such as the weekdays. Least squares on those needs
+only how often each two levels occur together and the sum of the label at each level, which one
+aggregation gives. Other factors, such as codes, can have any number of levels. Their effects are
+found by alternating grouped means and stay in a table, which is joined to predict.
 """
 
 from __future__ import annotations
@@ -13,12 +14,9 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The size of a model. Levels beyond the most common ones, like unseen ones, have no effect.
-MAX_LEVELS = 1024
-
 Factors = Mapping[str, Column]
 # Pairs of a level and its number. A level is the hash of a value, so a factor may have any type
 # and null is a level too.
@@ -46,16 +44,15 @@ class Effects:
 
 
 def fit_effects(rows: DataFrame, factors: Factors, label: Column, penalty: float = 1.0) -> Effects:
-    """Ridge regression of `label` on the levels of the factors, in two passes over the rows."""
+    """Ridge regression of `label` on factors with fixed sets of levels, in two passes."""
     rows = rows.select(*map(F.xxhash64, factors.values()), label).toDF(*factors, "label")
-    counts = rows.unpivot([], list(factors), "factor", "level").groupBy("factor", "level").count()
-    levels = counts.orderBy(F.desc("count"), "factor", "level").limit(MAX_LEVELS).collect()
+    levels = sorted(rows.unpivot([], list(factors), "factor", "level").distinct().collect())
     if not levels:
         return Effects(0.0, {})
 
     # Position 0 is the constant term, which every row has.
     positions: dict[str, ByLevel] = {name: [] for name in factors}
-    for position, (factor, level, _) in enumerate(levels, start=1):
+    for position, (factor, level) in enumerate(levels, start=1):
         positions[factor].append((level, position))
     numbered = rows.withColumns({name: _look_up(F.col(name), positions[name]) for name in factors})
     together, label_sums = _normal_equations(numbered, list(factors), size=len(levels) + 1)
@@ -68,6 +65,39 @@ def fit_effects(rows: DataFrame, factors: Factors, label: Column, penalty: float
     return Effects(weights[0], by_factor)
 
 
+def fit_effect_table(
+    rows: DataFrame, factors: Factors, label: Column, penalty: float = 0.1, sweeps: int = 2
+) -> DataFrame:
+    """The `effect` of every `factor` and `level`, however many there are.
+
+    Each factor in turn takes the mean of what the others leave unexplained. Where two cannot be
+    told apart, the effect goes to the one that is named first. Only the first step reads the rows;
+    the others work on one row per combination of levels.
+    """
+    levels = [F.xxhash64(value).alias(name) for name, value in factors.items()]
+    cells = rows.groupBy(*levels).agg(F.count("*").alias("rows"), F.sum(label).alias("left"))
+    cells = cells.withColumns({f"of_{name}": F.lit(0.0) for name in factors})
+    for name in list(factors) * sweeps:
+        level, own = Window.partitionBy(name), f"of_{name}"
+        to_explain = F.col("left") + F.col("rows") * F.col(own)
+        effect = F.sum(to_explain).over(level) / (F.sum("rows").over(level) + penalty)
+        cells = cells.withColumns({own: effect, "left": to_explain - F.col("rows") * effect})
+    each = ", ".join(f"'{name}', {name}, of_{name}" for name in factors)
+    return cells.selectExpr(f"stack({len(factors)}, {each}) AS (factor, level, effect)").distinct()
+
+
+def add_table_effects(rows: DataFrame, table: DataFrame, factors: Factors, to: str) -> DataFrame:
+    """Add each row's effects from `fit_effect_table` to its column `to`; unseen levels have none."""
+    for name, value in factors.items():
+        effects = table.where(F.col("factor") == name).selectExpr("level _level", "effect _effect")
+        rows = (
+            rows.join(effects, F.xxhash64(value) == F.col("_level"), "left")
+            .withColumn(to, F.col(to) + F.zeroifnull("_effect"))
+            .drop("_level", "_effect")
+        )
+    return rows
+
+
 def _normal_equations(
     rows: DataFrame, factors: list[str], size: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.lists import first_element, list_length
 from farehouse.functions.quotes import days_ahead, first_carrier
+from farehouse.sources.scratch import materialize
 
 # The customary levels at which a population stability index calls for a look and for action.
 SHIFTED_FROM, CHANGED_FROM = 0.1, 0.25
+# A level is compared by itself only if the smaller side should have it in this many itineraries.
+_ITINERARIES_PER_LEVEL = 20
 
 
 def _traits() -> dict[str, Column]:
@@ -44,27 +47,52 @@ def _levels(silver: DataFrame, is_stored: bool) -> DataFrame:
     return cells.withColumn("is_stored", F.lit(is_stored))
 
 
+def _itineraries(silver: DataFrame) -> int:
+    """The number of independent draws. The quotes of one itinerary share most of their traits."""
+    return silver.select("legid").distinct().count()
+
+
 def measure_drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per trait, the population stability index between two sets of silver rows, and a verdict.
 
-    Null is a level like any other. Half a quote is added to each count, so a level that one side
-    lacks has a finite weight. The index and the verdict are null if a side has no rows.
+    Null is a level like any other. Levels too rare to compare are pooled into one, and the index
+    that chance alone would give two samples of so many itineraries is taken off. Half a quote is
+    added to each count, so a level that one side lacks has a finite weight. The index and the
+    verdict are null if a side has no rows.
     """
-    counts = (
+    draws = [max(_itineraries(side), 1) for side in (stored, delivered)]
+    counts = materialize(
         _levels(stored, True)
         .union(_levels(delivered, False))
         .groupBy("trait", "level")
         .agg(F.count_if("is_stored").alias("old"), F.count_if(~F.col("is_stored")).alias("new"))
     )
+    totals = counts.groupBy("trait").agg(F.sum("old").alias("all_old"), F.sum("new").alias("all_new"))
+    old_share, new_share = F.try_divide("old", "all_old"), F.try_divide("new", "all_new")
+    is_common = (old_share + new_share) / 2 * min(draws) >= _ITINERARIES_PER_LEVEL
+    is_null = F.col("level").isNull().cast("int")
+    tallies = {
+        "new_levels": F.count_if(F.col("old") == 0),
+        "lost_levels": F.count_if(F.col("new") == 0),
+        "stored_null_share": F.sum(is_null * old_share),
+        "delivered_null_share": F.sum(is_null * new_share),
+    }
+    pools = (
+        counts.join(totals, "trait")
+        .groupBy("trait", F.when(is_common, F.struct("level")))
+        .agg(
+            F.sum("old").alias("old"),
+            F.sum("new").alias("new"),
+            *(tally.alias(name) for name, tally in tallies.items()),
+        )
+    )
 
-    def null_share(side: str) -> Column:
-        nulls = F.when(F.col("level").isNull(), F.col(side)).otherwise(0)
-        return F.try_divide(F.sum(nulls), F.sum(side))
-
-    # The sum of (q - p) * ln(q / p), arranged so that no level needs to know the totals.
+    # The sum of (q - p) * ln(q / p), arranged so that no pool needs to know the smoothed totals.
     old, new = F.col("old") + 0.5, F.col("new") + 0.5
     growth = F.log(new / old)
     divergence = F.sum(new * growth) / F.sum(new) - F.sum(old * growth) / F.sum(old)
+    by_chance = (F.count("*") - 1) * (1 / draws[0] + 1 / draws[1])
+    excess = F.greatest(divergence - by_chance, F.lit(0.0))
     index = F.col("stability_index")
     verdict = (
         F.when(index >= CHANGED_FROM, "changed")
@@ -72,13 +100,10 @@ def measure_drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .when(index.isNotNull(), "stable")
     )
     return (
-        counts.groupBy("trait")
+        pools.groupBy("trait")
         .agg(
-            F.count_if(F.col("old") == 0).alias("new_levels"),
-            F.count_if(F.col("new") == 0).alias("lost_levels"),
-            null_share("old").alias("stored_null_share"),
-            null_share("new").alias("delivered_null_share"),
-            F.when((F.sum("old") > 0) & (F.sum("new") > 0), divergence).alias("stability_index"),
+            *(F.sum(name).alias(name) for name in tallies),
+            F.when((F.sum("old") > 0) & (F.sum("new") > 0), excess).alias("stability_index"),
         )
         .withColumn("verdict", verdict)
     )

@@ -6,7 +6,8 @@ import logging
 import sys
 import textwrap
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -22,6 +23,7 @@ from farehouse.plans.retention import archive_table, retire_days
 from farehouse.registry import named_queries
 from farehouse.schema import FEED, ddl
 from farehouse.session import build_session, local_session
+from farehouse.sources.snapshot import Snapshot, open_stored
 from farehouse.sources.table import RowCountMismatch, Table, WrongKindOfTable
 from farehouse.streaming import alerts, batches, ingest, summaries
 
@@ -91,29 +93,35 @@ def _validate(args: Namespace) -> None:
 
 def _recover(args: Namespace) -> None:
     """Mend what `validate` has quarantined, and accept the records that are then valid."""
-    recover(Table.open(_session(args), args.quarantine), _table(args))
+    with _changing(args, args.quarantine) as quarantine, _changing(args, args.table) as accepted:
+        recover(quarantine, accepted)
 
 
 def _merge(args: Namespace) -> None:
     """Merge new and corrected quotes into a silver table."""
     quarantine = loads.quarantine_table(_session(args), args.quarantine)
-    loads.merge_quotes(_table(args), _feed(args), quarantine)
+    with _changing(args, args.table) as table:
+        loads.merge_quotes(table, _feed(args), quarantine)
 
 
 def _restate(args: Namespace) -> None:
     """Replace whole search days of a silver table by a new delivery."""
-    days = loads.restate_days(_table(args), loads.restatement(_feed(args), args.since))
+    with _changing(args, args.table) as table:
+        days = loads.restate_days(table, loads.restatement(_feed(args), args.since))
     print(*sorted(days), sep="\n")
 
 
 def _compact(args: Namespace) -> None:
     """Rewrite a table into few files."""
-    compact(_table(args), LAYOUTS.get(args.by), args.file_bytes)
+    with _changing(args, args.table) as table:
+        compact(table, LAYOUTS.get(args.by), args.file_bytes)
 
 
 def _retire(args: Namespace) -> None:
     """Move old search days from a silver table to an archive of daily totals."""
-    retire_days(_table(args), archive_table(_session(args), args.archive), args.before)
+    with _changing(args, args.table) as table:
+        held = retire_days(table, archive_table(_session(args), args.archive), args.before)
+    print(f"{held} bytes remain in the folders that `unused` lists")
 
 
 def _train(args: Namespace) -> None:
@@ -169,8 +177,18 @@ def _session(args: Namespace) -> SparkSession:
     )
 
 
-def _table(args: Namespace) -> Table:
-    return Table.open(_session(args), args.table)
+def _table(args: Namespace) -> Snapshot | Table:
+    return open_stored(_session(args), args.table)
+
+
+@contextmanager
+def _changing(args: Namespace, path: str) -> Iterator[Table]:
+    """A table to change. What the change replaces is moved out of readers' sight afterwards."""
+    table = open_stored(_session(args), path)
+    if isinstance(table, Snapshot):
+        raise WrongKindOfTable(f"The table at {path} is only rebuilt whole; `load` makes one to edit")
+    yield table
+    table.prune()
 
 
 def _feed(args: Namespace) -> DataFrame:

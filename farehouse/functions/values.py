@@ -43,6 +43,23 @@ def tidy_code(text: Column) -> Column:
     return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)
 
 
+def read_as_sql(text: str, data_type: str) -> str:
+    """`read_as` in SQL, for views that are kept in the catalog; `text` is an SQL expression."""
+    match data_type:
+        case "string":
+            return text
+        case "int" | "bigint":
+            value = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
+            return f"if({text} RLIKE r'{_WHOLE_NUMBER}', {value}, NULL)"
+        case "float":
+            value = f"try_cast({text} AS float)"
+            is_finite = f"abs({value}) < double('inf')"
+            return f"if({text} RLIKE r'{_DECIMAL_NUMBER}' AND {is_finite}, {value}, NULL)"
+        case "boolean":
+            return rf"if({text} RLIKE r'(?i)\A(?:true|false)\z', boolean({text}), NULL)"
+    raise ValueError(f"Exported text cannot be read as {data_type} in a view")
+
+
 def read_as(text: Column, data_type: str) -> Column:
     """Read `text` as the named type. Strings stay exactly as they are."""
     match data_type:

@@ -9,22 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import Iteration, materialize
 
-# The largest of many separate graphs that is solved inside a task: a few seconds and 100 MB.
-MAX_NODES_IN_TASK = 1_000
 _STEPS_PER_WRITE = 6
 
 
-def _link_ends(links: DataFrame, *keep: str) -> DataFrame:
-    return links.select(*keep, F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The weighted PageRank `score` of each `node`. `links` is read several times.
 
@@ -40,12 +32,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     leads_on = F.col("source").eqNullSafe(F.col("node"))
     received = [F.expr(f"sum({name} * chance) AS {name}") for name in ("score", "previous")]
     moved, on_nodes = F.expr("sum(abs(score - previous))"), F.sum(F.when(~is_relay, F.col("score")))
+    iteration = Iteration(links.sparkSession)
     # Each step shrinks the movement, at first at most 2, by the damping factor or more.
     for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_WRITE)):
         for _ in range(_STEPS_PER_WRITE):
             passed_on = scores.join(moves, leads_on)
             scores = passed_on.groupBy(F.col("target").alias("node")).agg(*received)
-        scores = materialize(scores)
+        scores = iteration.advance(scores)
         movement, total = scores.agg(F.zeroifnull(moved), on_nodes).first()
         if movement < tolerance:
             break
@@ -59,7 +52,8 @@ def _random_walk(links: DataFrame, damping: float) -> DataFrame:
     the ratios between the real nodes as they are, and a step needs no total over all nodes.
     """
     outgoing = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    nodes = materialize(_link_ends(links).join(outgoing, "node", "left"))
+    ends = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    nodes = materialize(ends.join(outgoing, "node", "left"))
     relay, node = F.lit(None), F.col("node")
     follow = links.join(nodes, F.col("source") == node).select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
@@ -70,37 +64,12 @@ def _random_walk(links: DataFrame, damping: float) -> DataFrame:
     return follow.union(leave).union(linger).union(arrive)
 
 
-def cheapest_paths(
-    links: DataFrame, graph: str, max_nodes_in_task: int = MAX_NODES_IN_TASK
-) -> DataFrame:
+def cheapest_paths(links: DataFrame, graph: str) -> DataFrame:
     """The least total `weight` from each node to each other one that it can reach.
 
-    The column `graph` divides the links into separate graphs, in each of which an ordered pair of
-    different nodes has at most one link. The graphs are measured first. If all are small, they are
-    spread over the tasks and solved there; if not, repeated joins give the same answer. `links` is
-    read several times.
+    The column `graph` divides the links into separate graphs. `links` is read several times.
     """
     links = links.select(graph, "source", "target", F.col("weight").cast("double"))
-    sizes = _link_ends(links, graph).groupBy(graph).count()
-    if (sizes.agg(F.max("count")).first()[0] or 0) > max_nodes_in_task:
-        return _cheapest_paths_by_joins(links, graph)
-
-    def floyd_warshall(one_graph: pd.DataFrame) -> pd.DataFrame:
-        positions, nodes = pd.factorize(pd.concat([one_graph["source"], one_graph["target"]]))
-        source, target = np.split(positions, 2)
-        cost = np.full((len(nodes), len(nodes)), np.inf)
-        cost[source, target] = one_graph["weight"]
-        for via in range(len(nodes)):
-            np.minimum(cost, cost[:, via, None] + cost[via], out=cost)
-        np.fill_diagonal(cost, np.inf)
-        source, target = np.nonzero(np.isfinite(cost))
-        paths = {"source": nodes[source], "target": nodes[target], "weight": cost[source, target]}
-        return pd.DataFrame({graph: one_graph[graph].iloc[0], **paths})
-
-    return links.groupBy(graph).applyInPandas(floyd_warshall, links.schema)
-
-
-def _cheapest_paths_by_joins(links: DataFrame, graph: str) -> DataFrame:
     onward = links.toDF(graph, "target", "next", "extra")
 
     def one_link_longer(paths: DataFrame) -> DataFrame:
@@ -121,12 +90,12 @@ def lower_until_stable(
     `extend` turns rows of keys and cost into those one step further. It is only given the rows
     that the last step improved, until a step improves none.
     """
-    best = materialize(start.groupBy(*keys).agg(F.min(cost).alias(cost)))
-    improved = best
+    iteration = Iteration(start.sparkSession)
+    best = improved = iteration.advance(start.groupBy(*keys).agg(F.min(cost).alias(cost)))
     known, offered = F.min(cost), F.min("offered")
     while not improved.isEmpty():
         offers = extend(improved).select(*keys, F.col(cost).alias("offered"))
-        merged = materialize(
+        merged = iteration.advance(
             best.unionByName(offers, allowMissingColumns=True)
             .groupBy(*keys)
             .agg(

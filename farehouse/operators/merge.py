@@ -1,49 +1,52 @@
-"""Merge rows into a stored table by key."""
+"""Change the rows of a stored table by key, rewriting only the files that hold one of the keys."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import materialized
-from farehouse.sources.table import Partitions, Table
+from farehouse.sources.table import Batches, Table, Version
 
 
-def upsert(table: Table, rows: DataFrame, keys: list[str], earliest: str | None = None) -> None:
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    keys: list[str],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    batches: Batches | None = None,
+) -> None:
     """Let `rows` take the place of all stored rows with the same keys, in one commit.
 
-    Only the periods of the table's layout that lose or gain a row are rewritten. If the keys
-    do not tell the period, the whole table is searched for them, unless `earliest` names a column
-    of `rows` with the first date under which each key can be stored.
-
-    Stored rows with a null in their key match nothing and stay. Merging the same rows again
-    changes nothing.
+    With `combine`, their place is taken by what it makes of the stored and the new rows together.
+    Rows that match nothing are appended and cost no rewrite. Stored rows with a null in their key
+    match nothing and stay.
     """
-    with materialized(rows) as incoming:
-
-        def merged_with(stored: DataFrame) -> DataFrame:
-            kept = stored.join(incoming, keys, "left_anti")
-            return kept.unionByName(incoming.select(*table.schema))
-
-        if table.layout is None:
-            table.replace(merged_with(table.read()))
-        else:
-            touched = _touched_periods(table, incoming, keys, earliest)
-            table.replace_partitions(merged_with(table.read(touched)), touched)
-
-
-def _touched_periods(
-    table: Table, rows: DataFrame, keys: list[str], earliest: str | None
-) -> Partitions:
-    layout, searched = table.layout, table.version.partitions
-    if not searched:
-        return ()
-    if layout.column in keys:
-        return layout.partitions_of(rows)
-    if earliest:
-        first = rows.agg(F.min(replace(layout, column=earliest).partition())).first()[0]
-        searched = {period for period in searched if not period or (first and period >= first)}
-    replaced = table.read(searched).join(rows, keys, "left_semi")
-    return layout.partitions_of(rows.select(layout.column).union(replaced.select(layout.column)))
+    with materialized(rows.select(*table.schema)) as incoming:
+        hit = _files_with(table, incoming, keys)
+        stored, changed = table.scan(hit), incoming
+        if combine:
+            changed = combine(stored.join(incoming, keys, "left_semi").unionByName(incoming))
+        staged = table.stage(stored.join(incoming, keys, "left_anti").unionByName(changed))
+        table.commit(table.without_files(hit).plus(staged), batches)
+
+
+def delete(table: Table, rows: DataFrame, keys: list[str]) -> None:
+    """Take the stored rows with the keys of `rows` out of the table, in one commit."""
+    hit = _files_with(table, rows, keys)
+    staged = table.stage(table.scan(hit).join(rows, keys, "left_anti"))
+    table.commit(table.without_files(hit).plus(staged))
+
+
+def _files_with(table: Table, rows: DataFrame, keys: list[str]) -> Version:
+    """Read only the key columns, and only in the periods of `rows` if the keys tell the period."""
+    layout, searched = table.layout, table.version
+    if searched.folders and layout and layout.column in keys:
+        searched = searched.only(layout.partitions_of(rows))
+    if not searched.folders:
+        return searched
+    # A file's name within the table: its write, its period if there is a layout, and its own name.
+    name = f"substring_index(_metadata.file_path, '/', {-3 if layout else -2}) AS _file"
+    matches = table.scan(searched).selectExpr(*keys, name).join(rows, keys, "left_semi")
+    return Version(layout, sorted(row[0] for row in matches.select("_file").distinct().collect()))

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.values import read_as
+from farehouse.functions.values import read_as, read_as_sql
 from farehouse.plans.inspection import log_table
 from farehouse.schema import BRONZE, RAW
 from farehouse.sources import delimited
-from farehouse.sources.catalog import register_folder
+from farehouse.sources.catalog import register_if_absent
 from farehouse.sources.storage import Storage
 from farehouse.sources.table import Table
-from farehouse.sources.transfer import Copy, File, copy_lines, list_files
+from farehouse.sources.transfer import File, copy_files, list_files
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +24,6 @@ LINES_NAME = "bronze_itinerary_lines"
 PREVIEW_BYTES = 1024
 REJECTED_LINES = {"source_file": "string", "line_text": "string"}
 
-# The most that one task copies of an export, unless it is compressed and so cannot be cut.
-PIECE_BYTES = 1024 * 1024 * 1024
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
-
 
 @cache
 def _typed_fields() -> dict[str, Column]:
@@ -63,49 +58,48 @@ def find_exports(spark: SparkSession, source: str) -> dict[str, File]:
     return list_files(require_source(spark, source))
 
 
-def land_exports(
-    spark: SparkSession, source: str, folder: str, piece_bytes: int = PIECE_BYTES
-) -> list[str]:
-    """Copy the exports that the bronze `folder` lacks into it, unchanged; return their names.
-
-    An export larger than `piece_bytes` lands in pieces, so that many tasks share the copying.
-    """
+def land_exports(spark: SparkSession, source: str, folder: str) -> list[str]:
+    """Copy the exports that the bronze `folder` lacks into it, unchanged; return their names."""
     exports = find_exports(spark, source)
     storage = Storage(spark, folder)
     storage.make_folder(folder)
     folder = storage.resolve(folder)
     new = sorted(exports.keys() - list_files(folder).keys())
-
-    def pieces(name: str) -> Iterator[Copy]:
-        uri, size = exports[name]
-        step = max(size, 1) if name.endswith(_COMPRESSED) else piece_bytes
-        yield Copy(uri, f"{folder}/{name}", 0, step)
-        for start in range(step, size, step):
-            yield Copy(uri, f"{folder}/{name}{delimited.PIECE_MARK}{start}", start, start + step)
-
-    copies = [copy for name in new for copy in pieces(name)]
-    # The first piece marks an export as landed, so it comes last.
-    copy_lines(spark, [copy for copy in copies if copy.start > 0])
-    copy_lines(spark, [copy for copy in copies if copy.start == 0])
+    copy_files(spark, {f"{folder}/{name}": exports[name].uri for name in new})
     log.info("Landed %d files in %s; %d were there", len(new), folder, len(exports) - len(new))
     return new
 
 
-def build_bronze(spark: SparkSession, source: str, folder: str) -> int:
-    """Land the exports, register the bronze table over them and return its row count.
+def register_bronze(spark: SparkSession, folder: str) -> None:
+    """Put the typed `bronze_itineraries` over `folder` into the catalog, if it is absent.
 
-    The catalog gets an external table of the plain lines if it has none, and the session gets the
-    typed view `bronze_itineraries`. Neither holds data, so a second run changes nothing.
+    It is a view on an external table of the plain lines, so it shows the files that land later.
     """
+    register_if_absent(spark, LINES_NAME, {"value": "string"}, "text", folder)
+    spark.catalog.refreshTable(LINES_NAME)
+    spark.catalog.dropTempView(BRONZE_NAME)
+    if spark.catalog.tableExists(BRONZE_NAME):
+        return
+    columns = ", ".join(
+        read_as_sql(f"nullif(get(fields, {place}), r'{delimited.NULL_MARKER}')", kind) + f" {name}"
+        for place, (name, kind) in enumerate(BRONZE.items())
+    )
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {BRONZE_NAME} AS SELECT {columns} "
+        f"FROM (SELECT split(value, ',') AS fields FROM ({delimited.data_lines_sql(LINES_NAME)}))"
+    )
+
+
+def build_bronze(spark: SparkSession, source: str, folder: str) -> int:
+    """Land the exports, register the bronze table over them and return its row count."""
     landed = land_exports(spark, source, folder)
     storage = Storage(spark, folder)
     if shown := next(iter(landed or find_exports(spark, folder)), None):
         head = storage.read(f"{folder}/{shown}", PREVIEW_BYTES).decode(errors="ignore")
         log.info("%s begins with:\n%s", shown, head)
-    register_folder(spark, LINES_NAME, {"value": "string"}, "text", storage.resolve(folder))
-    bronze = read_bronze(spark, folder)
-    bronze.createOrReplaceTempView(BRONZE_NAME)
-    return log_table(BRONZE_NAME, bronze, delimited.count_data_lines(spark, folder))
+    register_bronze(spark, storage.resolve(folder))
+    row_count = delimited.count_data_lines(spark, folder)
+    return log_table(BRONZE_NAME, read_bronze(spark, folder), row_count)
 
 
 def ingest_quoted_csv(spark: SparkSession, source: str, folder: str) -> tuple[Table, Table]:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.plans.bronze import BRONZE_NAME, build_bronze, read_bronze, require_source
 from farehouse.plans.gold import DAILY_SUMMARIES, Summary, build_gold
 from farehouse.plans.lease import exclusive_run
-from farehouse.plans.silver import SILVER_NAME, build_silver, silver_table
-from farehouse.sources.table import Table
+from farehouse.plans.silver import SILVER_NAME, build_silver, silver_snapshot
+from farehouse.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +46,10 @@ class Layers:
     def bronze(self) -> DataFrame:
         return read_bronze(self.spark, self.bronze_folder)
 
-    def silver(self) -> Table:
-        return silver_table(self.spark, f"{self.folder}/silver")
+    def silver(self) -> Snapshot:
+        return silver_snapshot(self.spark, f"{self.folder}/silver")
 
-    def gold(self, summary: Summary) -> Table:
+    def gold(self, summary: Summary) -> Snapshot:
         return summary.table(self.spark, self.gold_folder)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -57,12 +57,12 @@ class Layers:
         built = {name: table.read() for name, table in self._built().items()}
         return {BRONZE_NAME: self.bronze(), **built}
 
-    def locations(self) -> dict[str, list[str]]:
-        """The folders that hold each of the five tables."""
-        built = {name: table.locations for name, table in self._built().items()}
-        return {BRONZE_NAME: [self.bronze_folder], **built}
+    def locations(self) -> dict[str, str]:
+        """The folder of each of the five tables."""
+        built = {name: table.path for name, table in self._built().items()}
+        return {BRONZE_NAME: self.bronze_folder, **built}
 
-    def _built(self) -> dict[str, Table]:
+    def _built(self) -> dict[str, Snapshot]:
         gold = {summary.name: self.gold(summary) for summary in DAILY_SUMMARIES}
         return {SILVER_NAME: self.silver(), **gold}
 

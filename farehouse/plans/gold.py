@@ -21,7 +21,7 @@ from farehouse.operators.ranking import top_rows
 from farehouse.plans.inspection import log_table
 from farehouse.schema import Schema
 from farehouse.sources.catalog import register
-from farehouse.sources.table import Table
+from farehouse.sources.snapshot import Snapshot
 
 AIRLINE = ["airline_code", "airline_name"]
 TOP_ROUTES = 100
@@ -126,15 +126,14 @@ class Summary:
     schema: Schema
     compute: Callable[[DataFrame], DataFrame]
 
-    def table(self, spark: SparkSession, gold_folder: str) -> Table:
-        return Table(spark, f"{gold_folder}/{self.name}", self.schema)
+    def table(self, spark: SparkSession, gold_folder: str) -> Snapshot:
+        return Snapshot(spark, f"{gold_folder}/{self.name}", self.schema)
 
     def refresh(self, silver: DataFrame, gold_folder: str) -> DataFrame:
-        """Replace the table by a new folder, point its name at that and return the stored rows."""
+        """Replace the files in the table's folder, register it and return the stored rows."""
         table = self.table(silver.sparkSession, gold_folder)
         table.replace(self.compute(silver))
         register(table, self.name)
-        table.prune()
         return table.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.quotes import ROUTE, for_reports
 from farehouse.plans import gold
-from farehouse.sources.table import Table
+from farehouse.sources.table import Batches, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +26,19 @@ def merge_airline_batch(table: Table, silver: DataFrame, batch: str) -> None:
     """Add the quotes of a batch to the airline summary, unless a batch of that name was added."""
     if table.has_applied(batch):
         log.info("Batch %s is already in %s", batch, table.path)
-        return
+    else:
+        add_to_airlines(table, silver, {batch: 0})
+
+
+def add_to_airlines(table: Table, silver: DataFrame, batches: Batches) -> None:
+    """Add quotes to the airline summary, and record `batches` in the same commit."""
     totals = (
         gold.airline_totals(silver)
         .unionByName(table.read().drop("avg_price"))
         .groupBy(*gold.AIRLINE)
         .agg(*(F.sum(name).alias(name) for name in _AIRLINE_TOTALS))
     )
-    table.replace(gold.with_avg_price(totals), batches={batch: 0})
+    table.replace(gold.with_avg_price(totals), batches)
 
 
 def route_rank_changes(

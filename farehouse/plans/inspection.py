@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,9 +39,9 @@ def stack_by_name(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
-def footprint(rows: DataFrame, folders: Iterable[str]) -> DataFrame:
-    """One row with the row count of a table in `folders` and the number and size of its files."""
-    size = sum(Storage(rows.sparkSession, folder).size(folder) for folder in folders)
+def footprint(rows: DataFrame, folder: str) -> DataFrame:
+    """One row with the row count of a table in `folder` and the number and size of its files."""
+    size = Storage(rows.sparkSession, folder).size(folder)
     return rows.agg(
         F.count("*").alias("row_count"),
         F.lit(len(rows.inputFiles())).cast("bigint").alias("file_count"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from datetime import date
 from functools import reduce
 
@@ -10,33 +11,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.quotes import QUOTE_KEY, has_legid, present, row_digest
+from farehouse.functions.times import utc_date
 from farehouse.functions.values import read_date
 from farehouse.operators.balancing import count_by_period, deal_out
 from farehouse.operators.merge import upsert
 from farehouse.operators.ranking import first_per_group
-from farehouse.plans.bronze import find_exports, read_exports
-from farehouse.plans.silver import BY_SEARCH_DATE, raw_to_silver, silver_table, to_silver
+from farehouse.plans.bronze import read_exports, require_source
+from farehouse.plans.silver import (
+    BY_SEARCH_DATE,
+    BY_SEARCH_WEEK,
+    raw_to_silver,
+    silver_table,
+    to_silver,
+)
 from farehouse.schema import ARRIVAL_ORDER, FEED, SILVER
 from farehouse.sources.scratch import materialized
-from farehouse.sources.table import RowCountMismatch, Table, Version
-from farehouse.sources.transfer import File
+from farehouse.sources.storage import Storage, literal
+from farehouse.sources.table import Layout, RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
 
 DUPLICATE = "duplicate"
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
-_SMALL_LOAD_BYTES = 32 * 1024 * 1024
 _ROWS_WORTH_A_FILE, _MOST_ROWS_PER_FILE = 10_000, 2_000_000
+# The name under which a table and its file ledger record the number of their last load.
+_LOADS = "loads"
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
     """Feed records that were turned away, as they were delivered, each with the `reason`."""
-    return Table(spark, folder, {**FEED, "reason": "string"})
+    schema = {**FEED, "reason": "string", "landed_on": "date"}
+    return Table(spark, folder, schema, layout=Layout("landed_month", "landed_on", "month"))
 
 
 def validated_table(spark: SparkSession, folder: str) -> Table:
-    """Silver rows with the `record_id` they were delivered under."""
-    return silver_table(spark, folder, schema={"record_id": "bigint", **SILVER})
+    """Silver rows by search week, with their `record_id` and the `digest` that finds copies."""
+    schema = {"record_id": "bigint", **SILVER, "digest": "binary"}
+    return silver_table(spark, folder, BY_SEARCH_WEEK, schema)
+
+
+def file_ledger(table: Table) -> Table:
+    """The `name` of every export that was taken for `table`, with the number of its load."""
+    return Table(table.spark, f"{table.path}/_ledger", {"name": "string", "load_no": "int"})
 
 
 def incremental_table(spark: SparkSession, folder: str) -> Table:
@@ -80,16 +96,19 @@ def invalid_because() -> Column:
 def load_validated(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
     """Add the first copy of each valid quote to `accepted` and the rest to `quarantine`.
 
-    Records that either table already holds are passed over, so a load can be repeated. Whole
-    records are joined only on their unique id, and not shuffled at all while few are turned away.
-    Neither table changes unless the two account for the whole feed.
+    Records that either table already holds are passed over, so a load can be repeated. The feed is
+    judged once, on a few narrow columns, and against the ids and digests of only the periods that
+    it touches. Neither table changes unless the two account for the whole feed.
     """
-    loaded = _ids(accepted.read(), quarantine.read()).withColumn("is_loaded", F.lit(True))
-    others = _ids(feed).join(_new_quotes(feed, accepted.read()), "record_id", "left_anti")
-    with materialized(others.join(loaded, "record_id", "left")) as others:
-        good = accepted.stage(raw_to_silver(feed.join(others, "record_id", "left_anti")))
-        rejected = feed.join(others.where(~present("is_loaded")), "record_id", "left_semi")
-        bad = quarantine.stage(_with_reason(rejected))
+    feed = _with_landing_day(feed)
+    quotes = raw_to_silver(feed).withColumn("digest", row_digest(SILVER))
+    traits = [*ARRIVAL_ORDER, "landed_on", "search_date", "digest", invalid_because().alias("fault")]
+    with (
+        materialized(quotes.select(*traits)) as judged,
+        materialized(_turned_away(judged, accepted, quarantine)) as others,
+    ):
+        good = accepted.stage(quotes.join(others, "record_id", "left_anti"))
+        bad = quarantine.stage(feed.join(others.where(~F.col("is_loaded")), "record_id"))
         placed = _ids(accepted.scan(good), quarantine.scan(bad), others.where("is_loaded")).count()
     if placed != (delivered := feed.count()):
         raise RowCountMismatch(f"Read {delivered} records but placed {placed}")
@@ -97,55 +116,64 @@ def load_validated(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
     accepted.commit(accepted.version.plus(good))
 
 
+def _with_landing_day(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("landed_on", utc_date(F.unix_seconds("landed_at")))
+
+
 def _ids(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (rows.select("record_id") for rows in tables))
 
 
-def _new_quotes(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `record_id` of the first copy of each valid quote that is not `stored`.
+def _turned_away(judged: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:
+    """The `record_id` and `reason` of all but the new quotes, and whether each `is_loaded`.
 
     Copies are found by aggregating digests, so a quote sent a million times costs no more than a
     million different ones.
     """
-    digest = row_digest(SILVER).alias("digest")
-    # As a filter, this would be pushed below the typing and read the fields a second time.
-    valid_arrival = F.when(invalid_because().isNull(), F.struct(*ARRIVAL_ORDER))
-    return (
-        raw_to_silver(feed)
-        .groupBy(digest)
-        .agg(F.min(valid_arrival)["record_id"].alias("record_id"))
-        .join(stored.select(digest), "digest", "left_anti")
+    stored = accepted.read_beside(judged)
+    new = (
+        judged.where(~present("fault"))
+        .groupBy("digest")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER))["record_id"].alias("record_id"))
+        .join(stored, "digest", "left_anti")
     )
-
-
-def _with_reason(rejected: DataFrame) -> DataFrame:
-    reason = F.coalesce(invalid_because(), F.lit(DUPLICATE)).alias("reason")
-    typed = raw_to_silver(rejected.withColumn("delivered", F.struct(*FEED)))
-    return typed.select("delivered.*", reason)
+    loaded = _ids(stored, quarantine.read_beside(judged)).withColumn("found", F.lit(True))
+    reason = F.coalesce("fault", F.lit(DUPLICATE)).alias("reason")
+    others = judged.join(new, "record_id", "left_anti").join(loaded, "record_id", "left")
+    return others.select("record_id", reason, present("found").alias("is_loaded"))
 
 
 def load_new_files(table: Table, source: str) -> list[str]:
     """Append the exports in `source` that the table has not had yet, and return their names.
 
-    The names are committed together with the rows, so a run that stops at any point and is
-    repeated loads no file twice. Late quotes are added beside the rows stored for their day.
+    The new names are first added to the table's ledger under the next load number, and that number
+    is then committed with the rows. A run that finds the ledger ahead finishes that load first, so
+    no file is lost or loaded twice. Late quotes are added beside the rows stored for their day.
     """
-    exports = find_exports(table.spark, source)
-    new = [name for name in exports if not table.has_applied(name)]
-    if new:
-        staged = _stage_exports(table, [exports[name] for name in new])
-        table.commit(table.version.plus(staged), batches=dict.fromkeys(new, 0))
-    log.info("Loaded %d of %d files into %s", len(new), len(exports), table.path)
-    return new
-
-
-def _stage_exports(table: Table, files: list[File]) -> Version:
-    rows = to_silver(read_exports(table.spark, [file.uri for file in files]))
-    if table.layout is None or sum(file.size for file in files) > _SMALL_LOAD_BYTES:
-        return table.stage(rows)
-    # Opening a file per day is then most of the work, and Spark would leave it to one or two tasks.
-    cores = table.spark.sparkContext.defaultParallelism
-    return table.stage_as_divided(rows.repartition(cores, table.layout.partition()), table.layout)
+    source, ledger = require_source(table.spark, source), file_ledger(table)
+    folder = source if Storage(table.spark, source).is_folder(source) else posixpath.dirname(source)
+    loaded = _finish_load(table, ledger, folder)
+
+    load_no = ledger.version.batches.get(_LOADS, -1) + 1
+    files = table.spark.read.load(literal(source), "binaryFile", recursiveFileLookup=True)
+    names = files.select(F.substr("path", F.lit(len(folder) + 2)).alias("name"))
+    new = names.join(ledger.read(), "name", "left_anti").withColumn("load_no", F.lit(load_no))
+    if not new.isEmpty():
+        ledger.append(new.hint("rebalance"), {_LOADS: load_no})
+        loaded += _finish_load(table, ledger, folder)
+    log.info("Loaded %d files into %s", len(loaded), table.path)
+    return loaded
+
+
+def _finish_load(table: Table, ledger: Table, folder: str) -> list[str]:
+    """Append the files of the ledger's last load, unless the table has it."""
+    load_no = ledger.version.batches.get(_LOADS, -1)
+    if table.has_applied(_LOADS, load_no):
+        return []
+    names = sorted(row.name for row in ledger.read().where(F.col("load_no") == load_no).collect())
+    exports = read_exports(table.spark, [f"{folder}/{name}" for name in names])
+    table.append(to_silver(exports), {_LOADS: load_no})
+    return names
 
 
 def restatement(feed: DataFrame, since: date) -> DataFrame:
@@ -167,8 +195,8 @@ def merge_quotes(table: Table, feed: DataFrame, quarantine: Table) -> None:
     has_date = read_date(F.col("searchdate")).isNotNull()
     reason = _first_broken({"missing_id": has_legid(), "bad_date": has_date})
     feed = feed.withColumn("reason", reason)
-    rejected = feed.where(present("reason"))
-    quarantine.append(rejected.join(quarantine.read(), "record_id", "left_anti"))
+    rejected = _with_landing_day(feed.where(present("reason")))
+    quarantine.append(rejected.join(quarantine.read_beside(rejected), "record_id", "left_anti"))
     newest_first = [F.desc(name) for name in ARRIVAL_ORDER]
     keyed = raw_to_silver(feed.where(~present("reason")))
     upsert(table, first_per_group(keyed, QUOTE_KEY, newest_first), QUOTE_KEY)

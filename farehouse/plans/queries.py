@@ -29,11 +29,10 @@ def _daily_job(spark: SparkSession, source: str) -> DailyJob:
     return DailyJob(source, Layers(spark, work_folder(spark, "daily")), retry_delay_seconds=5)
 
 
-def _built_layers(spark: SparkSession, data_dir: str) -> Layers:
+def _built_layers(spark: SparkSession, data_dir: str) -> tuple[Layers, RowCounts]:
     with ExportReplay(read_lines(spark, data_dir)) as exports:
         job = _daily_job(spark, exports.deliver())
-        job.run()
-    return job.layers
+        return job.layers, job.run()
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +41,12 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Bronze and silver give one row each. Every gold row follows, with its group in `key1` and
     `key2`.
     """
-    tables = _built_layers(spark, data_dir).tables()
+    layers, row_counts = _built_layers(spark, data_dir)
+    listed = {
+        name: spark.range(1, numPartitions=1).selectExpr(f"{row_counts[name]}L AS row_count")
+        for name in (bronze.BRONZE_NAME, silver.SILVER_NAME)
+    }
     contents = {
-        bronze.BRONZE_NAME: ["count(*) AS row_count"],
-        silver.SILVER_NAME: ["count(*) AS row_count"],
         gold.AIRLINE_PRICES.name: [
             "airline_code AS key1",
             "airline_name AS key2",
@@ -63,7 +64,8 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "avg_price",
         ],
     }
-    listed = {name: rows.selectExpr(*contents[name]) for name, rows in tables.items()}
+    for summary in gold.DAILY_SUMMARIES:
+        listed[summary.name] = layers.gold(summary).read().selectExpr(*contents[summary.name])
     return stack_by_name(listed).select("table_name", "key1", "key2", "row_count", "avg_price")
 
 
@@ -127,7 +129,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bronze and silver must have the same number of rows, and the bytes tell what each layer costs.
     """
-    layers = _built_layers(spark, data_dir)
+    layers, _ = _built_layers(spark, data_dir)
     tables, folders = layers.tables(), layers.locations()
     return stack_by_name({name: footprint(rows, folders[name]) for name, rows in tables.items()})
 
@@ -137,8 +139,8 @@ def layer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column that is filled in bronze but not in silver points to a conversion that fails.
     """
-    tables = _built_layers(spark, data_dir).tables()
-    return stack_by_name({name: describe(rows) for name, rows in tables.items()})
+    layers, _ = _built_layers(spark, data_dir)
+    return stack_by_name({name: describe(rows) for name, rows in layers.tables().items()})
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +170,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Text is parsed once here, so that reports can read single columns of real dates and numbers.
     """
-    table = silver.silver_table(spark, work_folder(spark, "silver"))
+    table = silver.silver_snapshot(spark, f"{work_folder(spark, 'build')}/silver")
     silver.build_silver(bronze.type_fields(read_feed(spark, data_dir)), table)
     return table.read()
 
@@ -251,6 +253,7 @@ def silver_restate_days(
     table = silver.silver_table(spark, work_folder(spark, "silver"), silver.BY_SEARCH_DATE)
     loads.load_in_bulk(table, read_history(spark, data_dir))
     days = loads.restate_days(table, loads.restatement(read_feed(spark, data_dir), since))
+    table.prune()
     return (
         table.read()
         .groupBy("search_date")
@@ -272,10 +275,16 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_in_bulk(table, read_history(spark, data_dir))
     quarantine = loads.quarantine_table(spark, f"{folder}/quarantine")
     loads.merge_quotes(table, read_feed(spark, data_dir), quarantine)
+    table.prune()
     return table.read()
 
 
-def silver_compaction(spark: SparkSession, data_dir: str, files_per_core: int = 8) -> DataFrame:
+def silver_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    files_per_core: int = 8,
+) -> DataFrame:
     """Store silver in many small files, compact it by flight month and summarise each month.
 
     Frequent loads leave files so small that opening them costs more than reading them.
@@ -285,13 +294,12 @@ def silver_compaction(spark: SparkSession, data_dir: str, files_per_core: int =
     cores = spark.sparkContext.defaultParallelism
     rows_per_file = history.count() // (files_per_core * cores) + 1
     table.commit(table.stage_as_divided(history, None, maxRecordsPerFile=rows_per_file))
-    # A table too small to give every core a full file gets smaller ones, of a megabyte or more.
-    compact(table, silver.BY_FLIGHT_MONTH, min(table.size() // cores + 2**20, TARGET_FILE_BYTES))
+    compact(table, silver.BY_FLIGHT_MONTH, target_file_bytes)
     table.prune()
     return (
-        table.read()
+        table.read(with_period=True)
         .withColumn("file", F.input_file_name())
-        .groupBy(silver.BY_FLIGHT_MONTH.partition().alias("flight_month"))
+        .groupBy("flight_month")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("legid").alias("itinerary_count"),
@@ -306,7 +314,7 @@ def silver_retention(
 ) -> DataFrame:
     """Retire old search days from silver to an archive of totals, and summarise both by month.
 
-    Silver then stops growing, while the figures for the retired months stay what they were.
+    Readers of silver then scan only recent days, while the monthly figures stay what they were.
     """
     folder = work_folder(spark, "retention")
     table = silver.silver_table(spark, f"{folder}/silver", silver.BY_SEARCH_DATE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.quotes import row_digest
 from farehouse.functions.values import tidy_code
+from farehouse.operators.merge import delete
 from farehouse.operators.ranking import first_per_group
 from farehouse.plans.loads import DUPLICATE, invalid_because
 from farehouse.plans.silver import raw_to_silver
@@ -44,10 +45,11 @@ def recover(quarantine: Table, accepted: Table) -> None:
     it is. Records are added before they are taken out, so a stop in between loses none, and the
     next run finishes the move.
     """
-    digest = row_digest(SILVER).alias("digest")
     faulty = quarantine.read().where(F.col("reason") != DUPLICATE)
     with materialized(raw_to_silver(mend(faulty))) as mended:
-        valid = mended.where(invalid_because().isNull()).select("*", digest)
+        valid = mended.where(invalid_because().isNull()).withColumn("digest", row_digest(SILVER))
+        weeks = accepted.layout.partitions_of(valid)
         first_copies = first_per_group(valid, ["digest"], ARRIVAL_ORDER)
-        accepted.append(first_copies.join(accepted.read().select(digest), "digest", "left_anti"))
-    quarantine.replace(quarantine.read().join(accepted.read(), "record_id", "left_anti"))
+        accepted.append(first_copies.join(accepted.read(weeks), "digest", "left_anti"))
+        moved = valid.join(accepted.read(weeks), "record_id", "left_semi")
+        delete(quarantine, moved, ["record_id"])

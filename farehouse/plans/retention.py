@@ -48,11 +48,12 @@ def daily_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def retire_days(silver: Table, archive: Table, before: date) -> None:
+def retire_days(silver: Table, archive: Table, before: date) -> int:
     """Add the search days before a date to the archive, and then take them out of silver.
 
-    No file of silver is rewritten or deleted; the folders of those days become unused. The archive
-    records them, so a run that stops between the two steps and is repeated counts nothing twice.
+    The archive records the folders of those days, so a run that stops between the two steps and is
+    repeated counts nothing twice. No file is rewritten. The folders leave the sight of all readers,
+    but those that an earlier process wrote are not deleted; returns the bytes that they still hold.
     """
     silver.require_layout(BY_SEARCH_DATE)
     days = {day for day in silver.version.partitions if day is not None and day < before}
@@ -61,4 +62,7 @@ def retire_days(silver: Table, archive: Table, before: date) -> None:
     totals = daily_totals(silver.scan(replace(retiring, folders=new)))
     archive.append(totals, batches=dict.fromkeys(new, 0))
     silver.commit(silver.version.without(days))
-    log.info("Retired %d search days of %s", len(days), silver.path)
+    silver.prune()
+    held = sum(map(silver.storage.size, silver.unused_folders()))
+    log.info("Retired %d search days of %s; %d unused bytes remain", len(days), silver.path, held)
+    return held

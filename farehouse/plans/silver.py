@@ -14,6 +14,7 @@ from farehouse.plans.bronze import type_fields
 from farehouse.plans.inspection import log_table
 from farehouse.schema import DATE_FIELDS, EPOCH_FIELDS, SILVER, Schema
 from farehouse.sources.catalog import register
+from farehouse.sources.snapshot import Snapshot
 from farehouse.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,11 @@ def silver_table(
     return Table(spark, folder, schema, "orc", layout, ORC_OPTIONS)
 
 
+def silver_snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    """Like `silver_table`, for a silver that is only ever built whole."""
+    return Snapshot(spark, folder, SILVER, "orc", ORC_OPTIONS)
+
+
 @cache
 def _converted_fields(time_zone: str | None) -> dict[str, Column]:
     dates = {name: read_date(F.col(name)) for name in DATE_FIELDS}
@@ -64,7 +70,7 @@ def raw_to_silver(raw: DataFrame) -> DataFrame:
 
 
 def build_silver(
-    bronze: DataFrame, table: Table, refresh: bool = False, time_zone: str | None = None
+    bronze: DataFrame, table: Snapshot, refresh: bool = False, time_zone: str | None = None
 ) -> int:
     """Store `bronze` as the silver table, register it and return its row count.
 
@@ -76,5 +82,4 @@ def build_silver(
     else:
         log.info("Keeping the silver table at %s", table.path)
     register(table, SILVER_NAME)
-    table.prune()
     return log_table(SILVER_NAME, table.read())

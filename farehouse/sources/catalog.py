@@ -5,32 +5,41 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from farehouse.schema import Schema, ddl
-from farehouse.sources.table import Table
+from farehouse.sources.snapshot import Snapshot
+from farehouse.sources.table import Table, WrongKindOfTable
 
 
-def register_folder(
+def register_if_absent(
     spark: SparkSession, name: str, schema: Schema, file_format: str, folder: str
 ) -> None:
-    """Create an external table over `folder` if the name is free, else point the name at it."""
-    location = "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    spark.catalog.dropTempView(name)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) "
-            f"USING {file_format} OPTIONS (recursiveFileLookup true) LOCATION {location}"
-        )
+    """Create an external table over `folder`, unless the catalog has one of this name."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) "
+        f"USING {file_format} OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder)}"
+    )
 
 
-def register(table: Table, name: str) -> None:
+def register(table: Snapshot | Table, name: str) -> None:
     """Let `name` in the current database stand for the table's current rows.
 
-    A table in one folder becomes an external table that other sessions can use. One that is
-    spread over several folders becomes a view of this session.
+    A snapshot becomes an external table that other sessions can use. A name that is taken is
+    pointed at it only if it stands for the same columns and format. A `Table` becomes a view of
+    this session, in which a filter on the layout's column selects folders.
     """
-    if table.layout is None and len(table.locations) == 1:
-        folder = table.storage.resolve(table.locations[0])
-        register_folder(table.spark, name, table.schema, table.file_format, folder)
-    else:
-        table.read().createOrReplaceTempView(name)
+    if isinstance(table, Table):
+        table.read(with_period=True).createOrReplaceTempView(name)
+        return
+    spark, folder = table.spark, table.storage.resolve(table.path)
+    spark.catalog.dropTempView(name)
+    if not spark.catalog.tableExists(name):
+        register_if_absent(spark, name, table.schema, table.file_format, folder)
+        return
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    found = details["Type"], details.get("Provider", "").lower(), spark.table(name).dtypes
+    if found != ("EXTERNAL", table.file_format, list(table.schema.items())):
+        raise WrongKindOfTable(f"The catalog already has another kind of table called {name}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.schema import AIRPORTS, FEED, LINES, SILVER, Schema, ddl
-from farehouse.sources.table import Table
+from farehouse.sources.snapshot import Snapshot
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: Schema) -> DataFrame:
@@ -24,7 +24,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows left by earlier loads. The output folder of the daily job serves too."""
-    silver = Table(spark, f"{data_dir}/silver", SILVER, "orc")
+    silver = Snapshot(spark, f"{data_dir}/silver", SILVER, "orc")
     return silver.read() if silver.exists else _read(spark, data_dir, "itinerary_history", SILVER)
 
 

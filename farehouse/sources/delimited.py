@@ -3,10 +3,6 @@
 Spark's CSV reader drops empty lines and cannot tell an empty field from a missing one. The bronze
 layer has to account for every line, so files are read as text, which Spark still splits by byte
 range, and the lines are cut into fields here.
-
-A file can be read by many tasks but written by only one. A very large export is therefore kept
-in pieces of whole lines: the first under the export's name, the others under that name followed
-by `PIECE_MARK` and their position. The readers here take the pieces for one file.
 """
 
 from __future__ import annotations
@@ -26,7 +22,6 @@ from farehouse.sources.storage import literal
 
 HEADER = ",".join(RAW)
 NULL_MARKER = r"\N"
-PIECE_MARK = ".continued-at-"
 
 # One field of quoted CSV: text in double quotes, or text that does not start with one.
 _QUOTED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -42,10 +37,10 @@ def _read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     path, block_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     exact_paths = literal(paths) if isinstance(paths, str) else list(map(literal, paths))
     return spark.read.text(exact_paths, recursiveFileLookup=True).select(
-        F.substring_index(path, PIECE_MARK, 1).alias("source_file"),
+        path.alias("source_file"),
         F.col("value").alias("line_text"),
         F.xxhash64(path, block_start).alias("block"),
-        ((block_start > 0) | F.col("_metadata.file_name").contains(PIECE_MARK)).alias("further_in"),
+        (block_start > 0).alias("further_in"),
     )
 
 
@@ -70,6 +65,24 @@ def read_data_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def data_lines_sql(table: str) -> str:
+    """The `value` of the lines of `read_data_lines`, from a text table and without Python.
+
+    Any session can run this. It shuffles the first block of each file, and no other.
+    """
+    return f"""
+        SELECT value FROM {table} WHERE _metadata.file_block_start > 0
+        UNION ALL
+        SELECT value FROM (
+            SELECT value, row_number() OVER (PARTITION BY file ORDER BY place) AS line_no
+            FROM (
+                SELECT value, _metadata.file_path AS file, monotonically_increasing_id() AS place
+                FROM {table} WHERE _metadata.file_block_start = 0
+            )
+        ) WHERE line_no > 1
+    """
+
+
 def _equals_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Whether each number equals the one before it; null for the first of a task."""
     last = pa.nulls(1, pa.int64())

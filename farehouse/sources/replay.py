@@ -6,16 +6,15 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.sources.delimited import PIECE_MARK
-from farehouse.sources.scratch import materialize, work_folder
+from farehouse.sources.scratch import work_folder
 from farehouse.sources.storage import Storage
-from farehouse.sources.transfer import write_lines
+from farehouse.sources.transfer import Batches, stretches, write_lines
 
-# About as many bytes of lines as one task should have to sort.
-PIECE_BYTES = 32 * 1024 * 1024
 _LEAST_RECORDS_PER_FILE = 5000
 
 
@@ -60,36 +59,32 @@ class Replay:
 class ExportReplay(Replay):
     """One UTF-8 CSV file for each `file_id` of archived lines, in `line_no` order.
 
-    A file lands with its earliest line. One that is larger than `piece_bytes` is cut by line
-    number into pieces, each of which is sorted and written by a task of its own.
+    A file lands with its earliest line. The lines are sorted in ranges of equal size, whatever the
+    sizes of the files, and the task that writes a file only appends its sorted stretches.
     """
 
-    def __init__(
-        self, lines: DataFrame, cutoffs: Sequence[datetime] = (), piece_bytes: int = PIECE_BYTES
-    ):
+    def __init__(self, lines: DataFrame, cutoffs: Sequence[datetime] = ()):
         super().__init__(lines.sparkSession, cutoffs)
-        position = F.col("line_no").cast("double")
-        files = materialize(
-            lines.groupBy("file_id").agg(
-                self._delivery(F.min("landed_at")).alias("delivery"),
-                F.ceil(F.sum(F.octet_length("line_text") + 1) / piece_bytes).alias("pieces"),
-                F.min(position).alias("first"),
-                F.max(position).alias("last"),
-            )
-        )
-        band = F.width_bucket(position, "first", "last", "pieces")
-        piece = F.col("piece")
-        suffix = F.when(piece > 1, F.concat(F.lit(f"{PIECE_MARK}part-"), piece)).otherwise("")
-        name = F.concat(F.lit("delivery="), "delivery", F.lit("/"), "file_id", F.lit(".csv"))
-        pieces = (
-            lines.join(files, "file_id")
-            .withColumn("piece", F.least(F.coalesce(band, F.lit(1)), "pieces"))
-            .repartition("file_id", "piece")
+        ordered = (
+            lines.selectExpr("file_id", "line_no", "cast(line_text AS binary)")
+            .repartitionByRange("file_id", "line_no")
             .sortWithinPartitions("file_id", "line_no")
-            .withColumn("name", F.concat(name, suffix))
+            .mapInArrow(_joined_stretches, "file_id long, line_no long, line_text binary")
         )
+        name = F.format_string("delivery=%d/%d.csv", self._delivery(F.min("landed_at")), "file_id")
+        names = lines.groupBy("file_id").agg(name.alias("name"))
+        by_file = ordered.join(names, "file_id").repartition("file_id")
         self._storage.make_folder(self._depot)
-        write_lines(pieces, self._storage.resolve(self._depot))
+        depot = self._storage.resolve(self._depot)
+        write_lines(by_file.sortWithinPartitions("file_id", "line_no"), depot)
+
+
+def _joined_stretches(batches: Batches) -> Batches:
+    """One row for the lines that a batch has of each file, under the number of the first."""
+    for batch in batches:
+        for lines in stretches(batch, "file_id"):
+            as_list = pa.ListArray.from_arrays([0, len(lines)], lines["line_text"])
+            yield lines[:1].set_column(2, "line_text", pc.binary_join(as_list, b"\n"))
 
 
 class FeedReplay(Replay):

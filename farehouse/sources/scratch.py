@@ -66,6 +66,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         storage.remove_if_own(folder)
 
 
+class Iteration:
+    """The results of a loop, each of which is needed only to compute the next."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = work_folder(spark, "steps")
+        self._storage = Storage(spark, self._folder)
+        self._step = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then remove the result before this one."""
+        self._step += 1
+        written = _written_to(f"{self._folder}/{self._step}", rows)
+        self._storage.remove_if_own(f"{self._folder}/{self._step - 1}")
+        return written
+
+
 def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

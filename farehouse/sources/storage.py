@@ -5,6 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def resolve(self, path: str) -> str:
         """The full URI of an existing path, which means the same on every machine."""
         return self._fs.resolvePath(self._fs.makeQualified(self._path(path))).toString()
@@ -80,6 +85,7 @@ class Storage:
         """Rename a file or folder, never over another one."""
         if self.exists(target):
             raise FileExistsError(f"{target} already exists")
+        self._fs.mkdirs(self._fs.makeQualified(self._path(target)).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
@@ -92,8 +98,18 @@ class Storage:
         _own_folders.add(folder)
         return folder
 
-    def remove_if_own(self, folder: str) -> None:
-        """Remove a folder from `new_folder`, or one directly inside it; leave any other alone."""
-        if folder in _own_folders or posixpath.dirname(folder) in _own_folders:
-            self._fs.delete(self._path(folder), True)
-            _own_folders.discard(folder)
+    def remove_if_own(self, path: str) -> None:
+        """Remove a folder from `new_folder`, or anything inside one; leave any other alone."""
+        parts = path.split("/")
+        if any("/".join(parts[:depth]) in _own_folders for depth in range(1, len(parts) + 1)):
+            self._fs.delete(self._path(path), True)
+            _own_folders.discard(path)
+
+    @contextmanager
+    def removed_on_failure(self, folder: str) -> Iterator[None]:
+        """Remove a folder from `new_folder` if the block that fills it fails."""
+        try:
+            yield
+        except Exception:
+            self.remove_if_own(folder)
+            raise

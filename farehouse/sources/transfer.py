@@ -11,10 +11,9 @@ from __future__ import annotations
 import posixpath
 import shutil
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import groupby, pairwise
-from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.storage import is_hidden
 
-_BUFFER_BYTES = 1024 * 1024
+_BUFFER_BYTES = 8 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -35,15 +34,6 @@ class File(NamedTuple):
     size: int
 
 
-class Copy(NamedTuple):
-    """The lines of `source` that begin at byte `start` or later and before `end`."""
-
-    source: str
-    target: str
-    start: int
-    end: int
-
-
 def list_files(uri: str) -> dict[str, File]:
     """The visible files anywhere below a folder, or the one file at `uri`, by relative name."""
     file_system, path = _locate(uri)
@@ -59,32 +49,40 @@ def list_files(uri: str) -> dict[str, File]:
     }
 
 
-def copy_lines(spark: SparkSession, copies: Sequence[Copy]) -> None:
-    """Carry out the copies on the executors, byte for byte."""
+def copy_files(spark: SparkSession, sources: Mapping[str, str]) -> None:
+    """Copy to each target its source, on the executors and byte for byte."""
 
     def copy_each(batches: Batches) -> None:
         for batch in batches:
             for copy in batch.to_pylist():
                 _copy(**copy)
 
-    if copies:
-        _run(spark.createDataFrame(pa.table(list(zip(*copies)), names=Copy._fields)), copy_each)
+    if sources:
+        copies = pa.table({"target": list(sources), "source": list(sources.values())})
+        _run(spark.createDataFrame(copies), copy_each)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write each `line_text` to the file `name` in `folder`.
+    """Write each `line_text`, followed by a line feed, to the file `name` in `folder`.
 
     The lines of a file must follow each other in one partition. They are streamed, not gathered.
     """
 
     def write_each(batches: Batches) -> None:
-        for name, stretches in groupby(_stretches(batches), itemgetter(0)):
+        named = (part for batch in batches for part in stretches(batch, "name"))
+        for name, parts in groupby(named, lambda part: part["name"][0].as_py()):
             with _new_file(f"{folder}/{name}") as sink:
-                sink.writelines(content for _, content in stretches)
+                sink.writelines(b"\n".join([*part["line_text"].to_pylist(), b""]) for part in parts)
 
     _run(lines.selectExpr("name", "cast(line_text AS binary)"), write_each)
 
 
+def stretches(batch: pa.RecordBatch, key: str) -> Batches:
+    """The parts of a batch in which `key` stays the same."""
+    for start, end in pairwise([0, *pc.run_end_encode(batch[key]).run_ends.to_pylist()]):
+        yield batch[start:end]
+
+
 def _run(rows: DataFrame, task: Callable[[Batches], None]) -> None:
     def without_result(batches: Batches) -> Batches:
         task(batches)
@@ -93,31 +91,10 @@ def _run(rows: DataFrame, task: Callable[[Batches], None]) -> None:
     rows.mapInArrow(without_result, "done boolean").write.format("noop").mode("append").save()
 
 
-def _stretches(batches: Batches) -> Iterator[tuple[str, bytes]]:
-    """The name and the content of each stretch of lines that go to the same file."""
-    for batch in batches:
-        names, lines = pc.run_end_encode(batch["name"]), batch["line_text"].to_pylist()
-        bounds = pairwise([0, *names.run_ends.to_pylist()])
-        for name, (start, end) in zip(names.values.to_pylist(), bounds):
-            yield name, b"\n".join([*lines[start:end], b""])
-
-
-def _copy(source: str, target: str, start: int, end: int) -> None:
+def _copy(source: str, target: str) -> None:
     file_system, path = _locate(source)
-    with file_system.open_input_file(path) as file, _new_file(target) as sink:
-        start, end = _next_line_start(file, start), _next_line_start(file, end)
-        shutil.copyfileobj(file.get_stream(start, end - start), sink, _BUFFER_BYTES)
-
-
-def _next_line_start(file: pa.NativeFile, offset: int) -> int:
-    """The first position from `offset` on at which a line begins, or else the end of the file."""
-    if offset == 0:
-        return 0
-    for position in range(offset - 1, file.size(), _BUFFER_BYTES):
-        line_end = file.read_at(_BUFFER_BYTES, position).find(b"\n")
-        if line_end >= 0:
-            return position + line_end + 1
-    return file.size()
+    with file_system.open_input_stream(path, compression=None) as file, _new_file(target) as sink:
+        shutil.copyfileobj(file, sink, _BUFFER_BYTES)
 
 
 @contextmanager

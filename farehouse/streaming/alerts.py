@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from farehouse.functions.quotes import ROUTE, has_legid, priced
 from farehouse.operators import quantiles
 from farehouse.plans.silver import raw_to_silver
-from farehouse.schema import ARRIVAL_ORDER
+from farehouse.schema import ddl
 from farehouse.sources.table import Table
-from farehouse.streaming.batches import STREAM, Stream, append_files, update_table
+from farehouse.streaming.batches import Stream, append_files
 
 THRESHOLDS = {"starting_airport": "string", "destination_airport": "string", "threshold": "double"}
-LOWS = {
+PRICE_DROPS = {
     "record_id": "bigint",
     "legid": "string",
     "fare": "double",
@@ -22,49 +28,49 @@ LOWS = {
 }
 
 
-def new_lows(quotes: DataFrame, known_lows: DataFrame) -> DataFrame:
-    """The quotes that undercut all earlier ones of their itinerary, continuing `known_lows`.
-
-    Only the first quote at each price can be a new low, so the others are aggregated away before
-    the window. An itinerary quoted millions of times brings one row per distinct price.
-    """
-    first_at_price = quotes.groupBy("legid", "fare").agg(
-        F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival")
-    )
-    # The standing low has no arrival, so it sorts before the quotes of the batch.
-    standing = (
-        known_lows.join(first_at_price, "legid", "left_semi")
-        .groupBy("legid")
-        .agg(F.min("fare").alias("fare"), F.max("alert_no").alias("alert_no"))
-    )
-    in_order = Window.partitionBy("legid").orderBy("arrival")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    alert_no = F.zeroifnull(F.first("alert_no").over(in_order)) + F.row_number().over(in_order) - 1
-    return (
-        first_at_price.unionByName(standing, allowMissingColumns=True)
-        .withColumn("previous_low", F.min("fare").over(earlier))
-        .where(F.col("previous_low").isNull() | (F.col("fare") < F.col("previous_low")))
-        .withColumns({"alert_no": alert_no, "record_id": F.col("arrival.record_id")})
-        .where(F.col("arrival").isNotNull())
-        .select(*LOWS)
-    )
-
-
 def alert_on_price_drops(feed: DataFrame, folder: str) -> Stream:
     """Append each record that is cheaper than all earlier ones of its itinerary.
 
-    The table is both the output and the memory, so one commit per batch keeps the two in step.
-    For that it also holds each itinerary's opening quote, under `alert_no` 0.
+    The stream's state holds one low and one count of alerts per itinerary, and a batch touches
+    only the state of its own itineraries. The alerts are never read again.
     """
-    lows = Table(feed.sparkSession, folder, LOWS)
-
-    def append_new_lows(batch: DataFrame, batch_no: int) -> None:
-        if not lows.has_applied(STREAM, batch_no):
-            lows.append(new_lows(batch, lows.read()), {STREAM: batch_no})
-
-    quotes = priced(raw_to_silver(feed)).where(has_legid()).select("legid", "fare", *ARRIVAL_ORDER)
-    is_alert = F.col("alert_no") > 0
-    return update_table(quotes, lows, append_new_lows, read=lambda: lows.read().where(is_alert))
+    quotes = priced(raw_to_silver(feed)).where(has_legid())
+    quotes = quotes.select("legid", F.unix_micros("landed_at").alias("landed"), "record_id", "fare")
+    drops = (
+        quotes.mapInArrow(_possible_lows, quotes.schema)
+        .groupBy("legid")
+        .applyInPandasWithState(
+            _follow_low, ddl(PRICE_DROPS), "low double, alerts int", "append", "NoTimeout"
+        )
+    )
+    return append_files(drops, folder, "parquet")
+
+
+def _possible_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the quotes that an earlier one nearby already matches, so a hot itinerary sends few."""
+    for batch in batches:
+        batch = batch.sort_by([("landed", "ascending"), ("record_id", "ascending")])
+        quotes = batch.select(["legid", "fare"]).to_pandas()
+        lowest_before = quotes.groupby("legid").fare.cummin().groupby(quotes.legid).shift()
+        yield batch.filter((quotes.fare < lowest_before.fillna(math.inf)).to_numpy())
+
+
+def _follow_low(
+    key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    standing = low, alerts = state.getOption or (math.inf, -1)
+    quotes = (quote for part in parts for quote in zip(part.landed, part.record_id, part.fare))
+    drops = []
+    for _, record_id, fare in sorted(quotes):
+        if fare < low:
+            alerts += 1
+            if alerts:
+                drops.append((record_id, *key, fare, low, alerts))
+            low = fare
+    if low < standing[0]:
+        state.update((low, alerts))
+    if drops:
+        yield pd.DataFrame(drops, columns=list(PRICE_DROPS))
 
 
 def bargain_thresholds(silver: DataFrame, min_quotes: int = 20) -> DataFrame:

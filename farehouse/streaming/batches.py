@@ -9,36 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from farehouse.schema import FEED, ddl
-from farehouse.sources.table import Table
+from farehouse.sources.table import Batches, Table
 
 # The name under which a table records the last micro-batch that it has taken.
 STREAM = "stream"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming job that is ready to start. `read` returns what it has stored so far.
+    """A streaming job that is ready to start. `read` returns what it has stored so far."""
 
-    Spark gives a stream one state store for each shuffle partition of the session, and commits
-    them all with every batch. A job whose state is small asks for fewer `state_stores`.
-    """
-
-    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    state_stores: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job with one of Spark's triggers, such as `processingTime`."""
-        conf = self.spark.conf
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        # The stream takes its own copy of the settings as it starts.
-        conf.set(_SHUFFLE_PARTITIONS, self.state_stores or usual)
-        try:
-            return self.writer.trigger(**trigger).start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
+        return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -76,27 +62,26 @@ def append_files(rows: DataFrame, folder: str, file_format: str, **options: str)
     writer = rows.writeStream.format(file_format).options(
         path=folder, checkpointLocation=f"{folder}/_checkpoint", **options
     )
-    return Stream(spark, writer, lambda: spark.read.load(folder, file_format, rows.schema))
+    return Stream(writer, lambda: spark.read.load(folder, file_format, rows.schema))
 
 
 def update_table(
     rows: DataFrame,
     table: Table,
-    apply: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    apply: Callable[[DataFrame, Batches], None],
     read: Callable[[], DataFrame] | None = None,
-    state_stores: int | None = None,
 ) -> Stream:
-    """Call `apply` with each micro-batch and its number. After a stop the last may come again."""
+    """Call `apply` with each micro-batch, and with the note of it that it must commit to `table`.
+
+    A batch that comes again after a stop is passed over if the table has that note.
+    """
 
     def each_batch(batch: DataFrame, batch_no: int) -> None:
-        # Pruning one batch late gives readers of the replaced version time to finish.
-        table.prune()
-        apply(batch, batch_no)
-
-    writer = (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
-    )
-    return Stream(rows.sparkSession, writer, read or table.read, state_stores)
+        if not table.has_applied(STREAM, batch_no):
+            # Pruning one batch late gives readers of the replaced version time to finish.
+            table.prune()
+            apply(batch, {STREAM: batch_no})
+
+    checkpoint = f"{table.path}/_checkpoint"
+    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return Stream(writer, read or table.read)

@@ -12,8 +12,8 @@ from farehouse.operators.ranking import first_per_group
 from farehouse.plans.silver import BY_SEARCH_WEEK, ORC_OPTIONS, raw_to_silver
 from farehouse.schema import ARRIVAL_ORDER, FEED, RAW
 from farehouse.sources.delimited import is_header, split_fields
-from farehouse.sources.table import Table
-from farehouse.streaming.batches import STREAM, Stream, append_files, update_table
+from farehouse.sources.table import Batches, Table
+from farehouse.streaming.batches import Stream, append_files, update_table
 
 UNIQUE_QUOTES = {**FEED, "search_date": "date", "digest": "binary"}
 CURRENT_FARES = {
@@ -42,13 +42,10 @@ def deduplicate(feed: DataFrame, folder: str) -> Stream:
     """
     table = Table(feed.sparkSession, folder, UNIQUE_QUOTES, layout=BY_SEARCH_WEEK)
 
-    def append_unseen(batch: DataFrame, batch_no: int) -> None:
-        if table.has_applied(STREAM, batch_no):
-            return
-        seen = table.read(table.layout.partitions_of(batch))
+    def append_unseen(batch: DataFrame, note: Batches) -> None:
         digested = batch.withColumn("digest", row_digest(RAW))
         first_copies = first_per_group(digested, ["digest"], ARRIVAL_ORDER)
-        table.append(first_copies.join(seen, "digest", "left_anti"), {STREAM: batch_no})
+        table.append(first_copies.join(table.read_beside(batch), "digest", "left_anti"), note)
 
     dated = feed.withColumn("search_date", read_date(F.col("searchdate")))
     return update_table(dated, table, append_unseen)
@@ -57,26 +54,29 @@ def deduplicate(feed: DataFrame, folder: str) -> Stream:
 def keep_current_fares(feed: DataFrame, folder: str) -> Stream:
     """Keep each itinerary's most recently searched quote; an older search never replaces it.
 
-    The stream's state holds the whole answer per itinerary, so a replayed batch upserts the same
-    rows again and changes nothing. It also knows each itinerary's first search, so the weeks
-    before those of a batch's itineraries are neither read nor rewritten.
+    The table is the only memory. Each batch is reduced to one row per itinerary and merged into
+    it under the batch's number, which reads the stored ids and rewrites only the files that hold
+    one of the batch's. The weeks of itineraries that are no longer on sale are never written again.
     """
-    table = Table(feed.sparkSession, folder, CURRENT_FARES, layout=BY_SEARCH_WEEK)
-    seats = F.col("seatsremaining").alias("seats_remaining")
-    newest = F.max(F.struct("search_date", *ARRIVAL_ORDER, "flight_date", "fare", seats))
-    changed = (
+    schema = {**CURRENT_FARES, "landed_at": "timestamp"}
+    table = Table(feed.sparkSession, folder, schema, layout=BY_SEARCH_WEEK)
+    quotes = (
         for_reports(raw_to_silver(feed))
         .where(has_legid() & present("search_date"))
-        .groupBy("legid")
-        .agg(
-            newest.alias("newest"),
-            F.count("*").alias("quote_count"),
-            F.min("search_date").alias("first_search"),
-        )
-        .select("legid", "newest.*", "quote_count", "first_search")
+        .withColumns({"seats_remaining": F.col("seatsremaining"), "quote_count": F.lit(1)})
+        .select(*schema)
     )
 
-    def store(rows: DataFrame, _: int) -> None:
-        upsert(table, rows, ["legid"], earliest="first_search")
+    def merge(batch: DataFrame, note: Batches) -> None:
+        upsert(table, _newest_quotes(batch), ["legid"], _newest_quotes, note)
 
-    return update_table(changed, table, store, "update")
+    return update_table(quotes, table, merge, lambda: table.read().select(*CURRENT_FARES))
+
+
+def _newest_quotes(quotes: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("search_date", *ARRIVAL_ORDER, "flight_date", "fare", "seats_remaining"))
+    return (
+        quotes.groupBy("legid")
+        .agg(newest.alias("newest"), F.sum("quote_count").alias("quote_count"))
+        .select("legid", "newest.*", "quote_count")
+    )

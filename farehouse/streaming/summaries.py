@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.quotes import ROUTE, for_reports, present
 from farehouse.functions.times import utc_date
 from farehouse.functions.values import read_date
-from farehouse.plans import gold
+from farehouse.plans import gold, gold_updates
 from farehouse.plans.silver import raw_to_silver
 from farehouse.schema import FEED
 from farehouse.sources.scratch import materialized
-from farehouse.sources.table import Layout, Table
+from farehouse.sources.table import Batches, Layout, Table
 from farehouse.streaming.batches import STREAM, Stream, update_table
 
 ROUTE_WEEKS = {
@@ -25,30 +27,32 @@ ROUTE_WEEKS = {
     "avg_price": "double",
 }
 _WEEK_SUMS = ("flight_count", "late_count", "fare_count", "fare_sum")
-# Airlines and routes are few, and each task sends only its sums, so this is enough at any scale.
-_STATE_STORES = 2
 
 
 def keep_airline_prices(feed: DataFrame, folder: str) -> Stream:
-    """Replace the airline summary after each batch, from running sums in the stream's state."""
-    table = Table(feed.sparkSession, folder, gold.AIRLINE_PRICES.schema)
-
-    def store(prices: DataFrame, _: int) -> None:
-        table.replace(prices)
-
-    running = gold.avg_price_by_airline(raw_to_silver(feed))
-    return update_table(running, table, store, "complete", state_stores=_STATE_STORES)
+    """Add each batch to the airline summary, which keeps the sums behind its means."""
+    table = gold_updates.airline_totals_table(feed.sparkSession, folder)
+    quotes = raw_to_silver(feed).select("segmentsairlinecode", "segmentsairlinename", "totalfare")
+    add_batch = partial(gold_updates.add_to_airlines, table)
+    columns = list(gold.AIRLINE_PRICES.schema)
+    return update_table(quotes, table, add_batch, lambda: table.read().select(columns))
 
 
 def keep_frequent_routes(feed: DataFrame, folder: str) -> Stream:
-    """Replace the top routes after each batch. The state counts all routes, listed or not."""
-    table = Table(feed.sparkSession, folder, {**gold.FREQUENT_ROUTES.schema, "route_rank": "int"})
+    """Replace the top routes after each batch, from stored counts of all routes, listed or not."""
+    spark, schema = feed.sparkSession, gold.FREQUENT_ROUTES.schema
+    top = Table(spark, folder, {**schema, "route_rank": "int"})
+    counts = Table(spark, f"{folder}/_checkpoint/routes", schema)
 
-    def store(counts: DataFrame, _: int) -> None:
-        table.replace(gold.rank_routes(counts))
+    def add_batch(batch: DataFrame, note: Batches) -> None:
+        if not counts.has_applied(STREAM, note[STREAM]):
+            both = gold.route_frequencies(batch).union(counts.read())
+            counts.replace(both.groupBy(*ROUTE).agg(F.sum("frequency").alias("frequency")), note)
+            counts.prune()
+        top.replace(gold.rank_routes(counts.read()), note)
 
-    running = gold.route_frequencies(raw_to_silver(feed))
-    return update_table(running, table, store, "complete", state_stores=_STATE_STORES)
+    quotes = raw_to_silver(feed).select("startingairport", "destinationairport", "totalfare")
+    return update_table(quotes, top, add_batch)
 
 
 def keep_route_weeks(feed: DataFrame, folder: str, grace_days: int = 2) -> Stream:
@@ -67,13 +71,12 @@ def keep_route_weeks(feed: DataFrame, folder: str, grace_days: int = 2) -> Strea
         .withColumn("is_late", days_into_week >= 7 + grace_days)
     )
 
-    def add_batch(batch: DataFrame, batch_no: int) -> None:
-        if not late_records.has_applied(STREAM, batch_no):
-            late_records.append(batch.where("is_late"), {STREAM: batch_no})
-        if not weeks.has_applied(STREAM, batch_no):
-            with materialized(_week_totals(batch)) as added:
-                stored = weeks.read(weeks.layout.partitions_of(added)).select(added.columns)
-                weeks.replace_partitions(_combined(added.union(stored)), batches={STREAM: batch_no})
+    def add_batch(batch: DataFrame, note: Batches) -> None:
+        if not late_records.has_applied(STREAM, note[STREAM]):
+            late_records.append(batch.where("is_late"), note)
+        with materialized(_week_totals(batch)) as added:
+            stored = weeks.read_beside(added).select(added.columns)
+            weeks.replace_partitions(_combined(added.union(stored)), batches=note)
 
     return update_table(records, weeks, add_batch, read=lambda: weeks.read().select(*ROUTE_WEEKS))
 

@@ -1,8 +1,13 @@
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
 import pytest
 
 from farehouse.session import local_session
+from farehouse.sources import storage
 from tests import builders
 from tests.support import data_folder
 
@@ -22,16 +27,39 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataFolders(dict):
+    """The supplied tables, small ones full of odd values, and ones without rows, each on demand."""
+
+    def __init__(self, new_folder: Callable[[str], Path]):
+        self._new_folder = new_folder
+
+    def __missing__(self, kind: str) -> str:
+        write = {"awkward": builders.awkward_data_folder, "empty": builders.write_data_folder}
+        folder = data_folder("sf0.01") if kind == "supplied" else write[kind](self._new_folder(kind))
+        return self.setdefault(kind, folder)
+
+
 @pytest.fixture(scope="session")
-def data_folders(tmp_path_factory) -> dict[str, str]:
-    """The supplied tables, small ones full of odd values, and ones without rows."""
-    return {
-        "supplied": data_folder("sf0.01"),
-        "awkward": builders.awkward_data_folder(tmp_path_factory.mktemp("awkward")),
-        "empty": builders.write_data_folder(tmp_path_factory.mktemp("empty")),
-    }
+def data_folders(tmp_path_factory) -> DataFolders:
+    return DataFolders(tmp_path_factory.mktemp)
 
 
 @pytest.fixture(params=["supplied", "awkward", "empty"])
 def data_dir(request, data_folders) -> str:
     return data_folders[request.param]
+
+
+@pytest.fixture
+def database(spark) -> Iterator[str]:
+    """A new, current database, in which no name is taken."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    spark.catalog.setCurrentDatabase(name)
+    yield name
+    spark.catalog.setCurrentDatabase("default")
+
+
+@pytest.fixture
+def new_process(monkeypatch) -> Callable[[], None]:
+    """Call it to go on as a process that has written nothing so far."""
+    return lambda: monkeypatch.setattr(storage, "_own_folders", set())

@@ -8,14 +8,14 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from farehouse.plans import bronze
 from farehouse.schema import BRONZE, LINES
-from farehouse.sources.delimited import PIECE_MARK, count_data_lines, read_data_lines
+from farehouse.sources.dataset import read_lines
+from farehouse.sources.delimited import count_data_lines, read_data_lines
 from farehouse.sources.replay import ExportReplay
 from tests.builders import HEADER, NOON, frame, line, write_export
-from tests.support import files_in, rows, settings
+from tests.support import assert_same_rows, files_in, rows, settings
 
 
 @pytest.fixture
@@ -65,39 +65,17 @@ def test_a_missing_source_fails_before_anything_is_written(spark, source, folder
     assert not folder.exists()
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 10, 64])
-def test_a_large_export_lands_in_pieces_that_read_as_one_file(spark, source, folder, piece_bytes):
-    texts = ["123456789", "", "", "a line much longer than a piece", "123456789", "é" * 9, "end"]
-    export = write_export(source / "big.csv", *texts)
-    bronze.land_exports(spark, str(source), str(folder), piece_bytes)
-    pieces = {int(n.partition(PIECE_MARK)[2] or 0): text for n, text in files_in(folder).items()}
-    assert len(pieces) > 1
-    assert b"".join(pieces[start] for start in sorted(pieces)) == export.read_bytes()
-    expected = [(f"file:{folder}/big.csv", text) for text in sorted(texts[1:])]
-    assert rows(read_data_lines(spark, str(folder))) == expected
+def test_a_large_export_lands_as_one_identical_file(spark, source, folder):
+    write_export(source / "big.continued-at-1.csv", HEADER, *[line()] * 200_000)
+    assert bronze.build_bronze(spark, str(source), str(folder)) == 200_000
+    assert files_in(folder, "*") == files_in(source)
 
 
-def test_a_compressed_export_is_never_cut(spark, source, folder):
-    write_export(source / "big.csv.gz").write_bytes(gzip.compress(b"header\n" + b"row\n" * 50))
-    bronze.land_exports(spark, str(source), str(folder), piece_bytes=8)
-    assert files_in(folder) == files_in(source)
-
-
-def test_landing_that_stops_between_pieces_is_finished_later(spark, source, folder, monkeypatch):
-    write_export(source / "big.csv", "header", *map(str, range(100)))
-    copy_lines = bronze.copy_lines
-
-    def stop_at_first_pieces(session, copies):
-        if copies[0].start == 0:
-            raise InterruptedError
-        copy_lines(session, copies)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(bronze, "copy_lines", stop_at_first_pieces)
-        bronze.land_exports(spark, str(source), str(folder), piece_bytes=50)
-    assert bronze.land_exports(spark, str(source), str(folder), piece_bytes=50) == ["big.csv"]
-    legids = bronze.read_bronze(spark, str(folder)).select(F.col("legid").cast("int"))
-    assert rows(legids) == [(number,) for number in range(100)]
+def test_a_copy_that_was_stopped_is_neither_read_nor_taken_for_landed(spark, source, folder):
+    write_export(source / "a.csv", HEADER, line(legid="whole"))
+    write_export(folder / ".draft-of-a-stopped-task", HEADER, line(legid="half"))
+    assert bronze.land_exports(spark, str(source), str(folder)) == ["a.csv"]
+    assert rows(bronze.read_bronze(spark, str(folder)), "legid") == [("whole",)]
 
 
 @pytest.mark.parametrize("task_bytes", [300, 10**8], ids=["split files", "files share a task"])
@@ -128,7 +106,7 @@ def test_every_line_is_cut_at_every_comma(spark, folder):
     ]
 
 
-def test_the_table_is_registered_and_logged(spark, source, folder, caplog):
+def test_the_table_is_registered_and_logged(spark, database, source, folder, caplog):
     write_export(source / "day" / "a.csv", HEADER, *[line()] * 12)
     with caplog.at_level(logging.INFO, "farehouse"):
         assert bronze.build_bronze(spark, str(source), str(folder)) == 12
@@ -139,6 +117,24 @@ def test_the_table_is_registered_and_logged(spark, source, folder, caplog):
     assert spark.table(bronze.LINES_NAME).count() == 13
 
 
+def test_another_session_sees_the_typed_table(spark, database, data_folders, folder):
+    with ExportReplay(read_lines(spark, data_folders["awkward"])) as exports:
+        bronze.build_bronze(spark, exports.deliver(), str(folder))
+    other = spark.newSession()
+    other.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    table = other.table(f"{database}.bronze_itineraries")
+    assert table.dtypes == list(BRONZE.items())
+    assert_same_rows(table.toArrow(), bronze.read_bronze(spark, str(folder)).toArrow())
+
+
+def test_the_table_is_registered_only_if_absent_and_shows_later_files(spark, database, tmp_path):
+    for name, target in (("a", "bronze"), ("b", "bronze"), ("c", "elsewhere")):
+        write_export(tmp_path / "source" / f"{name}.csv", HEADER, line(legid=name))
+        bronze.build_bronze(spark, str(tmp_path / "source"), str(tmp_path / target))
+        seen = rows(spark.table("bronze_itineraries"), "legid")
+    assert seen == [("a",), ("b",)]
+
+
 def test_an_empty_table_is_reported(spark, source, folder, caplog):
     write_export(source / "a.csv", HEADER)
     assert bronze.build_bronze(spark, str(source), str(folder)) == 0
@@ -167,11 +163,10 @@ def test_archived_lines_are_delivered_as_files_in_line_order(spark):
     assert not Path(exports.inbox).exists()
 
 
-def test_a_large_archived_file_is_written_in_pieces(spark):
-    positions = [-(2**63), *range(-(2**62), 2**62, 2**54), 2**63 - 1]
+def test_an_archived_file_that_many_tasks_sort_is_written_whole(spark):
+    positions = [-(2**63), *range(2000), 2**63 - 1]
     lines = frame(spark, LINES, [(1, number, NOON, str(number)) for number in positions[::-1]])
-    with ExportReplay(lines, piece_bytes=1000) as exports:
-        inbox = exports.deliver()
-        assert len(files_in(Path(inbox))) > 5
-        found = read_data_lines(spark, inbox).selectExpr("source_file", "bigint(line_text)")
-        assert rows(found) == [(f"file:{inbox}/delivery=0/1.csv", n) for n in positions[1:]]
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks), ExportReplay(lines) as exports:
+        content = "".join(f"{number}\n" for number in positions).encode()
+        assert files_in(Path(exports.deliver())) == {"delivery=0/1.csv": content}

@@ -16,7 +16,7 @@ from farehouse.plans.lease import RunInProgress, exclusive_run
 from farehouse.plans.queries import layer_columns, layer_row_counts
 from farehouse.registry import plain_sql
 from farehouse.schema import BRONZE, SILVER
-from farehouse.sources.table import Table
+from farehouse.sources.snapshot import Snapshot
 from tests.builders import HEADER, line, write_export
 from tests.support import files_in, rows, run_sql
 
@@ -84,12 +84,14 @@ def test_silver_files_without_a_commit_are_not_taken_for_a_table(job, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(LayerFailed):
-        patch.setattr(Table, "commit", stop)
+        patch.setattr(Snapshot, "commit", stop)
         replace(job, retries=0).run()
     landed = Path(job.layers.bronze_folder) / "a.csv"
     landed_at = landed.stat().st_mtime_ns
-    assert files_in(Path(job.layers.silver().path), "*.orc") and not job.layers.silver().exists
+    silver = job.layers.silver()
+    assert files_in(Path(job.layers.folder), "*.orc") and not silver.exists
     assert job.run()["silver_itineraries"] == 3
+    assert rows(silver.spark.read.orc(silver.path)) == rows(silver.read())
     assert landed.stat().st_mtime_ns == landed_at
 
 

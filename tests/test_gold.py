@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 
 from farehouse.plans import gold, gold_updates
 from farehouse.plans.queries import gold_price_distribution_by_month
-from tests.builders import silver
+from farehouse.sources.table import WrongKindOfTable
+from tests.builders import silver, write_export
 from tests.support import files_in, rows, run_sql
 
 
@@ -69,6 +71,25 @@ def test_a_rebuild_leaves_only_the_new_rows_and_files(spark, tmp_path):
     assert len(new_files) == 3 and not new_files.keys() & old_files.keys()
 
 
+def test_a_plain_reader_sees_only_the_build_of_the_last_process(spark, tmp_path, new_process):
+    gold.build_gold(silver(spark, route("A", "B"), route("B", "A")), str(tmp_path))
+    new_process()
+    gold.build_gold(silver(spark, route("C", "D")), str(tmp_path))
+    for summary in gold.DAILY_SUMMARIES:
+        plain = spark.read.parquet(str(tmp_path / summary.name))
+        assert plain.dtypes == list(summary.schema.items()) and plain.count() == 1
+        assert len(files_in(tmp_path / summary.name)) == 1
+        [set_aside] = summary.table(spark, str(tmp_path)).unused_folders()
+        assert files_in(Path(set_aside))
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    foreign = write_export(tmp_path / "gold_frequent_routes" / "notes.txt", "not a table")
+    with pytest.raises(WrongKindOfTable):
+        gold.FREQUENT_ROUTES.refresh(silver(spark, {}), str(tmp_path))
+    assert foreign.exists()
+
+
 def test_a_batch_is_merged_once_even_by_a_later_process(spark, tmp_path):
     batches = {
         "first": silver(spark, airline(None, 10), airline("E1", None)),

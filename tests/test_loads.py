@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.plans import fare_periods, loads
 from farehouse.plans.bronze import type_fields
@@ -13,11 +15,27 @@ from farehouse.plans.compaction import compact
 from farehouse.plans.queries import silver_compaction, silver_sample_rows
 from farehouse.plans.recovery import recover
 from farehouse.plans.retention import archive_table, retire_days
-from farehouse.plans.silver import BY_FLIGHT_MONTH, BY_SEARCH_DATE, build_silver, silver_table
+from farehouse.plans.silver import (
+    BY_FLIGHT_MONTH,
+    BY_SEARCH_DATE,
+    build_silver,
+    silver_snapshot,
+    silver_table,
+)
+from farehouse.sources.catalog import register
 from farehouse.sources.dataset import read_history
 from farehouse.sources.table import RowCountMismatch, Table, WrongKindOfTable
 from tests.builders import HEADER, NOON, feed, line, march, silver, write_export
-from tests.support import assert_same_rows, files_in, rows, run_sql, stop_before_commit, stored
+from tests.support import (
+    assert_same_rows,
+    files_in,
+    plan,
+    rows,
+    run_sql,
+    spoil,
+    stop_before_commit,
+    stored,
+)
 
 
 def quote(legid: str | None, day: int | None, fare: float | None) -> dict:
@@ -56,11 +74,11 @@ def lossy_writes(monkeypatch):
 
 
 def test_an_existing_silver_table_is_kept_even_if_empty(spark, tmp_path, caplog):
-    table = silver_table(spark, str(tmp_path))
+    table = silver_snapshot(spark, str(tmp_path))
     assert build_silver(type_fields(feed(spark)), table) == 0
     assert "silver_itineraries is empty" in caplog.messages
     before = files_in(tmp_path)
-    assert build_silver(type_fields(feed(spark, {})), silver_table(spark, str(tmp_path))) == 0
+    assert build_silver(type_fields(feed(spark, {})), silver_snapshot(spark, str(tmp_path))) == 0
     assert files_in(tmp_path) == before
 
 
@@ -95,6 +113,26 @@ def test_a_later_delivery_is_added_once_and_checked_against_the_first(spark, acc
     assert reasons == [(2, "missing_id"), (3, "duplicate"), (5, "duplicate")]
 
 
+def test_loads_and_recovery_read_only_the_periods_they_touch(spark, accepted, quarantine):
+    old = {"searchdate": "2024-01-02", "landed_at": NOON - timedelta(days=58)}
+    loads.load_validated(feed(spark, old, old, {}), accepted, quarantine)
+    spoil(accepted.read([date(2024, 1, 1)]))
+    later = feed(spark, old, old, {}, {}, {"totalfare": "$95"}).where("record_id > 2")
+    loads.load_validated(later, accepted, quarantine)
+    recover(quarantine, accepted)
+    assert rows(accepted.read([date(2024, 2, 26)]), "record_id") == [(3,), (5,)]
+    spoil(quarantine.read([date(2024, 1, 1)]))
+    loads.load_validated(later, accepted, quarantine)
+    assert rows(quarantine.read([march(1)]), "record_id", "reason") == [(4, "duplicate")]
+
+
+def test_a_load_compares_with_the_stored_digests(spark, accepted, quarantine):
+    loads.load_validated(feed(spark, {}), accepted, quarantine)
+    accepted.replace(accepted.read().withColumn("legid", F.lit("no longer what was digested")))
+    loads.load_validated(feed(spark, {}, {}), accepted, quarantine)
+    assert rows(stored(quarantine), "record_id", "reason") == [(2, "duplicate")]
+
+
 def test_outputs_that_do_not_add_up_are_not_committed(spark, accepted, quarantine, lossy_writes):
     lossy_writes()
     with pytest.raises(RowCountMismatch):
@@ -129,6 +167,14 @@ def test_a_load_that_is_stopped_and_repeated_takes_each_file_once(spark, tmp_pat
         loads.load_new_files(table(), str(source))
     assert [loads.load_new_files(table(), str(source)) for _ in range(2)] == [["late.csv"], []]
     assert fares(table()) == [("", None, None), ("a", 1, 100.0), ("late", 1, 100.0)]
+    assert not any(b".csv" in commit for commit in files_in(tmp_path / "silver", "*.json").values())
+    assert rows(loads.file_ledger(table()).read()) == [("a.csv", 0), ("late.csv", 1)]
+
+
+def test_a_single_file_can_be_loaded(spark, tmp_path):
+    export = str(write_export(tmp_path / "a.csv", HEADER, line()))
+    table = loads.incremental_table(spark, str(tmp_path / "silver"))
+    assert [loads.load_new_files(table, export) for _ in range(2)] == [["a.csv"], []]
 
 
 def test_file_names_are_not_taken_for_patterns(spark, tmp_path):
@@ -176,7 +222,15 @@ def test_retired_quotes_are_archived_once_and_late_ones_are_added(spark, by_day,
         retire_days(by_day, archive, before=march(2))
         assert fares(by_day) == [("a", 2, 20), (None, None, 30)]
         assert rows(stored(archive), "flight_count", "fare_sum") == [(1, 5), (2, 21)]
-    assert len(by_day.unused_folders()) == 2
+    assert by_day.unused_folders() == [] and len(files_in(tmp_path / "silver", "*.orc")) == 2
+
+
+def test_retired_days_of_an_earlier_process_are_hidden_and_reported(
+    spark, by_day, tmp_path, new_process
+):
+    new_process()
+    held = retire_days(by_day, archive_table(spark, str(tmp_path / "archive")), before=march(2))
+    assert held > 0 and rows(spark.read.orc(by_day.path), "totalfare") == [(20,), (30,)]
 
 
 def test_late_quotes_split_and_join_fare_periods(spark, tmp_path):
@@ -226,6 +280,17 @@ def test_compaction_spreads_copies_evenly_over_files(spark, tmp_path, layout):
     assert sizes == pytest.approx([250] * 4, abs=10)
 
 
+def test_a_month_filter_on_the_compacted_table_reads_one_folder(spark, tmp_path):
+    table = silver_table(spark, str(tmp_path))
+    table.replace(silver(spark, {}, {"flight_date": march(40)}, {"flight_date": None}))
+    compact(table, BY_FLIGHT_MONTH)
+    register(table, "by_month")
+    spoil(table.read([march(32), None]))
+    one_month = spark.sql("SELECT flight_date FROM by_month WHERE flight_month = DATE '2024-03-01'")
+    assert re.search(r"PartitionFilters: .*flight_month#\d+ = 2024-03-01", plan(one_month))
+    assert rows(one_month) == [(march(10),)]
+
+
 def test_a_rewrite_that_lost_rows_is_not_committed(by_day, lossy_writes):
     before = fares(by_day)
     lossy_writes()

@@ -107,8 +107,7 @@ def test_pagerank_with_a_dead_end_and_a_separate_part(spark):
     assert dict(pagerank(links).collect()) == pytest.approx(exact_pagerank(weights), abs=1e-9)
 
 
-@pytest.mark.parametrize("max_nodes_in_task", [100, 2], ids=["inside tasks", "by joins"])
-def test_cheapest_paths_equal_the_best_of_all_paths(spark, max_nodes_in_task):
+def test_cheapest_paths_equal_the_best_of_all_paths(spark):
     rng = random.Random(4)
     pairs = list(permutations("abcdef", 2))
     graphs = {key: {ends: rng.randint(1, 20) for ends in rng.sample(pairs, 9)} for key in (1, 2)}
@@ -118,5 +117,5 @@ def test_cheapest_paths_equal_the_best_of_all_paths(spark, max_nodes_in_task):
             if all(ends in weights for ends in pairwise(path)):
                 costs[key, path[0], path[-1]].append(sum(map(weights.get, pairwise(path))))
     links = [(key, *ends, weight) for key in graphs for ends, weight in graphs[key].items()]
-    paths = cheapest_paths(frame(spark, {"g": "int", **LINKS}, links), "g", max_nodes_in_task)
+    paths = cheapest_paths(frame(spark, {"g": "int", **LINKS}, links), "g")
     assert rows(paths) == sorted((*ends, min(found)) for ends, found in costs.items())

@@ -20,7 +20,7 @@ from farehouse.sources.table import Table
 from farehouse.streaming import alerts, ingest, summaries
 from farehouse.streaming.batches import watch_exports, watch_feed
 from tests.builders import HEADER, arrow, line, records, silver, write_export
-from tests.support import assert_same_rows, rows, run_sql, settings, stop_before_commit
+from tests.support import assert_same_rows, rows, run_sql, spoil, stop_before_commit
 
 JOBS = {
     "stream_deduplicate_quotes": ingest.deduplicate,
@@ -85,13 +85,26 @@ def test_an_empty_batch_changes_nothing(spark, tmp_path, name):
     assert before and rows(stream.read()) == before
 
 
-def test_a_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job", [summaries.keep_airline_prices, summaries.keep_frequent_routes, ingest.keep_current_fares]
+)
+def test_a_job_whose_tables_are_its_memory_keeps_no_second_copy(spark, tmp_path, job):
     deliver(tmp_path / "inbox", arrow(FEED, records({})))
-    feed = watch_feed(spark, str(tmp_path / "inbox"))
-    with settings(spark, {"spark.sql.shuffle.partitions": 5000}):
-        summaries.keep_airline_prices(feed, str(tmp_path / "gold")).catch_up()
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    assert len(list(tmp_path.glob("gold/_checkpoint/state/0/[0-9]*"))) == 2
+    stream = job(watch_feed(spark, str(tmp_path / "inbox")), str(tmp_path / "output"))
+    stream.catch_up()
+    assert stream.read().count() == 1 and not (tmp_path / "output/_checkpoint/state").exists()
+
+
+def test_price_drops_go_on_without_reading_earlier_alerts(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, arrow(FEED, records({}, {"totalfare": "90"})))
+    stream = alerts.alert_on_price_drops(watch_feed(spark, str(inbox)), str(tmp_path / "drops"))
+    stream.catch_up()
+    spoil(earlier := stream.read())
+    deliver(inbox, arrow(FEED, records({"totalfare": "90"}, {"totalfare": "80"}, first_id=3)))
+    stream.catch_up()
+    added = set(stream.read().inputFiles()).difference(earlier.inputFiles())
+    assert rows(spark.read.parquet(*added)) == [(4, "leg", 80, 90, 2)]
 
 
 def test_each_landed_file_reaches_silver_once(spark, tmp_path):

@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.operators.merge import upsert
-from farehouse.sources import scratch, storage
+from farehouse.operators.merge import delete, upsert
+from farehouse.sources import scratch
 from farehouse.sources.catalog import register
-from farehouse.sources.table import Layout, Table
+from farehouse.sources.snapshot import Snapshot
+from farehouse.sources.table import Layout, Table, WrongKindOfTable
 from tests import builders
 from tests.builders import march
 from tests.support import files_in, rows, stored
@@ -93,14 +94,29 @@ def test_a_table_cannot_be_opened_with_other_columns(spark, table, frame):
         Table(spark, table.path, {"id": "string"})
 
 
-def test_folders_of_other_processes_are_listed_but_never_removed(table, frame, monkeypatch):
-    table.replace(frame((1, None)))
-    [old] = table.locations
-    monkeypatch.setattr(storage, "_own_folders", set())
-    table.replace(frame((2, None)))
-    table.prune()
-    table.storage.remove_if_own(table.path)
-    assert Path(old).exists() and table.unused_folders() == [str(Path(old).parent)]
+def test_files_of_other_processes_are_hidden_but_never_removed(spark, table, frame, new_process):
+    table.replace(frame((1, None), (2, march(2))))
+    table.stage(frame((3, march(3))))
+    new_process()
+    later = Table.open(spark, table.path)
+    later.replace_partitions(frame((4, None)))
+    later.prune()
+    later.storage.remove_if_own(table.path)
+    assert rows(spark.read.parquet(table.path), *SCHEMA) == [(2, march(2)), (4, None)]
+    assert [len(files_in(Path(folder))) for folder in later.unused_folders()] == [1, 1]
+
+
+def test_commits_list_what_they_change_and_only_now_and_then_everything(table, frame, tmp_path):
+    for number in range(60):
+        version = table.version
+        if number in (0, 1, 49, 50, 51):
+            version = version.plus(table.stage(frame((number, None))))
+        table.commit(version, {f"source {number}": 0})
+    table.replace_partitions(frame(), [march(1)])
+    assert Table.open(table.spark, table.path).version == table.version
+    assert rows(stored(table), "id") == [(0,), (1,), (49,), (50,), (51,)]
+    first = table.version.folders[0].encode()
+    assert sum(first in commit for commit in files_in(tmp_path / "_commits").values()) == 2
 
 
 @pytest.mark.parametrize("layout", [None, BY_DAY], ids=["one folder", "by day"])
@@ -112,23 +128,44 @@ def test_upsert_moves_rows_between_periods_and_can_be_repeated(spark, tmp_path,
         assert rows(stored(table)) == [(1, march(3)), (2, march(2)), (3, None), (None, march(3))]
 
 
-def test_upsert_does_not_look_before_the_earliest_date_of_its_rows(table, frame, tmp_path):
-    table.replace(frame((1, march(1)), (2, march(2)), (3, march(3))))
-    # Corrupted for the test, so that any read of the first day would fail.
-    next(tmp_path.rglob("day=2024-03-01/*.parquet")).write_text("unreadable")
-    upsert(table, frame((2, march(4))).withColumn("since", F.lit(march(2))), ["id"], "since")
-    assert rows(table.read([march(2), march(3), march(4)])) == [(2, march(4)), (3, march(3))]
-    assert table.version.partitions == {march(1), march(3), march(4)}
+def test_upsert_and_delete_rewrite_only_the_files_that_hold_a_key(spark, table, frame):
+    six = frame(*((number, march(1)) for number in range(6))).coalesce(1)
+    table.commit(table.stage_as_divided(six, BY_DAY, maxRecordsPerFile=2))
+    files = set(table.read().inputFiles())
+    upsert(table, frame((9, march(1))), ["id", "day"])
+    assert len(files) == 3 and files < set(table.read().inputFiles())
+    upsert(table, frame((0, march(2))), ["id"])
+    delete(table, frame((2, None), (7, None)), ["id"])
+    table.prune()
+    assert len(files & set(stored(table).inputFiles())) == 1
+    expected = [(0, march(2)), *((number, march(1)) for number in (1, 3, 4, 5, 9))]
+    assert rows(stored(table)) == rows(spark.read.parquet(table.path), *SCHEMA) == expected
 
 
-@pytest.mark.parametrize("layout", [BY_DAY, None], ids=["by day", "one folder"])
-def test_a_registered_name_follows_the_table(spark, tmp_path, frame, layout):
-    table = Table(spark, str(tmp_path / "it's here"), SCHEMA, layout=layout)
+@pytest.mark.parametrize("kind", [Table, Snapshot])
+def test_a_registered_name_follows_the_table(spark, database, tmp_path, frame, kind):
+    table = kind(spark, str(tmp_path / "it's here"), SCHEMA)
     for number in (1, 2):
         table.replace(frame((number, march(1))))
         register(table, "registered")
         assert rows(spark.table("registered")) == [(number, march(1))]
-    assert spark.catalog.getTable("registered").isTemporary == (layout is not None)
+    assert spark.catalog.getTable("registered").isTemporary == (kind is Table)
+
+
+def test_a_name_that_stands_for_another_kind_of_table_is_left_alone(spark, database, tmp_path, frame):
+    spark.range(3).write.saveAsTable("taken")
+    table = Snapshot(spark, str(tmp_path / "table"), SCHEMA)
+    table.replace(frame())
+    with pytest.raises(WrongKindOfTable):
+        register(table, "taken")
+    assert spark.table("taken").count() == 3
+
+
+def test_an_iteration_keeps_only_its_last_result(spark, frame):
+    iteration = scratch.Iteration(spark)
+    second = iteration.advance(iteration.advance(frame((1, None))).selectExpr("id + 1 AS id"))
+    folder = Path(second.inputFiles()[0].removeprefix("file://")).parent
+    assert rows(second) == [(2,)] and list(folder.parent.iterdir()) == [folder]
 
 
 def test_intermediate_rows_lie_in_the_shared_folder_until_the_block_ends(spark, frame):

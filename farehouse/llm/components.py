@@ -26,8 +26,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     while True:
         links = stored(links.select("node", "parent").mapInArrow(_contract, LINKS))
-        forks = F.min("parent") != F.max("parent")
-        nodes = stored(links.groupBy("node").agg(F.min("parent").alias("least"), forks.alias("forks")))
+        forks = (F.min("parent") != F.max("parent")).alias("forks")
+        nodes = stored(links.groupBy("node").agg(F.min("parent").alias("least"), forks))
         jumps = nodes.join(nodes.selectExpr("node AS least", "least AS further"), "least", "left")
         if not jumps.where("forks OR further IS NOT NULL").count():
             return nodes.selectExpr("node", "least AS parent")

@@ -15,12 +15,12 @@ still join two components, so no link that matters is missed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import bounds_of, pack, ranges, row_sums, slices
@@ -33,6 +33,7 @@ from farehouse.llm.shingle_sets import Signatures, shingles
 _SIGNATURE_COST = 512
 # A set takes the room of one more in its shard for every so many shingles.
 _SHINGLES_PER_PLACE = 1024
+_SET = ("node", "size", "shared")
 
 
 def similarity_components(
@@ -53,19 +54,8 @@ def similarity_components(
     `boundary` overrides the size from which sets count as large, and `shard_size` is the number
     of sets that a task compares at once. Neither changes the result.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("threshold must lie in (0, 1] and width must be positive")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    profiles = stored(_profiles(docs, Signatures(ratio), width))
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    may_link = F.col("digest").isNotNull()
-    sets = numbered(
-        profiles.where(may_link)
-        .groupBy("digest", "size", "prefix", "list_entries")
-        .agg(F.min(name).alias("name"), F.first("shared").alias("shared")),
-        "node",
-    )
-    signatures = Signatures(ratio, cheapest_boundary(sets) if boundary is None else boundary)
+    profiles, sets, signatures = _distinct_sets(docs, threshold, width, boundary)
+    name, may_link = _name(), F.col("digest").isNotNull()
     rooted = stored(_with_component(sets.drop("shared"), _connect(sets, signatures, shard_size)))
     leaders = stored(rooted.groupBy("component").agg(F.min("name").alias("leader")))
     leader_of_set = stored(rooted.join(leaders, "component").select("digest", "leader"))
@@ -86,6 +76,43 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     return pick_rows(docs, leaders.select("doc_id", "row_key").distinct())
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    boundary: int | None = None,
+    shard_size: int = 768,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which rows each set stands for.
+
+    The links are `doc_id, other_id, overlap, similarity`, where a set goes by the least id that
+    has it. The membership is `doc_id, class_id` for each row. Options and odd rows are as in
+    `similarity_components`, which is much cheaper where many texts resemble each other, since
+    their links grow with the square of their number.
+    """
+    profiles, sets, signatures = _distinct_sets(docs, threshold, width, boundary)
+
+    def listed(left: np.ndarray, right: np.ndarray, overlap: np.ndarray) -> pa.Table:
+        return pa.table({"node": left, "other_node": right, "overlap": overlap})
+
+    meetings = _across_components(_sharded(_postings(sets, signatures), shard_size))
+    ends = sets.select("node", "name.doc_id", "size")
+    links = (
+        _check(meetings, sets, signatures, listed, "node long, other_node long, overlap long")
+        .join(ends, "node")
+        .join(ends.toDF("other_node", "other_id", "other_size"), "other_node")
+        .selectExpr(
+            "least(doc_id, other_id) AS doc_id",
+            "if(doc_id <=> least(doc_id, other_id), other_id, doc_id) AS other_id",
+            "overlap",
+            "overlap / (size + other_size - overlap) AS similarity",
+        )
+    )
+    copies = profiles.join(sets.select("digest", "name"), "digest")
+    alone = profiles.where(F.col("digest").isNull()).select("doc_id", "doc_id")
+    return links, copies.select("doc_id", F.col("name.doc_id").alias("class_id")).union(alone)
+
+
 def cheapest_boundary(sets: DataFrame) -> int:
     """The size below which enumerating subsets costs less, in all, than scanning lists."""
     prefix = F.col("prefix").cast("double")
@@ -102,6 +129,29 @@ def cheapest_boundary(sets: DataFrame) -> int:
     return boundary
 
 
+def _name() -> Column:
+    """What orders the rows of a group: by id, null last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+
+
+def _distinct_sets(
+    docs: DataFrame, threshold: float, width: int, boundary: int | None
+) -> tuple[DataFrame, DataFrame, Signatures]:
+    """The profile of each row, a `node` for each set that may link, and how those are to sign."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("threshold must lie in (0, 1] and width must be positive")
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    profiles = stored(_profiles(docs, Signatures(ratio), width))
+    sets = numbered(
+        profiles.where(F.col("digest").isNotNull())
+        .groupBy("digest", "size", "prefix", "list_entries")
+        .agg(F.min(_name()).alias("name"), F.first("shared").alias("shared")),
+        "node",
+    )
+    boundary = cheapest_boundary(sets) if boundary is None else boundary
+    return profiles, sets, Signatures(ratio, boundary)
+
+
 def _profiles(docs: DataFrame, signatures: Signatures, width: int) -> DataFrame:
     """Each row's set size and, if enough of its shingles recur, those in order of rarity."""
 
@@ -143,9 +193,8 @@ def _profiles(docs: DataFrame, signatures: Signatures, width: int) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, signatures: Signatures, shard_size: int) -> DataFrame:
-    """The components of the distinct sets."""
-    sets = sets.select("node", "size", "shared")
+def _postings(sets: DataFrame, signatures: Signatures) -> DataFrame:
+    """The lists of two or more sets, with each set as a component of its own."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shared"):
@@ -153,13 +202,23 @@ def _connect(sets: DataFrame, signatures: Signatures, shard_size: int) -> DataFr
             postings = batch.drop_columns("shared").take(row)
             yield postings.append_column("signature", pa.array(signed.view(np.int64)))
 
-    postings = sets.mapInArrow(sign, "node long, size long, signature long")
-    postings = _on_open_lists(postings.withColumn("component", F.col("node")))
-    found = components(_check(_with_first_shard(_sharded(postings, shard_size)), sets, signatures))
+    postings = sets.select(*_SET).mapInArrow(sign, "node long, size long, signature long")
+    return _on_open_lists(postings.withColumn("component", F.col("node")))
+
+
+def _connect(sets: DataFrame, signatures: Signatures, shard_size: int) -> DataFrame:
+    """The components of the distinct sets."""
+
+    def spanning(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
+        return pa.table(stars(left, right))
+
+    postings = _postings(sets, signatures)
+    meetings = _with_first_shard(_sharded(postings, shard_size))
+    found = components(_check(meetings, sets, signatures, spanning, LINKS))
 
     postings = _on_open_lists(_with_component(postings.drop("component", "length"), found))
-    more = _check(_across_components(_sharded(postings, shard_size)), sets, signatures)
-    return components(stored(found.union(more)))
+    meetings = _across_components(_sharded(postings, shard_size))
+    return components(stored(found.union(_check(meetings, sets, signatures, spanning, LINKS))))
 
 
 def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -232,16 +291,23 @@ def _across_components(lists: DataFrame) -> DataFrame:
     return _with_own_shard(lists, facing.join(_as_other(lists), ["signature", "other_side"]))
 
 
-def _check(meetings: DataFrame, sets: DataFrame, signatures: Signatures) -> DataFrame:
-    """Bring together the sets that two shards have on common lists, and link the similar ones."""
+def _check(
+    meetings: DataFrame, sets: DataFrame, signatures: Signatures, report: Callable, schema: str
+) -> DataFrame:
+    """Bring together the sets that two shards have on common lists, and find the similar pairs.
+
+    `report` turns the two nodes and the overlap of those pairs into rows of `schema`.
+    """
 
-    def union(column: str):
+    def union(column: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(column))).alias(column)
 
     def link(tile: pa.Table) -> pa.Table:
         left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
-        rows, columns = signatures.similar_pairs(left, right)
-        return pa.table(stars(left["node"].to_numpy()[rows], right["node"].to_numpy()[columns]))
+        rows, columns, overlap = signatures.similar_pairs(left, right)
+        nodes, others = left["node"].to_numpy()[rows], right["node"].to_numpy()[columns]
+        once = (nodes < others) | (tile["shard"][0] != tile["other_shard"][0])
+        return report(nodes[once], others[once], overlap[once])
 
     return (
         meetings.groupBy("shard", "other_shard")
@@ -254,7 +320,7 @@ def _check(meetings: DataFrame, sets: DataFrame, signatures: Signatures) -> Data
             F.array_contains("nodes", F.col("node")).alias("on_left"),
             F.array_contains("other_nodes", F.col("node")).alias("on_right"),
         )
-        .join(sets, "node")
+        .join(sets.select(*_SET), "node")
         .groupBy("shard", "other_shard")
-        .applyInArrow(link, LINKS)
+        .applyInArrow(link, schema)
     )

@@ -77,14 +77,15 @@ class Signatures:
             np.concatenate((owners(singles), np.repeat(row, partners))),
         )
 
-    def similar_pairs(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the pairs of sets that reach the threshold, by their exact overlap."""
+    def similar_pairs(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, ...]:
+        """The two rows and the exact overlap of each pair of sets that reaches the threshold."""
         sizes = [sets["size"].to_numpy() for sets in (left, right)]
         unpacked = (unpack(sets["shared"], np.uint64) for sets in (left, right))
         postings = [(shared, owners(counts)) for shared, counts in unpacked]
         both = overlaps(*postings, shape=(len(left), len(right)))
         either = sizes[0][:, None] + sizes[1] - both
-        return np.nonzero(both * self.threshold.denominator >= either * self.threshold.numerator)
+        similar = both * self.threshold.denominator >= either * self.threshold.numerator
+        return *np.nonzero(similar), both[similar]
 
 
 def overlaps(left: Postings, right: Postings, shape: tuple[int, int]) -> np.ndarray:

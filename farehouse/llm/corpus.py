@@ -84,6 +84,17 @@ def block_count(docs: DataFrame) -> int:
     return max(int(text_bytes / block_bytes), shuffle_partitions(spark))
 
 
+def sample_by_hash(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The rows of at most `limit` values of `key`, picked by hash whatever the partitions.
+
+    The tasks pass on only about twice as many hashes as are wanted.
+    """
+    lot = F.xxhash64(key)
+    likely = rows.where(lot / 2.0**64 + 0.5 <= 2 * limit / max(rows.count(), 1))
+    lots = likely.select(lot.alias("lot")).distinct().orderBy("lot").limit(limit)
+    return rows.where(lot <= lots.agg(F.max("lot")).first()[0])
+
+
 def spread(count: int | Column, *keys: str | Column) -> Column:
     """A number below `count` that deals different keys out evenly."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))

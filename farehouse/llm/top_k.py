@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import owners, ranges
-from farehouse.llm.corpus import numbered, shuffle_partitions, spread, stored
+from farehouse.llm.corpus import numbered, sample_by_hash, shuffle_partitions, spread, stored
 from farehouse.llm.cover_tree import NO_SCORE, DualTreeSearch, distances, score_bounds
 from farehouse.operators.ranking import top_per_group
 
@@ -55,10 +55,11 @@ def top_inner_products(
     queries = numbered(_with_cell(queries, pivots).drop("distance"), "query")
 
     radii, blocks = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
-    for cell, rows, radius in vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+    cells = vectors.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, rows, radius in cells.collect():
         radii[cell], blocks[cell] = radius, math.ceil(rows / block_rows)
     blocks_of_cell = F.get(F.lit(np.maximum(blocks, 1).tolist()), F.col("cell").cast("int"))
-    vectors = vectors.select("vec_id", "vector", "cell", spread(blocks_of_cell, "row").alias("block"))
+    vectors = vectors.withColumn("block", spread(blocks_of_cell, "row")).drop("row", "distance")
 
     at_home = queries.withColumns(
         {"block": spread(blocks_of_cell, "query"), "floor": F.lit(int(NO_SCORE))}
@@ -90,7 +91,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _pivots(vectors: DataFrame, count: int, width: int) -> np.ndarray:
     """Points of a bounded sample, each the farthest from those before. They affect only speed."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(_PIVOT_SAMPLE).toArrow()
+    sample = sample_by_hash(vectors.select("vector"), "vector", _PIVOT_SAMPLE).distinct().toArrow()
     if not len(sample):
         return np.zeros((1, width))
     points = _matrix(sample["vector"], width).astype(np.float64)

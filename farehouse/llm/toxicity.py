@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import lists, owners, runs, slices, tally
-from farehouse.llm.corpus import stored, texts, whole_text
+from farehouse.llm.corpus import sample_by_hash, stored, texts, whole_text
 from farehouse.llm.label_model import LabelModel, fit_label_model, sigmoid
 from farehouse.llm.voters import PATTERNS, WORDS_PER_USE, Terms, Voters, pattern_matches
 from farehouse.llm.words import scramble
@@ -67,7 +67,9 @@ def fit_toxicity(
         }
     )
     label_model = _fit_on_votes(rows, voters)
-    training = stored(_with_posteriors(_sample(rows, max_training_rows), voters, label_model))
+    sample = sample_by_hash(rows, "text", max_training_rows)
+    distinct = sample.groupBy("text").agg(F.avg("label").alias("label"))
+    training = stored(_with_posteriors(distinct, voters, label_model))
     terms = np.union1d(voters.terms, _telling_terms(training))
     return ToxicityModel(voters, label_model, terms, _fit_classifier(training, terms))
 
@@ -94,18 +96,11 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, limit: int) -> DataF
     """All rows as `text, label`, with a label on those of at most `limit` ids."""
     if labels is None:
         return docs.select(whole_text(), F.lit(None).cast("double").alias("label"))
-    known = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("label"))
-    chosen = stored(known.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    sample = sample_by_hash(labels.select("doc_id", "toxic").dropna(), "doc_id", limit)
+    chosen = stored(sample.groupBy("doc_id").agg(F.expr("avg(double(toxic)) AS label")))
     return texts(docs).join(F.broadcast(chosen), "doc_id", "left").select("text", "label")
 
 
-def _sample(rows: DataFrame, limit: int) -> DataFrame:
-    """The `limit` distinct texts of least hash, so that copies count once."""
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    last = rows.select("draw").distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    return rows.where(F.col("draw") <= last).groupBy("text").agg(F.avg("label").alias("label"))
-
-
 def _telling_terms(rows: DataFrame) -> np.ndarray:
     """The terms whose use goes with a high `label`, the surest first."""
 

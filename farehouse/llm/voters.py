@@ -24,7 +24,7 @@ LEXICONS = {
 
 # Turns of phrase and styles that often come with abuse, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:complete|total|utter))\b",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:total|utter))\b",
     "threat": r"(?i)\b(?:(?:kill|hurt|destroy) (?:you|yourself)|drop dead|hope you die)\b",
     "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|screw you|nobody (?:likes|wants) you)\b",
     "shouting": r"[A-Z]{3,}!!",

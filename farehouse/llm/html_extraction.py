@@ -23,8 +23,8 @@ from farehouse.llm.wrappers import Term, absorb, from_json, match, to_json, wrap
 _WRAPPERS = "host string, wrapper string"
 _HOSTS_AT_ONCE = 1000
 _MERGE_GROUPS = 16
-# A text is furniture if it was the same on this many pages of a host whose articles differ.
-_FURNITURE_PAGES = 3
+# A text is furniture if it is the same on at least this number and this share of a host's pages.
+_FURNITURE_PAGES, _FURNITURE_SHARE = 3, 0.2
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Blocks that are parts of an article and never hold a whole one.
 _PARTS = _HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = wrappers or stored(infer_wrappers(pages))
     rows = pages.select("page_id", "url", _host(), _html()).join(wrappers, "host", "left")
-    return rows.mapInArrow(_extract, rows.select("page_id", "url", F.col("url").alias("text")).schema)
+    return rows.mapInArrow(_extract, rows.selectExpr("page_id", "url", "url AS text").schema)
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
@@ -61,12 +61,15 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     page = wrapper_of(read_page(html))
     if wrapper:
         match(page, wrapper)
-    weights: dict[Term, float] = {}
-    _weigh(page, weights)
+    furniture, weights = _furniture(page), {}
+    _weigh(page, furniture, weights)
     article = _article(page, weights)
     slots = list(_content(article, weights))
     if any(_seen(slot).literal is None for slot, _ in slots):
-        slots = [(slot, tag) for slot, tag in slots if tag in _HEADINGS or not _is_furniture(slot)]
+        # The title and plain paragraphs of a marked article stay, however many pages copy them.
+        certain = ("h1", "p") if article.role == ARTICLE else ()
+        own = {slot for term in article.walk() if term.label in certain for slot in term.children}
+        slots = [(slot, tag) for slot, tag in slots if slot in own or slot not in furniture]
     texts = {text.number: text.text for slot, _ in slots for text in slot.texts}
     if texts and all(tag != "h1" for _, tag in slots):
         texts |= _headline(weights, min(texts))
@@ -120,8 +123,11 @@ def _tag(term: Term) -> str:
     return term.label.partition(" ")[0]
 
 
-def _is_furniture(text: Term) -> bool:
-    return _seen(text).literal is not None and _seen(text).pages >= _FURNITURE_PAGES
+def _furniture(page: Term) -> set[Term]:
+    """The texts that match a literal of the wrapper."""
+    least = max(_FURNITURE_PAGES, _FURNITURE_SHARE * _seen(page).pages)
+    matched = (term for term in page.walk() if term.known and term.known.literal is not None)
+    return {term for term in matched if term.known.pages >= least}
 
 
 def _wraps_article(block: Term) -> bool:
@@ -133,15 +139,15 @@ def _wraps_article(block: Term) -> bool:
     return "main" in tags or {"h1", "p"} <= tags and ("article" in tags or len(inside) > 12)
 
 
-def _weigh(term: Term, weights: dict[Term, float]) -> float:
+def _weigh(term: Term, furniture: set[Term], weights: dict[Term, float]) -> float:
     """Note the prose that a page of this host has under each term. Clutter gets no entry."""
     if term.label == TEXT:
         seen = _seen(term)
-        weight = (seen.chars - seen.link_chars) / seen.pages * (0.01 if _is_furniture(term) else 1)
+        weight = (seen.chars - seen.link_chars) / seen.pages * (0.01 if term in furniture else 1)
     elif term.role == CLUTTER and not _wraps_article(term):
         return 0.0
     else:
-        weight = sum(_weigh(child, weights) for child in term.children)
+        weight = sum(_weigh(child, furniture, weights) for child in term.children)
         # Repeated boxes with several fields are records, such as teasers or readers' comments.
         if _seen(term).group and len(term.children) > 1 and _tag(term) in ("article", "div", "li"):
             weight *= 0.1
@@ -158,7 +164,7 @@ def _article(page: Term, weights: dict[Term, float]) -> Term:
         if best and (weights[best] >= 0.2 * weights[block] or _has_headline(best)):
             block = best
     while block.role != ARTICLE:
-        boxes = [child for child in block.children if child in weights and _tag(child) not in _PARTS]
+        boxes = [term for term in block.children if term in weights and _tag(term) not in _PARTS]
         best = max(boxes, key=weights.get, default=None)
         paragraphs = sum(weights.get(child, 0) for child in block.children if _tag(child) == "p")
         if not best or weights[best] <= 0.55 * weights[block] or paragraphs > 0.15 * weights[block]:

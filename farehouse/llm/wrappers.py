@@ -17,7 +17,7 @@ from difflib import SequenceMatcher
 from farehouse.llm.page_tokens import TEXT, Token
 
 _LONGEST_GROUP = 4
-# Beyond this size a wrapper forgets its rarest parts. A page that has one is judged on its own there.
+# Beyond this size a wrapper forgets its rarest parts, which each page then judges for itself.
 MOST_TERMS = 2000
 
 
@@ -28,7 +28,7 @@ class Term:
     label: str
     role: str
     children: list[Term]
-    # The checksum of a text that never varied, and None for a slot.
+    # The checksum of the texts here if they were the same on every page, and None for a slot.
     literal: int | None = None
     optional: bool = False
     # How many terms, from this one on, form a repeated group.
@@ -124,16 +124,16 @@ def _outline(term: Term) -> str:
 
 def _generalise(term: Term, other: Term, same_page: bool) -> bool:
     """Resolve the mismatches between two terms of one label; true if the first has grown."""
-    if term.literal != other.literal:
-        term.literal = None
     term.optional |= other.optional
     term.group = max(term.group, other.group)
     term.chars += other.chars
     term.link_chars += other.link_chars
-    if same_page:
-        term.texts += other.texts
-    else:
+    if not same_page:
         term.pages += other.pages
+        term.literal = term.literal if term.literal == other.literal else None
+    elif term.label == TEXT:
+        term.texts += other.texts
+        term.literal += other.literal
     if not (term.children or other.children):
         return False
     grown, children = False, []

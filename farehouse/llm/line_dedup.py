@@ -200,8 +200,8 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
             yield batch.select(["line_id"]).filter(pa.array(near))
 
     contents = suspects.select("line_id", "line")
-    pairs = pairs.join(contents, "line_id").join(contents.toDF("other_id", "other_line"), "other_id")
-    return pairs.mapInArrow(verified, "line_id long")
+    pairs = pairs.join(contents.toDF("other_id", "other_line"), "other_id")
+    return pairs.join(contents, "line_id").mapInArrow(verified, "line_id long")
 
 
 def _rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

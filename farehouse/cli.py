@@ -186,7 +186,7 @@ def _changing(args: Namespace, path: str) -> Iterator[Table]:
     """A table to change. What the change replaces is moved out of readers' sight afterwards."""
     table = open_stored(_session(args), path)
     if isinstance(table, Snapshot):
-        raise WrongKindOfTable(f"The table at {path} is only rebuilt whole; `load` makes one to edit")
+        raise WrongKindOfTable(f"{path} is only ever rebuilt whole; `load` makes a table to edit")
     yield table
     table.prune()
 

@@ -87,7 +87,7 @@ def fit_effect_table(
 
 
 def add_table_effects(rows: DataFrame, table: DataFrame, factors: Factors, to: str) -> DataFrame:
-    """Add each row's effects from `fit_effect_table` to its column `to`; unseen levels have none."""
+    """Add each row's effects from `fit_effect_table` to its column `to`. New levels have none."""
     for name, value in factors.items():
         effects = table.where(F.col("factor") == name).selectExpr("level _level", "effect _effect")
         rows = (

@@ -102,9 +102,9 @@ def load_validated(feed: DataFrame, accepted: Table, quarantine: Table) -> None:
     """
     feed = _with_landing_day(feed)
     quotes = raw_to_silver(feed).withColumn("digest", row_digest(SILVER))
-    traits = [*ARRIVAL_ORDER, "landed_on", "search_date", "digest", invalid_because().alias("fault")]
+    traits = [*ARRIVAL_ORDER, "landed_on", "search_date", "digest"]
     with (
-        materialized(quotes.select(*traits)) as judged,
+        materialized(quotes.select(*traits, invalid_because().alias("fault"))) as judged,
         materialized(_turned_away(judged, accepted, quarantine)) as others,
     ):
         good = accepted.stage(quotes.join(others, "record_id", "left_anti"))

@@ -67,7 +67,7 @@ def measure_drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .groupBy("trait", "level")
         .agg(F.count_if("is_stored").alias("old"), F.count_if(~F.col("is_stored")).alias("new"))
     )
-    totals = counts.groupBy("trait").agg(F.sum("old").alias("all_old"), F.sum("new").alias("all_new"))
+    totals = counts.groupBy("trait").sum("old", "new").toDF("trait", "all_old", "all_new")
     old_share, new_share = F.try_divide("old", "all_old"), F.try_divide("new", "all_new")
     is_common = (old_share + new_share) / 2 * min(draws) >= _ITINERARIES_PER_LEVEL
     is_null = F.col("level").isNull().cast("int")

@@ -67,7 +67,7 @@ class Snapshot:
         return build
 
     def commit(self, build: str) -> None:
-        """Swap a staged build in. The old one is set aside, and removed if this process wrote it."""
+        """Swap a staged build in. The old one is set aside; it is removed only if it is our own."""
         if self.exists:
             replaced = f"{self._builds}/{_label(self.storage, self.path)['build']}"
         elif self.storage.names(self.path):

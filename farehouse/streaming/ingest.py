@@ -74,9 +74,9 @@ def keep_current_fares(feed: DataFrame, folder: str) -> Stream:
 
 
 def _newest_quotes(quotes: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("search_date", *ARRIVAL_ORDER, "flight_date", "fare", "seats_remaining"))
+    quote = F.struct("search_date", *ARRIVAL_ORDER, "flight_date", "fare", "seats_remaining")
     return (
         quotes.groupBy("legid")
-        .agg(newest.alias("newest"), F.sum("quote_count").alias("quote_count"))
+        .agg(F.max(quote).alias("newest"), F.sum("quote_count").alias("quote_count"))
         .select("legid", "newest.*", "quote_count")
     )

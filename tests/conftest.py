@@ -35,8 +35,9 @@ class DataFolders(dict):
 
     def __missing__(self, kind: str) -> str:
         write = {"awkward": builders.awkward_data_folder, "empty": builders.write_data_folder}
-        folder = data_folder("sf0.01") if kind == "supplied" else write[kind](self._new_folder(kind))
-        return self.setdefault(kind, folder)
+        if kind in write:
+            return self.setdefault(kind, write[kind](self._new_folder(kind)))
+        return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -86,7 +86,8 @@ def test_an_empty_batch_changes_nothing(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "job", [summaries.keep_airline_prices, summaries.keep_frequent_routes, ingest.keep_current_fares]
+    "job",
+    [summaries.keep_airline_prices, summaries.keep_frequent_routes, ingest.keep_current_fares],
 )
 def test_a_job_whose_tables_are_its_memory_keeps_no_second_copy(spark, tmp_path, job):
     deliver(tmp_path / "inbox", arrow(FEED, records({})))

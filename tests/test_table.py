@@ -152,7 +152,7 @@ def test_a_registered_name_follows_the_table(spark, database, tmp_path, frame, k
     assert spark.catalog.getTable("registered").isTemporary == (kind is Table)
 
 
-def test_a_name_that_stands_for_another_kind_of_table_is_left_alone(spark, database, tmp_path, frame):
+def test_the_name_of_another_kind_of_table_is_left_alone(spark, database, tmp_path, frame):
     spark.range(3).write.saveAsTable("taken")
     table = Snapshot(spark, str(tmp_path / "table"), SCHEMA)
     table.replace(frame())

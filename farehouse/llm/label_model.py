@@ -1,8 +1,11 @@
 """A generative model of noisy voters, fitted by expectation maximisation.
 
-Each voter fires or stays silent. Given the unknown label, a voter depends on at most one other,
-its parent in the tree of greatest conditional mutual information (Chow and Liu, 1968). So voters
-that echo each other do not count twice, and a voter that fires on harmless texts counts little.
+Each voter fires or stays silent. Given the unknown class of a text, a voter depends on at most one
+other, its parent in a forest of greatest conditional mutual information (Chow and Liu, 1968). So
+voters that echo each other do not count twice, and one that fires on harmless texts counts little.
+
+Class 0 has label 0. Label 1 may be divided into several classes, so that a kind of text that only
+one voter knows, such as abuse in a rare language, is not outvoted by the silence of all others.
 """
 
 from __future__ import annotations
@@ -11,96 +14,117 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# How many documents' worth of belief pulls a voter's rates together, so that a voter that was
-# hardly seen to fire says nothing.
+# How many texts' worth of belief pulls a voter's rates together, so that a voter that was hardly
+# seen to fire says nothing.
 _PRIOR_WEIGHT = 1.0
 # Weaker correlations are not modelled: with a link between any two voters, their agreement could
 # be explained without a label at all.
 _ECHO_FROM = 0.4
-_TOLERANCE = 1e-6
-
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+# The classes of label 1 start out as the texts with up to so many votes, and those with more.
+_FEW_VOTES = (2, 4)
+_TOLERANCE, _TINY = 1e-6, 1e-12
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`rates[label, parent's vote, voter]` is the chance that a voter fires; parent -1 is none."""
+    """`rates[class, parent's vote, voter]` is the chance that a voter fires; parent -1 is none."""
 
-    prior: float
+    shares: np.ndarray
     parents: np.ndarray
     rates: np.ndarray
-    # The chance of label 1 where a voter fires, and the voters' correlations within a label.
+    # The chance of label 1 where a voter fires, and the voters' correlations within a class.
     accuracies: np.ndarray
     correlations: np.ndarray
 
+    @property
+    def prior(self) -> float:
+        """The share of label 1."""
+        return 1 - self.shares[0]
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of boolean votes."""
-        log_odds = np.full(len(votes), np.log(self.prior / (1 - self.prior)))
+        joint = self.joint(votes)
+        return 1 - joint[0] / joint.sum(axis=0)
+
+    def joint(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of each class together with each row of votes."""
+        joint = np.outer(self.shares, np.ones(len(votes)))
         for voter, parent in enumerate(self.parents):
-            given = (votes[:, parent] & (parent >= 0)).astype(int)
-            fires = self.rates[:, given, voter]
-            chances = np.where(votes[:, voter], fires, 1 - fires)
-            log_odds += np.log(chances[1] / chances[0])
-        return sigmoid(log_odds)
+            fires = self.rates[:, (votes[:, parent] & (parent >= 0)).astype(int), voter]
+            joint *= np.where(votes[:, voter], fires, 1 - fires)
+        return joint
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guess: np.ndarray, steps: int = 100
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guess: np.ndarray, steps: int = 200
 ) -> LabelModel:
     """Fit on distinct rows of `votes` that occur `counts` times.
 
     `labels` is NaN where the label is unknown, and those rows start from the chance in `guess`.
+    The known rows together weigh at least as much as the others, so that no class can drift away
+    from its label. Label 1 is divided only if it has known examples.
     """
-    belief = np.where(np.isnan(labels), guess, labels)
+    known = ~np.isnan(labels)
+    counts = counts * np.where(known, max(counts[~known].sum() / max(counts[known].sum(), 1), 1), 1)
+    cuts = _FEW_VOTES if (labels == 1).any() else ()
+    kinds = np.searchsorted(cuts, votes.sum(axis=1)) == np.arange(len(cuts) + 1)[:, None]
+    chance = np.where(known, labels, guess)
+    belief = np.vstack((1 - chance, kinds * chance))
+    possible = np.vstack((labels != 1, *[labels != 0] * len(kinds)))
     for _ in range(steps):
-        model = _most_likely(votes, np.stack((counts * (1 - belief), counts * belief)))
-        earlier, belief = belief, np.where(np.isnan(labels), model.posterior(votes), labels)
+        model = _most_likely(votes, counts * belief)
+        joint = model.joint(votes) * possible
+        earlier, belief = belief, joint / joint.sum(axis=0)
         if np.abs(belief - earlier).max(initial=0) < _TOLERANCE:
             break
     return model
 
 
 def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The model that best explains rows with the given weight under each label."""
-    totals = weights.sum(axis=1)[:, None, None]
+    """The model that best explains rows with the given weight in each class."""
+    totals = weights.sum(axis=1, keepdims=True)
     both = np.stack([(votes.T * weight) @ votes for weight in weights])
     fired = np.diagonal(both, axis1=1, axis2=2)
-    first, second = fired[:, :, None], fired[:, None, :]
-
-    information = sum(
-        cell * np.log(np.maximum(cell * totals, 1e-12) / np.maximum(row * column, 1e-12))
-        for cell, row, column in (
-            (both, first, second),
-            (first - both, first, totals - second),
-            (second - both, totals - first, second),
-            (totals - first - second + both, totals - first, totals - second),
-        )
-    )
-    covariance = (both - first * second / np.maximum(totals, 1e-12)).sum(axis=0)
-    deviation = np.sqrt(np.maximum(np.diagonal(covariance), 1e-12))
-    correlations = covariance / np.outer(deviation, deviation)
-    parents = _heaviest_tree(information.sum(axis=0) * (correlations >= _ECHO_FROM))
-    parents[correlations[parents, np.arange(len(parents))] < _ECHO_FROM] = -1
+    parents, correlations = _dependencies(both, fired, totals[:, None])
 
     overall = (fired.sum(axis=0) + 0.5) / (totals.sum() + 1)
-    by_label = (fired + _PRIOR_WEIGHT * overall) / (totals[:, 0] + _PRIOR_WEIGHT)
+    by_class = (fired + _PRIOR_WEIGHT * overall) / (totals + _PRIOR_WEIGHT)
     with_parent = both[:, parents, np.arange(len(parents))] * (parents >= 0)
     parent_fired = fired[:, parents] * (parents >= 0)
     hits = np.stack((fired - with_parent, with_parent), axis=1)
-    trials = np.stack((totals[:, 0] - parent_fired, parent_fired), axis=1)
+    trials = np.stack((totals - parent_fired, parent_fired), axis=1)
+    rates = (hits + _PRIOR_WEIGHT * by_class[:, None]) / (trials + _PRIOR_WEIGHT)
     return LabelModel(
-        prior=float((totals[1].item() + 0.1) / (totals.sum() + 1)),
+        shares=(totals[:, 0] + _TINY) / (totals + _TINY).sum(),
         parents=parents,
-        rates=np.clip(
-            (hits + _PRIOR_WEIGHT * by_label[:, None]) / (trials + _PRIOR_WEIGHT), 1e-12, 1 - 1e-12
-        ),
-        accuracies=fired[1] / np.maximum(fired.sum(axis=0), 1e-12),
+        rates=np.clip(rates, _TINY, 1 - _TINY),
+        accuracies=fired[1:].sum(axis=0) / np.maximum(fired.sum(axis=0), _TINY),
         correlations=correlations,
     )
 
 
+def _dependencies(
+    both: np.ndarray, fired: np.ndarray, totals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each voter's parent and the correlations, from how often two fire together in a class."""
+    first, second = fired[:, :, None], fired[:, None, :]
+    covariance = (both - first * second / np.maximum(totals, _TINY)).sum(axis=0)
+    deviation = np.sqrt(np.maximum(np.diagonal(covariance), _TINY))
+    correlations = covariance / np.outer(deviation, deviation)
+    information = sum(
+        cell * np.log(np.maximum(cell * totals, _TINY) / np.maximum(row * column, _TINY))
+        for cell, row, column in (
+            (both, first, second),
+            (first - both, first, totals - second),
+            (second - both, totals - first, second),
+            (totals - first - second + both, totals - first, totals - second),
+        )
+    )
+    echoes = correlations >= _ECHO_FROM
+    parents = _heaviest_tree(information.sum(axis=0) * echoes)
+    return np.where(echoes[parents, np.arange(len(parents))], parents, -1), correlations
+
+
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
     """Each node's parent in a maximum spanning tree rooted at node 0."""
     parents = np.full(len(weights), -1)

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import lists, owners, runs, slices, tally
 from farehouse.llm.corpus import sample_by_hash, stored, texts, whole_text
-from farehouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from farehouse.llm.voters import PATTERNS, WORDS_PER_USE, Terms, Voters, pattern_matches
+from farehouse.llm.label_model import LabelModel, fit_label_model
+from farehouse.llm.voters import PATTERNS, Terms, Voters, is_used, pattern_matches
 from farehouse.llm.words import scramble
 
 _MINED_LEXICONS = 5
 _MOST_MINED_TERMS = 1024
 # A term stands out if most texts that use it are toxic, and the log-likelihood ratio of that share
-# against the general one is high enough to rule out chance among many thousands of terms.
-_LEAST_PRECISION, _LEAST_EVIDENCE = 0.6, 8.0
+# against the general one is high enough to rule out chance. Far fewer stems than words are used.
+_LEAST_PRECISION = 0.6
+_WORD_EVIDENCE, _STEM_EVIDENCE = 8.0, 6.0
 _RIDGE, _DESCENT_STEPS = 0.3, 1500
 
 
@@ -44,7 +45,7 @@ class ToxicityModel:
 
     def scores(self, batch: pa.Array) -> np.ndarray:
         row, feature, value = _features(batch, self.terms)
-        return sigmoid(np.bincount(row, value * self.weights[feature], len(batch)))
+        return _sigmoid(np.bincount(row, value * self.weights[feature], len(batch)))
 
 
 def fit_toxicity(
@@ -111,7 +112,7 @@ def _telling_terms(rows: DataFrame) -> np.ndarray:
             order = np.argsort(own)
             starts, counts = runs(own[order])
             each = order[starts]
-            used = each[counts * WORDS_PER_USE >= terms.word_counts[terms.row[each]]]
+            used = each[is_used(counts, terms.word_counts[terms.row[each]], terms.prints[each] & 1)]
             table = pa.table(
                 {
                     "term": terms.prints[used].view(np.int64),
@@ -131,12 +132,13 @@ def _telling_terms(rows: DataFrame) -> np.ndarray:
         F.coalesce(seen * F.log(seen / (texts_using * expected)), F.lit(0.0))
         for seen, expected in ((toxic, general), (texts_using - toxic, 1 - general))
     )
+    is_word = F.col("term") % 2 == 0
     best = (
         rows.mapInArrow(uses, "term long, label_sum double, label_count long")
         .groupBy("term")
         .agg((toxic / texts_using).alias("precision"), F.round(evidence, 6).alias("evidence"))
         .where(F.col("precision") >= max(_LEAST_PRECISION, general))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .where(F.col("evidence") >= F.when(is_word, _WORD_EVIDENCE).otherwise(_STEM_EVIDENCE))
         .orderBy(F.desc("evidence"), "term")
         .limit(_MOST_MINED_TERMS)
     )
@@ -210,6 +212,10 @@ def _fit_classifier(training: DataFrame, terms: np.ndarray) -> np.ndarray:
     )
 
 
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _logistic_weights(
     row: np.ndarray,
     feature: np.ndarray,
@@ -228,7 +234,8 @@ def _logistic_weights(
     curvature = np.bincount(feature, value * (row_totals * trials)[row], width) / 4 + _RIDGE
     weights = ahead = centre
     for step in range(_DESCENT_STEPS):
-        errors = trials * sigmoid(np.bincount(row, value * ahead[feature], len(trials))) - successes
+        chances = _sigmoid(np.bincount(row, value * ahead[feature], len(trials)))
+        errors = trials * chances - successes
         slope = np.bincount(feature, value * errors[row], width) + _RIDGE * (ahead - centre)
         earlier, weights = weights, ahead - slope / curvature
         weights[1:] = np.maximum(weights[1:], 0)

@@ -30,10 +30,14 @@ PATTERNS = {
     "shouting": r"[A-Z]{3,}!!",
 }
 
-# A stem is this many first bytes of a word. It lets a lexicon catch forms it has never seen.
+# A stem is this many first bytes of a longer word. It catches forms that were never seen.
 _STEM_BYTES = (4, 5, 6, 7)
-# A term counts as used by a text if it is at least one in this many of its words.
-WORDS_PER_USE = 500
+_WORDS_PER_USE = 500
+
+
+def is_used(hits: np.ndarray, word_counts: np.ndarray, is_stem: np.ndarray | bool) -> np.ndarray:
+    """Whether terms are more than a stray in their text. A stem says less, so it must recur."""
+    return (hits > is_stem) & (hits * _WORDS_PER_USE >= word_counts)
 
 
 class Terms:
@@ -44,7 +48,7 @@ class Terms:
         row, lengths = owners(words.counts), words.ends - words.starts
         prints, rows = [words.fingerprints() & ~np.uint64(1)], [row]
         for count in _STEM_BYTES:
-            long = np.flatnonzero(lengths >= count)
+            long = np.flatnonzero(lengths > count)
             prints.append(scramble(words.bytes_at(words.starts[long], count)) | np.uint64(1))
             rows.append(row[long])
         self.prints, self.row = np.concatenate(prints), np.concatenate(rows)
@@ -83,7 +87,7 @@ class Voters:
         votes = []
         for lexicon in self.lexicons.values():
             hits = np.bincount(row[np.isin(known, lexicon)[places]], minlength=len(texts))
-            votes.append(hits * WORDS_PER_USE >= np.maximum(terms.word_counts, 1))
+            votes.append(is_used(hits, terms.word_counts, (lexicon & 1).any()))
         return np.column_stack((*votes, pattern_matches(texts)))
 
 

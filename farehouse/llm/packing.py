@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import bounds_of, owners, pack, ranges, row_sums, slices, unpack
+from farehouse.llm.arrays import bounds_of, owners, pack, ranges, slices
 from farehouse.llm.corpus import numbered, spread, stored, texts
 from farehouse.llm.pretokens import PreTokenizer, share_tokenizer
 
-_REMEMBERED_PRE_TOKENS = 500_000
 _PLACED = "item long, group long, bin long, offset long, fill long"
 
 
@@ -36,9 +35,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, remembered = PreTokenizer(definition.value), {}
+        tokenizer = PreTokenizer(definition.value)
         for batch in slices(batches):
-            ids, counts = _encode(batch["text"], tokenizer, remembered)
+            ids, counts = tokenizer.encode(batch["text"])
             ids = np.insert(ids, bounds_of(counts)[1:], end_id)
             pieces, first_length = counts // capacity + 1, counts % capacity + 1
             doc, piece = owners(pieces), ranges(0, pieces)
@@ -139,21 +138,6 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _encode(
-    batch: pa.Array, tokenizer: PreTokenizer, remembered: dict[str, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some texts and their number per text, encoding only new pre-tokens."""
-    distinct, places, counts = tokenizer.split(batch)
-    distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-    if len(remembered) > _REMEMBERED_PRE_TOKENS:
-        remembered.clear()
-    new = [pre_token for pre_token in distinct if pre_token not in remembered]
-    remembered.update(zip(new, pack(*tokenizer.ids(new)).to_numpy(zero_copy_only=False)))
-    ids, lengths = unpack(pa.array(list(map(remembered.get, distinct)), pa.binary()), np.uint32)
-    each = lengths[places]
-    return ids[ranges(bounds_of(lengths)[places], each)], row_sums(each, counts)
-
-
 def _place(items: pa.Table, capacity: int) -> pa.Table:
     items = items.sort_by([("length", "descending"), ("item", "ascending")])
     lengths = items["length"].to_numpy()

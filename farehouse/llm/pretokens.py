@@ -8,10 +8,13 @@ arrays; what kind a character is, the library is asked.
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
 import re
-from itertools import chain
+from array import array
+from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +22,20 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from farehouse.llm.arrays import Strings, bounds_of, cut, ranges, unpack
+from farehouse.llm.arrays import Strings, bounds_of, cut, ranges, row_sums, unpack
 
 _LETTER, _DIGIT, _SIGN, _BLANK = range(4)
 _SAMPLES = {_LETTER: "a", _DIGIT: "1", _SIGN: "!"}
 # The endings that form a pre-token of their own with the apostrophe before them.
 _CONTRACTIONS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
 _SPACE, _APOSTROPHE = ord(" "), ord("'")
-_ENCODED_AT_ONCE = 4096
+_REMEMBERED_PRE_TOKENS = 200_000
+
+# The model's alphabet: printable bytes stand for themselves, the others for U+0100 and onward.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -48,16 +57,30 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
+def _spellings(pre_tokens: Strings) -> list[str]:
+    """The pre-tokens in the model's alphabet, which has one character for each byte."""
+    data, lengths = unpack(pre_tokens)
+    spelt, _ = codecs.charmap_decode(data, "strict", _ALPHABET)
+    return [spelt[start:end] for start, end in pairwise(bounds_of(lengths).tolist())]
+
+
+def _packed_ids(pieces: Callable, added_ids: dict[str, list[int]], spelling: str) -> bytes:
+    return array("I", added_ids.get(spelling) or [piece.id for piece in pieces(spelling)]).tobytes()
+
+
 class PreTokenizer:
     """One task's copy of a tokenizer from `share_tokenizer`."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
-        longest_first = sorted(added, key=len, reverse=True)
+        self._pieces = self._tokenizer.model.tokenize
+        added = self._tokenizer.get_added_tokens_decoder()
+        contents = [token.content.encode() for token in added.values()]
+        spellings = _spellings(pa.array(contents, pa.binary()))
+        self._added_ids = {spelling: [number] for spelling, number in zip(spellings, added)}
+        packed_ids = partial(_packed_ids, self._pieces, self._added_ids)
+        self._ids = lru_cache(_REMEMBERED_PRE_TOKENS)(packed_ids)
+        longest_first = sorted(contents, key=len, reverse=True)
         self._added = re.compile(b"|".join(map(re.escape, longest_first))) if added else None
         self._kinds: dict[str, int] = {}
         self._ascii_kinds = bytes(self._kind(chr(code)) for code in range(128)) + bytes(128)
@@ -71,19 +94,21 @@ class PreTokenizer:
         counts = np.diff(np.searchsorted(cuts, offsets))
         return encoded.dictionary, encoded.indices.to_numpy(), counts
 
-    def piece_counts(self, pre_tokens: list[str]) -> np.ndarray:
-        """How many ids each pre-token has."""
-        return np.fromiter(map(len, self._encodings(pre_tokens)), np.int64, len(pre_tokens))
-
-    def ids(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the pre-tokens in one array, and how many each has."""
-        each = [encoding.ids for encoding in self._encodings(pre_tokens)]
-        return np.fromiter(chain.from_iterable(each), "<u4"), np.fromiter(map(len, each), np.int64)
-
-    def _encodings(self, pre_tokens: list[str]):
-        for start in range(0, len(pre_tokens), _ENCODED_AT_ONCE):
-            some = pre_tokens[start : start + _ENCODED_AT_ONCE]
-            yield from self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    def piece_counts(self, pre_tokens: Strings) -> np.ndarray:
+        """How many pieces each pre-token has."""
+        counts = (
+            1 if spelling in self._added_ids else len(self._pieces(spelling))
+            for spelling in _spellings(pre_tokens)
+        )
+        return np.fromiter(counts, np.int64, len(pre_tokens))
+
+    def encode(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and their number per text."""
+        distinct, places, counts = self.split(texts)
+        packed = pa.array(map(self._ids, _spellings(distinct)), pa.binary())
+        ids, lengths = unpack(packed, np.uint32)
+        each = lengths[places]
+        return ids[ranges(bounds_of(lengths)[places], each)], row_sums(each, counts)
 
     def _kind(self, character: str) -> int:
         """The kind of the sample from which the library does not part this character."""

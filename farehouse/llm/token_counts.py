@@ -61,7 +61,7 @@ def _vocabulary(rows: DataFrame, definition: Broadcast) -> DataFrame:
     def with_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = PreTokenizer(definition.value)
         for batch in batches:
-            pieces = tokenizer.piece_counts(batch["pre_token"].to_pylist())
+            pieces = tokenizer.piece_counts(batch["pre_token"])
             yield batch.append_column("pieces", pa.array(pieces))
 
     return (

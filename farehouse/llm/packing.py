@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import bounds_of, owners, pack, ranges, slices
 from farehouse.llm.corpus import numbered, spread, stored, texts
-from farehouse.llm.pretokens import PreTokenizer, share_tokenizer
+from farehouse.llm.pretokens import share_tokenizer
 
 _PLACED = "item long, group long, bin long, offset long, fill long"
 
@@ -32,10 +32,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     counts the document's ids before the piece, and `ids` holds little-endian 32-bit numbers.
     Repeated rows and null ids give pieces like any other row.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    new_tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PreTokenizer(definition.value)
+        tokenizer = new_tokenizer()
         for batch in slices(batches):
             ids, counts = tokenizer.encode(batch["text"])
             ids = np.insert(ids, bounds_of(counts)[1:], end_id)

@@ -1,163 +1,150 @@
-"""Split batches of text into the pre-tokens of a byte-level BPE tokenizer.
+"""Tokenizers seen as two steps: cutting a text into pre-tokens, and encoding each of those.
 
-Such a tokenizer first cuts a text into runs of letters, of digits, of other signs and of white
-space, and never merges across those cuts. So a pre-token has the same ids wherever it stands, and
-the `tokenizers` library need encode only the distinct ones. The cuts are made here on whole
-arrays; what kind a character is, the library is asked.
+No piece reaches across two pre-tokens, so a pre-token has the same ids wherever it stands, and
+the tokenizer's library need encode only the distinct ones.
 """
 
 from __future__ import annotations
 
-import codecs
 import json
 import re
+from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Callable
-from functools import lru_cache, partial
-from itertools import pairwise
+from collections.abc import Callable, Iterable
+from functools import lru_cache
+from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from farehouse.llm.arrays import Strings, bounds_of, cut, ranges, row_sums, unpack
+from farehouse.llm.arrays import Strings, bounds_of, ranges, row_sums, unpack
+from farehouse.llm.byte_level import Splitter, spellings
 
-_LETTER, _DIGIT, _SIGN, _BLANK = range(4)
-_SAMPLES = {_LETTER: "a", _DIGIT: "1", _SIGN: "!"}
-# The endings that form a pre-token of their own with the apostrophe before them.
-_CONTRACTIONS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
-_SPACE, _APOSTROPHE = ord(" "), ord("'")
 _REMEMBERED_PRE_TOKENS = 200_000
+# The protocol buffer `normalizer_spec { add_dummy_prefix: false remove_extra_whitespaces: false }`.
+# Appended to a SentencePiece model, it overrides those two settings.
+_LEAVE_SPACES_ALONE = b"\x1a\x04\x18\x00\x20\x00"
 
-# The model's alphabet: printable bytes stand for themselves, the others for U+0100 and onward.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_ALPHABET = "".join(
-    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
-)
 
+def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], PreTokenizer]:
+    """Send a `.json` or SentencePiece `.model` file to the executors; tasks call what is returned.
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send the JSON file of a byte-level BPE tokenizer to the executors; refuse other kinds."""
-    with open(path, encoding="utf-8") as file:
-        definition = file.read()
-    parts = json.loads(definition)
-    splitter = parts.get("pre_tokenizer") or {}
-    strips = ("single_word", "lstrip", "rstrip")
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or parts.get("normalizer")
-        or parts["model"].get("dropout")
-        or any(token[option] for token in parts["added_tokens"] for option in strips)
-    ):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return spark.sparkContext.broadcast(definition)
-
-
-def _spellings(pre_tokens: Strings) -> list[str]:
-    """The pre-tokens in the model's alphabet, which has one character for each byte."""
-    data, lengths = unpack(pre_tokens)
-    spelt, _ = codecs.charmap_decode(data, "strict", _ALPHABET)
-    return [spelt[start:end] for start, end in pairwise(bounds_of(lengths).tolist())]
+    Raises ValueError for a tokenizer whose result depends on more than each pre-token.
+    """
+    content = Path(path).read_bytes()
+    kind = _SentencePiece if path.endswith(".model") else _json_kind(json.loads(content))
+    kind(content)
+    shared = spark.sparkContext.broadcast(content)
+    return lambda: kind(shared.value)
 
 
-def _packed_ids(pieces: Callable, added_ids: dict[str, list[int]], spelling: str) -> bytes:
-    return array("I", added_ids.get(spelling) or [piece.id for piece in pieces(spelling)]).tobytes()
+class PreTokenizer(ABC):
+    """One task's copy of a tokenizer. `ids_of` encodes a pre-token in the model's spelling."""
 
-
-class PreTokenizer:
-    """One task's copy of a tokenizer from `share_tokenizer`."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._pieces = self._tokenizer.model.tokenize
-        added = self._tokenizer.get_added_tokens_decoder()
-        contents = [token.content.encode() for token in added.values()]
-        spellings = _spellings(pa.array(contents, pa.binary()))
-        self._added_ids = {spelling: [number] for spelling, number in zip(spellings, added)}
-        packed_ids = partial(_packed_ids, self._pieces, self._added_ids)
-        self._ids = lru_cache(_REMEMBERED_PRE_TOKENS)(packed_ids)
-        longest_first = sorted(contents, key=len, reverse=True)
-        self._added = re.compile(b"|".join(map(re.escape, longest_first))) if added else None
-        self._kinds: dict[str, int] = {}
-        self._ascii_kinds = bytes(self._kind(chr(code)) for code in range(128)) + bytes(128)
+    def __init__(self, ids_of: Callable[[str], list[int]]):
+        self._ids_of = ids_of
+        remembering = lru_cache(_REMEMBERED_PRE_TOKENS)
+        self._packed_ids_of = remembering(lambda spelling: array("I", ids_of(spelling)).tobytes())
 
     def split(self, texts: Strings) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, all pre-tokens as places among those, and the count per text."""
-        data, lengths = unpack(texts)
-        offsets = bounds_of(lengths)
-        cuts = np.flatnonzero(self._cuts(data, offsets))
-        encoded = cut(data, cuts).dictionary_encode()
-        counts = np.diff(np.searchsorted(cuts, offsets))
+        pre_tokens, counts = self._pre_tokens(texts)
+        encoded = pre_tokens.dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy(), counts
 
     def piece_counts(self, pre_tokens: Strings) -> np.ndarray:
         """How many pieces each pre-token has."""
-        counts = (
-            1 if spelling in self._added_ids else len(self._pieces(spelling))
-            for spelling in _spellings(pre_tokens)
-        )
-        return np.fromiter(counts, np.int64, len(pre_tokens))
+        return np.fromiter(map(len, map(self._ids_of, self._spellings(pre_tokens))), np.int64)
 
     def encode(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and their number per text."""
         distinct, places, counts = self.split(texts)
-        packed = pa.array(map(self._ids, _spellings(distinct)), pa.binary())
+        packed = pa.array(map(self._packed_ids_of, self._spellings(distinct)), pa.binary())
         ids, lengths = unpack(packed, np.uint32)
         each = lengths[places]
         return ids[ranges(bounds_of(lengths)[places], each)], row_sums(each, counts)
 
-    def _kind(self, character: str) -> int:
-        """The kind of the sample from which the library does not part this character."""
-        if character not in self._kinds:
-            split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-            alike = (kind for kind, text in _SAMPLES.items() if len(split(text + character)) == 1)
-            self._kinds[character] = next(alike, _BLANK)
-        return self._kinds[character]
-
-    def _byte_kinds(self, data: np.ndarray) -> np.ndarray:
-        kinds = np.frombuffer(bytearray(data).translate(self._ascii_kinds), np.uint8)
-        wide = np.flatnonzero(data >= 0x80)
-        offsets = np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide))
-        characters = cut(data[wide], offsets).dictionary_encode()
-        known = np.array([self._kind(text) for text in characters.dictionary.to_pylist()], np.uint8)
-        kinds[wide] = np.repeat(known[characters.indices.to_numpy()], np.diff(offsets))
-        return kinds
-
-    def _added_spans(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The start and end of each added token, such as the end-of-text mark, within a text."""
-        spans = []
-        if self._added and self._added.search(raw := data.tobytes()):
-            for start, end in zip(offsets[:-1], offsets[1:]):
-                spans += [match.span() for match in self._added.finditer(raw, start, end)]
-        return np.array(spans, np.int64).reshape(-1, 2)
-
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Whether a pre-token starts at each byte, with one more true value for the end."""
-        kinds, added = self._byte_kinds(data), self._added_spans(data, offsets)
-        walls = np.zeros(len(data) + 3, bool)
-        walls[offsets] = walls[added.ravel()] = True
-        cuts = walls[: len(data) + 1].copy()
-        cuts[1:-1] |= kinds[1:] != kinds[:-1]
-
-        # The last blank before a word leaves its run, and joins the word if it is a space.
-        blank = kinds == _BLANK
-        last = np.flatnonzero(blank[:-1] & ~blank[1:] & ~walls[1 : len(data)])
-        cuts[last + 1] = data[last] != _SPACE
-        for _ in range(3):
-            last -= data[last] & 0xC0 == 0x80
-        cuts[last] = True
-
-        quotes = np.flatnonzero((data == _APOSTROPHE) & cuts[:-1])
-        for ending in _CONTRACTIONS:
-            found = quotes
-            for step, byte in enumerate(ending, 1):
-                found = found[~walls[found + step]]
-                found = found[data[found + step] == byte]
-            cuts[found + 1], cuts[found + 1 + len(ending)] = False, True
-
-        cuts[ranges(added[:, 0] + 1, added[:, 1] - added[:, 0] - 1)] = False
-        return cuts
+    @abstractmethod
+    def _pre_tokens(self, texts: Strings) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts, and their number per text."""
+
+    def _spellings(self, pre_tokens: Strings) -> list[str]:
+        return pre_tokens.to_pylist()
+
+
+class _Json(PreTokenizer):
+    """Any tokenizer of the `tokenizers` library, which is asked to cut each text."""
+
+    def __init__(self, content: bytes):
+        self._tokenizer = Tokenizer.from_buffer(content)
+        added = self._tokenizer.get_added_tokens_decoder()
+        contents = [token.content for token in added.values()]
+        longest_first = sorted(contents, key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        spelt = self._spellings(pa.array(contents, pa.string()))
+        whole = {spelling: [number] for spelling, number in zip(spelt, added)}
+        pieces = self._tokenizer.model.tokenize
+        super().__init__(lambda text: whole.get(text) or [piece.id for piece in pieces(text)])
+
+    def _pre_tokens(self, texts: Strings) -> tuple[pa.Array, np.ndarray]:
+        return _flattened(list(self._cut(text)) for text in texts.to_pylist())
+
+    def _cut(self, text: str) -> Iterable[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for place, part in enumerate(self._added.split(text)):
+            if place % 2:
+                yield part
+            elif part := normalizer.normalize_str(part) if normalizer else part:
+                yield from (pre_token for pre_token, _ in splitter.pre_tokenize_str(part))
+
+
+class _ByteLevel(_Json):
+    """The common kind that needs no normalisation and can be cut a whole batch at a time."""
+
+    def __init__(self, content: bytes):
+        super().__init__(content)
+        self._splitter = Splitter(self._added)
+
+    def _pre_tokens(self, texts: Strings) -> tuple[pa.Array, np.ndarray]:
+        return self._splitter.split(texts)
+
+    def _spellings(self, pre_tokens: Strings) -> list[str]:
+        return spellings(pre_tokens)
+
+
+class _SentencePiece(PreTokenizer):
+    """A pre-token is a word of the normalised text with the space marks before it."""
+
+    def __init__(self, content: bytes):
+        self._normalise = SentencePieceProcessor(model_proto=content).normalize
+        bare = SentencePieceProcessor(model_proto=content + _LEAVE_SPACES_ALONE)
+        if any("▁" in piece.lstrip("▁") for piece in bare.id_to_piece(list(range(len(bare))))):
+            raise ValueError("The tokenizer has pieces that reach across words")
+        super().__init__(bare.encode)
+
+    def _pre_tokens(self, texts: Strings) -> tuple[pa.Array, np.ndarray]:
+        words = re.compile("▁+[^▁]*|[^▁]+").findall
+        return _flattened(words(self._normalise(text)) for text in texts.to_pylist())
+
+
+def _flattened(rows: Iterable[list[str]]) -> tuple[pa.Array, np.ndarray]:
+    rows = list(rows)
+    return pa.array(chain.from_iterable(rows), pa.string()), np.fromiter(map(len, rows), np.int64)
+
+
+def _json_kind(parts: dict) -> type[_Json]:
+    splitter, normalises = parts.get("pre_tokenizer"), bool(parts.get("normalizer"))
+    looks_around = ["single_word", "lstrip", "rstrip"] + ["normalized"] * normalises
+    if (
+        not splitter
+        or splitter.get("prepend_scheme") == "first"
+        or parts["model"].get("dropout")
+        or any(token[option] for token in parts["added_tokens"] for option in looks_around)
+    ):
+        raise ValueError("The tokenizer does not encode each pre-token by itself")
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    return _ByteLevel if plain.items() <= splitter.items() and not normalises else _Json

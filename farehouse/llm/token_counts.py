@@ -8,7 +8,7 @@ bounded size, and all others in a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +19,25 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import lists, owners, row_sums, slices, tally
 from farehouse.llm.corpus import numbered, stored, texts
-from farehouse.llm.pretokens import PreTokenizer, share_tokenizer
+from farehouse.llm.pretokens import share_tokenizer
 
 _LONGEST_COMMON_BYTES = 32
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_limit: int = 400_000) -> DataFrame:
-    """`doc_id, n_bytes, n_tokens` for each row, as the byte-level BPE tokenizer would count.
+    """`doc_id, n_bytes, n_tokens` for each row, as the tokenizer's own library counts.
 
-    No special token is added, and one that is spelt out in a text counts as one. A null or empty
-    text has no bytes and no tokens; repeated rows and null ids are counted like any other.
+    No special token is added, and one that is spelt out in a text is read as the library reads it
+    by default. A null or empty text has no bytes and no tokens; repeated rows and null ids are
+    counted like any other.
     At most `common_limit` pre-tokens of at most 32 bytes are broadcast; it never changes a count.
     """
     spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
+    new_tokenizer = share_tokenizer(spark, tokenizer_path)
     rows = texts(docs).drop("row_key")
-    vocabulary = stored(_vocabulary(rows, definition))
+    vocabulary = stored(_vocabulary(rows, new_tokenizer))
     common = spark.sparkContext.broadcast(_commonest(vocabulary, common_limit))
-    partial = numbered(_sum_common(rows, definition, common), "row")
+    partial = numbered(_sum_common(rows, new_tokenizer, common), "row")
     rare_sums = (
         partial.select("row", F.inline(F.arrays_zip("pre_token", "frequency")))
         .join(vocabulary.select("pre_token", "pieces"), "pre_token")
@@ -49,17 +50,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_limit: int = 400_0
     )
 
 
-def _vocabulary(rows: DataFrame, definition: Broadcast) -> DataFrame:
+def _vocabulary(rows: DataFrame, new_tokenizer: Callable) -> DataFrame:
     """Each distinct `pre_token` with its `frequency` and its number of `pieces`."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PreTokenizer(definition.value)
+        tokenizer = new_tokenizer()
         for batch in slices(batches):
             distinct, places, _ = tokenizer.split(batch["text"])
             yield pa.record_batch({"pre_token": distinct, "frequency": np.bincount(places)})
 
     def with_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PreTokenizer(definition.value)
+        tokenizer = new_tokenizer()
         for batch in batches:
             pieces = tokenizer.piece_counts(batch["pre_token"])
             yield batch.append_column("pieces", pa.array(pieces))
@@ -85,11 +86,11 @@ def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
     return short.where(F.col("band").isin(bands)).select("pre_token", "pieces").toArrow()
 
 
-def _sum_common(rows: DataFrame, definition: Broadcast, common: Broadcast) -> DataFrame:
+def _sum_common(rows: DataFrame, new_tokenizer: Callable, common: Broadcast) -> DataFrame:
     """Per document, the tokens of its common pre-tokens and the frequencies of its other ones."""
 
     def join_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, table = PreTokenizer(definition.value), common.value
+        tokenizer, table = new_tokenizer(), common.value
         common_pieces = table["pieces"].to_numpy()
         for batch in slices(batches):
             distinct, places, counts = tokenizer.split(batch["text"])

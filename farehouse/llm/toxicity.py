@@ -26,7 +26,6 @@ from farehouse.llm.voters import PATTERNS, Terms, Voters, is_used, pattern_match
 from farehouse.llm.words import scramble
 
 _MINED_LEXICONS = 5
-_MOST_MINED_TERMS = 1024
 # A term stands out if most texts that use it are toxic, and the log-likelihood ratio of that share
 # against the general one is high enough to rule out chance. Far fewer stems than words are used.
 _LEAST_PRECISION = 0.6
@@ -49,17 +48,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame | None = None, max_training_rows: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    max_training_rows: int = 50_000,
+    max_terms: int = 1024,
 ) -> ToxicityModel:
     """Learn a model from a corpus and, if there are any, from `labels` of `doc_id, toxic`.
 
     Lexicons are mined from at most `max_training_rows` labelled ids, and the classifier is fitted
-    on at most that many texts with posterior labels; both are picked by hash. The label model
-    counts the votes of all rows. Labels with a null are ignored, and those of one id averaged.
-    An empty corpus gives a model that finds nothing toxic.
+    on at most that many texts with posterior labels; both are picked by hash, and each adds at
+    most `max_terms` features. The label model counts the votes of all rows. Labels with a null are
+    ignored, and those of one id averaged. An empty corpus gives a model that finds nothing toxic.
     """
     rows = _with_labels(docs, labels, max_training_rows)
-    mined = _telling_terms(rows.where(F.col("label").isNotNull()))
+    mined = _telling_terms(rows.where(F.col("label").isNotNull()), max_terms)
     voters = Voters.built_in(
         {
             f"mined_{kind}_{turn}": mined[mined & 1 == is_stem][turn::_MINED_LEXICONS]
@@ -71,12 +73,15 @@ def fit_toxicity(
     sample = sample_by_hash(rows, "text", max_training_rows)
     distinct = sample.groupBy("text").agg(F.avg("label").alias("label"))
     training = stored(_with_posteriors(distinct, voters, label_model))
-    terms = np.union1d(voters.terms, _telling_terms(training))
+    terms = np.union1d(voters.terms, _telling_terms(training, max_terms))
     return ToxicityModel(voters, label_model, terms, _fit_classifier(training, terms))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id, score` for each row, from its text alone; null or empty text scores lowest."""
+    """`doc_id, score` for each row, repeated ones and those without an id too.
+
+    The score lies between 0 and 1 and depends on the text alone. Null or empty text scores lowest.
+    """
     return docs.select("doc_id", _scorer(model)(whole_text()).alias("score"))
 
 
@@ -102,7 +107,7 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, limit: int) -> DataF
     return texts(docs).join(F.broadcast(chosen), "doc_id", "left").select("text", "label")
 
 
-def _telling_terms(rows: DataFrame) -> np.ndarray:
+def _telling_terms(rows: DataFrame, limit: int) -> np.ndarray:
     """The terms whose use goes with a high `label`, the surest first."""
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +145,7 @@ def _telling_terms(rows: DataFrame) -> np.ndarray:
         .where(F.col("precision") >= max(_LEAST_PRECISION, general))
         .where(F.col("evidence") >= F.when(is_word, _WORD_EVIDENCE).otherwise(_STEM_EVIDENCE))
         .orderBy(F.desc("evidence"), "term")
-        .limit(_MOST_MINED_TERMS)
+        .limit(limit)
     )
     return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
 

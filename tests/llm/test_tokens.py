@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from farehouse.llm.arrays import lists
-from farehouse.llm.pretokens import PreTokenizer
+from farehouse.llm.byte_level import Splitter
+from farehouse.llm.pretokens import PreTokenizer, share_tokenizer
 from farehouse.llm.queries import tokenizer_path
 from farehouse.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_ROWS, documents, ordered
@@ -19,47 +24,60 @@ from tests.support import rows
 
 FRAGMENTS = [*" '\n\t\x1c\x85 　stmdrevlS1٣²!é́語😀", "  ", "'ll", "<|endoftext|>", "<|"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
+TEXTS = st.lists(TRICKY | st.text(max_size=20), max_size=4)
+
+
+@pytest.fixture(
+    scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
+def path(request) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
 
 
 @pytest.fixture(scope="module")
-def library() -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_path())
+def whole_text_ids(path) -> Callable[[str], list[int]]:
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    library = Tokenizer.from_file(path)
+    return lambda text: library.encode(text, add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
-def splitter(library) -> PreTokenizer:
-    return PreTokenizer(library.to_str())
+def tokenizer(spark, path) -> PreTokenizer:
+    return share_tokenizer(spark, path)()
+
+
+@settings(max_examples=500)
+@given(TEXTS)
+def test_pre_tokens_give_the_ids_of_the_whole_text(whole_text_ids, tokenizer, texts):
+    encoded = lists(*tokenizer.encode(pa.array(["sliced away", *texts])[1:]))
+    assert encoded.to_pylist() == list(map(whole_text_ids, texts))
 
 
-@settings(max_examples=1000, deadline=None)
-@given(st.lists(TRICKY | st.text(max_size=20), max_size=4))
-def test_pre_tokens_give_the_ids_of_the_whole_text(library, splitter, texts):
-    distinct, places, counts = splitter.split(pa.array(texts, pa.string()))
-    pre_tokens = iter(distinct.take(places).to_pylist())
-    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert lists(*splitter.encode(pa.array(texts, pa.string()))).to_pylist() == expected
-    for text, count in zip(texts, counts, strict=True):
-        own = [next(pre_tokens) for _ in range(count)]
-        if "<|endoftext|>" not in text:
-            assert own == [text[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
+@settings(max_examples=500)
+@given(TEXTS)
+def test_batches_are_cut_where_the_library_cuts(texts):
+    cuts = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    found = lists(*Splitter(re.compile("(?!)")).split(pa.array(texts, pa.string())))
+    assert found.to_pylist() == [[text[a:b] for _, (a, b) in cuts(text)] for text in texts]
 
 
-@pytest.mark.parametrize("common_limit", [0, 5, 1000])
-def test_counts_do_not_depend_on_how_the_join_is_split(spark, library, common_limit):
+@pytest.mark.parametrize("common_limit", [0, 5])
+def test_counts_do_not_depend_on_how_the_join_is_split(spark, path, whole_text_ids, common_limit):
     docs = [(1, "We'll see<|endoftext|>  it's\n\n 12,5 語"), (2, "again and " * 30_000), *ODD_ROWS]
     expected = [
-        (doc_id, len((text or "").encode()), len(library.encode(text or "").ids))
-        for doc_id, text in docs
+        (key, len((text or "").encode()), len(whole_text_ids(text or ""))) for key, text in docs
     ]
-    found = count_tokens(documents(spark, docs), tokenizer_path(), common_limit)
-    assert rows(found) == ordered(expected)
+    assert rows(count_tokens(documents(spark, docs), path, common_limit)) == ordered(expected)
 
 
 def test_an_empty_table_has_no_counts(spark):
     assert rows(count_tokens(documents(spark, []), tokenizer_path())) == []
 
 
-def test_a_tokenizer_that_cuts_differently_is_refused(spark):
-    other = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with pytest.raises(ValueError, match="byte-level BPE"):
-        count_tokens(documents(spark, []), other)
+def test_a_tokenizer_that_draws_lots_is_refused(spark, tmp_path):
+    random_merges = Tokenizer.from_file(tokenizer_path())
+    random_merges.model.dropout = 0.1
+    random_merges.save(str(tmp_path / "dropout.json"))
+    with pytest.raises(ValueError, match="each pre-token by itself"):
+        count_tokens(documents(spark, []), str(tmp_path / "dropout.json"))

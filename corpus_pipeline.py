@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before has kept. All but
-the last return the columns of `documents`.
+the last return the columns of `docs`, extra ones included, with their values unchanged. Every stage
+takes a null text for an empty one, accepts null and repeated ids, reads texts whole however long
+they are, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -17,28 +19,43 @@ from farehouse.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a toxicity model from `docs` and the folder's labels, and drop what it rejects."""
+    """Learn a toxicity model from `docs` and the folder's labels, and drop what it rejects.
+
+    Equal texts share their fate, and an empty text scores lowest of all.
+    """
     model = fit_toxicity(docs, queries.training_labels(spark, sf_dir))
     return drop_toxic(docs, model, queries.TOXIC_FROM)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of the documents that are equal but for the case of A to Z."""
+    """Keep the largest id of the documents that are equal but for the case of A to Z.
+
+    One of all null and empty texts stays, and one of a repeated row. Any id beats a null one.
+    """
     return drop_exact_copies(docs, keep="largest")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80 percent of their five-word shingles."""
+    """Keep the smallest id of each group linked by 80 percent of their five-word shingles.
+
+    Texts without words link with nothing and stay. Any id beats a null one.
+    """
     return drop_near_copies(docs, threshold=0.8, width=5)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until each source has its weight. Repeats keep their id."""
+    """Thin out or repeat documents until each source has its weight. Repeats keep their id.
+
+    Null is a source too, and the last in turn. A source without any words is left out.
+    """
     return mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
+    """Give every piece of every row, repeats included, its place in a training sequence.
+
+    An empty text is one piece that holds only the end-of-document id.
+    """
     return queries.packing_plan(docs)
 
 

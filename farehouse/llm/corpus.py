@@ -66,6 +66,17 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return stored(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Aggregates by `key`, for joining back to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join are shuffled for it.
+    Grouping by a wrapped key keeps Spark from reusing this side's partitioning instead.
+    """
+    grouped = rows.groupBy(F.struct(key).alias("wrapped"))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return grouped.agg(*named).select(f"wrapped.{key}", *aggregates)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

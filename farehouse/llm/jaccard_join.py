@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import bounds_of, pack, ranges, row_sums, slices
 from farehouse.llm.census import Counts, with_census
 from farehouse.llm.components import LINKS, components, stars
-from farehouse.llm.corpus import block_count, numbered, pick_rows, spread, stored, texts
+from farehouse.llm.corpus import block_count, numbered, per_key, pick_rows, spread, stored, texts
 from farehouse.llm.shingle_sets import Signatures, shingles
 
 # Sending a signature through the shuffles costs about as much as scanning this many list entries.
@@ -56,9 +56,9 @@ def similarity_components(
     """
     profiles, sets, signatures = _distinct_sets(docs, threshold, width, boundary)
     name, may_link = _name(), F.col("digest").isNotNull()
-    rooted = stored(_with_component(sets.drop("shared"), _connect(sets, signatures, shard_size)))
-    leaders = stored(rooted.groupBy("component").agg(F.min("name").alias("leader")))
-    leader_of_set = stored(rooted.join(leaders, "component").select("digest", "leader"))
+    rooted = _with_component(sets, _connect(sets, signatures, shard_size))
+    leaders = per_key(rooted, "component", leader=F.min("name"))
+    leader_of_set = rooted.join(leaders, "component").select("digest", "leader")
 
     linked = profiles.where(may_link).join(leader_of_set, "digest")
     return linked.unionByName(profiles.where(~may_link).withColumn("leader", name)).select(
@@ -218,7 +218,7 @@ def _connect(sets: DataFrame, signatures: Signatures, shard_size: int) -> DataFr
 
     postings = _on_open_lists(_with_component(postings.drop("component", "length"), found))
     meetings = _across_components(_sharded(postings, shard_size))
-    return components(stored(found.union(_check(meetings, sets, signatures, spanning, LINKS))))
+    return components(stored(_check(meetings, sets, signatures, spanning, LINKS)).union(found))
 
 
 def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -229,8 +229,8 @@ def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
 def _on_open_lists(postings: DataFrame) -> DataFrame:
     """The postings on lists that hold more than one component, with the `length` of the list."""
     is_open = F.min("component") != F.max("component")
-    lists = postings.groupBy("signature").agg(F.count("*").alias("length"), is_open.alias("open"))
-    return stored(postings.join(stored(lists.where("open").drop("open")), "signature"))
+    lists = per_key(postings, "signature", length=F.count("*"), open=is_open)
+    return stored(postings.join(lists.where("open").drop("open"), "signature"))
 
 
 def _sharded(postings: DataFrame, shard_size: int) -> DataFrame:
@@ -243,12 +243,12 @@ def _sharded(postings: DataFrame, shard_size: int) -> DataFrame:
     members = stored(
         postings.groupBy("node", "component", "size")
         .agg(F.max(F.struct("length", "signature"))["signature"].alias("longest"))
-        .withColumn("load", (1 + F.col("size") / _SHINGLES_PER_PLACE) / shard_size)
+        .withColumn("load", F.col("size") + _SHINGLES_PER_PLACE)
     )
+    needed = F.ceil(F.sum("load") / (shard_size * _SHINGLES_PER_PLACE))
 
     def crowded(key: str, shards: str) -> DataFrame:
-        loads = members.groupBy(key).agg(F.ceil(F.sum("load")).alias(shards))
-        return stored(loads.where(F.col(shards) > 1))
+        return per_key(members, key, **{shards: needed}).where(F.col(shards) > 1)
 
     by_itself = F.col("own_shards").isNotNull()
     family = F.when(by_itself, F.col("component")).otherwise(F.col("longest"))
@@ -278,15 +278,15 @@ def _with_own_shard(lists: DataFrame, meetings: DataFrame) -> DataFrame:
 
 def _with_first_shard(lists: DataFrame) -> DataFrame:
     """Each part of a list beside itself and beside the first part."""
-    first = F.min(F.struct("shard", "side", "nodes")).alias("first")
-    divided = lists.groupBy("signature").agg(first, F.count("*").alias("parts")).where("parts > 1")
-    firsts = _as_other(stored(divided.select("signature", "first.*")))
+    first = F.min(F.struct("shard", "side", "nodes"))
+    divided = per_key(lists, "signature", first=first, parts=F.count("*")).where("parts > 1")
+    firsts = _as_other(divided.select("signature", "first.*"))
     return _with_own_shard(lists, lists.join(firsts, "signature").where("shard != other_shard"))
 
 
 def _across_components(lists: DataFrame) -> DataFrame:
     """Each part of a list beside itself and beside all parts of other sides."""
-    sides = stored(_as_other(lists).select("signature", "other_side").distinct())
+    sides = _as_other(lists).select("signature", "other_side").distinct()
     facing = lists.join(sides, "signature").where("side < other_side")
     return _with_own_shard(lists, facing.join(_as_other(lists), ["signature", "other_side"]))
 

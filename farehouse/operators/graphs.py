@@ -12,9 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.quotes import present
 from farehouse.sources.scratch import Iteration, materialize
 
-_STEPS_PER_WRITE = 6
+_STEPS_PER_WRITE = 10
+# Each relaxation reads the one before it twice, so the plan doubles until it is written.
+_RELAXATIONS_PER_WRITE = 3
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -88,20 +91,27 @@ def lower_until_stable(
     """The least `cost` of each key that can be reached from the rows of `start` (Bellman-Ford).
 
     `extend` turns rows of keys and cost into those one step further. It is only given the rows
-    that the last step improved, until a step improves none.
+    that the last step improved, until a step improves none. Rows with a null key are left out.
     """
-    iteration = Iteration(start.sparkSession)
-    best = improved = iteration.advance(start.groupBy(*keys).agg(F.min(cost).alias(cost)))
     known, offered = F.min(cost), F.min("offered")
-    while not improved.isEmpty():
-        offers = extend(improved).select(*keys, F.col(cost).alias("offered"))
-        merged = iteration.advance(
+
+    def relaxed(best: DataFrame) -> DataFrame:
+        offers = extend(best.where("improved")).select(*keys, F.col(cost).alias("offered"))
+        return (
             best.unionByName(offers, allowMissingColumns=True)
+            .where(present(*keys))
             .groupBy(*keys)
             .agg(
                 F.least(known, offered).alias(cost),
                 F.coalesce(offered < known, known.isNull()).alias("improved"),
             )
         )
-        best, improved = merged.drop("improved"), merged.where("improved").drop("improved")
-    return best
+
+    iteration = Iteration(start.sparkSession)
+    best = start.groupBy(*keys).agg(known.alias(cost), F.lit(True).alias("improved"))
+    while True:
+        for _ in range(_RELAXATIONS_PER_WRITE):
+            best = relaxed(best)
+        best = iteration.advance(best)
+        if best.where("improved").isEmpty():
+            return best.drop("improved")

@@ -212,13 +212,14 @@ def _connect(sets: DataFrame, signatures: Signatures, shard_size: int) -> DataFr
     def spanning(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
         return pa.table(stars(left, right))
 
-    postings = _postings(sets, signatures)
-    meetings = _with_first_shard(_sharded(postings, shard_size))
-    found = components(_check(meetings, sets, signatures, spanning, LINKS))
+    def links(meetings: DataFrame) -> DataFrame:
+        # Stored, or each task would hold a second Python worker for the first pass of `components`.
+        return stored(_check(meetings, sets, signatures, spanning, LINKS))
 
+    postings = _postings(sets, signatures)
+    found = components(links(_with_first_shard(_sharded(postings, shard_size))))
     postings = _on_open_lists(_with_component(postings.drop("component", "length"), found))
-    meetings = _across_components(_sharded(postings, shard_size))
-    return components(stored(_check(meetings, sets, signatures, spanning, LINKS)).union(found))
+    return components(found.union(links(_across_components(_sharded(postings, shard_size)))))
 
 
 def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:

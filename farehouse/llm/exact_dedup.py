@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import owners, runs, slices
-from farehouse.llm.corpus import pick_rows, stored, texts
+from farehouse.llm.corpus import per_key, pick_rows, stored, texts
 
 _HEAD_BYTES = 24
 _RUNS = (
@@ -67,7 +67,7 @@ def copy_groups(
         .select("*", *(column.alias(name) for name, column in derive.items()))
         .withColumn("content", F.when(is_open & F.col("leads"), F.col("content")))
     )
-    joined = _join_runs(rows.where(is_open & F.col("leads")), F.struct(*preference))
+    joined = _join_runs(rows.where(is_open & F.col("leads")), preference)
     continued = rows.where(is_open).drop("keep_id", "group_size").join(joined, "open_run")
     kept = (F.col("leads") & F.col("wins")).alias("kept")
     return (
@@ -107,15 +107,11 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         place += len(batch)
 
 
-def _join_runs(leaders: DataFrame, preference: Column) -> DataFrame:
+def _join_runs(leaders: DataFrame, preference: list[Column]) -> DataFrame:
     """For each open run, the figures of its whole group and whether it holds the row to keep."""
-    groups = stored(
-        leaders.groupBy("content").agg(
-            F.min_by(F.struct("doc_id", "open_run"), preference).alias("best"),
-            F.sum("group_size").alias("group_size"),
-        )
-    )
-    return stored(
+    best = F.min_by(F.struct("doc_id", "open_run"), F.struct(*preference, "open_run"))
+    groups = per_key(leaders, "content", best=best, group_size=F.sum("group_size"))
+    return (
         leaders.select("content", "open_run")
         .join(groups, "content")
         .select(

@@ -16,7 +16,7 @@ from tests.support import files_in
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def run(spark, tmp_path, capsys, new_process):
     """Run a command line, in which `~` stands for a folder with `exports` and a `feed`."""
     write_export(tmp_path / "exports" / "a.csv", HEADER, line(), line(searchdate="2024-03-02"))
     (tmp_path / "feed").mkdir()
@@ -24,6 +24,7 @@ def run(spark, tmp_path, capsys):
     pq.write_table(arrow(FEED, delivered), tmp_path / "feed" / "1.parquet")
 
     def run_command(words: str, *more: str, status: int = 0) -> str:
+        new_process()
         assert main([*words.replace("~", str(tmp_path)).split(), *more]) == status
         printed = capsys.readouterr()
         return printed.err if status else printed.out

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.lists import SEPARATOR, element, read_list
-from farehouse.functions.quotes import ROUTE, first_carrier, for_reports, present
+from farehouse.functions.quotes import ROUTE, SEARCH, first_carrier, for_reports, present, priced
 
 
 def single_carrier_prices(silver: DataFrame) -> DataFrame:
@@ -90,3 +90,39 @@ def route_shares(silver: DataFrame) -> DataFrame:
         "avg_price",
         F.sum(F.col("route_share") ** 2).over(route).alias("concentration"),
     )
+
+
+def head_to_head(silver: DataFrame) -> DataFrame:
+    """How the lowest fares of each two carriers compare in the searches that both of them offer.
+
+    Only trips flown by one carrier count. `fare_ratio` is the geometric mean of the fare of
+    `carrier_a`, the lower code, over that of `carrier_b`. A search is cut down to one row per
+    carrier before any pair is formed, so its pairs do not grow with its quotes.
+    """
+    carriers = F.array_distinct(F.array_remove(read_list("segmentsairlinecode"), ""))
+    lowest = (
+        priced(silver, *SEARCH)
+        .where(F.size(carriers) == 1)
+        .groupBy(*SEARCH, F.get(carriers, 0))
+        .agg(F.min("fare"))
+    )
+    pair, fare_a, fare_b = ["carrier_a", "carrier_b"], F.col("fare_a"), F.col("fare_b")
+    routes = (
+        lowest.toDF(*SEARCH, "carrier_a", "fare_a")
+        .join(lowest.toDF(*SEARCH, "carrier_b", "fare_b"), SEARCH)
+        .where(F.col("carrier_a") < F.col("carrier_b"))
+        .groupBy(*pair, *ROUTE)
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_if(fare_a < fare_b).alias("a_cheaper"),
+            F.count_if(fare_b < fare_a).alias("b_cheaper"),
+            F.sum(F.log(fare_a / fare_b)).alias("log_ratio"),
+        )
+    )
+    return routes.groupBy(*pair).agg(
+        F.sum("searches").alias("search_count"),
+        F.count("*").alias("route_count"),
+        F.sum("a_cheaper").alias("a_cheaper_count"),
+        F.sum("b_cheaper").alias("b_cheaper_count"),
+        F.exp(F.sum("log_ratio") / F.sum("searches")).alias("fare_ratio"),
+    )

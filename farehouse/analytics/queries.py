@@ -48,6 +48,14 @@ def route_seasonal_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.seasonal_swings(read_history(spark, data_dir))
 
 
+def monthly_fare_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's change in the mean fare into prices, route mix and route turnover.
+
+    The mean can rise while every route gets cheaper, if more of the quotes are for dear routes.
+    """
+    return trends.monthly_change_breakdown(read_history(spark, data_dir))
+
+
 def route_rolling_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each route's fares per search day and over the week that ends on it.
 
@@ -144,6 +152,14 @@ def route_airline_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.route_shares(read_history(spark, data_dir))
 
 
+def airline_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which of two airlines is cheaper in the searches that both of them offer.
+
+    Their mean fares cannot show that, since each flies a different network.
+    """
+    return carriers.head_to_head(read_history(spark, data_dir))
+
+
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the itineraries of each search by fare and keep the first three.
 

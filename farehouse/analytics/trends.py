@@ -25,6 +25,50 @@ def seasonal_swings(silver: DataFrame) -> DataFrame:
     )
 
 
+def monthly_change_breakdown(silver: DataFrame) -> DataFrame:
+    """Each flight month's mean fare over that of the month before, as a product of three ratios.
+
+    On the routes that both months have, `price_ratio` is the change at the earlier month's numbers
+    of quotes, and `mix_ratio` what the shift of quotes between these routes adds. `turnover_ratio`
+    is the rest, owed to routes that came or went. A month that follows a gap has no row.
+    """
+    # A route's month takes part in two comparisons: as the later one, and as the earlier one.
+    roles = (
+        priced(silver, *ROUTE, "flight_date")
+        .groupBy(*ROUTE, F.trunc("flight_date", "month").alias("month"))
+        .agg(F.count("*").alias("quotes"), F.avg("fare").alias("fare"))
+        .withColumn("lag", F.explode(F.lit([0, 1])))
+    )
+    routes = roles.groupBy(*ROUTE, F.add_months("month", "lag").alias("flight_month")).agg(
+        *(
+            F.max(F.when(F.col("lag") == lag, F.col(figure))).alias(f"{role}_{figure}")
+            for lag, role in enumerate(["later", "earlier"])
+            for figure in ("quotes", "fare")
+        )
+    )
+    shared = present("earlier_quotes", "later_quotes")
+
+    def mean(fares_of: str, quotes_of: str, among: Column = F.lit(True)) -> Column:
+        weight = F.when(among, F.col(f"{quotes_of}_quotes"))
+        return F.sum(weight * F.col(f"{fares_of}_fare")) / F.sum(weight)
+
+    repriced = mean("later", "earlier", shared)
+    total = mean("later", "later") / mean("earlier", "earlier")
+    price = F.coalesce(repriced / mean("earlier", "earlier", shared), F.lit(1.0))
+    mix = F.coalesce(mean("later", "later", shared) / repriced, F.lit(1.0))
+    return (
+        routes.groupBy("flight_month")
+        .agg(
+            F.count_if(shared).alias("shared_routes"),
+            total.alias("total_ratio"),
+            price.alias("price_ratio"),
+            mix.alias("mix_ratio"),
+            (total / (price * mix)).alias("turnover_ratio"),
+        )
+        .where(present("total_ratio"))
+    )
+
+
 def rolling_fares(silver: DataFrame) -> DataFrame:
     """Each route's fares per search day and over the seven calendar days that end on it."""
     daily = (

@@ -32,11 +32,11 @@ def upsert(
         table.commit(table.without_files(hit).plus(staged), batches)
 
 
-def delete(table: Table, rows: DataFrame, keys: list[str]) -> None:
+def delete(table: Table, rows: DataFrame, keys: list[str], batches: Batches | None = None) -> None:
     """Take the stored rows with the keys of `rows` out of the table, in one commit."""
     hit = _files_with(table, rows, keys)
     staged = table.stage(table.scan(hit).join(rows, keys, "left_anti"))
-    table.commit(table.without_files(hit).plus(staged))
+    table.commit(table.without_files(hit).plus(staged), batches)
 
 
 def _files_with(table: Table, rows: DataFrame, keys: list[str]) -> Version:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Set
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,15 +59,20 @@ def find_exports(spark: SparkSession, source: str) -> dict[str, File]:
     return list_files(require_source(spark, source))
 
 
-def land_exports(spark: SparkSession, source: str, folder: str) -> list[str]:
-    """Copy the exports that the bronze `folder` lacks into it, unchanged; return their names."""
+def land_exports(
+    spark: SparkSession, source: str, folder: str, barred: Set[str] = frozenset()
+) -> list[str]:
+    """Copy the exports that the bronze `folder` lacks into it, unchanged; return their names.
+
+    Exports whose names are `barred` are left out.
+    """
     exports = find_exports(spark, source)
     storage = Storage(spark, folder)
     storage.make_folder(folder)
     folder = storage.resolve(folder)
-    new = sorted(exports.keys() - list_files(folder).keys())
+    new = sorted(exports.keys() - list_files(folder).keys() - barred)
     copy_files(spark, {f"{folder}/{name}": exports[name].uri for name in new})
-    log.info("Landed %d files in %s; %d were there", len(new), folder, len(exports) - len(new))
+    log.info("Landed %d of %d files in %s", len(new), len(exports), folder)
     return new
 
 

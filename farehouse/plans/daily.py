@@ -14,6 +14,7 @@ from farehouse.plans.gold import DAILY_SUMMARIES, Summary, build_gold
 from farehouse.plans.lease import exclusive_run
 from farehouse.plans.silver import SILVER_NAME, build_silver, silver_snapshot
 from farehouse.sources.snapshot import Snapshot
+from farehouse.sources.table import WrongKindOfTable, is_table
 
 log = logging.getLogger(__name__)
 
@@ -84,11 +85,14 @@ class DailyJob:
     def run(self) -> RowCounts:
         """Run bronze, silver and gold in order and return the row count of each stored table.
 
-        Raises FileNotFoundError before anything is written if the source is missing,
-        RunInProgress if another run holds the output, and LayerFailed if a layer keeps failing.
+        Before anything is written, raises FileNotFoundError if the source is missing,
+        WrongKindOfTable if the output's silver grows by loads, and RunInProgress if another run
+        holds the output. Raises LayerFailed if a layer keeps failing.
         """
         spark, output = self.layers.spark, self.layers.folder
         require_source(spark, self.source)
+        if is_table(spark, self.layers.silver().path):
+            raise WrongKindOfTable(f"The silver in {output} grows by loads and is not rebuilt")
         with exclusive_run(spark, output) as run_no:
             log.info("Starting run %d on %s", run_no, output)
             return (

@@ -156,7 +156,7 @@ def load_new_files(table: Table, source: str) -> list[str]:
 
     load_no = ledger.version.batches.get(_LOADS, -1) + 1
     files = table.spark.read.load(literal(source), "binaryFile", recursiveFileLookup=True)
-    names = files.select(F.substr("path", F.lit(len(folder) + 2)).alias("name"))
+    names = files.select(_name_in(folder, F.col("path")).alias("name"))
     new = names.join(ledger.read(), "name", "left_anti").withColumn("load_no", F.lit(load_no))
     if not new.isEmpty():
         ledger.append(new.hint("rebalance"), {_LOADS: load_no})
@@ -165,13 +165,22 @@ def load_new_files(table: Table, source: str) -> list[str]:
     return loaded
 
 
+def _name_in(folder: str, path: Column) -> Column:
+    return F.substr(path, F.lit(len(folder) + 2))
+
+
 def _finish_load(table: Table, ledger: Table, folder: str) -> list[str]:
-    """Append the files of the ledger's last load, unless the table has it."""
+    """Append the files of the ledger's last load, unless the table has it.
+
+    A table may keep each row's `source_file`, a full URI, or `export_name`, its name in the ledger.
+    """
     load_no = ledger.version.batches.get(_LOADS, -1)
     if table.has_applied(_LOADS, load_no):
         return []
     names = sorted(row.name for row in ledger.read().where(F.col("load_no") == load_no).collect())
     exports = read_exports(table.spark, [f"{folder}/{name}" for name in names])
+    unescaped = F.expr("url_decode(replace(source_file, '+', '%2B'))")
+    exports = exports.withColumn("export_name", _name_in(folder, unescaped))
     table.append(to_silver(exports), {_LOADS: load_no})
     return names
 

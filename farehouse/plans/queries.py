@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,18 @@ from pyspark.sql import functions as F
 from farehouse.plans import bronze, fare_periods, gold, gold_updates, loads, segments, silver
 from farehouse.plans.compaction import TARGET_FILE_BYTES, compact
 from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
+from farehouse.plans.distances import fill_distances, filled_table
 from farehouse.plans.inspection import describe, footprint, sample_rows, stack_by_name
 from farehouse.plans.recovery import recover
 from farehouse.plans.retention import archive_table, daily_totals, retire_days
-from farehouse.sources.dataset import read_feed, read_history, read_lines
-from farehouse.sources.replay import ExportReplay
-from farehouse.sources.scratch import work_folder
+from farehouse.plans.star import Star
+from farehouse.plans.withdrawal import TracedLayers
+from farehouse.quality.exports import audit_files
+from farehouse.sources.catalog import session_in, work_database
+from farehouse.sources.dataset import read_airports, read_feed, read_history, read_lines
+from farehouse.sources.replay import ExportReplay, file_id_of
+from farehouse.sources.scratch import materialize, work_folder
+from farehouse.sources.storage import literal
 from farehouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -124,6 +131,64 @@ def daily_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.layers.gold(gold.MONTHLY_PRICES).read().drop("median_price")
 
 
+def _as_published(spark: SparkSession, output: str) -> DataFrame:
+    """Measure the four folders of the daily job as they are now, from path and format alone."""
+
+    def measured(folder: str, file_format: str, quotes: str, price: str) -> DataFrame:
+        return spark.read.load(literal(f"{output}/{folder}"), file_format).selectExpr(
+            "count(*) AS row_count",
+            f"coalesce(sum({quotes}), 0) AS quote_total",
+            f"max(cast({price} AS double)) AS top_price",
+        )
+
+    folders = {"silver": measured("silver", "orc", "1", "totalfare")}
+    for name, quotes, price in (
+        ("avg_price_by_airline", "flight_count", "avg_price"),
+        ("frequent_routes", "frequency", "null"),
+        ("price_distribution_by_month", "flight_count", "avg_price"),
+    ):
+        folders[name] = measured(f"gold/gold_{name}", "parquet", quotes, price)
+    return materialize(stack_by_name(folders).withColumnRenamed("table_name", "folder"))
+
+
+def published_folders_read(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Run the daily job twice, and read silver and gold as plain files after each run.
+
+    It shows what an outside tool finds at the fixed folders: the latest run and nothing else.
+    """
+    output, runs = work_folder(spark, "daily"), []
+    with ExportReplay(read_lines(spark, data_dir), [first_run_at]) as exports:
+        for run_no, inbox in enumerate(exports, start=1):
+            DailyJob(inbox, Layers(spark, output), refresh_silver=True, retry_delay_seconds=5).run()
+            runs.append(_as_published(spark, output).select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, runs)
+
+
+def loaded_file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all exports, withdraw the headless and repeated ones, and compare the monthly fares.
+
+    A bad load is undone in all three layers without loading the sound files again.
+    """
+    lines, layers = read_lines(spark, data_dir), TracedLayers(spark, work_folder(spark, "traced"))
+    with ExportReplay(lines) as exports:
+        names = {file_id_of(name): name for name in layers.load(exports.deliver())}
+    months = layers.gold(gold.MONTHLY_PRICES)
+    before = materialize(months.read().select("month", "flight_count")).toDF("old_month", "loaded")
+    faulty = audit_files(lines).where("NOT has_header OR duplicate_of IS NOT NULL")
+    layers.withdraw([names[row.file_id] for row in faulty.select("file_id").collect()])
+    left = F.zeroifnull("flight_count")
+    return before.join(months.read(), F.expr("old_month <=> month"), "left").select(
+        F.col("old_month").alias("month"),
+        (F.col("loaded") - left).alias("removed_count"),
+        left.alias("flight_count"),
+        "min_price",
+        "max_price",
+        "avg_price",
+    )
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows, files and bytes of each table of the daily job, from CSV down to Parquet.
 
@@ -154,6 +219,41 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read_bronze(spark, folder)
 
 
+def bronze_catalog_query(
+    spark: SparkSession, data_dir: str, first_stage_at: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Land the exports in two stages, and query bronze by name from a new session after each.
+
+    Analysts need no path and no code of this library, and see new files without a new registration.
+    """
+
+    def by_ticket_conditions(stage: int, analyst: SparkSession) -> DataFrame:
+        figures = (
+            analyst.table(bronze.BRONZE_NAME)
+            .withColumn("stage", F.lit(stage))
+            .groupBy("stage", "isbasiceconomy", "isrefundable", "isnonstop")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(F.col("legid") == "").alias("empty_id_count"),
+                F.avg("totalfare").alias("avg_price"),
+                F.sum("seatsremaining").alias("seat_total"),
+                F.max("segmentsdeparturetimeepochseconds").alias("max_departure_epoch"),
+            )
+        )
+        # At most 27 rows, which have to change sessions before more files land.
+        return spark.createDataFrame(figures.toArrow(), figures.schema)
+
+    folder, stages = work_folder(spark, "bronze"), []
+    with (
+        work_database(spark) as database,
+        ExportReplay(read_lines(spark, data_dir), [first_stage_at]) as exports,
+    ):
+        for stage, inbox in enumerate(exports, start=1):
+            bronze.build_bronze(session_in(spark, database), inbox, folder)
+            stages.append(by_ticket_conditions(stage, session_in(spark, database)))
+    return reduce(DataFrame.union, stages)
+
+
 def bronze_quoted_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the exports as quoted CSV, quarantine malformed lines and return the others.
 
@@ -339,6 +439,17 @@ def silver_retention(
     )
 
 
+def silver_distance_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver with an estimate beside each missing distance, and list those estimates.
+
+    Reports of prices per mile can then use the quotes that they would otherwise lose.
+    """
+    table = filled_table(spark, work_folder(spark, "silver"))
+    table.replace(fill_distances(read_history(spark, data_dir), read_airports(spark, data_dir)))
+    estimated = table.read().where(F.col("basis").isNotNull())
+    return estimated.select("legid", "search_date", "filled_miles", "basis")
+
+
 def itinerary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one typed row for each flight of each delivered itinerary.
 
@@ -413,6 +524,19 @@ def fare_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.FARE_CUBE.refresh(read_history(spark, data_dir), work_folder(spark, "gold"))
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history and then the feed into a star schema, and list each fact with its members.
+
+    Reporting tools join on ids that never change, and a delivery loaded twice counts once.
+    """
+    star = Star(spark, work_folder(spark, "star"))
+    delivered = silver.raw_to_silver(read_feed(spark, data_dir))
+    star.load(read_history(spark, data_dir), "history")
+    star.load(delivered, "feed")
+    star.load(delivered, "feed")
+    return star.quotes()
+
+
 def gold_incremental_merge(
     spark: SparkSession, data_dir: str, first_merge_at: datetime = datetime(2024, 4, 1, tzinfo=UTC)
 ) -> DataFrame:

@@ -1,9 +1,7 @@
 -- Silver holds the early files until the third run refreshes it.
 WITH quotes AS (
-    SELECT segmentsairlinecode AS code, segmentsairlinename AS name, file_id IN (
-        SELECT file_id FROM itinerary_lines
-        GROUP BY 1 HAVING min(landed_at) < TIMESTAMPTZ '2024-01-01 00:00:00+00'
-    ) AS is_early
+    SELECT segmentsairlinecode AS code, segmentsairlinename AS name,
+        file_id IN ({{early_files}}) AS is_early
     FROM ({{split_lines}}) WHERE NOT is_first
 ), sizes AS (
     SELECT count(*) AS all_rows, count(DISTINCT (code, name)) AS all_airlines,

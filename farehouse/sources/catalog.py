@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from farehouse.schema import Schema, ddl
+from farehouse.sources.scratch import work_folder
 from farehouse.sources.snapshot import Snapshot
 from farehouse.sources.table import Table, WrongKindOfTable
 
@@ -41,5 +46,23 @@ def register(table: Snapshot | Table, name: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
 
 
+@contextmanager
+def work_database(spark: SparkSession) -> Iterator[str]:
+    """A new database, in which no name is taken, for the length of the block."""
+    name = f"farehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(work_folder(spark, 'database'))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def session_in(spark: SparkSession, database: str) -> SparkSession:
+    """A new session that shares only the catalog with `spark`, and looks up names in `database`."""
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(database)
+    return session
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from pathlib import PurePosixPath
 from typing import Self
 
 import pyarrow as pa
@@ -79,6 +80,11 @@ class ExportReplay(Replay):
         write_lines(by_file.sortWithinPartitions("file_id", "line_no"), depot)
 
 
+def file_id_of(name: str) -> int:
+    """The `file_id` that an `ExportReplay` has written under this name."""
+    return int(PurePosixPath(name).stem)
+
+
 def _joined_stretches(batches: Batches) -> Batches:
     """One row for the lines that a batch has of each file, under the number of the first."""
     for batch in batches:

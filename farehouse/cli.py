@@ -17,11 +17,14 @@ from farehouse.models import expected_fare
 from farehouse.plans import gold, loads, silver
 from farehouse.plans.compaction import TARGET_FILE_BYTES, compact
 from farehouse.plans.daily import DailyJob, LayerFailed, Layers, RowCounts
+from farehouse.plans.distances import fill_distances, filled_table
 from farehouse.plans.lease import RunInProgress
 from farehouse.plans.recovery import recover
 from farehouse.plans.retention import archive_table, retire_days
+from farehouse.plans.star import Star
+from farehouse.plans.withdrawal import TracedLayers
 from farehouse.registry import named_queries
-from farehouse.schema import FEED, ddl
+from farehouse.schema import AIRPORTS, FEED, ddl
 from farehouse.session import build_session, local_session
 from farehouse.sources.snapshot import Snapshot, open_stored
 from farehouse.sources.table import RowCountMismatch, Table, WrongKindOfTable
@@ -84,6 +87,31 @@ def _load(args: Namespace) -> None:
     print(*loads.load_new_files(table, args.source), sep="\n")
 
 
+def _trace(args: Namespace) -> None:
+    """Take new exports through to gold, in layers from which `withdraw` can remove them again."""
+    print(*TracedLayers(_session(args), args.output).load(args.source), sep="\n")
+
+
+def _withdraw(args: Namespace) -> None:
+    """Take exports out of the layers that `trace` has built, and keep them out of later loads."""
+    TracedLayers(_session(args), args.output).withdraw(args.names)
+
+
+def _star(args: Namespace) -> None:
+    """Add the quotes of a silver table to a star schema, once for each name of a delivery."""
+    load_no = Star(_session(args), args.output).load(_table(args).read(), args.delivery)
+    print(f"{args.delivery} is load {load_no}")
+
+
+def _fill(args: Namespace) -> None:
+    """Copy a silver table with an estimate beside each missing trip distance."""
+    spark = _session(args)
+    airports = spark.read.schema(ddl(AIRPORTS)).parquet(args.airports)
+    filled = filled_table(spark, args.output)
+    filled.replace(fill_distances(_table(args).read(), airports))
+    filled.prune()
+
+
 def _validate(args: Namespace) -> None:
     """Add the valid, unrepeated quotes of a delivery to a table, and the rest to a quarantine."""
     spark = _session(args)
@@ -242,6 +270,12 @@ def _parser() -> ArgumentParser:
     with_result(command(_sql, output=layers)).add_argument("statement")
     command(_load, source=source, table=table)
     command(_gold, table=table, output="the folder of the gold tables")
+    command(_trace, source=source, output=layers)
+    withdraw = command(_withdraw, output=layers)
+    withdraw.add_argument("names", nargs="+", metavar="NAME", help="an export, as `trace` named it")
+    star = command(_star, table=table, output="the folder of the facts and dimensions")
+    star.add_argument("--delivery", required=True, metavar="NAME", help="what to call these quotes")
+    command(_fill, table=table, airports="the Parquet lookup", output="the folder of the copy")
     command(_validate, feed=feed, table=table, quarantine=quarantine)
     command(_recover, table=table, quarantine=quarantine)
     command(_merge, feed=feed, table=table, quarantine=quarantine)

@@ -10,7 +10,7 @@ import pytest
 from farehouse.cli import STREAMS, main
 from farehouse.plans.silver import silver_table
 from farehouse.registry import named_queries
-from farehouse.schema import FEED
+from farehouse.schema import AIRPORTS, FEED
 from tests.builders import HEADER, arrow, line, records, silver, write_export
 from tests.support import files_in
 
@@ -93,3 +93,22 @@ def test_the_readme_lists_every_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name, query in named_queries().items():
         assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in readme
+
+
+def test_traced_layers_feed_a_star_and_give_an_export_back(run, saved):
+    assert run("trace --source ~/exports --output ~/lake") == "a.csv\n"
+    assert run("star --table ~/lake/silver --output ~/star --delivery may") == "may is load 1\n"
+    assert saved("show --table ~/star/fact_quote", "totalfare") == [100, 100]
+    assert "never landed: b.csv" in run("withdraw --output ~/lake b.csv", status=1)
+    run("withdraw --output ~/lake a.csv")
+    assert saved("show --table ~/lake/silver", "totalfare") == []
+    assert "grows by loads" in run("daily --source ~/exports --output ~/lake", status=1)
+
+
+def test_the_daily_silver_can_be_filled_but_not_withdrawn_from(run, saved, tmp_path):
+    pq.write_table(arrow(AIRPORTS, []), tmp_path / "airports")
+    write_export(tmp_path / "exports" / "b.csv", HEADER, line(totaltraveldistance=""))
+    run("daily --source ~/exports --output ~/lake")
+    run("fill --table ~/lake/silver --airports ~/airports --output ~/filled")
+    assert saved("show --table ~/filled", "filled_miles") == [500, None, None]
+    assert "do not name their exports" in run("withdraw --output ~/lake a.csv", status=1)

@@ -33,6 +33,9 @@ PATTERNS = {
 # A stem is this many first bytes of a longer word. It catches forms that were never seen.
 _STEM_BYTES = (4, 5, 6, 7)
 _WORDS_PER_USE = 500
+# The first bytes and the length in UTF-8 of characters that end a word: the signs of Latin-1,
+# general punctuation and symbols, East Asian punctuation, and emoji.
+_SIGNS = {b"\xc2": 2, b"\xe2": 3, b"\xe3\x80": 3, b"\xf0\x9f": 4}
 
 
 def is_used(hits: np.ndarray, word_counts: np.ndarray, is_stem: np.ndarray | bool) -> np.ndarray:
@@ -98,8 +101,12 @@ def pattern_matches(texts: pa.Array) -> np.ndarray:
 
 
 def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
-    """For lowered UTF-8. Beyond ASCII all is a letter but dashes, quotes and their like."""
+    """For lowered UTF-8. Beyond ASCII all is a letter but the `_SIGNS`."""
     inside = (data >= 0x80) | ((data >= 0x61) & (data <= 0x7A)) | ((data >= 0x30) & (data <= 0x39))
-    punctuation = np.flatnonzero(data == 0xE2)
-    inside[punctuation[:, None] + np.arange(3)] = False
+    wide = np.flatnonzero(data >= 0xC2)
+    for prefix, length in _SIGNS.items():
+        starts = wide
+        for step, byte in enumerate(prefix):
+            starts = starts[data[starts + step] == byte]
+        inside[starts[:, None] + np.arange(length)] = False
     return inside

@@ -51,17 +51,17 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
     max_training_rows: int = 50_000,
-    max_terms: int = 1024,
 ) -> ToxicityModel:
     """Learn a model from a corpus and, if there are any, from `labels` of `doc_id, toxic`.
 
     Lexicons are mined from at most `max_training_rows` labelled ids, and the classifier is fitted
-    on at most that many texts with posterior labels; both are picked by hash, and each adds at
-    most `max_terms` features. The label model counts the votes of all rows. Labels with a null are
-    ignored, and those of one id averaged. An empty corpus gives a model that finds nothing toxic.
+    on at most that many texts with posterior labels; both are picked by hash. Every term that
+    stands out in either becomes a feature, so the model grows with the vocabulary of those texts.
+    The label model counts the votes of all rows. Labels with a null are ignored, and those of one
+    id averaged. An empty corpus gives a model that finds nothing toxic.
     """
     rows = _with_labels(docs, labels, max_training_rows)
-    mined = _telling_terms(rows.where(F.col("label").isNotNull()), max_terms)
+    mined = _telling_terms(rows.where(F.col("label").isNotNull()))
     voters = Voters.built_in(
         {
             f"mined_{kind}_{turn}": mined[mined & 1 == is_stem][turn::_MINED_LEXICONS]
@@ -73,7 +73,7 @@ def fit_toxicity(
     sample = sample_by_hash(rows, "text", max_training_rows)
     distinct = sample.groupBy("text").agg(F.avg("label").alias("label"))
     training = stored(_with_posteriors(distinct, voters, label_model))
-    terms = np.union1d(voters.terms, _telling_terms(training, max_terms))
+    terms = np.union1d(voters.terms, _telling_terms(training))
     return ToxicityModel(voters, label_model, terms, _fit_classifier(training, terms))
 
 
@@ -107,8 +107,8 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, limit: int) -> DataF
     return texts(docs).join(F.broadcast(chosen), "doc_id", "left").select("text", "label")
 
 
-def _telling_terms(rows: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose use goes with a high `label`, the surest first."""
+def _telling_terms(rows: DataFrame) -> np.ndarray:
+    """All terms whose use goes with a high `label`, the surest first."""
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -138,16 +138,17 @@ def _telling_terms(rows: DataFrame, limit: int) -> np.ndarray:
         for seen, expected in ((toxic, general), (texts_using - toxic, 1 - general))
     )
     is_word = F.col("term") % 2 == 0
-    best = (
+    telling = (
         rows.mapInArrow(uses, "term long, label_sum double, label_count long")
         .groupBy("term")
         .agg((toxic / texts_using).alias("precision"), F.round(evidence, 6).alias("evidence"))
         .where(F.col("precision") >= max(_LEAST_PRECISION, general))
         .where(F.col("evidence") >= F.when(is_word, _WORD_EVIDENCE).otherwise(_STEM_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
+        .select("term", "evidence")
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
+    return telling["term"].to_numpy().view(np.uint64)
 
 
 def _fit_on_votes(rows: DataFrame, voters: Voters) -> LabelModel:

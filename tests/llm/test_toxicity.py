@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farehouse.llm.label_model import fit_label_model
 from farehouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from farehouse.llm.voters import Terms
 from tests.builders import frame
-from tests.llm.corpora import ODD_ROWS, documents, ordered, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, ordered, prose
 from tests.support import rows
 
 LABELS = {"doc_id": "bigint", "toxic": "int"}
@@ -65,6 +67,23 @@ def test_labels_teach_stems_and_odd_rows_are_kept(spark):
     assert rows(kept, "doc_id", "text") == ordered([row for row in docs if row[0] % 8] + ODD_ROWS)
 
 
+def test_near_copies_of_toxic_texts_do_not_crowd_out_abuse_in_another_language(spark):
+    # The abuse is made up for the test, and no built-in lexicon has the German words.
+    rng = random.Random(4)
+    german = ["mistkerl", "drecksack", "schwachkopf"]
+    originals = [[f"{word}g{group}" for word in range(120)] for group in range(12)]
+    copies = [edited(rng, original, 2, 300) for original in originals for _ in range(50)]
+    toxic = [" ".join([*copy, "idiot", "scum"]) for copy in copies]
+    toxic += [text(rng, rng.sample(german, 2)) for _ in range(45)]
+    texts = toxic + [text(rng, []) for _ in range(1500)]
+    known = frame(spark, LABELS, [(at, int(at < len(toxic))) for at in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), known)
+    assert sum(flagged(spark, model, [text(rng, rng.sample(german, 2)) for _ in range(20)])) == 20
+    assert sum(flagged(spark, model, [text(rng, []) for _ in range(20)])) == 0
+    telling = Terms(pa.array([" ".join(each) for each in [german, *originals]])).prints
+    assert np.isin(telling[telling & 1 == 0], model.voters.terms).all()
+
+
 def test_an_empty_corpus_teaches_nothing(spark):
     nothing = documents(spark, [])
     model = fit_toxicity(nothing, frame(spark, LABELS, []))

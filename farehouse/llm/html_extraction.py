@@ -28,6 +28,10 @@ _FURNITURE_PAGES, _FURNITURE_SHARE = 3, 0.2
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Blocks that are parts of an article and never hold a whole one.
 _PARTS = _HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
+_ARTICLE_SIGNS = frozenset(("article", "h1", "main", "p"))
+
+# For a term, the `_ARTICLE_SIGNS` and the number of terms from it down.
+_Insides = dict[Term, tuple[frozenset[str], int]]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -61,8 +65,8 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     page = wrapper_of(read_page(html))
     if wrapper:
         match(page, wrapper)
-    furniture, weights = _furniture(page), {}
-    _weigh(page, furniture, weights)
+    furniture = _furniture(page)
+    weights = _weights(page, furniture)
     article = _article(page, weights)
     slots = list(_content(article, weights))
     if any(_seen(slot).literal is None for slot, _ in slots):
@@ -130,29 +134,38 @@ def _furniture(page: Term) -> set[Term]:
     return {term for term in matched if term.known.pages >= least}
 
 
-def _wraps_article(block: Term) -> bool:
+def _wraps_article(block: Term, insides: _Insides) -> bool:
     """Whether a block that is named like clutter holds the page's content, as a form may."""
     if _tag(block) not in ("div", "form", "main", "article") or "comment" in block.label:
         return False
-    inside = list(block.walk())
-    tags = {_tag(term) for term in inside}
-    return "main" in tags or {"h1", "p"} <= tags and ("article" in tags or len(inside) > 12)
-
-
-def _weigh(term: Term, furniture: set[Term], weights: dict[Term, float]) -> float:
-    """Note the prose that a page of this host has under each term. Clutter gets no entry."""
-    if term.label == TEXT:
+    if block not in insides:
+        for term in reversed(list(block.walk())):
+            below = [insides[child] for child in term.children]
+            tags = (_ARTICLE_SIGNS & {_tag(term)}).union(*(signs for signs, _ in below))
+            insides[term] = tags, 1 + sum(size for _, size in below)
+    tags, size = insides[block]
+    return "main" in tags or {"h1", "p"} <= tags and ("article" in tags or size > 12)
+
+
+def _weights(page: Term, furniture: set[Term]) -> dict[Term, float]:
+    """The prose that a page of this host has under each term. Clutter gets no entry."""
+    terms, insides, weights = [page], {}, {}
+    for term in terms:
+        for child in term.children:
+            if child.role != CLUTTER or _wraps_article(child, insides):
+                terms.append(child)
+    for term in reversed(terms):
         seen = _seen(term)
-        weight = (seen.chars - seen.link_chars) / seen.pages * (0.01 if term in furniture else 1)
-    elif term.role == CLUTTER and not _wraps_article(term):
-        return 0.0
-    else:
-        weight = sum(_weigh(child, furniture, weights) for child in term.children)
-        # Repeated boxes with several fields are records, such as teasers or readers' comments.
-        if _seen(term).group and len(term.children) > 1 and _tag(term) in ("article", "div", "li"):
-            weight *= 0.1
-    weights[term] = weight
-    return weight
+        if term.label == TEXT:
+            weight = (seen.chars - seen.link_chars) / seen.pages
+            weight *= 0.01 if term in furniture else 1
+        else:
+            weight = sum(weights.get(child, 0.0) for child in term.children)
+            # Repeated boxes with several fields are records, such as teasers or readers' comments.
+            if seen.group and len(term.children) > 1 and _tag(term) in ("article", "div", "li"):
+                weight *= 0.1
+        weights[term] = weight
+    return weights
 
 
 def _article(page: Term, weights: dict[Term, float]) -> Term:
@@ -179,17 +192,20 @@ def _has_headline(block: Term) -> bool:
 
 def _content(block: Term, weights: dict[Term, float]) -> Iterator[tuple[Term, str]]:
     """The texts below a block with the tags that hold them, except clutter and lists of links."""
-    tag = _tag(block)
-    for child in block.children:
-        if child.label == TEXT:
-            seen = _seen(child)
-            if tag == "p" or tag in _HEADINGS or seen.link_chars <= 0.7 * seen.chars:
-                yield child, tag
-        elif child.role == HEADER:
-            if block.label != "page":
-                yield from (slot for slot in _content(child, weights) if slot[1] in _HEADINGS)
-        elif child in weights:
-            yield from _content(child, weights)
+    blocks = [(block, False)]
+    for parent, in_header in blocks:
+        tag = _tag(parent)
+        for child in parent.children:
+            if child.label == TEXT:
+                seen = _seen(child)
+                is_prose = tag == "p" or seen.link_chars <= 0.7 * seen.chars
+                if tag in _HEADINGS or is_prose and not in_header:
+                    yield child, tag
+            elif child.role == HEADER:
+                if parent.label != "page":
+                    blocks.append((child, True))
+            elif child in weights:
+                blocks.append((child, in_header))
 
 
 def _headline(weights: dict[Term, float], before: int) -> dict[int, str]:

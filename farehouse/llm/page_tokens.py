@@ -52,8 +52,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _MAY_TELL = re.compile(r"class|id\s*=|role|itemprop|hidden|style", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Blocks nested deeper than this still part their text, but add no structure.
-_DEEPEST = 100
 
 
 @dataclass(slots=True)
@@ -94,6 +92,7 @@ class _Reader:
     def __init__(self):
         self.root = Token("page")
         self._tags, self._blocks = [""], [self.root]
+        self._open = dict.fromkeys(_BLOCKS, 0)
         self._run: list[str] = []
         self._runs = self._link_chars = 0
         self._in_link = False
@@ -118,11 +117,11 @@ class _Reader:
             self.end_run()
             while self._tags[-1] == "p" or self._tags[-1] in _IMPLIED_ENDS.get(tag, ()):
                 self._leave()
-            if len(self._tags) < _DEEPEST:
-                block = Token(*_describe(tag, attributes))
-                self._blocks[-1].children.append(block)
-                self._blocks.append(block)
-                self._tags.append(tag)
+            block = Token(*_describe(tag, attributes))
+            self._blocks[-1].children.append(block)
+            self._blocks.append(block)
+            self._tags.append(tag)
+            self._open[tag] += 1
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self._run.append(" ")
@@ -136,7 +135,7 @@ class _Reader:
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_run()
-            if tag in self._tags:
+            if self._open[tag]:
                 while self._leave() != tag:
                     pass
         elif self._muted_depth:
@@ -149,6 +148,7 @@ class _Reader:
             self._muted_depth = 0
         self._in_link = False
         self._blocks.pop()
+        self._open[self._tags[-1]] -= 1
         return self._tags.pop()
 
 

@@ -4,6 +4,8 @@ A wrapper starts as the tokens of one page and is generalised with every further
 texts turn a literal into a slot, tokens that repeat in tandem become a repeated group, and tokens
 that only one side has become optional. Wrappers are merged with each other in the same way, so
 tasks can each infer one from the pages they hold.
+
+Unclosed tags can nest a page to any depth, so nothing that walks its blocks is recursive.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ class Term:
     # Only while a page is read: its texts here, and the host's term that this one matches.
     texts: list[Token] = field(default_factory=list)
     known: Term | None = None
+    # Only while a page is folded: whether every text from here down is mostly a link.
+    all_links: bool = True
 
     def walk(self) -> Iterator[Term]:
         waiting = [self]
@@ -48,26 +52,42 @@ class Term:
 
     def __str__(self) -> str:
         """The expression, such as `<ul>(<li>SLOT</>)+</>?`."""
+        written = {}
+        for term in reversed(list(self.walk())):
+            written[term] = term._expression([written.pop(child) for child in term.children])
+        return written[self]
+
+    def _expression(self, parts: list[str]) -> str:
         inner, open_until = [], []
         for place, child in enumerate(self.children):
             if child.group:
                 open_until.append(min(place + child.group, len(self.children)) - 1)
-            inner.append("(" * bool(child.group) + str(child) + ")+" * open_until.count(place))
+            inner.append("(" * bool(child.group) + parts[place] + ")+" * open_until.count(place))
         text = "SLOT" if self.literal is None else "LITERAL"
         body = text if self.label == TEXT else f"<{self.label}>{''.join(inner)}</>"
         return body + "?" * self.optional
 
 
-def wrapper_of(token: Token) -> Term:
+def wrapper_of(page: Token) -> Term:
     """The wrapper of a single page: its tokens, with tandem repeats folded into groups."""
+    tokens, terms = [page], {}
+    for token in tokens:
+        tokens += token.children
+    for token in reversed(tokens):
+        term = terms[id(token)] = _folded(token, [terms[id(child)] for child in token.children])
+        term.all_links = _all_links(term)
+    return terms[id(page)]
+
+
+def _folded(token: Token, children: list[Term]) -> Term:
     if token.label == TEXT:
         literal = zlib.crc32(token.text.encode())
         sizes = len(token.text), token.link_chars
         return Term(TEXT, token.role, [], literal, False, 0, 1, *sizes, [token])
     terms, labels = [], []
-    for child in token.children:
-        terms.append(wrapper_of(child))
-        labels.append(_outline(terms[-1]))
+    for child in children:
+        terms.append(child)
+        labels.append(_outline(child))
         for size in range(1, min(_LONGEST_GROUP, len(labels) // 2) + 1):
             if labels[-size:] == labels[-2 * size : -size]:
                 for first, again in zip(terms[-2 * size : -size], terms[-size:]):
@@ -91,39 +111,68 @@ def absorb(wrapper: Term | None, other: Term) -> Term:
 
 def match(page: Term, wrapper: Term) -> None:
     """Parse a page with a wrapper: set `known` on each of its terms that the wrapper has."""
-    page.known = wrapper
-    if page.children:
-        for theirs, own in _align(wrapper.children, page.children):
-            if theirs and own:
-                match(own, theirs)
+    pairs = [(wrapper, page)]
+    for theirs, own in pairs:
+        if theirs and own:
+            own.known = theirs
+            if own.children:
+                pairs += _align(theirs.children, own.children)
 
 
 def to_json(wrapper: Term) -> str:
+    """A flat list of the terms in page order, each with the number of its children."""
+
     def plain(term: Term) -> list:
         counts = term.pages, term.chars, term.link_chars
         shape = term.literal, term.optional, term.group
-        return [term.label, term.role, [plain(child) for child in term.children], *shape, *counts]
+        return [term.label, term.role, len(term.children), *shape, *counts]
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    return json.dumps([plain(term) for term in wrapper.walk()], separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
-    def term(label: str, role: str, children: list, *rest) -> Term:
-        return Term(label, role, [term(*child) for child in children], *rest)
+    terms = []
+    for label, role, count, *rest in reversed(json.loads(text)):
+        terms.append(Term(label, role, [terms.pop() for _ in range(count)], *rest))
+    return terms.pop()
+
 
-    return term(*json.loads(text))
+def _all_links(term: Term) -> bool:
+    if term.label == TEXT:
+        return term.link_chars * 2 > term.chars
+    return all(child.all_links for child in term.children)
 
 
 def _outline(term: Term) -> str:
     """What a block must share with its neighbour to repeat it. A bare box goes by its contents."""
     if term.label not in ("div", "section", "td"):
         return term.label
-    links = all(text.link_chars * 2 > text.chars for text in term.walk() if text.label == TEXT)
-    return f"{term.label} {links} {[child.label for child in term.children]}"
+    return f"{term.label} {term.all_links} {[child.label for child in term.children]}"
 
 
 def _generalise(term: Term, other: Term, same_page: bool) -> bool:
     """Resolve the mismatches between two terms of one label; true if the first has grown."""
+    grown, pairs = False, [(term, other)]
+    for first, second in pairs:
+        _add_up(first, second, same_page)
+        if not (first.children or second.children):
+            continue
+        children = []
+        for own, theirs in _align(first.children, second.children):
+            children.append(own or theirs)
+            if own and theirs:
+                pairs.append((own, theirs))
+            else:
+                children[-1].optional = True
+                grown |= not own
+        first.children = children
+    if same_page:
+        for first, _ in reversed(pairs):
+            first.all_links = _all_links(first)
+    return grown
+
+
+def _add_up(term: Term, other: Term, same_page: bool) -> None:
     term.optional |= other.optional
     term.group = max(term.group, other.group)
     term.chars += other.chars
@@ -134,18 +183,6 @@ def _generalise(term: Term, other: Term, same_page: bool) -> bool:
     elif term.label == TEXT:
         term.texts += other.texts
         term.literal += other.literal
-    if not (term.children or other.children):
-        return False
-    grown, children = False, []
-    for own, theirs in _align(term.children, other.children):
-        children.append(own or theirs)
-        if own and theirs:
-            grown |= _generalise(own, theirs, same_page)
-        else:
-            children[-1].optional = True
-            grown |= not own
-    term.children = children
-    return grown
 
 
 def _align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:

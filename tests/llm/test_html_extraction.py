@@ -98,6 +98,20 @@ def test_sloppy_markup_on_a_page_without_a_wrapper(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("depth", [150, 3000])
+@pytest.mark.parametrize("box", ["<div>", "<table><tr><td>", "<main>", "<form>"])
+def test_article_and_clutter_are_told_apart_at_any_depth(box, depth):
+    def page(word: str) -> str:
+        return box * depth + (
+            f"<nav>menu</nav><article><h1>On {word}</h1><p>All about {word}.<div class=ad>buy</div>"
+            "<footer>share</footer></article><div id=comments>first</div><footer>legal</footer>"
+        )
+
+    wrapper = from_json(to_json(inferred(page("owls"), page("bats"))))
+    assert str(wrapper).startswith(f"<page>{box}")
+    assert main_text(page("cats")) == main_text(page("cats"), wrapper) == "On cats All about cats."
+
+
 def test_copies_of_a_page_do_not_turn_its_article_into_furniture():
     [(html, text)] = site("semantic", 1)
     assert main_text(html, inferred(*[html] * 5)) == text

@@ -8,6 +8,8 @@ Each deletion is emitted both plain and marked with its place; a mark on both si
 substitution. How far apart two lines with the same key are then depends only on how many plain
 deletions each has made, and a line need only meet the earliest line of each such number. The edit
 distance of those pairs is verified on their words.
+
+A long line of few words, as in a script without spaces, does the same with its characters.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from farehouse.llm.arrays import (
     ranges,
     row_sums,
     slices,
+    unpack,
 )
 from farehouse.llm.census import Counts, with_census
 from farehouse.llm.corpus import attach, block_count, numbered, stored, texts
@@ -40,24 +43,29 @@ _ORDER = ("doc_id", "row_key", "line_no")
 _LINES = "doc_id long, row_key long, line_no long, line string"
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_words: int = 5, min_chars: int = 20
+) -> DataFrame:
     """`doc_id, n_lines, n_removed, text` for each row, without the lines that came before.
 
     Lines end at line feeds and are compared as sequences of words. A line goes if an earlier line
-    of the input is equal to it, or if both have `min_words` words and at most `max_edits`
-    insertions, deletions or substitutions of a word lie between them. Earlier means a smaller id,
-    null first, then a smaller line number. Lines without words always stay, and kept lines are
-    unchanged.
+    of the input is equal to it, or if either has `min_words` words and at most `max_edits`
+    insertions, deletions or substitutions of a word lie between them. Where both have fewer words,
+    one word may be all they say; such a line goes if either has `min_chars` characters and at most
+    `max_edits` edits of a character lie between them, with white space made single. Earlier means
+    a smaller id, null first, then a smaller line number. Lines without words always stay, and kept
+    lines are unchanged.
 
     A null or empty text has no lines. Rows with the same id are ordered by a hash of their text,
     and wholly repeated rows count as one document and get the same result. A line of n words has
     about n ** max_edits variants, so bounds above 1 suit only corpora of short lines.
     """
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be at least 0 and less than min_words")
-    lines = numbered(_distinct_lines(docs, max_edits, min_words), "line_id")
+    if not 0 <= max_edits < min(min_words, min_chars):
+        raise ValueError("max_edits must be at least 0 and less than min_words and min_chars")
+    rule = _Rule(max_edits, min_words, min_chars)
+    lines = numbered(_distinct_lines(docs, rule), "line_id")
     kept = (
-        lines.join(_near_repeats(lines, max_edits), "line_id", "left_anti")
+        lines.join(_near_repeats(lines, rule), "line_id", "left_anti")
         .groupBy("doc_id", "row_key")
         .agg(F.collect_list("line_no").alias("kept"))
     )
@@ -76,9 +84,25 @@ def within_edits(left: list, right: list, bound: int) -> bool:
     return bound > 0 and any(within_edits(a, b, bound - 1) for a, b in rests)
 
 
+@dataclass(frozen=True)
+class _Rule:
+    """When one line nearly repeats another."""
+
+    max_edits: int
+    min_words: int
+    min_chars: int
+
+    def joins(self, left: str, right: str) -> bool:
+        words = left.split(" "), right.split(" ")
+        if max(map(len, words)) >= self.min_words:
+            return within_edits(*words, self.max_edits)
+        is_long = max(len(left), len(right)) >= self.min_chars
+        return is_long and within_edits(left, right, self.max_edits)
+
+
 @dataclass
 class _Variants:
-    """All ways to delete the same number of words from some lines."""
+    """All ways to delete the same number of words, or of characters, from some lines."""
 
     keys: np.ndarray
     line: np.ndarray
@@ -88,28 +112,53 @@ class _Variants:
     novel: np.ndarray
 
 
-def _neighbourhoods(lines: Strings, max_edits: int, min_words: int) -> Iterator[_Variants]:
-    """The variants with no deletion, with one and so on, hashed as polynomials of their words."""
+def _neighbourhoods(lines: Strings, rule: _Rule) -> Iterator[_Variants]:
+    """The variants of the words of all lines, and of the characters of those with few words."""
     words = Words(lines)
-    prints = words.fingerprints()
-    powers = np.cumprod(np.full(words.counts.max(initial=0), GOLDEN))
-    sums = np.pad(np.cumsum(prints * powers[ranges(0, words.counts)]), (1, 0))
-    ends = words.firsts + words.counts
+    yield from _deletions(words.fingerprints(), words.counts, rule.max_edits, rule.min_words)
+    characters = _characters(lines, words.counts < rule.min_words)
+    yield from _deletions(*characters, rule.max_edits, rule.min_chars)
+
+
+def _characters(lines: Strings, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A fingerprint for each character of the chosen lines, and their number in every line."""
+    data, lengths = unpack(lines.filter(chosen))
+    begins = data & 0xC0 != 0x80
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(starts, append=len(data))
+    shifted = data[ranges(starts, sizes)].astype(np.int64) << 8 * ranges(0, sizes)
+    counts = np.zeros(len(lines), np.int64)
+    counts[chosen] = row_sums(begins, lengths)
+    # Inverted, as the fingerprint of 0 is 0 and would add nothing to a polynomial.
+    return scramble(~row_sums(shifted, sizes)), counts
+
+
+def _deletions(
+    prints: np.ndarray, counts: np.ndarray, max_edits: int, least: int
+) -> Iterator[_Variants]:
+    """The variants with no deletion, with one and so on, hashed as polynomials of their `prints`.
+
+    A line with fewer than `least` of them has only the variants that a line of `least` can share.
+    """
+    powers = np.cumprod(np.full(counts.max(initial=0), GOLDEN))
+    sums = np.pad(np.cumsum(prints * powers[ranges(0, counts)]), (1, 0))
+    bounds = bounds_of(counts)
+    firsts, ends = bounds[:-1], bounds[1:]
 
-    line = np.flatnonzero(words.counts >= min_words)
-    start, head = words.firsts[line], np.zeros(len(line), np.uint64)
+    line = np.flatnonzero(counts >= least - max_edits)
+    start, head = firsts[line], np.zeros(len(line), np.uint64)
     gaps, novel = [], np.ones(len(line), bool)
     for deleted in range(max_edits + 1):
         shift = np.uint64(pow(int(GOLDEN), -deleted, 2**64))
         rest = (sums[ends[line]] - sums[start]) * shift
         yield _Variants(scramble(head + rest), line, gaps, novel)
         if deleted < max_edits:
-            choices = ends[line] - start
+            choices = (ends[line] - start) * (counts[line] - deleted > least - max_edits)
             parent, word = owners(choices), ranges(start, choices)
             line, start = line[parent], start[parent]
             head = head[parent] + (sums[word] - sums[start]) * shift
             novel = novel[parent] & ((word == start) | (prints[word] != prints[word - 1]))
-            gaps = [gap[parent] for gap in gaps] + [word - words.firsts[line] - deleted]
+            gaps = [gap[parent] for gap in gaps] + [word - firsts[line] - deleted]
             start = word + 1
 
 
@@ -143,16 +192,17 @@ def _lines_with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from _earliest(table.filter(words.counts > 0)).to_batches()
 
 
-def _distinct_lines(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _distinct_lines(docs: DataFrame, rule: _Rule) -> DataFrame:
     """Where each distinct line first occurs; with its text and `variants` if it shares any."""
 
     def variants_in(block: pa.Table) -> np.ndarray:
-        levels = _neighbourhoods(pc.unique(block["line"]), max_edits, min_words)
+        levels = _neighbourhoods(pc.unique(block["line"]), rule)
         return np.concatenate([level.keys[level.novel] for level in levels])
 
     def shared_variants(block: pa.Table, counts_of: Counts) -> pa.Table:
         lines, parts = _earliest(block), []
-        for deleted, level in enumerate(_neighbourhoods(lines["line"], max_edits, min_words)):
+        for level in _neighbourhoods(lines["line"], rule):
+            deleted = len(level.gaps)
             shared = np.flatnonzero(counts_of(level.keys) > 1)
             for marks in range(deleted + 1):
                 for marked in combinations(level.gaps, marks):
@@ -175,8 +225,12 @@ def _distinct_lines(docs: DataFrame, max_edits: int, min_words: int) -> DataFram
     return with_census(lines, ["line"], block_count(docs), variants_in, shared_variants, schema)
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The `line_id` of the distinct lines that are within the bound of an earlier one."""
+def _near_repeats(lines: DataFrame, rule: _Rule) -> DataFrame:
+    """The `line_id` of the distinct lines that are within the bound of an earlier one.
+
+    Lines with the same key and as many plain deletions are equally long, so the earliest of them
+    is too short for the rule only if all are.
+    """
     suspects = lines.where(F.col("line").isNotNull())
     place = F.struct(*_ORDER, "line_id")
     variants = suspects.select(place.alias("place"), F.inline("variants"))
@@ -188,7 +242,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     pairs = (
         variants.join(earliest, "key")
         .where(F.col("other") < F.col("place"))
-        .where(F.col("deleted") + F.col("other_plain") <= max_edits)
+        .where(F.col("deleted") + F.col("other_plain") <= rule.max_edits)
         .select("place.line_id", F.col("other.line_id").alias("other_id"))
         .distinct()
     )
@@ -196,7 +250,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "line"):
             both = zip(batch["line"].to_pylist(), batch["other_line"].to_pylist())
-            near = [within_edits(a.split(" "), b.split(" "), max_edits) for a, b in both]
+            near = [rule.joins(a, b) for a, b in both]
             yield batch.select(["line_id"]).filter(pa.array(near))
 
     contents = suspects.select("line_id", "line")

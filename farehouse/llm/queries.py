@@ -78,7 +78,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every document without the lines that are within one word of an earlier line."""
+    """Rewrite every document without the lines that repeat or nearly repeat an earlier line.
+
+    Lines may differ by a word if either has five words, or else by a character if either has twenty
+    characters. Two shorter lines must be equal.
+    """
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

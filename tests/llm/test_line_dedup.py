@@ -22,9 +22,12 @@ def distance(left: list, right: list) -> int:
     return costs[-1]
 
 
-def brute_force(docs: list[tuple], max_edits: int, min_words: int) -> list[tuple]:
+def brute_force(docs: list[tuple], max_edits: int, min_words: int, min_chars: int = 20) -> list:
     def repeats(own: list[str], other: list[str]) -> bool:
-        is_long = min(len(own), len(other)) >= min_words
+        is_long = max(len(own), len(other)) >= min_words
+        if not is_long:
+            own, other = list(" ".join(own)), list(" ".join(other))
+            is_long = max(len(own), len(other)) >= min_chars
         return own == other or is_long and distance(own, other) <= max_edits
 
     earlier, result = [], []
@@ -52,6 +55,30 @@ def test_a_line_goes_if_any_earlier_one_is_within_the_bound(spark, max_edits, mi
     assert rows(found) == brute_force(docs, max_edits, min_words)
 
 
+def test_a_line_meets_a_shorter_one_and_one_without_spaces(spark):
+    # The lines are made up for the test.
+    chinese = "今天早上我们一起去公园散步然后在湖边的小店里喝了一杯热茶"
+    pairs = [
+        ("all rights are reserved here", "all rights are reserved", 1),
+        ("sign up for news", "sign up for our news", 1),
+        ("the door was open", "the door was shut", 0),
+        (chinese, chinese.replace("热", "绿"), 1),
+        (chinese[::-1][1:], chinese[::-1], 1),
+        ("第一章", "第二章", 0),
+    ]
+    docs = [(at, f"{first}\n{second}") for at, (first, second, _) in enumerate(pairs)]
+    found = rows(remove_repeated_lines(documents(spark, docs)), "doc_id", "n_removed")
+    assert found == [(at, removed) for at, (*_, removed) in enumerate(pairs)]
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_lines_of_few_words_are_compared_by_their_characters(spark, max_edits):
+    rng = random.Random(max_edits)
+    docs = [(at, "".join(rng.choices("\0é字😀 ", k=rng.randint(2, 8)))) for at in range(300)]
+    found = remove_repeated_lines(documents(spark, docs), max_edits, 3, 6)
+    assert rows(found) == brute_force(docs, max_edits, 3, 6)
+
+
 def test_only_the_first_of_very_many_variants_stays(spark):
     stamps = [(number, f"Posted at {number} by the editors\nown{number}") for number in range(9000)]
     runs = [(9000, "ha " * 20_000), (9001, "ha " * 9_000 + "ho " + "ha " * 10_999)]

@@ -9,12 +9,14 @@ they are, and turns an empty table into an empty one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.llm import queries
 from farehouse.llm.corpus import stored
 from farehouse.llm.exact_dedup import drop_exact_copies
 from farehouse.llm.jaccard_join import drop_near_copies
 from farehouse.llm.mixing import mix_sources
+from farehouse.llm.packing import pack_pieces, token_pieces
 from farehouse.llm.toxicity import drop_toxic, fit_toxicity
 
 
@@ -54,9 +56,12 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, repeats included, its place in a training sequence.
 
-    An empty text is one piece that holds only the end-of-document id.
+    Each piece comes with its token `ids` and their checksum, so `packing.sequences` needs nothing
+    but the result. An empty text is one piece that holds only the end-of-document id.
     """
-    return queries.packing_plan(docs)
+    capacity = queries.SEQUENCE_TOKENS
+    pieces = token_pieces(docs, queries.tokenizer_path(), capacity, queries.END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces, capacity).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

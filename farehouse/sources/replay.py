@@ -7,14 +7,12 @@ from datetime import datetime
 from pathlib import PurePosixPath
 from typing import Self
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import work_folder
 from farehouse.sources.storage import Storage
-from farehouse.sources.transfer import Batches, stretches, write_lines
+from farehouse.sources.transfer import join_parts, write_parts
 
 _LEAST_RECORDS_PER_FILE = 5000
 
@@ -61,23 +59,27 @@ class ExportReplay(Replay):
     """One UTF-8 CSV file for each `file_id` of archived lines, in `line_no` order.
 
     A file lands with its earliest line. The lines are sorted in ranges of equal size, whatever the
-    sizes of the files, and the task that writes a file only appends its sorted stretches.
+    sizes of the files, and each range is streamed to parts. The task that writes a file only
+    appends its parts, so the memory that Python needs does not depend on the size of any file.
     """
 
     def __init__(self, lines: DataFrame, cutoffs: Sequence[datetime] = ()):
         super().__init__(lines.sparkSession, cutoffs)
         ordered = (
-            lines.selectExpr("file_id", "line_no", "cast(line_text AS binary)")
+            lines.select("file_id", "line_no", "line_text")
             .repartitionByRange("file_id", "line_no")
             .sortWithinPartitions("file_id", "line_no")
-            .mapInArrow(_joined_stretches, "file_id long, line_no long, line_text binary")
         )
         name = F.format_string("delivery=%d/%d.csv", self._delivery(F.min("landed_at")), "file_id")
         names = lines.groupBy("file_id").agg(name.alias("name"))
-        by_file = ordered.join(names, "file_id").repartition("file_id")
+        part_folder = f"{self._folder}/parts"
+        self._storage.make_folder(part_folder)
         self._storage.make_folder(self._depot)
-        depot = self._storage.resolve(self._depot)
-        write_lines(by_file.sortWithinPartitions("file_id", "line_no"), depot)
+        parts = write_parts(ordered, self._storage.resolve(part_folder))
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "part")))["part"]
+        files = parts.groupBy("file_id").agg(in_order.alias("parts")).join(names, "file_id")
+        join_parts(files, self._storage.resolve(self._depot))
+        self._storage.remove_if_own(part_folder)
 
 
 def file_id_of(name: str) -> int:
@@ -85,14 +87,6 @@ def file_id_of(name: str) -> int:
     return int(PurePosixPath(name).stem)
 
 
-def _joined_stretches(batches: Batches) -> Batches:
-    """One row for the lines that a batch has of each file, under the number of the first."""
-    for batch in batches:
-        for lines in stretches(batch, "file_id"):
-            as_list = pa.ListArray.from_arrays([0, len(lines)], lines["line_text"])
-            yield lines[:1].set_column(2, "line_text", pc.binary_join(as_list, b"\n"))
-
-
 class FeedReplay(Replay):
     """Feed records as Parquet files, in deliveries that follow each other in arrival order."""
 

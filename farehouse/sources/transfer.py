@@ -13,7 +13,7 @@ import shutil
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.sources.storage import is_hidden
 
 _BUFFER_BYTES = 8 * 1024 * 1024
+_PART_COMPRESSION = "zstd"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -77,6 +78,37 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     _run(lines.selectExpr("name", "cast(line_text AS binary)"), write_each)
 
 
+def write_parts(lines: DataFrame, folder: str) -> DataFrame:
+    """Stream the lines that each sorted partition has of a file to a part in the existing `folder`.
+
+    The result has the `file_id`, first `line_no` and URI of each `part`. Computing it writes them,
+    each time under new names, so it never names a part that a failed task has left unfinished.
+    """
+
+    def write_each(batches: Batches) -> Batches:
+        by_file = (stretch for batch in batches for stretch in stretches(batch, "file_id"))
+        for _, of_file in groupby(by_file, lambda stretch: stretch["file_id"][0].as_py()):
+            first, part = next(of_file), f"{folder}/{uuid.uuid4().hex}"
+            _write_part(chain([first], of_file), part)
+            yield first.take([0]).set_column(2, "part", pa.array([part]))
+
+    texts = lines.selectExpr("file_id", "line_no", "cast(line_text AS binary)")
+    return texts.mapInArrow(write_each, "file_id long, line_no long, part string")
+
+
+def join_parts(files: DataFrame, folder: str) -> None:
+    """Write each file `name` in `folder` from its list of `parts`, through a small buffer."""
+
+    def join_each(batches: Batches) -> None:
+        for batch in batches:
+            for file in batch.to_pylist():
+                _join(file["parts"], f"{folder}/{file['name']}")
+
+    # The rows are tiny whatever the sizes of the files, so Spark would give them all to one task.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    _run(files.select("name", "parts").repartition(tasks), join_each)
+
+
 def stretches(batch: pa.RecordBatch, key: str) -> Batches:
     """The parts of a batch in which `key` stays the same."""
     for start, end in pairwise([0, *pc.run_end_encode(batch[key]).run_ends.to_pylist()]):
@@ -97,6 +129,21 @@ def _copy(source: str, target: str) -> None:
         shutil.copyfileobj(file, sink, _BUFFER_BYTES)
 
 
+def _write_part(batches: Batches, uri: str) -> None:
+    file_system, path = _locate(uri)
+    with file_system.open_output_stream(path, compression=_PART_COMPRESSION) as sink:
+        for lines in batches:
+            as_list = pa.ListArray.from_arrays([0, len(lines)], lines["line_text"])
+            sink.writelines([pc.binary_join(as_list, b"\n")[0].as_buffer(), b"\n"])
+
+
+def _join(parts: list[str], target: str) -> None:
+    with _new_file(target) as sink:
+        for file_system, path in map(_locate, parts):
+            with file_system.open_input_stream(path, compression=_PART_COMPRESSION) as part:
+                shutil.copyfileobj(part, sink)
+
+
 @contextmanager
 def _new_file(uri: str) -> Iterator[pa.NativeFile]:
     file_system, path = _locate(uri)

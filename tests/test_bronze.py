@@ -170,3 +170,25 @@ def test_an_archived_file_that_many_tasks_sort_is_written_whole(spark):
     with settings(spark, many_tasks), ExportReplay(lines) as exports:
         content = "".join(f"{number}\n" for number in positions).encode()
         assert files_in(Path(exports.deliver())) == {"delivery=0/1.csv": content}
+
+
+def test_a_long_archived_file_reaches_python_one_batch_of_lines_at_a_time(spark, monkeypatch):
+    line_bytes, batch_lines = 200, 100
+    texts = [str(number).zfill(line_bytes) for number in range(50 * batch_lines)]
+    lines = frame(spark, LINES, [(1, number, NOON, text) for number, text in enumerate(texts)])
+    oversized = spark.sparkContext.accumulator(0)
+    map_in_arrow = type(lines).mapInArrow
+
+    def weighed(batch):
+        oversized.add(int(batch.nbytes > 2 * batch_lines * line_bytes))
+        return batch
+
+    def watched(self, task, schema):
+        return map_in_arrow(self, lambda batches: task(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(lines), "mapInArrow", watched)
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    with settings(spark, short_batches), ExportReplay(lines) as exports:
+        content = "".join(f"{text}\n" for text in texts).encode()
+        assert files_in(Path(exports.deliver()).parent) == {"inbox/delivery=0/1.csv": content}
+    assert oversized.value == 0

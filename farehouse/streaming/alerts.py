stream_price_drop_alerts: find new lows with window functions

Symptom: The price drop stream used 4,913 CPU seconds per input GB to keep a running minimum per itinerary.
Evidence: Python took 4,653 of those seconds; the three stateful stages, which built pandas frames once per itinerary and batch, took 99 of 104 task seconds.
Fix: Windows over each batch and a stored table of lows find the alerts in one shuffle and one sort. The filter that thins out a hot itinerary before the shuffle stays. Each batch rewrites the lows and adds a batch=N folder of alerts; existing streams must start in a new folder.
Effect: at 1 GB of input CPU 1820 -> 354 s, shuffle 0.08 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7850 -> 664 s, shuffle 0.49 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.72 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1798 -> 389 s, shuffle 0.08 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -5,18 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
-from farehouse.functions.quotes import ROUTE, has_legid, priced
+from farehouse.functions.quotes import ROUTE, has_legid, present, priced
 from farehouse.operators import quantiles
 from farehouse.plans.silver import raw_to_silver
-from farehouse.schema import ddl
 from farehouse.sources.table import Table
-from farehouse.streaming.batches import Stream, append_files
+from farehouse.streaming.batches import STREAM, BatchStep, Stream, append_files
 
 THRESHOLDS = {"starting_airport": "string", "destination_airport": "string", "threshold": "double"}
 PRICE_DROPS = {
@@ -26,24 +23,29 @@ PRICE_DROPS = {
     "previous_low": "double",
     "alert_no": "int",
 }
+# The standing low of each itinerary, and any others that the last batch passed on the way to it.
+_LOWS = {**PRICE_DROPS, "is_standing": "boolean"}
 
 
 def alert_on_price_drops(feed: DataFrame, folder: str) -> Stream:
     """Append each record that is cheaper than all earlier ones of its itinerary.
 
-    The stream's state holds one low and one count of alerts per itinerary, and a batch touches
-    only the state of its own itineraries. The alerts are never read again.
+    A table beside the checkpoint holds the low and the count of alerts of each itinerary. Every
+    batch rewrites it, and commits its own alerts with it, so a batch that comes again after a stop
+    finds the same ones there. The appended alerts are never read again.
     """
+    lows = Table(feed.sparkSession, f"{folder}/_checkpoint/lows", _LOWS)
     quotes = priced(raw_to_silver(feed)).where(has_legid())
     quotes = quotes.select("legid", F.unix_micros("landed_at").alias("landed"), "record_id", "fare")
-    drops = (
-        quotes.mapInArrow(_possible_lows, quotes.schema)
-        .groupBy("legid")
-        .applyInPandasWithState(
-            _follow_low, ddl(PRICE_DROPS), "low double, alerts int", "append", "NoTimeout"
-        )
-    )
-    return append_files(drops, folder, "parquet")
+
+    def drops_in(batch: DataFrame, batch_no: int) -> DataFrame:
+        if not lows.has_applied(STREAM, batch_no):
+            lows.replace(_follow_low(lows.read(), batch), {STREAM: batch_no})
+            lows.prune()
+        return lows.read().where(present("previous_low")).select(*PRICE_DROPS)
+
+    candidates = quotes.mapInArrow(_possible_lows, quotes.schema)
+    return append_files(candidates, folder, "parquet", BatchStep(drops_in, PRICE_DROPS))
 
 
 def _possible_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,22 +57,29 @@ def _possible_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.filter((quotes.fare < lowest_before.fillna(math.inf)).to_numpy())
 
 
-def _follow_low(
-    key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    standing = low, alerts = state.getOption or (math.inf, -1)
-    quotes = (quote for part in parts for quote in zip(part.landed, part.record_id, part.fare))
-    drops = []
-    for _, record_id, fare in sorted(quotes):
-        if fare < low:
-            alerts += 1
-            if alerts:
-                drops.append((record_id, *key, fare, low, alerts))
-            low = fare
-    if low < standing[0]:
-        state.update((low, alerts))
-    if drops:
-        yield pd.DataFrame(drops, columns=list(PRICE_DROPS))
+def _follow_low(lows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each itinerary's standing low, or else its first quote, and the quotes that then lower it.
+
+    Only the latter have a `previous_low`. All the windows share one shuffle and one sort.
+    """
+    standing = lows.where("is_standing").select("legid", "fare", F.col("alert_no").alias("raised"))
+    # Quotes have no `raised`, so the standing low comes before them all.
+    in_order = Window.partitionBy("legid").orderBy(
+        *map(F.asc_nulls_last, ["raised", "landed", "record_id"])
+    )
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    raised = F.coalesce(F.first("raised").over(in_order), F.lit(0))
+    return (
+        standing.unionByName(quotes, allowMissingColumns=True)
+        .withColumn("previous_low", F.min("fare").over(earlier))
+        .where(~present("previous_low") | (F.col("fare") < F.col("previous_low")))
+        .withColumns(
+            {
+                "alert_no": raised + F.row_number().over(in_order) - 1,
+                "is_standing": F.lead("fare").over(in_order).isNull(),
+            }
+        )
+    )
 
 
 def bargain_thresholds(silver: DataFrame, min_quotes: int = 20) -> DataFrame:

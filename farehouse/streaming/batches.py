@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from farehouse.schema import FEED, ddl
+from farehouse.schema import FEED, Schema, ddl
+from farehouse.sources.storage import Storage
 from farehouse.sources.table import Batches, Table
 
 # The name under which a table records the last micro-batch that it has taken.
@@ -35,6 +36,17 @@ class Stream:
             query.stop()
 
 
+@dataclass(frozen=True)
+class BatchStep:
+    """Work that Spark does only on a whole micro-batch, such as a window function.
+
+    `run` takes a batch and its number. It returns rows of `schema`, the same ones for a repeat.
+    """
+
+    run: Callable[[DataFrame, int], DataFrame]
+    schema: Schema
+
+
 # Sets a job up on arriving rows, with its output in a folder.
 Job = Callable[[DataFrame, str], Stream]
 
@@ -56,13 +68,32 @@ def watch_exports(
     return _watch(spark, files_per_batch).text(folder).toDF("line_text")
 
 
-def append_files(rows: DataFrame, folder: str, file_format: str, **options: str) -> Stream:
-    """Append to a plain folder through Spark's file sink, whose log lists each batch once."""
+def append_files(
+    rows: DataFrame, folder: str, file_format: str, step: BatchStep | None = None, **options: str
+) -> Stream:
+    """Append each batch once to a plain folder, or what a `step` makes of it.
+
+    Spark's file sink lists each batch in its log, but cannot take a step. A step's rows are written
+    out of sight instead, and renamed to `batch=<number>` unless that folder is already there.
+    """
     spark = rows.sparkSession
-    writer = rows.writeStream.format(file_format).options(
-        path=folder, checkpointLocation=f"{folder}/_checkpoint", **options
-    )
-    return Stream(writer, lambda: spark.read.load(folder, file_format, rows.schema))
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
+    if step is None:
+        writer = writer.format(file_format).options(path=folder, **options)
+        return Stream(writer, lambda: spark.read.load(folder, file_format, rows.schema))
+    storage = Storage(spark, folder)
+
+    def each_batch(batch: DataFrame, batch_no: int) -> None:
+        if not storage.exists(target := f"{folder}/batch={batch_no}"):
+            staged = storage.new_folder(folder, "_staged-")
+            with storage.removed_on_failure(staged):
+                step.run(batch, batch_no).write.save(staged, file_format, **options)
+                storage.move(staged, target)
+
+    def read() -> DataFrame:
+        return spark.read.load(folder, file_format, ddl(step.schema)).select(*step.schema)
+
+    return Stream(writer.foreachBatch(each_batch), read)
 
 
 def update_table(

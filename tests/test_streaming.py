@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from datetime import UTC, datetime
+import re
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame
 from farehouse.registry import plain_sql
 from farehouse.schema import ARRIVAL_ORDER, FEED
 from farehouse.sources.dataset import read_history
+from farehouse.sources.storage import Storage
 from farehouse.sources.table import Table
 from farehouse.streaming import alerts, ingest, summaries
 from farehouse.streaming.batches import watch_exports, watch_feed
-from tests.builders import HEADER, arrow, line, records, silver, write_export
-from tests.support import assert_same_rows, rows, run_sql, spoil, stop_before_commit
+from tests.builders import HEADER, NOON, arrow, line, records, silver, write_export
+from tests.support import assert_same_rows, plan, rows, run_sql, spoil, stop_before_commit
 
 JOBS = {
     "stream_deduplicate_quotes": ingest.deduplicate,
@@ -108,6 +110,62 @@ def test_price_drops_go_on_without_reading_earlier_alerts(spark, tmp_path):
     assert rows(spark.read.parquet(*added)) == [(4, "leg", 80, 90, 2)]
 
 
+def price_drops(spark, folder: Path, delivery: list[dict]) -> list[tuple]:
+    """All the alerts once a newly started job has taken one more delivery."""
+    deliver(folder / "inbox", arrow(FEED, delivery))
+    stream = alerts.alert_on_price_drops(watch_feed(spark, f"{folder}/inbox"), f"{folder}/drops")
+    stream.catch_up()
+    return rows(stream.read())
+
+
+def test_price_drops_take_one_sort_and_no_python_call_per_itinerary(spark, tmp_path, monkeypatch):
+    plans, stage = [], Table.stage
+
+    def watched_stage(table: Table, lows: DataFrame):
+        plans.append(plan(lows))
+        return stage(table, lows)
+
+    monkeypatch.setattr(Table, "stage", watched_stage)
+    price_drops(spark, tmp_path, records({}))
+    drops = price_drops(spark, tmp_path, records({"totalfare": "90"}, first_id=2))
+    assert drops == [(2, "leg", 90, 100, 1)] and len(plans) == 2
+    steps = re.findall(r"^\(\d+\) (\w+)", plans[-1], re.M)
+    assert steps.count("Exchange") == steps.count("Sort") == 1
+    assert not any("FlatMapGroups" in step for step in steps)
+
+
+def test_price_drops_pass_over_unusable_and_repeated_records(spark, tmp_path):
+    # Faulty records, made up for the test.
+    nameless = [{"legid": legid, "totalfare": fare} for legid in (None, "") for fare in "21"]
+    unpriced = [{"totalfare": fare} for fare in (None, "", "0", "-5", "NaN", "cheap")]
+    assert price_drops(spark, tmp_path, records(*nameless, *unpriced)) == []
+    twice = [{"record_id": 20, "totalfare": "90"}] * 2
+    earliest = {"totalfare": "120", "landed_at": NOON - timedelta(microseconds=1)}
+    delivery = records({}, *twice, {"legid": "LEG", "totalfare": "1"}, earliest, first_id=11)
+    drops = [(11, "leg", 100, 120, 1), (20, "leg", 90, 100, 2)]
+    assert price_drops(spark, tmp_path, delivery) == drops
+    assert price_drops(spark, tmp_path, records(*twice, *unpriced, first_id=21)) == drops
+    late = records(earliest | {"totalfare": "80"}, first_id=0)
+    assert price_drops(spark, tmp_path, late) == [(0, "leg", 80, 90, 3), *drops]
+
+
+@pytest.mark.parametrize("stop_at", ["/_commits/", "/batch="], ids=["lows", "alerts"])
+def test_a_stop_within_a_batch_loses_and_doubles_no_price_drop(spark, tmp_path, stop_at):
+    move = Storage.move
+
+    def stopped_move(storage: Storage, source: str, target: str) -> None:
+        if stop_at in target:
+            raise InterruptedError("made-up stop")
+        move(storage, source, target)
+
+    price_drops(spark, tmp_path, records({}))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(Storage, "move", stopped_move)
+        price_drops(spark, tmp_path, records({"totalfare": "90"}, {"totalfare": "80"}, first_id=2))
+    drops = price_drops(spark, tmp_path, records({"totalfare": "70"}, first_id=4))
+    assert drops == [(2, "leg", 90, 100, 1), (3, "leg", 80, 90, 2), (4, "leg", 70, 80, 3)]
+
+
 def test_each_landed_file_reaches_silver_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "silver"
 

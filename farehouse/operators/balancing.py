@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 PeriodCounts = Mapping[date | None, int]
 # Several tasks for each core, the largest first, so that all cores finish at about the same time.
 _TASKS_PER_CORE = 3
+ROWS_WORTH_A_FILE = 10_000
+# To save its shuffle, a period may be written to this many files more than its rows are worth.
+_SPARE_FILES = 4
+# Columnar files can be scanned about this often for the cost of shuffling their rows once.
+_MOST_SCANS = 6
 
 
 def count_by_period(rows: DataFrame, period: Column) -> PeriodCounts:
@@ -20,6 +26,13 @@ def count_by_period(rows: DataFrame, period: Column) -> PeriodCounts:
     return dict(rows.groupBy(period).count().collect())
 
 
+def in_periods(period: Column, starts: Collection[date | None]) -> Column:
+    """Whether a date is one of `starts`, where None stands for null. The answer is never null."""
+    # Day numbers, since date literals reach Spark through another calendar for early years.
+    days = [(start - date(1970, 1, 1)).days for start in starts if start]
+    return F.when(period.isNull(), None in starts).otherwise(F.unix_date(period).isin(days))
+
+
 def deal_out(rows: DataFrame, period: Column, counts: PeriodCounts, most_rows: float) -> DataFrame:
     """Split the periods of more than `most_rows` over several tasks, and let small ones share one.
 
@@ -46,3 +59,57 @@ def deal_out(rows: DataFrame, period: Column, counts: PeriodCounts, most_rows: f
         .repartitionById(math.ceil(tasks_filled), task.cast("int"))
         .select(*rows.columns)
     )
+
+
+def deal_out_scattered(
+    rows: DataFrame, period: Column, counts: PeriodCounts, most_rows: float
+) -> DataFrame:
+    """Like `deal_out`, in tasks of the same size, but periods that already lie together stay."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores * _TASKS_PER_CORE, sum(counts.values()) / most_rows)
+    scans, scattered = leave_in_place(rows, period, tasks)
+    rest = rows.where(in_periods(period, scattered))
+    dealt = deal_out(rest, period, {start: counts[start] for start in scattered}, most_rows)
+    return reduce(DataFrame.union, scans, dealt)
+
+
+def leave_in_place(
+    rows: DataFrame, period: Column, tasks: float
+) -> tuple[list[DataFrame], set[date | None]]:
+    """Scans of the periods that can be written without a shuffle, and the periods that cannot.
+
+    `rows` should come straight from files. A period stays in the tasks that read it unless that
+    makes many small files or crowds a task. A task sorts all that it writes, so the periods take
+    turns in as many scans as keep it to about the share of one among `tasks`.
+    """
+    spread = _spread_over_tasks(rows, period)
+    share = max(sum(found.rows for found in spread) / tasks, ROWS_WORTH_A_FILE)
+    scans_needed = {
+        found.start: math.ceil(found.largest_task / share)
+        for found in spread
+        if found.start
+        and found.pieces <= found.rows / ROWS_WORTH_A_FILE + _SPARE_FILES
+        and found.largest_piece <= share
+        and found.largest_task <= share * _MOST_SCANS
+    }
+    scattered = {found.start for found in spread}.difference(scans_needed)
+    staying = rows.where(~in_periods(period, scattered))
+    scans = max(scans_needed.values(), default=0)
+    day_no = F.unix_date(period)
+    return [staying.where(F.pmod(day_no, scans) == turn) for turn in range(scans)], scattered
+
+
+def _spread_over_tasks(rows: DataFrame, period: Column) -> list[Row]:
+    """One row per period on its pieces: the parts of it that single tasks read."""
+    pieces = rows.groupBy(F.spark_partition_id().alias("task"), period.alias("start")).count()
+    return (
+        pieces.withColumn("in_task", F.sum("count").over(Window.partitionBy("task")))
+        .groupBy("start")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("pieces"),
+            F.max("count").alias("largest_piece"),
+            F.max("in_task").alias("largest_task"),
+        )
+        .collect()
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.quotes import QUOTE_KEY, has_legid, present, row_digest
 from farehouse.functions.times import utc_date
 from farehouse.functions.values import read_date
-from farehouse.operators.balancing import count_by_period, deal_out
+from farehouse.operators.balancing import ROWS_WORTH_A_FILE, count_by_period, deal_out_scattered
 from farehouse.operators.merge import upsert
 from farehouse.operators.ranking import first_per_group
 from farehouse.plans.bronze import read_exports, require_source
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 DUPLICATE = "duplicate"
 _AIRPORT_CODE = r"\A[A-Z]{3}\z"
-_ROWS_WORTH_A_FILE, _MOST_ROWS_PER_FILE = 10_000, 2_000_000
+_MOST_ROWS_PER_FILE = 2_000_000
 # The name under which a table and its file ledger record the number of their last load.
 _LOADS = "loads"
 
@@ -64,12 +64,13 @@ def load_in_bulk(table: Table, silver: DataFrame) -> None:
     """Fill a table that has a layout with silver rows read straight from columnar files.
 
     Counting them first costs the scan of one column, and lets a crowded period be split exactly.
+    Only periods that are crowded, or scattered over the input, are shuffled.
     """
     period = table.layout.partition()
     counts = count_by_period(silver, period)
     share_of_a_core = sum(counts.values()) / table.spark.sparkContext.defaultParallelism
-    rows_per_file = min(max(share_of_a_core, _ROWS_WORTH_A_FILE), _MOST_ROWS_PER_FILE)
-    divided = deal_out(silver, period, counts, rows_per_file)
+    rows_per_file = min(max(share_of_a_core, ROWS_WORTH_A_FILE), _MOST_ROWS_PER_FILE)
+    divided = deal_out_scattered(silver, period, counts, rows_per_file)
     table.commit(table.stage_as_divided(divided, table.layout))
 
 

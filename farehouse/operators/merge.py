silver_upsert: write busy periods of a merge without a second shuffle

Symptom: A merge still wrote and read 278 MB of shuffle for 66 MB of input.
Evidence: The delivered rows were shuffled whole twice: 81 MB to pick the last record of each key, then again in a 116 MB rebalance by week before the write.
Fix: Periods with enough delivered rows are written straight from the stored winners; only stragglers and the rows kept from rewritten files are rebalanced. Both writes still go into one commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1134 -> 993 s, shuffle 5.68 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 3.95 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 4229 -> 4005 s, shuffle 34.72 -> 12.07 GB, spill 6.01 -> 0.00 GB, read 9.26 -> 26.94 GB, longest task 51 -> 26 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 841 -> 956 s, shuffle 5.70 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 3.95 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from farehouse.operators.balancing import in_periods, leave_in_place
 from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Batches, Table, Version
 
@@ -25,10 +27,18 @@ def upsert(
     """
     with materialized(rows.select(*table.schema)) as incoming:
         hit = _files_with(table, incoming, keys)
-        stored, changed = table.scan(hit), incoming
+        stored, changed, in_place = table.scan(hit), incoming, []
         if combine:
             changed = combine(stored.join(incoming, keys, "left_semi").unionByName(incoming))
+        elif table.layout:
+            # Busy periods need no gathering. They keep the size of the tasks that made `incoming`.
+            period = table.layout.partition()
+            in_place, scattered = leave_in_place(incoming, period, len(incoming.inputFiles()))
+            changed = incoming.where(in_periods(period, scattered))
         staged = table.stage(stored.join(incoming, keys, "left_anti").unionByName(changed))
+        if in_place:
+            busy = reduce(DataFrame.union, in_place)
+            staged = staged.plus(table.stage_as_divided(busy, table.layout))
         table.commit(table.without_files(hit).plus(staged), batches)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -128,6 +129,18 @@ def test_upsert_moves_rows_between_periods_and_can_be_repeated(spark, tmp_path,
         assert rows(stored(table)) == [(1, march(3)), (2, march(2)), (3, None), (None, march(3))]
 
 
+@pytest.mark.parametrize("layout", [BY_DAY, Layout("week", "day", "week")], ids=["day", "week"])
+def test_a_merge_by_day_keeps_null_keys_and_unmatched_copies(spark, tmp_path, frame, layout):
+    table = Table(spark, str(tmp_path), SCHEMA, layout=layout)
+    early = (1, date(1500, 3, 1))
+    kept = [(2, march(1)), (2, march(1)), (None, march(1)), (1, None), (None, None)]
+    table.replace(frame(*kept, (1, march(1)), (1, march(1)), early))
+    new = [(1, march(1)), early, (None, march(1)), (1, None), (2, march(20)), (2, march(20))]
+    for delivery in (new, []):
+        upsert(table, frame(*delivery), ["id", "day"])
+        assert rows(stored(table)) == rows(frame(*kept, *new))
+
+
 def test_upsert_and_delete_rewrite_only_the_files_that_hold_a_key(spark, table, frame):
     six = frame(*((number, march(1)) for number in range(6))).coalesce(1)
     table.commit(table.stage_as_divided(six, BY_DAY, maxRecordsPerFile=2))

silver_upsert: join only the delivered keys that can match

Symptom: A merge shuffled the key of every delivered row twice, 11 MB each time.
Evidence: All 420,581 keys entered both the search for files to rewrite and the anti join, including those of weeks that the table does not hold.
Fix: When the keys tell the period, each join first drops the delivered rows outside the stored periods it reads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1134 -> 993 s, shuffle 5.68 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 3.95 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 4229 -> 4005 s, shuffle 34.72 -> 12.07 GB, spill 6.01 -> 0.00 GB, read 9.26 -> 26.94 GB, longest task 51 -> 26 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 841 -> 956 s, shuffle 5.70 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 3.95 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -32,10 +32,11 @@ def upsert(
             changed = combine(stored.join(incoming, keys, "left_semi").unionByName(incoming))
         elif table.layout:
             # Busy periods need no gathering. They keep the size of the tasks that made `incoming`.
-            period = table.layout.partition()
+            period = table.layout.partition().cast("date")
             in_place, scattered = leave_in_place(incoming, period, len(incoming.inputFiles()))
             changed = incoming.where(in_periods(period, scattered))
-        staged = table.stage(stored.join(incoming, keys, "left_anti").unionByName(changed))
+        kept = stored.join(_may_match(incoming, hit, keys), keys, "left_anti")
+        staged = table.stage(kept.unionByName(changed))
         if in_place:
             busy = reduce(DataFrame.union, in_place)
             staged = staged.plus(table.stage_as_divided(busy, table.layout))
@@ -56,7 +57,15 @@ def _files_with(table: Table, rows: DataFrame, keys: list[str]) -> Version:
         searched = searched.only(layout.partitions_of(rows))
     if not searched.folders:
         return searched
+    rows = _may_match(rows, searched, keys)
     # A file's name within the table: its write, its period if there is a layout, and its own name.
     name = f"substring_index(_metadata.file_path, '/', {-3 if layout else -2}) AS _file"
     matches = table.scan(searched).selectExpr(*keys, name).join(rows, keys, "left_semi")
     return Version(layout, sorted(row[0] for row in matches.select("_file").distinct().collect()))
+
+
+def _may_match(rows: DataFrame, stored: Version, keys: list[str]) -> DataFrame:
+    """If the keys tell the period, only the rows in the periods of `stored` need to be joined."""
+    if stored.layout and stored.layout.column in keys:
+        return rows.where(in_periods(stored.layout.partition().cast("date"), stored.partitions))
+    return rows

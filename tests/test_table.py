@@ -141,6 +141,13 @@ def test_a_merge_by_day_keeps_null_keys_and_unmatched_copies(spark, tmp_path, fr
         assert rows(stored(table)) == rows(frame(*kept, *new))
 
 
+@pytest.mark.parametrize("keys", [["id"], ["id", "day"]])
+def test_upsert_stores_a_day_given_as_text(table, frame, keys):
+    table.replace(frame((1, march(1))))
+    upsert(table, frame((2, march(2))).selectExpr("id", "string(day) AS day"), keys)
+    assert rows(stored(table)) == [(1, march(1)), (2, march(2))]
+
+
 def test_upsert_and_delete_rewrite_only_the_files_that_hold_a_key(spark, table, frame):
     six = frame(*((number, march(1)) for number in range(6))).coalesce(1)
     table.commit(table.stage_as_divided(six, BY_DAY, maxRecordsPerFile=2))
